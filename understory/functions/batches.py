@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+# The interpreter freezes a few objects by itself; with its libraries a worker has far more.
+FROZEN_LIBRARY_OBJECTS = 10_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """View a column of vectors as one row of doubles each."""
@@ -26,6 +31,26 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def map_batches(
+    frame: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for short tasks that follow each other closely.
+
+    A Python worker collects garbage after every task, which mostly means walking the imported
+    libraries. Exempting those once saves about a tenth of a second per task.
+    """
+
+    @functools.wraps(function)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gc.get_freeze_count() < FROZEN_LIBRARY_OBJECTS:
+            gc.freeze()
+        return function(batches)
+
+    return frame.mapInArrow(task, schema)
+
+
 def with_batch_columns(
     frame: DataFrame,
     fields: Sequence[StructField],
@@ -39,7 +64,7 @@ def with_batch_columns(
         for batch in batches:
             yield pa.record_batch([*batch.columns, *compute(batch)], names=names)
 
-    return frame.mapInArrow(append_columns, schema)
+    return map_batches(frame, append_columns, schema)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -49,37 +49,38 @@ class KdTree:
             cut = np.nextafter(cut, np.inf)
         self.axis[node], self.cut[node] = axis, cut
         self.low[node], self.high[node] = lows.get(axis, -np.inf), highs.get(axis, np.inf)
-        self._split(2 * node, vectors[values < cut], lows, highs | {axis: cut})
-        self._split(2 * node + 1, vectors[values >= cut], lows | {axis: cut}, highs)
+        self._split(2 * node, vectors.compress(values < cut, 0), lows, highs | {axis: cut})
+        self._split(2 * node + 1, vectors.compress(values >= cut, 0), lows | {axis: cut}, highs)
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector lies in."""
-        rows = np.arange(len(vectors))
+        starts = np.arange(len(vectors)) * vectors.shape[1]
         nodes = np.ones(len(vectors), dtype=np.intp)
         for _ in range(self.depth):
-            nodes = 2 * nodes + (vectors[rows, self.axis[nodes]] >= self.cut[nodes])
+            values = vectors.take(starts + self.axis.take(nodes))
+            nodes = 2 * nodes + (values >= self.cut.take(nodes))
         return nodes - self.leaves
 
     @tolerating_overflow
     def within_reach(
         self, vectors: np.ndarray, reach: float | np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, leaf and distance for every leaf within ``reach`` of a vector.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Row and leaf for every leaf within ``reach`` of a vector.
 
         The first ``len(vectors)`` entries are the vectors' home leaves, in order.
         """
-        limits = np.broadcast_to(np.square(reach * REACH_MARGIN), len(vectors))
         rows = np.arange(len(vectors))
         nodes = np.ones(len(vectors), dtype=np.intp)
-        gaps = np.zeros(len(vectors))
+        # The squared reach, less the squared distance to the node's box.
+        unspent = np.broadcast_to(np.square(reach * REACH_MARGIN), len(vectors))
         for _ in range(self.depth):
-            values = vectors[rows, self.axis[nodes]]
-            to_cut = values - self.cut[nodes]
-            to_box = values - np.clip(values, self.low[nodes], self.high[nodes])
-            far_gaps = gaps + (to_cut * to_cut - to_box * to_box)
-            far = np.flatnonzero(~(far_gaps > limits[rows]))
+            values = vectors.take(rows * vectors.shape[1] + self.axis.take(nodes))
+            to_cut = values - self.cut.take(nodes)
+            to_box = values - values.clip(self.low.take(nodes), self.high.take(nodes))
+            beyond_cut = unspent - (to_cut * to_cut - to_box * to_box)
+            far = np.flatnonzero(~(beyond_cut < 0))
             nodes = 2 * nodes + (to_cut >= 0)
-            rows = np.concatenate([rows, rows[far]])
-            nodes = np.concatenate([nodes, nodes[far] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[far]])
-        return rows, nodes - self.leaves, np.sqrt(gaps)
+            rows = np.concatenate([rows, rows.take(far)])
+            nodes = np.concatenate([nodes, nodes.take(far) ^ 1])
+            unspent = np.concatenate([unspent, beyond_cut.take(far)])
+        return rows, nodes - self.leaves

@@ -9,8 +9,9 @@ import numpy as np
 
 from understory.functions.kdtree import KdTree, tolerating_overflow
 
-LEAF_ROWS = 256
-BLOCK_CELLS = 1 << 17
+# Cuts rule out less in wide spaces, where fewer and larger leaves pay off.
+NARROW_LEAF_ROWS, WIDE_LEAF_ROWS = 128, 320
+BLOCK_CELLS = 1 << 16
 
 
 class Pairs(NamedTuple):
@@ -30,12 +31,17 @@ class Pairs(NamedTuple):
 
     def nearest(self, count: int) -> Pairs:
         """Each row's ``count`` best matches, ordered by row, distance and target."""
-        if (np.diff(self.rows) > 0).all():
-            return self
-        ordered = self.select(np.lexsort((self.targets, self.distances, self.rows)))
-        keep = np.ones(len(self.rows), dtype=bool)
-        keep[count:] = ordered.rows[count:] != ordered.rows[:-count]
-        return ordered.select(keep)
+        size, none = self.rows.max(initial=-1) + 1, np.iinfo(np.intp).max
+        targets, distances = np.full((count, size), none), np.full((count, size), np.inf)
+        left = self
+        for place in range(count):
+            if place:
+                left = left.select(left.targets != targets[place - 1].take(left.rows))
+            np.minimum.at(distances[place], left.rows, left.distances)
+            tied = np.flatnonzero(left.distances == distances[place].take(left.rows))
+            np.minimum.at(targets[place], left.rows[tied], left.targets[tied])
+        ranked = Pairs(np.arange(size).repeat(count), targets.T.ravel(), distances.T.ravel())
+        return ranked.select(ranked.targets != none)
 
     def reach(self, size: int, count: int) -> np.ndarray:
         """After :meth:`nearest`: how far away a better match for each row could still lie."""
@@ -53,7 +59,8 @@ def just_below(radius: float) -> float:
 @tolerating_overflow
 def row_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Distances between matching rows, summed in the same order as the Spark expression."""
-    squares = np.square(left - right)
+    squares = left - right
+    squares *= squares
     total = np.zeros(squares.shape[:-1])
     for dim in range(squares.shape[-1]):
         total += squares[..., dim]
@@ -64,13 +71,15 @@ class VectorIndex:
     """Targets grouped by the leaves of a k-d tree, so that a search skips the distant ones."""
 
     def __init__(self, targets: np.ndarray) -> None:
+        size, width = targets.shape
+        leaf_rows = NARROW_LEAF_ROWS if width <= 3 else WIDE_LEAF_ROWS
         self.targets = targets
-        self.tree = KdTree(targets, -(-len(targets) // LEAF_ROWS))
-        self.members = dict(_by_leaf(np.arange(len(targets)), self.tree.home(targets)))
+        self.tree = KdTree(targets, -(-size // leaf_rows))
+        self.members = dict(_by_leaf(np.arange(size), self.tree.home(targets)))
 
     def within(self, vectors: np.ndarray, radius: float) -> Pairs:
         """All pairs at most ``radius`` apart."""
-        rows, leaves, _ = self.tree.within_reach(vectors, radius)
+        rows, leaves = self.tree.within_reach(vectors, radius)
         return self._visit(vectors, rows, leaves, np.full(len(vectors), radius), None)
 
     def nearest(
@@ -87,13 +96,15 @@ class VectorIndex:
         if self.tree.leaves == 1:
             return home
         limits = np.minimum(limits, home.reach(size, count))
-        rows, leaves, _ = self.tree.within_reach(vectors, limits * effort)
+        rows, leaves = self.tree.within_reach(vectors, limits * effort)
         away = self._visit(vectors, rows[size:], leaves[size:], limits, count)
         return Pairs.concat([home, away]).nearest(count)
 
     def covers(self, vectors: np.ndarray, radius: float) -> np.ndarray:
         """Whether each vector has a target at most ``radius`` away."""
-        return np.bincount(self.nearest(vectors, 1, radius).rows, minlength=len(vectors)) > 0
+        rows, leaves = self.tree.within_reach(vectors, radius)
+        found = self._visit(vectors, rows, leaves, np.full(len(vectors), radius), 1)
+        return np.bincount(found.rows, minlength=len(vectors)) > 0
 
     def _visit(
         self,
@@ -105,40 +116,59 @@ class VectorIndex:
     ) -> Pairs:
         parts = []
         for leaf, visitors in _by_leaf(rows, leaves):
-            if (members := self.members.get(leaf)) is None:
-                continue
-            step = 1 + BLOCK_CELLS // len(members)
-            for block in np.split(visitors, range(step, len(visitors), step)):
-                found = _compare(vectors[block], self.targets[members], limits[block], count)
-                parts.append(Pairs(block[found.rows], members[found.targets], found.distances))
+            if (members := self.members.get(leaf)) is not None:
+                left, right = vectors.take(visitors, axis=0), self.targets.take(members, axis=0)
+                found = _compare(left, right, limits.take(visitors), count)
+                parts.append(Pairs(visitors[found.rows], members[found.targets], found.distances))
         return Pairs.concat(parts)
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(leaves, kind="stable")
-    starts = np.flatnonzero(np.diff(leaves[order], prepend=-1))
-    return zip(leaves[order[starts]].tolist(), np.split(rows[order], starts[1:]))
+    ordered = rows.take(np.argsort(leaves)) if leaves.any() else rows
+    sizes = np.bincount(leaves)
+    for leaf, end in zip(np.flatnonzero(sizes).tolist(), np.cumsum(sizes[sizes > 0]).tolist()):
+        yield leaf, ordered[end - sizes[leaf] : end]
 
 
 @tolerating_overflow
 def _compare(
     vectors: np.ndarray, targets: np.ndarray, limits: np.ndarray, count: int | None
 ) -> Pairs:
-    """Shortlist pairs with one matrix product, then measure the shortlist exactly.
+    """Shortlist pairs with a matrix product, then measure the shortlist exactly.
 
-    The product loses precision, so the shortlist is widened by a bound on that error. Where it
-    overflows, comparisons with NaN keep every pair.
+    A score is the squared distance less the vector's squared length. The product loses precision,
+    so the shortlist is widened by a bound on that error; where it could overflow, all pairs stay.
     """
     left, right = vectors - targets[0], targets - targets[0]
     left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-    scores = left @ (-2 * right.T)
-    scores += right_norms
+    left, right = np.c_[left, np.ones(len(left))], np.c_[-2 * right, right_norms]
+    errors = 4 * (left_norms + right_norms.max()) * ((vectors.shape[1] + 8) * 5e-16)
     bounds = limits * limits - left_norms
+    ranked = count is not None and count < len(targets) and (count == 1 or np.isinf(limits).any())
+
+    shortlist, step = [], 64 + BLOCK_CELLS // len(targets)
+    for first in range(0, len(vectors), step):
+        block = slice(first, first + step)
+        scores, bound = right @ left[block].T, bounds[block]
+        if ranked:
+            bound = np.minimum(bound, _score_to_beat(scores, count))
+        keep = scores <= bound + errors[block]
+        keep[:, ~np.isfinite(errors[block])] = True
+        columns, rows = np.divmod(np.flatnonzero(keep), scores.shape[1])
+        shortlist.append((rows + first, columns))
+
+    rows, columns = map(np.concatenate, zip(*shortlist))
+    distances = row_distances(vectors.take(rows, axis=0), targets.take(columns, axis=0))
+    return Pairs(rows, columns, distances).select(distances <= limits.take(rows))
+
+
+def _score_to_beat(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each column, a low score that at least ``count`` targets reach.
+
+    Taking the best of a few groups of targets first is much faster than ranking them all.
+    """
     if count == 1:
-        bounds = np.minimum(bounds, scores[np.arange(len(scores)), scores.argmin(axis=1)])
-    elif count is not None and count < len(targets) and np.isinf(limits).any():
-        bounds = np.minimum(bounds, np.partition(scores, count - 1, axis=1)[:, count - 1])
-    bounds += (left_norms + right_norms.max()) * (vectors.shape[1] + 8) * 2e-15
-    rows, columns = np.divmod(np.flatnonzero(~(scores > bounds[:, None])), len(targets))
-    distances = row_distances(vectors[rows], targets[columns])
-    return Pairs(rows, columns, distances).select(distances <= limits[rows])
+        return scores.min(axis=0)
+    groups = min(4 * count, len(scores))
+    whole = scores[: len(scores) // groups * groups]
+    return np.sort(whole.reshape(-1, groups, scores.shape[1]).min(axis=0).T)[:, count - 1]

@@ -1,13 +1,8 @@
-"""Column expressions that turn delimited text into numbers."""
+"""SQL expressions that turn delimited text into numbers. Arguments and results are SQL text."""
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from understory.functions.vectors import is_finite
+from understory.functions.vectors import INFINITY, finite_sql
 
 # A decimal number with optional padding. Possessive quantifiers keep matching linear in the line.
 DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
@@ -19,46 +14,57 @@ NO_VALUE = ("", "\\N")
 LONGEST_SAFE_NUMBER = 308
 
 
-def decimal_number(field: Column) -> Column:
-    """The field as a finite double, or null if it is anything else."""
-    value = field.try_cast("double")
-    return F.when(field.rlike(rf"\A{DECIMAL}\z") & (F.abs(value) < float("inf")), value)
+def string_literal(text: str) -> str:
+    """SQL for exactly this text, whatever characters it holds."""
+    return f"string(X'{text.encode().hex()}')"
+
 
+def is_decimal(field: str) -> str:
+    """True if the field is a finite decimal number; never null."""
+    finite = f"abs(try_cast({field} AS double)) < {INFINITY}"
+    return rf"coalesce({field} RLIKE r'\A{DECIMAL}\z' AND {finite}, false)"
 
-def field_value(field: Column) -> Column:
+
+def field_value(field: str) -> str:
     """The field's text, or null where it stands for no value."""
-    return F.when(~field.isin(*NO_VALUE), field)
+    return f"if({field} IN ({', '.join(map(string_literal, NO_VALUE))}), NULL, {field})"
 
 
-def point_fields(line: Column, separator: str) -> Column:
+def point_fields(line: str, separator: str) -> str:
     """The fields of a point line. Trailing separators are ignored and quotes mean nothing."""
-    return F.split(_trimmed(line, separator), _pattern(separator))
+    return f"split({_trimmed(line, separator)}, {string_literal(_pattern(separator))})"
+
+
+def point_values(line: str, separator: str) -> str:
+    """The fields of a point line as doubles."""
+    return f"try_cast({point_fields(line, separator)} AS array<double>)"
 
 
-def all_decimal(line: Column, separator: str) -> Column:
+def all_decimal(line: str, separator: str) -> str:
     """True if every field of a point line is written as a decimal number."""
-    return _trimmed(line, separator).rlike(rf"\A{DECIMAL}(?:{_pattern(separator)}{DECIMAL})*+\z")
+    numbers = rf"\A{DECIMAL}(?:{_pattern(separator)}{DECIMAL})*+\z"
+    return f"({_trimmed(line, separator)} RLIKE {string_literal(numbers)})"
 
 
-def line_problem(line: Column, separator: str, width: int) -> Column:
+def line_problem(line: str, separator: str, width: int) -> str:
     """Why a line is not a point (``blank``, ``wrong_width``, ``bad_number``), or null."""
-    fields = point_fields(line, separator)
-    may_overflow = (
-        line.contains("e") | line.contains("E") | (F.octet_length(line) > LONGEST_SAFE_NUMBER)
-    )
-    overflows = may_overflow & ~is_finite(fields.try_cast("array<double>"))
-    return (
-        F.when(_trimmed(line, separator) == "", "blank")
-        .when(F.size(fields) != width, "wrong_width")
-        .when(~all_decimal(line, separator) | overflows, "bad_number")
-    )
+    trimmed = _trimmed(line, separator)
+    separators = f"length({trimmed}) - length(replace({trimmed}, {string_literal(separator)}))"
+    long_line = f"octet_length({line}) > {LONGEST_SAFE_NUMBER}"
+    may_overflow = f"(contains({line}, 'e') OR contains({line}, 'E') OR {long_line})"
+    overflows = f"{may_overflow} AND NOT {finite_sql(point_values(line, separator))}"
+    return f"""CASE WHEN {trimmed} = '' THEN 'blank'
+                    WHEN {separators} <> {width - 1} THEN 'wrong_width'
+                    WHEN NOT {all_decimal(line, separator)} OR {overflows} THEN 'bad_number' END"""
 
 
-def _trimmed(line: Column, separator: str) -> Column:
-    return F.rtrim(line, F.lit(separator))
+def _trimmed(line: str, separator: str) -> str:
+    # Trimming decodes the whole line, so it is done only where there is something to trim.
+    mark = string_literal(separator)
+    return f"if(endswith({line}, {mark}), trim(TRAILING {mark} FROM {line}), {line})"
 
 
 def _pattern(separator: str) -> str:
-    if len(separator) != 1 or separator in " +-.eE0123456789":
+    if len(separator) != 1 or separator.isalnum() or separator in " +-.":
         raise ValueError(f"{separator!r} cannot separate numbers")
-    return re.escape(separator)
+    return "\\" + separator

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INFINITY = "float('infinity')"
 LARGEST_BUCKET = 2**31 - 1
 
 
@@ -24,31 +25,35 @@ def array_of(terms: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
-def is_finite(vector: str | Column) -> Column:
+def is_finite(vector: str) -> Column:
     """True for a non-empty vector without null, NaN or infinity; never null."""
-    infinity = float("inf")
+    return F.expr(finite_sql(vector))
+
+
+def finite_sql(vector: str) -> str:
+    """:func:`is_finite` as SQL text."""
     # NaN sorts above infinity. array_contains is what notices a null element: it turns null.
-    within_range = (F.array_min(vector) > -infinity) & (F.array_max(vector) < infinity)
-    return F.coalesce(within_range & ~F.array_contains(vector, infinity), F.lit(False))
+    in_range = f"array_min({vector}) > -{INFINITY} AND array_max({vector}) < {INFINITY}"
+    return f"coalesce({in_range} AND NOT array_contains({vector}, {INFINITY}), false)"
 
 
-def is_vector(vector: str | Column, width: int) -> Column:
+def is_vector(vector: str, width: int) -> Column:
     """True for exactly ``width`` finite numbers; never null."""
-    return F.size(vector).eqNullSafe(width) & is_finite(vector)
+    return F.expr(f"size({vector}) <=> {width} AND {finite_sql(vector)}")
 
 
 def vector_problem(vector: str, width: int) -> Column:
     """Why a vector cannot be clustered, or null if it can."""
-    return (
-        F.when(F.isnull(vector), "missing")
-        .when(F.size(vector) != width, "wrong_width")
-        .when(~is_finite(vector), "not_finite")
+    return F.expr(
+        f"""CASE WHEN {vector} IS NULL THEN 'missing'
+                 WHEN size({vector}) <> {width} THEN 'wrong_width'
+                 WHEN NOT {finite_sql(vector)} THEN 'not_finite' END"""
     )
 
 
 def is_nonzero(vector: str) -> Column:
     """True if a finite vector has a direction."""
-    return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
+    return F.expr(f"array_min({vector}) <> 0 OR array_max({vector}) <> 0")
 
 
 def distance(left: str, right: str, width: int) -> Column:
@@ -94,18 +99,20 @@ def fingerprint(vector: str) -> Column:
 
 def can_be_bucketed(vector: str) -> Column:
     """True unless the vector is null or holds a null, a NaN or a negative value."""
-    return F.coalesce(F.forall(vector, lambda x: (x >= 0) & ~F.isnan(x)), F.lit(False))
+    return F.expr(f"coalesce(forall({vector}, x -> x >= 0 AND NOT isnan(x)), false)")
 
 
-def integer_bucket(value: Column) -> Column:
-    """The integer nearest a non-negative value, halves upward, capped at the largest int."""
-    return nearest_multiple(F.least(value, F.lit(float(LARGEST_BUCKET))), 1.0).cast("int")
+def integer_buckets(vector: str) -> Column:
+    """The integer nearest each non-negative value, halves upward, capped at the largest int."""
+    nearest = "int(x) + int(x - int(x) >= 0.5D)"
+    return F.expr(f"transform({vector}, x -> if(x < {LARGEST_BUCKET}, {nearest}, {LARGEST_BUCKET}))")
 
 
-def nearest_multiple(value: Column, step: float) -> Column:
-    """The multiple of ``step`` nearest a non-negative value, halves upward.
+def nearest_multiples(vector: str, step: float, width: int) -> Column:
+    """The multiple of ``step`` nearest each non-negative value, halves upward.
 
     The remainder is exact, whereas adding half a step first would lift 0.49999999999999994 to 1.
     """
-    rest = value % step
-    return value - rest + F.when(rest < step / 2, 0.0).otherwise(step)
+    step_sql = double_literal(step)
+    rests = ((f"{vector}[{dim}]", f"{vector}[{dim}] % {step_sql}") for dim in range(width))
+    return array_of(f"{x} - {rest} + if({rest} < {step_sql} / 2, 0, {step_sql})" for x, rest in rests)

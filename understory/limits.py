@@ -16,6 +16,9 @@ INLINE_VALUES = 128
 MIN_TASK_ROWS = 32_768
 MAX_TASK_ROWS = 262_144
 
+# Tasks' partial results are merged in one place only if there are at most this many rows of them.
+MERGED_ROWS = 10_000_000
+
 # Canopy leaders are first looked for among this many rows.
 FIRST_WAVE_ROWS = 8_192
 

@@ -22,6 +22,7 @@ from understory.operators.proximity import (
     radius_join,
     shuffled_radius_join,
 )
+from understory.operators.sizing import spread
 from understory.settings import Radii
 from understory.workspace import checkpoint
 
@@ -29,9 +30,12 @@ EARLY_LEADERS = 64
 
 
 def build_canopies(points: DataFrame, radii: Radii, width: int) -> DataFrame:
-    """Choose the leaders of ``points`` by ``id`` and add each point's ``canopies``."""
+    """Choose the leaders of ``points`` by ``id`` and add each point's ``canopies``.
+
+    ``points`` is read several times, so it should be a table scan or a checkpoint.
+    """
     leaders = select_leaders(points.select("id", "features"), radii.t2, width)
-    return with_canopies(points, leaders, radii, width)
+    return with_canopies(spread(points), leaders, radii, width)
 
 
 def with_canopies(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:
@@ -39,13 +43,8 @@ def with_canopies(points: DataFrame, leaders: DataFrame, radii: Radii, width: in
 
     Every point must have an owner among ``leaders``, whose order is that of ``canopy_id``.
     """
-    shared = broadcastable(leaders, width)
-    if shared is not None:
-        return with_batch_columns(
-            points,
-            [matches_field("canopies", leaders)],
-            lambda batch: [canopy_lists(batch, shared, radii)],
-        )
+    if (joined := _by_broadcast(points, leaders, radii, width)) is not None:
+        return joined
     member = F.struct("distance", *leaders.drop("center").columns).alias("member")
     in_order = F.sort_array(F.collect_list(F.struct("canopy_id", member)))
     members = _shuffled_members(points, leaders, radii, width)
@@ -54,9 +53,9 @@ def with_canopies(points: DataFrame, leaders: DataFrame, radii: Radii, width: in
 
 def canopy_members(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:
     """One row per membership: the point's ``id``, its ``distance`` and the leader's columns."""
-    if broadcastable(leaders, width) is None:
+    joined = _by_broadcast(points.select("id", "features"), leaders, radii, width)
+    if joined is None:
         return _shuffled_members(points, leaders, radii, width)
-    joined = with_canopies(points.select("id", "features"), leaders, radii, width)
     return joined.select("id", F.inline("canopies"))
 
 
@@ -90,6 +89,16 @@ def _joined(leaders: VectorIndex, vectors: np.ndarray, radii: Radii) -> Pairs:
     return pairs.select((pairs.targets <= owners[pairs.rows]) | (pairs.distances == 0))
 
 
+def _by_broadcast(
+    points: DataFrame, leaders: DataFrame, radii: Radii, width: int
+) -> DataFrame | None:
+    shared = broadcastable(leaders, width)
+    if shared is None:
+        return None
+    field = matches_field("canopies", leaders)
+    return with_batch_columns(points, [field], lambda batch: [canopy_lists(batch, shared, radii)])
+
+
 def _shuffled_members(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:
     pairs = shuffled_radius_join(points.select("id", "features"), leaders, radii.t1, width)
     of_point = Window.partitionBy("id")

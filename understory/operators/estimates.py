@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understory.functions.vectors import distance, fingerprint
+from understory.functions.batches import to_matrix
+from understory.functions.search import row_distances
+from understory.functions.vectors import fingerprint
 from understory.operators.sampling import sample_rows
 from understory.settings import DEFAULT_SEED
 from understory.workspace import checkpoint
@@ -20,6 +24,7 @@ SKETCH_BITS = 14
 SAMPLED_POINTS = 300_000
 SAMPLED_PAIRS = 400_000
 RING_ROWS = 4_096
+SKETCH_ACCURACY = 4_000
 
 
 def count_distinct_vectors(points: DataFrame, key: str) -> DataFrame:
@@ -42,20 +47,20 @@ def pair_distance_quantiles(
     Sampled points are dealt onto rings in random order, and each is paired with the next few. The
     work is the same for any large table; for a very small one it amounts to the exact answer.
     """
-    total = points.count()
-    sampled = max(min(total, SAMPLED_POINTS), 1)
-    order = F.xxhash64(F.lit("ring"), F.lit(seed), "id")
-    dealt = sample_rows(points, sampled / max(total, 1), seed).select(
-        "features", order.alias("order"), F.pmod(order, math.ceil(sampled / RING_ROWS)).alias("ring")
-    )
-    ring = Window.partitionBy("ring")
-    seated = dealt.withColumns(
-        {"seat": F.row_number().over(ring.orderBy("order")) - 1, "size": F.count("*").over(ring)}
-    )
-    steps = F.explode(F.sequence(F.lit(1), F.least(F.col("size") - 1, F.lit(math.ceil(SAMPLED_PAIRS / sampled)))))
-    wanted = seated.where("size > 1").withColumn("step", steps)
-    wanted = wanted.selectExpr("ring", "(seat + step) % size AS seat", "features AS other")
-    pairs = wanted.join(seated, ["ring", "seat"])
-    shares = [pct / 100 for pct in percents]
-    found = pairs.agg(F.percentile_approx(distance("features", "other", width), shares).alias("distance"))
-    return found.withColumn("pct", F.lit(list(percents))).select(F.inline(F.arrays_zip("pct", "distance")))
+    total = max(points.count(), 1)
+    sampled = min(total, SAMPLED_POINTS)
+    partners = math.ceil(SAMPLED_PAIRS / sampled)
+
+    def measure_ring(ring: pa.Table) -> pa.Table:
+        vectors = to_matrix(ring.sort_by("seat")["features"], width)
+        steps = range(1, min(partners + 1, len(vectors)))
+        gaps = [row_distances(vectors, np.roll(vectors, step, axis=0)) for step in steps]
+        return pa.table({"distance": np.concatenate([np.empty(0), *gaps])})
+
+    seat = F.xxhash64(F.lit("seat"), F.lit(seed), "id").alias("seat")
+    seated = sample_rows(points, sampled / total, seed).select("features", seat)
+    rings = seated.groupBy(F.pmod("seat", F.lit(math.ceil(sampled / RING_ROWS))))
+    quantiles = F.percentile_approx("distance", [pct / 100 for pct in percents], SKETCH_ACCURACY)
+    found = rings.applyInArrow(measure_ring, "distance double").agg(quantiles.alias("distance"))
+    found = found.withColumn("pct", F.lit(list(percents)))
+    return found.select(F.inline(F.arrays_zip("pct", "distance")))

@@ -47,7 +47,7 @@ def with_integer_buckets(rows: DataFrame, strict: bool = False) -> DataFrame:
     accepted = vectors.can_be_bucketed("features")
     if strict:
         rows = screen(rows, F.when(~accepted, "no_bucket"), quarantine=None)
-    buckets = F.when(~F.col("rejected"), F.transform("features", vectors.integer_bucket))
+    buckets = F.when(~F.col("rejected"), vectors.integer_buckets("features"))
     return rows.withColumn("rejected", ~accepted).withColumn("buckets", buckets)
 
 
@@ -71,8 +71,8 @@ def distinct_points(points: DataFrame, width: int) -> DataFrame:
 
 def weighted_cells(points: DataFrame, step: float, width: int) -> DataFrame:
     """Snap non-negative vectors to multiples of ``step`` and collapse those that then agree."""
-    snapped = [vectors.nearest_multiple(F.col("features")[dim], step) for dim in range(width)]
-    return collapse_copies(points.select(F.array(*snapped).alias("features")), width)
+    snapped = vectors.nearest_multiples("features", step, width)
+    return collapse_copies(points.select(snapped.alias("features")), width)
 
 
 def join_by_vector(points: DataFrame, per_vector: DataFrame, how: str = "inner") -> DataFrame:

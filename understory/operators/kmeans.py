@@ -13,15 +13,19 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from understory.functions.batches import to_matrix
+from understory import limits
+from understory.functions.batches import map_batches, to_matrix
 from understory.functions.search import row_distances
 from understory.operators.assignment import Nearest
 from understory.operators.centers import Centers
-from understory.operators.sizing import spread
+from understory.operators.sizing import cores
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS
 from understory.workspace import cached
 
+PARTIAL_SUMS = StructType().add("slot", "long").add("value", "double")
+
 
 class Totals:
     """What one pass found for each cluster. ``n`` counts weight, ``rows`` counts table rows."""
@@ -117,7 +121,7 @@ class Run:
 
 def fit(points: DataFrame, runs: Sequence[Run]) -> None:
     """Take all ``runs`` to their end, with the points cached meanwhile."""
-    with cached(spread(points)) as ready:
+    with cached(points.select(*_columns_read(runs))) as ready:
         iterate(ready, runs)
 
 
@@ -161,11 +165,14 @@ def measure(points: DataFrame, runs: Sequence[Run]) -> list[Totals]:
 
     values = np.zeros(ends[-1])
     if tallies:
-        needed = {name for run in runs for name in (*run.rule.columns, run.weight, run.only) if name}
-        inputs = points.select("features", *sorted(needed))
-        partial = inputs.mapInArrow(total_partition, "slot long, value double")
-        slots, sums = partial.groupBy("slot").sum("value").toArrow().columns
-        values[slots.to_numpy()] = sums.to_numpy()
+        inputs = points.selectExpr(*_columns_read(runs))
+        tasks = 4 * cores(points.sparkSession)
+        if tasks * ends[-1] <= limits.MERGED_ROWS // 10:
+            # So few partial sums are not worth a shuffle.
+            sums = map_batches(inputs.coalesce(tasks), total_partition, PARTIAL_SUMS)
+        else:
+            sums = map_batches(inputs, total_partition, PARTIAL_SUMS).groupBy("slot").sum("value")
+        np.add.at(values, *(column.to_numpy() for column in sums.toArrow().columns))
     parts = zip(runs, np.split(values, ends[:-1]))
     return [Totals(part.reshape(Totals.SCALARS + width, len(run.start))) for run, part in parts]
 
@@ -195,3 +202,8 @@ def fit_batch(batch: pa.RecordBatch, run: Run) -> Run:
     while not run.finished:
         run.record(Totals(tally(run)(batch, vectors)))
     return run
+
+
+def _columns_read(runs: Sequence[Run]) -> list[str]:
+    named = {name for run in runs for name in (*run.rule.columns, run.weight, run.only) if name}
+    return ["features", *sorted(named)]

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import to_matrix
+from understory.functions.batches import map_batches, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.functions.search import VectorIndex, just_below, row_distances
 from understory.operators.proximity import prune
+from understory.operators.sizing import cores
 from understory.operators.tiles import Sample, group_by_task, route_rows
 from understory.workspace import checkpoint
 
@@ -30,7 +31,6 @@ WAVE_GROWTH = 64
 HALOS_IN_RADII = (5.0, 1.01)
 MAX_HALO_COPIES = 6
 CUTOFF_SAMPLE_ROWS = 64
-MAX_MERGED_ROWS = 4_000_000
 DIRECT_SCAN_ROWS = 128
 
 
@@ -129,11 +129,15 @@ def _settle_earliest(
             seen = pa.repeat(sum(map(len, wave)), leaders.num_rows)
             yield from leaders.append_column("_seen", seen).to_batches()
 
-    # Every partition offers its own earliest rows. With very many, thin them out beforehand.
-    thinned = candidates.rdd.getNumPartitions() * size > MAX_MERGED_ROWS
-    offered = candidates.where(_among_earliest(candidates, 2 * size)) if thinned else candidates
+    # Every task offers its own earliest rows. On a large cluster, they are thinned out beforehand.
+    tasks = 4 * cores(candidates.sparkSession)
+    thinned = tasks * size > limits.MERGED_ROWS
+    if thinned:
+        offered = candidates.where(_among_earliest(candidates, 2 * size))
+    else:
+        offered = candidates.coalesce(tasks)
     schema = StructType([*candidates.schema]).add("_seen", "long")
-    found = offered.orderBy("id").limit(size).coalesce(1).mapInArrow(settle_wave, schema).toArrow()
+    found = map_batches(offered.orderBy("id").limit(size).coalesce(1), settle_wave, schema).toArrow()
     rows_seen = found["_seen"][0].as_py() if found.num_rows else 0
     return found.drop_columns("_seen"), size if thinned else rows_seen
 
@@ -151,13 +155,13 @@ def _settle_by_tile(wave: DataFrame, radius: float, width: int) -> DataFrame | N
     tree, halo = plan
 
     def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return tree.within_reach(to_matrix(batch["features"], width), halo)[:2]
+        return tree.within_reach(to_matrix(batch["features"], width), halo)
 
     def settle_tile(table: pa.Table) -> pa.Table:
         tile = table["task"][0].as_py()
         ordered = table.drop_columns("task").sort_by("id")
         vectors = to_matrix(ordered["features"], width)
-        rows, leaves, _ = tree.within_reach(vectors, (halo - radius) * 0.99)
+        rows, leaves = tree.within_reach(vectors, (halo - radius) * 0.99)
         doubtful = np.bincount(rows[leaves == tile], minlength=len(vectors)) == 0
         leaders, undecided = _scan(vectors, np.arange(len(vectors)), doubtful, radius)
         kept = np.concatenate([leaders, undecided])
@@ -175,7 +179,7 @@ def _plan_halos(wave: DataFrame, radius: float, width: int) -> tuple[KdTree, flo
     vectors = to_matrix(sample.rows["features"], width)
     tree = sample.fit_tree(vectors)
     for radii in HALOS_IN_RADII:
-        _, leaves, _ = tree.within_reach(vectors, radii * radius)
+        _, leaves = tree.within_reach(vectors, radii * radius)
         fits = sample.loads(leaves, tree.leaves).max() <= 4 * limits.MAX_TASK_ROWS
         if fits and len(leaves) <= min(MAX_HALO_COPIES, (tree.leaves + 1) / 2) * len(vectors):
             return tree, radii * radius

@@ -69,7 +69,7 @@ def restarts(
     canopied = build_canopies(points, radii, width)
     rule = FirstShared()
     runs = [Run(start.centers, rule=rule) for start in starts.values()]
-    with cached(spread(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids"))) as ready:
+    with cached(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids")) as ready:
         iterate(ready, runs)
         results = score(ready, [run.centers for run in runs])
     return dict(zip(starts, zip(starts.values(), results)))
@@ -119,7 +119,7 @@ def fit_on_sample(
     """
     enough = (min_rows + 6 * math.sqrt(min_rows)) / max(points.count(), 1)
     run = Run(start, PATIENT_ITERATIONS, min_gain=SETTLED_GAIN / 5)
-    fit(sample_rows(points, max(fraction, enough), seed).select("features"), [run])
+    fit(sample_rows(points, max(fraction, enough), seed), [run])
     before, result = score(points, [start, run.centers])
     result = min(result, before, key=lambda scored: scored.cost)
     for _ in range(PATIENT_ITERATIONS):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from understory.functions.batches import to_matrix, with_batch_columns
+from understory.functions.batches import map_batches, to_matrix, with_batch_columns
 from understory.functions.search import Pairs, VectorIndex, just_below
 from understory.operators.grid import MAX_GRID_WIDTH, grid_radius_join
 from understory.operators.sizing import broadcast_vectors, collect_if_small
@@ -71,7 +71,8 @@ def radius_join(points: DataFrame, targets: DataFrame, radius: float, width: int
     shared = broadcastable(targets, width)
     if shared is None:
         return shuffled_radius_join(points, targets, radius, width)
-    return points.mapInArrow(
+    return map_batches(
+        points,
         lambda batches: (shared.joined_within(batch, radius) for batch in batches),
         _joined_schema(points, targets),
     )
@@ -106,7 +107,7 @@ def prune(points: DataFrame, targets: DataFrame, radius: float, width: int) -> D
     def uncovered(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(~shared.index.covers(shared.vectors_of(batch), limit))
 
-    return points.mapInArrow(lambda batches: map(uncovered, batches), points.schema)
+    return map_batches(points, lambda batches: map(uncovered, batches), points.schema)
 
 
 def with_neighbors(points: DataFrame, targets: DataFrame, count: int, width: int) -> DataFrame:

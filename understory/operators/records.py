@@ -6,16 +6,17 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understory.functions.text import decimal_number, field_value
+from understory.functions.batches import small_frame
+from understory.functions.text import field_value, is_decimal, string_literal
+from understory.functions.vectors import array_of
 from understory.operators.categoricals import collect_levels, count_levels
 from understory.operators.features import screen
 from understory.sources.attributes import Attribute
 
-DIMENSIONS = pa.schema({"dim": pa.int32(), "attribute": pa.string(), "level": pa.string()})
+DIMENSION_COLUMNS = "dim int, attribute string, level string"
 
 
 class RecordVectors(NamedTuple):
@@ -34,7 +35,9 @@ class Records:
         self.attributes = attributes
         # Fields after the last one in use are left unsplit.
         needed = max((attribute.position for attribute in attributes), default=0) + 2
-        self._rows = lines.select(key, "line", F.split("line", "\t", needed).alias("_fields"))
+        # The one-row explode keeps the optimizer from splitting the line anew for each attribute.
+        fields = F.explode(F.array(F.split("line", "\t", needed)))
+        self._rows = lines.select(key, fields.alias("fields"))
 
     def named_columns(self) -> DataFrame:
         """The key and one text column per attribute, in position order.
@@ -42,22 +45,25 @@ class Records:
         Table formats ignore case, so names that differ only in case get their position appended.
         """
         uses = Counter([self.key.lower(), *(each.name.lower() for each in self.attributes)])
-        columns = (
-            _text(each).alias(f"{each.name}_{each.position}" if uses[each.name.lower()] > 1 else each.name)
-            for each in self.attributes
-        )
+        columns = []
+        for each in self.attributes:
+            name = each.name if uses[each.name.lower()] == 1 else f"{each.name}_{each.position}"
+            columns.append(F.expr(_text(each)).alias(name))
         return self._rows.select(self.key, *columns)
 
     def attribute_rows(self) -> DataFrame:
         """One row per record and attribute, with the field's ``raw_value``."""
-        entries = F.array(*(F.struct(*map(F.lit, each), _text(each)) for each in self.attributes))
+        entries = array_of(
+            f"struct({string_literal(each.name)}, {each.position}L, {each.categorical}, {_text(each)})"
+            for each in self.attributes
+        )
         entry = "attribute: string, position: bigint, categorical: boolean, raw_value: string"
         return self._rows.select(self.key, F.inline(entries.cast(f"array<struct<{entry}>>")))
 
     def levels(self) -> DataFrame:
         """The levels of the categorical attributes, over all records."""
-        categorical = {each.name: _text(each) for each in self.attributes if each.categorical}
-        return count_levels(self._rows, categorical)
+        categorical = (each for each in self.attributes if each.categorical)
+        return count_levels(self._rows, {each.name: F.expr(_text(each)) for each in categorical})
 
     def vectors(self, quarantine: str | None = None) -> RecordVectors:
         """One number per numeric attribute and one indicator per level, in position order.
@@ -66,29 +72,34 @@ class Records:
         fault as its problem; without a quarantine it fails the job.
         """
         levels = collect_levels(self.levels())
-        parts, faults, meanings = [F.array().cast("array<double>")], [F.lit(None).cast("string")], []
+        parts, faults, meanings = [], [], []
         for each in self.attributes:
             if each.categorical:
                 own = [level for attribute, level, _ in levels if attribute == each.name]
                 parts.append(_one_hot(_text(each), own))
             else:
-                own, number = [""], decimal_number(_text(each))
-                parts.append(F.array(_text(each).cast("double")))
-                faults.append(F.when(number.isNull(), each.name))
-            meanings += [{"attribute": each.name, "level": level} for level in own]
-        checked = self._rows.withColumn("problem", F.explode(F.array(F.coalesce(*faults))))
-        complete = screen(checked, F.col("problem"), quarantine)
-        dimensions = [{"dim": dim} | meaning for dim, meaning in enumerate(meanings)]
+                own = [""]
+                parts.append(f"array(try_cast({_text(each)} AS double))")
+                faults.append(f"if({is_decimal(_text(each))}, NULL, {string_literal(each.name)})")
+            meanings += [(each.name, level) for level in own]
+        fault = F.expr(f"coalesce({', '.join([*faults, 'string(NULL)'])})")
+        features = f"concat({', '.join([*parts, 'array()::array<double>'])}) AS features"
+        dimensions = [(dim, *meaning) for dim, meaning in enumerate(meanings)]
         return RecordVectors(
-            complete.select(self.key, F.concat(*parts).alias("features")),
-            complete.sparkSession.createDataFrame(pa.Table.from_pylist(dimensions, DIMENSIONS)),
+            screen(self._rows, fault, quarantine).select(self.key, F.expr(features)),
+            small_frame(self._rows.sparkSession, dimensions, DIMENSION_COLUMNS),
             len(dimensions),
         )
 
 
-def _text(attribute: Attribute) -> Column:
-    return field_value(F.get("_fields", attribute.position))
+def _text(attribute: Attribute) -> str:
+    return field_value(f"get(fields, {attribute.position})")
 
 
-def _one_hot(text: Column, levels: Sequence[str]) -> Column:
-    return F.array(*(text.eqNullSafe(level) for level in levels)).cast("array<double>")
+def _one_hot(text: str, levels: Sequence[str]) -> str:
+    """A window onto a constant array with a single 1, so the code is short for any vocabulary."""
+    size = len(levels)
+    known = f"array({', '.join(map(string_literal, levels))})::array<string>"
+    place = f"int(coalesce(array_position({known}, {text}), 0))"
+    zeros = f"array_repeat(0D, {size})"
+    return f"slice(concat({zeros}, array(1D), {zeros}), {size + 2} - {place}, {size})"

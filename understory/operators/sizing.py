@@ -46,6 +46,8 @@ def task_rows(spark: SparkSession, total_rows: int, at_least: int) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core work. An input with enough partitions is not shuffled."""
+    """Give every core a part of a small scan or checkpoint. A large one is not shuffled."""
     wanted = cores(frame.sparkSession)
-    return frame.repartition(wanted) if 2 * frame.rdd.getNumPartitions() <= wanted else frame
+    if 2 * frame.rdd.getNumPartitions() > wanted:
+        return frame
+    return frame.repartition(wanted, "id") if "id" in frame.columns else frame.repartition(wanted)

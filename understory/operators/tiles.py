@@ -19,7 +19,7 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import to_matrix
+from understory.functions.batches import map_batches, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.operators.sizing import cores, task_rows
 
@@ -96,8 +96,7 @@ class Tiles:
         self, vectors: np.ndarray, reach: float | np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Row and part for every part that may hold a target within ``reach`` of a vector."""
-        rows, leaves, _ = self.tree.within_reach(vectors, reach)
-        return self.parts.every(rows, leaves)
+        return self.parts.every(*self.tree.within_reach(vectors, reach))
 
 
 def route_rows(frame: DataFrame, route: Route) -> DataFrame:
@@ -109,7 +108,7 @@ def route_rows(frame: DataFrame, route: Route) -> DataFrame:
             yield batch.take(rows).append_column("task", pa.array(tasks, pa.int32()))
 
     schema = StructType([*frame.schema.fields, StructField("task", IntegerType())])
-    return frame.mapInArrow(copy_to_tasks, schema)
+    return map_batches(frame, copy_to_tasks, schema)
 
 
 def group_by_task(routed: DataFrame, tasks: int) -> GroupedData:

@@ -16,6 +16,7 @@ from understory.operators.kmeans import Run, fit
 from understory.operators.leaders import select_leaders
 from understory.operators.sampling import draw_starts
 from understory.operators.sharded_canopies import ShardedCanopies
+from understory.operators.sizing import spread
 from understory.settings import Radii, TrainingSettings
 from understory.workspace import checkpoint
 
@@ -40,7 +41,8 @@ def shuffled_points(rows: DataFrame, seed: int, width: int) -> DataFrame:
 def with_leader_vectors(points: DataFrame, radii: Radii, width: int, name: str) -> DataFrame:
     """Build whole-table canopies, and give each point the vectors of the leaders it joined."""
     leaders = select_leaders(points.select("id", "features"), radii.t2, width)
-    joined = with_canopies(points, leaders.withColumn("leader", leaders.center), radii, width)
+    leaders = leaders.withColumn("leader", F.col("center"))
+    joined = with_canopies(spread(points), leaders, radii, width)
     return joined.withColumn(name, F.col("canopies.leader")).drop("canopies")
 
 
@@ -70,7 +72,7 @@ def train_runs(
                 rules[radii] = NearestShared(radii.t1, column)
         stopping = settings.max_iterations, settings.epsilon
         runs.append(Run(start.required(), *stopping, rule=rules[radii], weight="weight"))
-    fit(points.drop("id", "shard"), runs)
+    fit(points, runs)
     return runs
 
 

@@ -7,6 +7,8 @@ state a job's result, the neighboring ``*_sql`` module does, and the tests compa
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -49,3 +51,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
     }
+
+
+def sql_statements() -> dict[str, str]:
+    """The DuckDB statement of each job that has one: the constant named like the job."""
+    statements = {}
+    for name, job in jobs().items():
+        neighbor = f"{job.__module__}_sql"
+        constants = vars(importlib.import_module(neighbor)) if importlib.util.find_spec(neighbor) else {}
+        if name.upper() in constants:
+            statements[name] = constants[name.upper()]
+    return statements

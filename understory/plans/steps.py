@@ -101,7 +101,7 @@ def model_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = _usable_centers(tables).groupBy("model_name").agg(F.count("*").cast("int").alias("k"))
     listed = collect_bounded(sizes, MAX_MODELS, "models").sort_by([("k", "descending")])
     models = {name: tables.model(name) for name in listed["model_name"].to_pylist()}
-    labeled = with_nearest_of_each(spread(tables.points().drop("id")), models, POINT_WIDTH)
+    labeled = with_nearest_of_each(spread(tables.points()).drop("id"), models, POINT_WIDTH)
     costs = centroids.assignment_costs(labeled, ["model_name"])
     return spark.createDataFrame(listed).join(costs, "model_name", "left").fillna(0)
 
@@ -119,4 +119,4 @@ def _by_shortcut(points: DataFrame, centers: Centers) -> DataFrame:
 
     rule = FirstShared()
     rule.prepare(canopied(points_equal_to(points, centers.vectors)), centers.vectors)
-    return with_assignment(canopied(points), centers, rule)
+    return with_assignment(canopied(spread(points)), centers, rule)

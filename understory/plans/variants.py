@@ -16,6 +16,7 @@ from understory.operators.grouped_kmeans import fit_per_group
 from understory.operators.kmeans import Run, fit
 from understory.operators.model_selection import canopy_seeds, fit_on_sample
 from understory.operators.nearest import with_most_similar_center
+from understory.operators.sizing import spread
 from understory.operators.training import with_leader_vectors
 from understory.plans.common import ACCOUNT_RADII, center_rows, final_rows
 from understory.settings import DEFAULT_EPSILON, QUICK_ITERATIONS
@@ -29,7 +30,7 @@ def refit_stored_model(spark: SparkSession, data_dir: str, output: str | None =
     """Refresh model ``live`` on the current accounts, and save it anew with the same numbers."""
     tables = Tables(spark, data_dir)
     run = Run(tables.centers("live"))
-    fit(tables.points().drop("id"), [run])
+    fit(spread(tables.points()), [run])
     save_centers(spark, run.centers, f"{output_folder(spark, output)}/model")
     return final_rows(spark, run)
 
@@ -39,7 +40,7 @@ def nearest_shared_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     points = with_leader_vectors(tables.points(), ACCOUNT_RADII, POINT_WIDTH, "leaders")
     run = Run(tables.centers("start"), rule=NearestShared(ACCOUNT_RADII.t1))
-    fit(points.drop("id"), [run])
+    fit(points, [run])
     return final_rows(spark, run)
 
 
@@ -47,7 +48,7 @@ def canopy_seeded_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the canopies holding 1% of the accounts choose k and the starts, then run k-means."""
     points = Tables(spark, data_dir).points()
     run = Run(canopy_seeds(points, ACCOUNT_RADII, min_percent=1, width=POINT_WIDTH))
-    fit(points.drop("id"), [run])
+    fit(spread(points), [run])
     return final_rows(spark, run)
 
 
@@ -67,7 +68,7 @@ def standardized_kmeans(spark: SparkSession, data_dir: str, output: str | None =
     deviations = standard_deviations(points, POINT_WIDTH)
     scale = np.where(deviations > 0, deviations, 1.0)
     run = Run(start.moved_to(start.vectors / scale))
-    fit(points.select(divided_by("features", scale).alias("features")), [run])
+    fit(spread(points).select(divided_by("features", scale).alias("features")), [run])
 
     saved = {"deviations": to_vectors(np.tile(deviations, (len(start), 1))), "n": run.steps[-1].n}
     centers = start.moved_to(run.centers.vectors * scale)
@@ -82,7 +83,7 @@ def cosine_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = points.dropna(subset="label").withColumnRenamed("label", "cluster_id")
     start = Centers.load(group_centroids(labeled, ["cluster_id"], EMBEDDING_WIDTH), EMBEDDING_WIDTH)
     run = Run(start, epsilon=0.0, rule=MostSimilar())
-    fit(points.select("features"), [run])
+    fit(points, [run])
     matched = with_most_similar_center(points.drop("label"), run.centers)
     return matched.selectExpr("id AS vec_id", "cluster_id", "cosine")
 

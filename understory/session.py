@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording call sites for error messages takes longer than building the expressions.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

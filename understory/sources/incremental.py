@@ -46,8 +46,8 @@ class IncrementalTable:
         folders = self._folders()
         if any(stored >= batch_id for stored in folders):
             return
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows, kind = rows.select(*typed), CHANGES
+        typed = (f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.schema)
+        rows, kind = rows.selectExpr(*typed), CHANGES
         if len(folders) >= self.snapshot_every:
             rows, kind = self.merge(self._scan(folders).unionByName(rows)), SNAPSHOT
         write_once(rows, f"{self.path}/{kind}-{batch_id}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.functions.text import all_decimal, line_problem, point_fields
+from understory.functions.text import all_decimal, line_problem, point_fields, point_values
 from understory.operators.features import screen
 
 TAB, COMMA = "\t", ","
@@ -35,16 +35,14 @@ def read_points(
 
 def parse_points(lines: DataFrame, width: int, separator: str, quarantine: str | None) -> DataFrame:
     """Replace ``line`` by ``features``, as :func:`read_points` does."""
-    line = F.col("line")
-    good = screen(lines, line_problem(line, separator, width), quarantine)
-    features = point_fields(line, separator).try_cast("array<double>")
-    return good.withColumn("features", features).drop("line")
+    good = screen(lines, F.expr(line_problem("line", separator, width)), quarantine)
+    return good.withColumn("features", F.expr(point_values("line", separator))).drop("line")
 
 
 def infer_width(spark: SparkSession, path: str, separator: str = TAB) -> int:
     """The most common number of fields among the lines that hold only numbers."""
-    numeric = read_lines(spark, path).where(all_decimal(F.col("line"), separator))
-    widths = numeric.groupBy(F.size(point_fields(F.col("line"), separator)).alias("width")).count()
+    numeric = read_lines(spark, path).where(all_decimal("line", separator))
+    widths = numeric.groupBy(F.size(F.expr(point_fields("line", separator))).alias("width")).count()
     common = widths.orderBy(F.desc("count"), "width").first()
     if common is None:
         raise ValueError(f"no line of {path} is a point")
@@ -53,7 +51,7 @@ def infer_width(spark: SparkSession, path: str, separator: str = TAB) -> int:
 
 def audit_lines(lines: DataFrame, width: int, separator: str = TAB) -> DataFrame:
     """Per ``file_id``: how many lines a strict read would accept or reject, why, and the first."""
-    checked = lines.withColumn("problem", line_problem(F.col("line"), separator, width))
+    checked = lines.withColumn("problem", F.expr(line_problem("line", separator, width)))
     kinds = checked.groupBy("file_id", "problem").agg(
         F.count("*").alias("n"), F.min("line_no").alias("first")
     )

@@ -33,7 +33,7 @@ class UncoveredAlerts(StreamJob):
         matched = with_neighbors(readings, self.leaders.read(), 1, self.width)
         nearest = matched.select("reading_id", "received_at", F.inline_outer("neighbors"))
         uncovered = F.isnull("distance") | (F.col("distance") > self.radii.t1)
-        self.alerts.admit(nearest.where(uncovered), batch_id)
+        self.alerts.admit(nearest.where(uncovered), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("reading_id", "canopy_id", "distance")

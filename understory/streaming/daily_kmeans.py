@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from understory import limits
-from understory.functions.batches import to_matrix, to_vectors
+from understory.functions.batches import map_batches, to_matrix, to_vectors
 from understory.functions.dates import utc_day
 from understory.functions.vectors import is_vector
 from understory.operators.centers import Centers
@@ -87,7 +87,8 @@ class DailyKMeans(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_vector("features", self.initial.centers.width))
-        readings = self.readings.admit(usable.withColumn("day", utc_day("received_at")), batch_id)
+        dated = usable.withColumn("day", utc_day("received_at"))
+        readings = self.readings.admit(dated, batch, batch_id)
         sizes = _day_sizes(readings)
         if not sizes or not len(self.initial.centers):
             return
@@ -130,7 +131,7 @@ class DailyKMeans(StreamJob):
                 current = current.after(day, Totals(sums), begun, decay)
                 yield from current.to_table().to_batches()
 
-        table = rows.repartition(1).mapInArrow(follow_days, MODEL_COLUMNS).toArrow()
+        table = map_batches(rows.repartition(1), follow_days, MODEL_COLUMNS).toArrow()
         return [DayModel.from_table(table.filter(pc.equal(table["day"], day)), start) for day in days]
 
 

@@ -56,21 +56,21 @@ class Ledger:
         keys = ("reading_id long", "received_micros long", "batch_id long")
         self.table = IncrementalTable(spark, path, ", ".join([*keys, *columns]))
 
-    def admit(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """Store the readings that no earlier batch brought, and return them.
+    def admit(self, readings: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store those ``readings`` of a ``batch`` that no earlier one brought, and return them.
 
         All deliveries of a reading carry the same ``received_at``, so only the stored readings
-        from this batch's time span are read; Parquet statistics skip the rest.
+        from the batch's time span are read; Parquet statistics skip the rest.
         """
-        stamps = {"received_micros": F.unix_micros("received_at"), "batch_id": F.lit(batch_id)}
-        stamped = readings.withColumns(stamps)
-        fresh = stamped.to(self.table.schema).distinct()
+        received = F.unix_micros("received_at")
+        stamped = readings.withColumns({"received_micros": received, "batch_id": F.lit(batch_id)})
+        fresh = stamped.select(*self.table.schema.names).distinct()
         if self.table.last_batch() is not None:
-            span = stamped.agg(F.min("received_micros"), F.max("received_micros")).first()
+            span = batch.agg(F.min(received), F.max(received)).first()
             seen = self.table.read(before=batch_id).where(F.col("received_micros").between(*span))
             fresh = fresh.join(seen, "reading_id", "left_anti")
         self.table.commit(batch_id, fresh)
-        return self.table.written_by(batch_id).where(F.col("batch_id") == batch_id)
+        return self.table.written_by(batch_id).where(f"batch_id = {batch_id}")
 
     def read(self) -> DataFrame:
         """All stored readings."""

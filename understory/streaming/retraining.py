@@ -62,7 +62,8 @@ class DriftRetraining(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version, centers, baseline = self.model_in_use(before=batch_id)
-        new = self.readings.admit(batch.where(is_vector("features", centers.width)), batch_id)
+        usable = batch.where(is_vector("features", centers.width))
+        new = self.readings.admit(usable, batch, batch_id)
         (before,) = (after,) = score(new, [centers])
         if not before.totals.n.any():
             return

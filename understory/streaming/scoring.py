@@ -29,7 +29,7 @@ class ReadingScorer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         width = self.centers.width
         usable = screen_vectors(batch, width, f"{self.folder}/quarantine/batch_id={batch_id}")
-        self.labeled.admit(with_nearest_center(usable, self.centers, width), batch_id)
+        self.labeled.admit(with_nearest_center(usable, self.centers, width), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.labeled.read().select("reading_id", "point_id", "cluster_id", "distance")
@@ -59,7 +59,7 @@ class DailyClusterStats(StreamJob):
         self.stats = IncrementalTable(spark, f"{folder}/stats", figures, _add_up_days)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.seen.admit(_labeled(batch, self.centers, "observed_at"), batch_id)
+        new = self.seen.admit(_labeled(batch, self.centers, "observed_at"), batch, batch_id)
         late = F.unix_micros("received_at") - F.unix_micros("observed_at") > self.allowed_micros
         self.late.commit(batch_id, new.where(late))
         counted = new.select(
@@ -91,7 +91,8 @@ class ClusterChanges(StreamJob):
         self.changes = IncrementalTable(spark, f"{folder}/changes", verdict, _standing_changes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.history.admit(_labeled(batch, self.centers, "point_id", "observed_at"), batch_id)
+        labeled = _labeled(batch, self.centers, "point_id", "observed_at")
+        new = self.history.admit(labeled, batch, batch_id)
         order, carried = ["observed_at", "reading_id"], ["cluster_id", "batch_id"]
 
         # An account is revisited only from its earliest new reading on, plus the one before that.
