@@ -64,10 +64,10 @@ def test_cluster_radius_estimates(run_job, data):
 
 def test_pair_distance_estimates(run_job, data):
     points, rows = data.points.matrix, run_job("approx_pair_distance_quantiles")
-    gaps = [brute.distances(points[:row], points[[row]]) for row in range(len(points))]
+    gaps = np.vstack([brute.distances(points[:row], points[[row]]) for row in range(len(points))])
     assert [row["pct"] for row in rows] == [1, 2, 5, 10, 25, 50, 75, 90]
     for row in rows:
-        assert_percentile(np.concatenate(gaps), row["distance"], row["pct"])
+        assert_percentile(gaps, row["distance"], row["pct"])
 
 
 def test_look_alikes_are_mostly_the_true_nearest(run_job, data):

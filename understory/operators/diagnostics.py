@@ -19,7 +19,12 @@ from understory.functions.search import row_distances
 from understory.functions.vectors import distance, per_dimension
 from understory.operators.centers import Centers
 from understory.operators.centroids import group_centroids
-from understory.operators.nearest import Model, with_nearest_center, with_two_nearest_centers
+from understory.operators.nearest import (
+    Model,
+    with_label_columns,
+    with_nearest_center,
+    with_two_nearest_centers,
+)
 from understory.operators.skew import with_rank
 from understory.workspace import checkpoint
 
@@ -148,11 +153,10 @@ def cluster_separation(points: DataFrame, centers: Centers) -> DataFrame:
 
 def compare_models(points: DataFrame, current: Model, proposed: Model, width: int) -> DataFrame:
     """How the points of each ``current_id`` spread over the clusters ``proposed_id``."""
-    labeled = points.select("features")
-    for name, model in (("current_id", current), ("proposed_id", proposed)):
-        labeled = with_nearest_center(labeled, model, width).drop("distance")
-        labeled = labeled.withColumnRenamed("cluster_id", name)
-    moves = labeled.groupBy("current_id", "proposed_id").agg(F.count("*").alias("n"))
+    models = {"current_id": current, "proposed_id": proposed}
+    labeled = with_label_columns(points.select("features"), models, width)
+    clusters = (F.col(name)["cluster_id"].alias(name) for name in models)
+    moves = labeled.groupBy(*clusters).agg(F.count("*").alias("n"))
     by_size = Window.partitionBy("current_id").orderBy(F.desc("n"), "proposed_id")
     return moves.withColumns(
         {"share": share_within("current_id"), "best_match": F.row_number().over(by_size) == 1}

@@ -18,12 +18,16 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 from understory import limits
 from understory.functions.batches import to_matrix, with_batch_columns
 from understory.functions.search import just_below, row_distances
+from understory.functions.text import string_literal
 from understory.functions.vectors import array_of, double_literal, is_vector, norm
 from understory.operators import proximity
 from understory.operators.centers import Centers
 
 Model = Centers | DataFrame
 
+ALL_PARTITIONS = 2**31 - 1
+LABEL_FIELDS = "model_name: string, cluster_id: bigint, distance: double"
+
 # Cosines this close count as tied, since scaling a vector changes its last digits.
 COSINE_TIE = 1e-12
 
@@ -43,18 +47,26 @@ def with_nearest_center(points: DataFrame, model: Model, width: int) -> DataFram
     return _with_scores(points, model.vectors, _squared_gap).withColumns(labels).drop("_scores")
 
 
+def with_label_columns(points: DataFrame, models: Mapping[str, Model], width: int) -> DataFrame:
+    """For each model, add a struct of ``cluster_id`` and ``distance`` under its key."""
+    for name, model in models.items():
+        labeled = with_nearest_center(points, model, width)
+        points = labeled.select(*points.columns, F.struct("cluster_id", "distance").alias(name))
+        # This merges no partitions, but it ends the generated method before it grows too long.
+        points = points.coalesce(ALL_PARTITIONS)
+    return points
+
+
 def with_nearest_of_each(points: DataFrame, models: Mapping[str, Model], width: int) -> DataFrame:
-    """One row per point and model, with ``model_name``, from a single scan of the points."""
-    loaded = {name: _loaded(model, width) for name, model in models.items()}
-    usable = [name for name, model in loaded.items() if isinstance(model, DataFrame) or len(model)]
-    labeled = points
-    for place, name in enumerate(usable):
-        label = F.struct(F.lit(name).alias("model_name"), "cluster_id", "distance")
-        labeled = with_nearest_center(labeled, loaded[name], width)
-        labeled = labeled.withColumn(f"_label{place}", label).drop("cluster_id", "distance")
-    labels = F.array(*(f"_label{place}" for place in range(len(usable))))
-    label_type = "array<struct<model_name: string, cluster_id: bigint, distance: double>>"
-    return labeled.select(*points.columns, F.inline(labels.cast(label_type)))
+    """One row per point and model with centers, with ``model_name``, from one scan."""
+    columns, entries = {}, []
+    for name, model in models.items():
+        model, column = _loaded(model, width), f"_label{len(columns)}"
+        if isinstance(model, DataFrame) or len(model):
+            columns[column] = model
+            entries.append(f"struct({string_literal(name)}, {column}.cluster_id, {column}.distance)")
+    labels = array_of(entries).cast(f"array<struct<{LABEL_FIELDS}>>")
+    return with_label_columns(points, columns, width).select(*points.columns, F.inline(labels))
 
 
 def predict(rows: DataFrame, model: Model, width: int) -> DataFrame:
