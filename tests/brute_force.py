@@ -9,7 +9,7 @@ import numpy as np
 
 
 def distances(points, others):
-    return np.sqrt(sum((points[:, None, d] - others[None, :, d]) ** 2 for d in range(points.shape[1])))
+    return np.sqrt(sum(np.subtract.outer(x, y) ** 2 for x, y in zip(points.T, others.T)))
 
 
 def leaders(points, t2):
@@ -122,7 +122,8 @@ def components(points, radius):
 
 
 def fading_kmeans(days, centers):
-    centers, weight, n = np.array(centers, float), np.zeros(len(centers)), np.zeros(len(centers), int)
+    centers = np.array(centers, float)
+    weight, n = np.zeros(len(centers)), np.zeros(len(centers), int)
     for points in map(np.array, days):
         weight /= 2
         labels = nearest(points, centers)

@@ -22,7 +22,7 @@ def along(x, base=0.0):
 # Exactly on a radius from each other and from the all-zero center, with copies and a signed zero.
 BOUNDARY = [along(x) for x in (-0.0, 0.0, 1.0, 19.75, 20.0, 20.0, 30.0, 30.25, 0.49999999999999994)]
 
-POINT_LINES = [
+TSV_LINES = [
     "1.50" + TWELVE,
     " +1.5e0 " + TWELVE + "\t\t",
     "-0" + TWELVE,
@@ -34,6 +34,8 @@ POINT_LINES = [
     " ",
 ]
 
+CSV_LINES = ["1,2,,", ",1,2", '"1",2', "1\t2", "1,,2"]
+
 PROFILE = "30\t{city}\t{tenure}\tpro\t1\t2\tphone\tR\t0\t3\tweb\t0\t0\t\\N\t"
 
 ODD_ROWS = {
@@ -53,7 +55,13 @@ ODD_ROWS = {
         (-6, None, None, MONDAY, along(-30.0)),
         *((-20 + i, -99, MONDAY, MONDAY, vector) for i, vector in enumerate(BROKEN)),
     ],
-    "point_pairs": [(-1, -100, -99), (-2, None, None), (-3, -98, -50), (-4, -98, -98), (-5, 0, -98)],
+    "point_pairs": [
+        (-1, -100, -99),
+        (-2, None, None),
+        (-3, -98, -50),
+        (-4, -98, -98),
+        (-5, 0, -98),
+    ],
     "point_labels": [(-98, " Éa "), (-98, "ÉA"), (-98, "éa"), (-97, "  "), (-97, None), (-50, "x")],
     "places": [
         (-1, "hub", [5000.0, 0.0]),
@@ -65,8 +73,8 @@ ODD_ROWS = {
         (-7, "home", [nan, 1.0]),
         (-8, None, None),
     ],
-    "tsv_lines": [(-1, 2 * i, line) for i, line in enumerate(POINT_LINES)] + [(3, 5, "")],
-    "csv_lines": [(-1, i, line) for i, line in enumerate(["1,2,,", ",1,2", '"1",2', "1\t2", "1,,2"])],
+    "tsv_lines": [(-1, 2 * i, line) for i, line in enumerate(TSV_LINES)] + [(3, 5, "")],
+    "csv_lines": [(-1, i, line) for i, line in enumerate(CSV_LINES)],
     "profile_lines": [
         (-1, PROFILE.format(city="o'hara ${x} `a`", tenure=" 1e1 ")),
         (-2, PROFILE.format(city="o'hara_${x}_`a`", tenure="4")),

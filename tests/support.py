@@ -37,6 +37,11 @@ def tuples(frame):
     return sorted(tuple(row) for row in frame.collect())
 
 
+def written(path):
+    """The latest version of a table that a job wrote."""
+    return pq.read_table(max(path.iterdir()))
+
+
 def assert_same_rows(actual, expected):
     """Compare two lists of dictionaries in any order, allowing for floating-point error."""
     assert len(actual) == len(expected)
@@ -119,6 +124,6 @@ class Data:
 
     def text_points(self, name, separator, width):
         lines = (row["line"].rstrip(separator).split(separator) for row in self.rows(name))
-        numeric = [each for each in lines if len(each) == width and all(map(DECIMAL.fullmatch, each))]
-        matrix = np.array([[float(field) for field in each] for each in numeric])
+        numeric = [each for each in lines if all(map(DECIMAL.fullmatch, each))]
+        matrix = np.array([list(map(float, each)) for each in numeric if len(each) == width])
         return matrix[np.isfinite(matrix).all(axis=1)]

@@ -9,6 +9,7 @@ from tests import brute_force as brute
 from tests.support import blobs, points_frame, tuples
 from understory import CanopyClusterer, Centers, ClusterModel, TrainingSettings, quick_train, train
 from understory.cli import main
+from understory.sources.folders import read_table
 
 
 def test_settings_have_defaults_and_can_be_set_and_read():
@@ -73,8 +74,8 @@ def test_the_command_line_trains_scores_and_runs_jobs(spark, data_dir, tmp_path,
     main(["train", *files, "--k", "2"])
     assert sorted(capsys.readouterr().out.splitlines()) == ["[0.5, 0.0]", "[9.0, 8.5]"]
     main(["score", *files, "--model", f"{tmp_path}/out/model"])
-    assert spark.read.parquet(f"{tmp_path}/out/labeled").count() == 4
+    assert read_table(spark, f"{tmp_path}/out/labeled").count() == 4
     main(["run", "store_centroids", data_dir, f"{tmp_path}/job"])
-    assert not spark.read.parquet(f"{tmp_path}/job/result").isEmpty()
+    assert not read_table(spark, f"{tmp_path}/job/result").isEmpty()
     main(["jobs"])
     assert "canopy_members: " in capsys.readouterr().out

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import points_frame, tuples
+from tests.support import centers_frame, points_frame, tuples
 from understory.operators import categoricals, features
 from understory.operators.records import Records
 from understory.sources import attributes, models
 from understory.sources.attributes import Attribute
+from understory.sources.folders import read_table, write_table
 from understory.sources.text_points import infer_width, read_points
 
 
@@ -34,7 +35,7 @@ def test_a_bad_line_is_quarantined_or_fails_a_strict_read(spark, tmp_path, line,
     path, quarantine = tmp_path / "points.tsv", f"{tmp_path}/quarantine"
     path.write_text(f"1\t2\n{line}\n")
     assert vectors(read_points(spark, str(path), 2, quarantine=quarantine)) == [[1, 2]]
-    assert tuples(spark.read.parquet(quarantine).select("line", "problem")) == [(line, problem)]
+    assert tuples(read_table(spark, quarantine).select("line", "problem")) == [(line, problem)]
     with pytest.raises(Exception, match=problem):
         read_points(spark, str(path), 2).count()
 
@@ -53,7 +54,7 @@ def test_records_become_numbers_and_indicators_in_place(spark, tmp_path):
     found = records.vectors(str(tmp_path))
     assert tuples(found.points) == [(0, [0, 1, 0, 30]), (1, [1, 0, 0, 31]), (2, [0, 0, 0, 32])]
     assert [level for *_, level in tuples(found.dimensions)] == ["delhi", "new york", "tokyo", ""]
-    assert tuples(spark.read.parquet(str(tmp_path)).select("key", "problem")) == [(3, "age")]
+    assert tuples(read_table(spark, str(tmp_path)).select("key", "problem")) == [(3, "age")]
 
 
 def flattened(spark, cities):
@@ -94,7 +95,19 @@ def test_strict_assembly_fails_on_a_missing_number(spark):
 
 def test_an_export_is_in_cluster_order_and_replaces_the_last(spark, tmp_path):
     for name in ("old", "new"):
-        centers = points_frame(spark, range(50), model_name=[name] * 50)
-        models.export_models(centers.toDF("cluster_id", "center", "model_name"), str(tmp_path), "tsv")
-    text = "".join(part.read_text() for part in sorted(tmp_path.glob("*/part-*")))
+        centers = centers_frame(spark, range(50)).withColumn("model_name", F.lit(name))
+        models.export_models(centers, str(tmp_path), "tsv")
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("*/model_name=new/part-*")))
     assert text.splitlines() == [f"{cluster}\t{cluster}.0" for cluster in range(50)]
+    loaded = models.import_models(spark, str(tmp_path), "tsv")
+    assert tuples(loaded) == [("new", cluster, [cluster]) for cluster in range(50)]
+
+
+def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    for size in (3, 2):
+        write_table(spark.range(size), str(tmp_path))
+    with pytest.raises(Exception, match="midway"):
+        write_table(spark.range(5).where("raise_error('midway') IS NULL"), str(tmp_path))
+    assert tuples(read_table(spark, str(tmp_path))) == [(0,), (1,)]
+    assert (tmp_path / "notes.txt").exists()

@@ -11,6 +11,7 @@ from understory.operators import model_selection
 from understory.operators.assignment import FirstShared, NearestShared
 from understory.operators.canopies import build_canopies
 from understory.operators.centers import Centers
+from understory.operators.elbow import elbow_curve
 from understory.operators.grouped_kmeans import fit_per_group
 from understory.operators.kmeans import Run, fit
 from understory.operators.resumable import ResumableTraining
@@ -62,7 +63,7 @@ def test_the_nearest_shared_rule_does_not_collapse(spark):
 
 def test_runs_that_share_passes_stop_on_their_own(spark, any_size):
     vectors = blobs(10, 300, 3)
-    runs = [Run(Centers.numbered(vectors[:k] + 0.1), limit) for k, limit in [(1, 9), (5, 3), (4, 0)]]
+    runs = [Run(Centers.numbered(vectors[:k] + 0.1), cap) for k, cap in [(1, 9), (5, 3), (4, 0)]]
     fit(points_frame(spark, vectors), runs)
     assert [len(run.steps) for run in runs] == [2, 3, 0]
     for run in runs[:2]:
@@ -84,7 +85,8 @@ def test_oversized_groups_get_the_same_models_as_small_ones(spark, as_if_huge):
 
 def test_draws_ignore_layout_and_refuse_too_few_points(spark):
     points = points_frame(spark, range(500))
-    assert tuples(draw_rows(points, 5, [1, 2])) == tuples(draw_rows(points.repartition(7), 5, [2, 1]))
+    drawn = tuples(draw_rows(points, 5, [1, 2]))
+    assert tuples(draw_rows(points.repartition(7), 5, [2, 1])) == drawn
     with pytest.raises(ValueError, match="from 500 points"):
         draw_rows(points, 501, [1])
 
@@ -99,9 +101,10 @@ def test_a_weighted_row_is_drawn_like_that_many_copies(spark):
 
 
 def test_resuming_skips_finished_work_and_a_half_written_iteration(spark, tmp_path):
-    ResumableTraining(spark, str(tmp_path), START, RADII).train(points_frame(spark, [0, 4, 1, 5]), 2)
+    stopped = ResumableTraining(spark, str(tmp_path), START, RADII)
+    stopped.train(points_frame(spark, [0, 4, 1, 5]), stop_after=2)
     first = sorted((tmp_path / "iterations" / "changes-1").iterdir())
-    (tmp_path / "iterations" / "changes-2" / "_SUCCESS").unlink()
+    (tmp_path / "iterations" / "changes-2" / "v000001" / "_SUCCESS").unlink()
 
     resumed = ResumableTraining(spark, str(tmp_path), START, RADII)
     assert len(resumed.run.steps) == 1
@@ -113,7 +116,7 @@ def test_resuming_skips_finished_work_and_a_half_written_iteration(spark, tmp_pa
 
 
 def test_the_elbow_curve_finds_rare_vectors_and_ends_with_them(spark):
-    curve = model_selection.elbow_curve(points_frame(spark, [0.1] * 20_000 + [0.7, 9.3]), 16, 1)
+    curve = elbow_curve(points_frame(spark, [0.1] * 20_000 + [0.7, 9.3]), 16, 1)
     assert [sorted(model.totals.n) for model in curve] == [[20_002], [1, 20_001], [1, 1, 20_000]]
 
 
@@ -124,6 +127,6 @@ def test_a_misleading_sample_is_corrected_on_the_whole_table(spark):
 
 
 def test_radius_tuning_settles_for_all_vectors_when_there_are_too_few(spark):
-    radius, leaders = model_selection.tune_tight_radius(points_frame(spark, [0, 0, 1, 5]), 50, 100, 1)
-    assert radius > 0
-    assert tuples(leaders.select("canopy_id")) == [(0,), (2,), (3,)]
+    found = model_selection.tune_tight_radius(points_frame(spark, [0, 0, 1, 5]), 50, 100, 1)
+    assert found.radius > 0
+    assert tuples(found.leaders.select("canopy_id")) == [(0,), (2,), (3,)]

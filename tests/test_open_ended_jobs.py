@@ -44,8 +44,9 @@ def test_distinct_vector_estimates(run_job, data):
     for row in data.points.rows:
         batches[row["batch_id"]].append(tuple(row["features"]))
     overall, rows = len(set().union(*batches.values())), run_job("approx_distinct_vectors")
-    assert {row["batch_id"]: row["n"] for row in rows} == {key: len(own) for key, own in batches.items()}
+    assert sorted(row["batch_id"] for row in rows) == sorted(batches)
     for row in rows:
+        assert row["n"] == len(batches[row["batch_id"]])
         distinct = len(set(batches[row["batch_id"]]))
         assert row["distinct_estimate"] == pytest.approx(distinct, rel=0.05, abs=5)
         assert row["overall_estimate"] == pytest.approx(overall, rel=0.05, abs=5)
@@ -118,7 +119,8 @@ def test_tuned_radius_gives_the_wanted_number_of_leaders(run_job, data):
     rows = run_job("tune_tight_radius")
     (radius,) = {row["t2"] for row in rows}
     assert min(50, len({*map(tuple, points)})) <= len(rows) <= 100
-    assert sorted(row["canopy_id"] for row in rows) == [ids[row] for row in brute.leaders(points, radius)]
+    expected = [ids[row] for row in brute.leaders(points, radius)]
+    assert sorted(row["canopy_id"] for row in rows) == expected
 
 
 def test_map_canopies_follow_from_their_own_order(run_job, data):
@@ -153,5 +155,6 @@ def test_retraining_keeps_cluster_numbers_and_sees_each_reading_once(run_job, da
     rows = run_job("stream_retrain_on_drift")
     assert sum(row["n"] for row in rows) == len(data.readings().ids)
     for batch in {row["batch_id"] for row in rows}:
-        assert sorted(row["cluster_id"] for row in where(rows, batch_id=batch)) == data.model("live").ids
+        clusters = sorted(row["cluster_id"] for row in where(rows, batch_id=batch))
+        assert clusters == data.model("live").ids
     assert all((row["cost_after"] < row["cost_before"]) == row["retrained"] for row in rows)

@@ -47,8 +47,8 @@ def test_self_joins_across_tiles(spark, as_if_huge):
     vectors = np.vstack([blobs(7, 1000, 4, spread=2), np.full(4, -300.0)])
     names = np.sort(np.unique(vectors, axis=0, return_index=True)[1])
     gaps, points = brute.distances(vectors[names], vectors[names]), points_frame(spark, vectors)
-    close = zip(*np.nonzero(np.triu(gaps < 0.75, 1)))
-    assert tuples(close_pairs(points, 0.75, 4)) == [(names[a], names[b], gaps[a, b]) for a, b in close]
+    close = [(names[a], names[b], gaps[a, b]) for a, b in np.argwhere(np.triu(gaps < 0.75, 1))]
+    assert tuples(close_pairs(points, 0.75, 4)) == close
     assert tuples(nearest_neighbors(points, 3, 4)) == [
         (names[row], rank, names[other], gaps[row, other])
         for row, order in enumerate(gaps.argsort(axis=1, kind="stable"))

@@ -64,7 +64,8 @@ def test_windows_over_a_hot_key_are_stitched_across_slices(spark):
         linked = tuples(skew.with_previous(ranked, "key", ["id"], F.col("id"), "previous"))
     finally:
         spark.conf.unset(coalescing)
-    assert linked[:397] == [(0, name, 397 - name, name - 1 if name else None) for name in range(397)]
+    assert linked[0] == (0, 0, 397, None)
+    assert linked[1:397] == [(0, name, 397 - name, name - 1) for name in range(1, 397)]
     assert linked[397:] == [(key, 396 + key, 1, None) for key in (1, 2, 3)]
 
 

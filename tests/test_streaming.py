@@ -39,8 +39,9 @@ def test_a_table_shows_only_complete_batches_and_applies_each_once(spark, tmp_pa
         table.commit(batch_id, spark.range(batch_id, batch_id + 1))
     assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
     assert tuples(table.read(before=2)) == [(0,), (1,)]
-    (tmp_path / "changes-3" / "_SUCCESS").unlink()
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"snapshot-2"}
+    (tmp_path / "changes-3" / "v000001" / "_SUCCESS").unlink()
+    table = IncrementalTable(spark, str(tmp_path), "id long", snapshot_every=2)
+    assert {name.split("/")[-3] for name in table.read().inputFiles()} == {"snapshot-2"}
     table.commit(3, spark.range(7, 8))
     assert tuples(table.read()) == [(0,), (1,), (2,), (7,)]
 
@@ -51,7 +52,7 @@ def test_a_reading_is_scored_once_however_late_it_is_repeated(spark, tmp_path):
     for batch_id in (0, 1, 1, 2, 3):
         job.process(feed(spark, batches[batch_id]), batch_id)
     assert tuples(job.result()) == [(1, 1, 0, 2), (2, 1, 1, 1), (4, 1, 0, 5)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("reading_id")) == [(3,)]
+    assert tuples(job.quarantine.read().select("reading_id")) == [(3,)]
 
 
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, tmp_path):

@@ -1,14 +1,14 @@
 """The iterative jobs, replayed step by step with brute force."""
 
-import hashlib
 from collections import Counter, defaultdict
+from hashlib import md5
+from operator import itemgetter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force as brute
-from tests.support import assert_same_rows, center_rows, centers_of, where
+from tests.support import assert_same_rows, center_rows, centers_of, where, written
 from understory.plans.features_sql import ASSEMBLE_PROFILE_VECTORS
 from understory.sources.models import load_centers
 
@@ -26,7 +26,7 @@ def check_history(rows, points, k, max_iterations):
     assert {row["n"] for row in where(rows, iteration=0)} == {None}
     for iteration in range(1, last + 1):
         before, after = centers[iteration - 1], centers[iteration]
-        clusters = sorted(where(rows, iteration=iteration, dim=0), key=lambda row: row["cluster_id"])
+        clusters = sorted(where(rows, iteration=iteration, dim=0), key=itemgetter("cluster_id"))
         sizes = [row["n"] for row in clusters]
         assert sum(sizes) == len(points)
         assert np.average(after, axis=0, weights=sizes) == pytest.approx(points.mean(axis=0))
@@ -43,13 +43,17 @@ def check_history(rows, points, k, max_iterations):
 
 @pytest.mark.parametrize(
     ("name", "k", "iterations"),
-    [("train_tsv_example", 3, 4), ("train_tsv_all_parameters", 5, 10), ("train_tsv_default_settings", 2, 10)],
+    [
+        ("train_tsv_example", 3, 4),
+        ("train_tsv_all_parameters", 5, 10),
+        ("train_tsv_default_settings", 2, 10),
+    ],
 )
 def test_training_on_tsv_files(spark, run_job, data, tmp_path, name, k, iterations):
     points = data.text_points("tsv_lines", "\t", 13)
     final = check_history(run_job(name, str(tmp_path)), points, k, iterations)
     assert (load_centers(spark, f"{tmp_path}/model").vectors == final).all()
-    assert len(pq.read_table(tmp_path / "quarantine")) + len(points) == len(data.rows("tsv_lines"))
+    assert len(written(tmp_path / "quarantine")) + len(points) == len(data.rows("tsv_lines"))
 
 
 def test_training_on_csv_files(run_job, data):
@@ -60,12 +64,13 @@ def test_training_on_csv_files(run_job, data):
 
 def test_training_on_profiles(run_job, duck, tmp_path):
     rows = run_job("train_profiles_from_metadata", str(tmp_path))
-    meanings = pq.read_table(tmp_path / "model" / "dimensions").to_pylist()
+    meanings = written(tmp_path / "model" / "dimensions").to_pylist()
     dims = {(each["attribute"], each["level"]): each["dim"] for each in meanings}
     points = np.array([vector for _, vector in duck.sql(ASSEMBLE_PROFILE_VECTORS).fetchall()])
-    check_history([row | {"dim": dims[row["attribute"], row["level"]]} for row in rows], points, 5, 4)
+    numbered = [row | {"dim": dims[row["attribute"], row["level"]]} for row in rows]
+    check_history(numbered, points, 5, 4)
     assert dims["age", ""] == 0
-    assert "reserved" in pq.read_table(tmp_path / "malformed_metadata")["line"].to_pylist()
+    assert "reserved" in written(tmp_path / "malformed_metadata")["line"].to_pylist()
 
 
 def test_training_on_the_points_table(run_job, data, tmp_path):
@@ -73,7 +78,7 @@ def test_training_on_the_points_table(run_job, data, tmp_path):
     joined = brute.merged_canopies(points.matrix, [row["batch_id"] for row in points.rows], 30, 20)
     steps = brute.kmeans(points.matrix, start.matrix, rule=brute.first_shared(joined))
     assert_same_rows(run_job("train_points_table", str(tmp_path)), final_rows(start.ids, steps))
-    assert len(pq.read_table(tmp_path / "quarantine")) + len(points.ids) == len(data.rows("points"))
+    assert len(written(tmp_path / "quarantine")) + len(points.ids) == len(data.rows("points"))
 
 
 def test_resumed_training_has_the_history_of_an_unbroken_run(run_job, data):
@@ -90,12 +95,12 @@ def test_resumed_training_has_the_history_of_an_unbroken_run(run_job, data):
 def test_requested_runs(spark, run_job, data, tmp_path):
     ids, points, details = data.points
     outcomes = {row["run_id"]: row for row in run_job("train_requested_runs", str(tmp_path))}
-    refused = pq.read_table(tmp_path / "refused")["run_id"].to_pylist()
+    refused = written(tmp_path / "refused")["run_id"].to_pylist()
     defaults = {"k": 2, "max_iterations": 10, "epsilon": 1e-4, "t1": 0, "t2": 0}
     for request in data.rows("run_requests"):
         outcome = outcomes.pop(request["run_id"])
-        given = (usual if request[name] is None else request[name] for name, usual in defaults.items())
-        k, iterations, epsilon, t1, t2 = given
+        given = {name: value for name, value in request.items() if value is not None}
+        k, iterations, epsilon, t1, t2 = itemgetter(*defaults)(defaults | given)
         valid = 1 <= k <= len(ids) and iterations >= 0 and 0 <= epsilon < np.inf
         valid &= np.inf > t1 > t2 >= 0 or t1 == t2 == 0
         assert outcome["accepted"] == valid != (request["run_id"] in refused)
@@ -113,7 +118,7 @@ def test_requested_runs(spark, run_job, data, tmp_path):
         assert outcome["sizes"] == (steps[-1].n.tolist() if steps else None)
         assert outcome["iterations"] == len(steps)
         assert outcome["cost"] == pytest.approx(brute.squared_cost(points, final))
-        saved = load_centers(spark, f"{tmp_path}/models/run_id={request['run_id']}")
+        saved = load_centers(spark, f"{tmp_path}/models/{request['run_id']}")
         assert saved.vectors.tolist() == outcome["centers"]
     assert not outcomes
 
@@ -125,7 +130,7 @@ def test_user_segments(run_job, data):
             counts[event["user_id"]][event["event_type"]] += 1
 
     def ordered(purpose):
-        users = sorted(counts, key=lambda user: hashlib.md5(f"{purpose}:42:{user}".encode()).digest())
+        users = sorted(counts, key=lambda user: md5(f"{purpose}:42:{user}".encode()).digest())
         return np.array([[counts[user][kind] for kind in kinds] for user in users], float)
 
     points = ordered("canopy")
@@ -179,7 +184,8 @@ def test_standardized_kmeans(run_job, data):
     scale = np.where(deviations > 0, deviations, 1)
     last = brute.kmeans(points / scale, trial.matrix / scale)[-1]
     rows = run_job("standardized_kmeans")
-    assert [row.pop("sd_value") for row in rows] == pytest.approx([deviations[row["dim"]] for row in rows])
+    for row in rows:
+        assert row.pop("sd_value") == pytest.approx(deviations[row["dim"]])
     assert_same_rows(rows, center_rows(trial.ids, last.centers * scale, n=last.n))
 
 
@@ -208,10 +214,9 @@ def test_kmeans_per_store(run_job, data):
     for store in stores.keys() - {None}:
         steps = brute.kmeans(np.array(stores[store]), live.matrix, 4)
         moved = np.linalg.norm(steps[-1].centers - live.matrix, axis=1)
-        expected += [
-            {"store_id": store, "cluster_id": cluster, "n": n, "moved": far, "iterations": len(steps)}
-            for cluster, n, far in zip(live.ids, steps[-1].n.tolist(), moved)
-        ]
+        for cluster, n, far in zip(live.ids, steps[-1].n.tolist(), moved):
+            figures = {"n": n, "moved": far, "iterations": len(steps)}
+            expected.append({"store_id": store, "cluster_id": cluster} | figures)
     assert_same_rows(run_job("kmeans_per_store"), expected)
 
 
@@ -227,7 +232,8 @@ def test_cross_validation(run_job, data):
                 column: brute.squared_cost(part, centers) / len(part) if len(part) else None
                 for column, part in parts.items()
             }
-            expected.append({"model_name": name, "fold": fold, "n_test": int(held_out.sum())} | costs)
+            n_test = len(parts["test_cost"])
+            expected.append({"model_name": name, "fold": fold, "n_test": n_test} | costs)
     assert_same_rows(run_job("cross_validate_kmeans"), expected)
 
 
@@ -238,7 +244,8 @@ def test_best_of_restarts(run_job, data):
     assert sorted(row["seed"] for row in rows) == [1, 2, 3, 4, 5]
     for row in rows:
         assert len(set(row["start_ids"])) == 8
-        steps = brute.kmeans(points, points[[ids.index(each) for each in row["start_ids"]]], rule=rule)
+        start = points[[ids.index(each) for each in row["start_ids"]]]
+        steps = brute.kmeans(points, start, rule=rule)
         assert row["cost"] == pytest.approx(brute.squared_cost(points, steps[-1].centers))
     assert [row["cost"] for row in rows if row["is_best"]] == [min(row["cost"] for row in rows)]
 

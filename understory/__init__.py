@@ -8,6 +8,8 @@ from understory.estimator import CanopyClusterer, ClusterModel
 from understory.from_files import quick_train, train, train_records
 from understory.operators.centers import Centers
 from understory.settings import Radii, TrainingSettings
+from understory.sources.folders import read_table
+from understory.sources.models import load_centers, save_centers
 
 __all__ = [
     "CanopyClusterer",
@@ -15,7 +17,10 @@ __all__ = [
     "ClusterModel",
     "Radii",
     "TrainingSettings",
+    "load_centers",
     "quick_train",
+    "read_table",
+    "save_centers",
     "train",
     "train_records",
 ]

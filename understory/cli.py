@@ -13,7 +13,7 @@ from understory.operators.centroids import assignment_costs
 from understory.operators.nearest import with_nearest_center
 from understory.session import build_session
 from understory.settings import TrainingSettings
-from understory.sources.folders import write_table
+from understory.sources.folders import stored
 from understory.sources.models import load_centers, save_centers
 from understory.sources.text_points import TAB, read_points
 
@@ -69,7 +69,7 @@ def _score(options: argparse.Namespace) -> None:
     centers = load_centers(spark, options.model)
     width = centers.width
     points = read_points(spark, options.path, width, options.separator, _quarantine(options))
-    labeled = write_table(with_nearest_center(points, centers, width), f"{options.output}/labeled")
+    labeled = stored(with_nearest_center(points, centers, width), f"{options.output}/labeled")
     assignment_costs(labeled, ["cluster_id"]).orderBy("cluster_id").show(len(centers))
 
 
@@ -77,7 +77,7 @@ def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job, store its result and show the first rows."""
     job = plans.jobs()[options.job]
     output = [options.output] if "output" in inspect.signature(job).parameters else []
-    write_table(job(build_session(), options.data_dir, *output), f"{options.output}/result").show()
+    stored(job(build_session(), options.data_dir, *output), f"{options.output}/result").show()
 
 
 def _jobs(options: argparse.Namespace) -> None:

@@ -51,20 +51,39 @@ def map_batches(
     return frame.mapInArrow(task, schema)
 
 
+def map_each_batch(
+    frame: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType,
+    min_rows: int = 0,
+) -> DataFrame:
+    """Transform one Arrow batch at a time, after joining batches up to ``min_rows``."""
+
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < min_rows and (more := next(batches, None)) is not None:
+                held.append(more)
+            yield function(pa.concat_batches(held) if len(held) > 1 else first)
+
+    return map_batches(frame, each_batch, schema)
+
+
 def with_batch_columns(
     frame: DataFrame,
     fields: Sequence[StructField],
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array | np.ndarray]],
+    min_rows: int = 0,
 ) -> DataFrame:
-    """Append ``fields``, computed one Arrow batch at a time. Nothing is shuffled."""
+    """Append ``fields``, computed as in :func:`map_each_batch`. Nothing is shuffled."""
     schema = StructType([*frame.schema.fields, *fields])
     names = schema.names
 
-    def append_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*batch.columns, *compute(batch)], names=names)
+    def append_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([*batch.columns, *compute(batch)], names=names)
 
-    return map_batches(frame, append_columns, schema)
+    return map_each_batch(frame, append_columns, schema, min_rows)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -75,7 +75,8 @@ class VectorIndex:
         leaf_rows = NARROW_LEAF_ROWS if width <= 3 else WIDE_LEAF_ROWS
         self.targets = targets
         self.tree = KdTree(targets, -(-size // leaf_rows))
-        self.members = dict(_by_leaf(np.arange(size), self.tree.home(targets)))
+        members = _by_leaf(np.arange(size), self.tree.home(targets))
+        self._blocks = {leaf: _Block(own, targets.take(own, axis=0)) for leaf, own in members}
 
     def within(self, vectors: np.ndarray, radius: float) -> Pairs:
         """All pairs at most ``radius`` apart."""
@@ -114,13 +115,59 @@ class VectorIndex:
         limits: np.ndarray,
         count: int | None,
     ) -> Pairs:
-        parts = []
-        for leaf, visitors in _by_leaf(rows, leaves):
-            if (members := self.members.get(leaf)) is not None:
-                left, right = vectors.take(visitors, axis=0), self.targets.take(members, axis=0)
-                found = _compare(left, right, limits.take(visitors), count)
-                parts.append(Pairs(visitors[found.rows], members[found.targets], found.distances))
-        return Pairs.concat(parts)
+        return Pairs.concat(
+            self._blocks[leaf].compare(own, vectors.take(own, axis=0), limits.take(own), count)
+            for leaf, own in _by_leaf(rows, leaves)
+            if leaf in self._blocks
+        )
+
+
+class _Block:
+    """The targets of one leaf, laid out for a matrix product."""
+
+    @tolerating_overflow
+    def __init__(self, members: np.ndarray, targets: np.ndarray) -> None:
+        shifted = targets - targets[0]
+        norms = np.einsum("ij,ij->i", shifted, shifted)
+        self.members = members
+        self.targets = targets
+        self.weights = np.concatenate([-2 * shifted, norms[:, None]], axis=1)
+        self.largest_norm = norms.max()
+
+    @tolerating_overflow
+    def compare(
+        self, rows: np.ndarray, vectors: np.ndarray, limits: np.ndarray, count: int | None
+    ) -> Pairs:
+        """Shortlist pairs with the product, then measure the shortlist exactly.
+
+        A score is a squared distance less the vector's squared length. The product loses digits,
+        so the shortlist is widened by a bound on that error; where it may overflow, all pairs stay.
+        """
+        size, width = vectors.shape
+        shifted = np.ones((width + 1, size))
+        np.subtract(vectors.T, self.targets[0][:, None], out=shifted[:width])
+        norms = np.einsum("ij,ij->j", shifted[:width], shifted[:width])
+        errors = 4 * (norms + self.largest_norm) * ((width + 8) * 5e-16)
+        bounds = limits * limits - norms
+        ranked = count is not None and count < len(self.targets)
+        ranked = ranked and (count == 1 or np.isinf(limits).any())
+
+        shortlist, step = [], 64 + BLOCK_CELLS // len(self.targets)
+        for first in range(0, size, step):
+            part = slice(first, first + step)
+            scores, bound = self.weights @ shifted[:, part], bounds[part]
+            if ranked:
+                bound = np.minimum(bound, _score_to_beat(scores, count))
+            keep = scores <= bound + errors[part]
+            keep[:, np.isinf(errors[part])] = True
+            columns, own = np.divmod(np.flatnonzero(keep), scores.shape[1])
+            shortlist.append((own + first, columns))
+
+        own, columns = map(np.concatenate, zip(*shortlist))
+        distances = row_distances(vectors.take(own, axis=0), self.targets.take(columns, axis=0))
+        found = Pairs(rows.take(own), self.members.take(columns), distances)
+        within = distances <= limits.take(own)
+        return found if within.all() else found.select(within)
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -130,38 +177,6 @@ def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.nda
         yield leaf, ordered[end - sizes[leaf] : end]
 
 
-@tolerating_overflow
-def _compare(
-    vectors: np.ndarray, targets: np.ndarray, limits: np.ndarray, count: int | None
-) -> Pairs:
-    """Shortlist pairs with a matrix product, then measure the shortlist exactly.
-
-    A score is the squared distance less the vector's squared length. The product loses precision,
-    so the shortlist is widened by a bound on that error; where it could overflow, all pairs stay.
-    """
-    left, right = vectors - targets[0], targets - targets[0]
-    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-    left, right = np.c_[left, np.ones(len(left))], np.c_[-2 * right, right_norms]
-    errors = 4 * (left_norms + right_norms.max()) * ((vectors.shape[1] + 8) * 5e-16)
-    bounds = limits * limits - left_norms
-    ranked = count is not None and count < len(targets) and (count == 1 or np.isinf(limits).any())
-
-    shortlist, step = [], 64 + BLOCK_CELLS // len(targets)
-    for first in range(0, len(vectors), step):
-        block = slice(first, first + step)
-        scores, bound = right @ left[block].T, bounds[block]
-        if ranked:
-            bound = np.minimum(bound, _score_to_beat(scores, count))
-        keep = scores <= bound + errors[block]
-        keep[:, ~np.isfinite(errors[block])] = True
-        columns, rows = np.divmod(np.flatnonzero(keep), scores.shape[1])
-        shortlist.append((rows + first, columns))
-
-    rows, columns = map(np.concatenate, zip(*shortlist))
-    distances = row_distances(vectors.take(rows, axis=0), targets.take(columns, axis=0))
-    return Pairs(rows, columns, distances).select(distances <= limits.take(rows))
-
-
 def _score_to_beat(scores: np.ndarray, count: int) -> np.ndarray:
     """For each column, a low score that at least ``count`` targets reach.
 

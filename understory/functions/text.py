@@ -49,7 +49,8 @@ def all_decimal(line: str, separator: str) -> str:
 def line_problem(line: str, separator: str, width: int) -> str:
     """Why a line is not a point (``blank``, ``wrong_width``, ``bad_number``), or null."""
     trimmed = _trimmed(line, separator)
-    separators = f"length({trimmed}) - length(replace({trimmed}, {string_literal(separator)}))"
+    without = f"replace({trimmed}, {string_literal(separator)})"
+    separators = f"octet_length({trimmed}) - octet_length({without})"
     long_line = f"octet_length({line}) > {LONGEST_SAFE_NUMBER}"
     may_overflow = f"(contains({line}, 'e') OR contains({line}, 'E') OR {long_line})"
     overflows = f"{may_overflow} AND NOT {finite_sql(point_values(line, separator))}"
@@ -65,6 +66,6 @@ def _trimmed(line: str, separator: str) -> str:
 
 
 def _pattern(separator: str) -> str:
-    if len(separator) != 1 or separator.isalnum() or separator in " +-.":
+    if len(separator.encode()) != 1 or separator.isalnum() or separator in " +-.":
         raise ValueError(f"{separator!r} cannot separate numbers")
     return "\\" + separator

@@ -82,6 +82,14 @@ def divided_by(vector: str, divisors: Sequence[float]) -> Column:
     return array_of(f"{vector}[{dim}] / {double_literal(by)}" for dim, by in enumerate(divisors))
 
 
+def set_apart(vector: str, group_number: str, radius: float) -> Column:
+    """Append a coordinate that puts different groups far beyond ``radius`` from each other.
+
+    Distances inside a group stay exactly as they were, so one join can serve all groups at once.
+    """
+    return F.expr(f"concat({vector}, array({group_number} * {double_literal(8 * radius)}))")
+
+
 def per_dimension(aggregate: str, vector: str, width: int) -> Column:
     """A SQL aggregate such as ``sum`` or ``avg``, applied to each coordinate of a group."""
     return array_of(f"{aggregate}({vector}[{dim}])" for dim in range(width))
@@ -104,8 +112,8 @@ def can_be_bucketed(vector: str) -> Column:
 
 def integer_buckets(vector: str) -> Column:
     """The integer nearest each non-negative value, halves upward, capped at the largest int."""
-    nearest = "int(x) + int(x - int(x) >= 0.5D)"
-    return F.expr(f"transform({vector}, x -> if(x < {LARGEST_BUCKET}, {nearest}, {LARGEST_BUCKET}))")
+    bucket = f"if(x < {LARGEST_BUCKET}, int(x) + int(x - int(x) >= 0.5D), {LARGEST_BUCKET})"
+    return F.expr(f"transform({vector}, x -> {bucket})")
 
 
 def nearest_multiples(vector: str, step: float, width: int) -> Column:
@@ -113,6 +121,6 @@ def nearest_multiples(vector: str, step: float, width: int) -> Column:
 
     The remainder is exact, whereas adding half a step first would lift 0.49999999999999994 to 1.
     """
-    step_sql = double_literal(step)
-    rests = ((f"{vector}[{dim}]", f"{vector}[{dim}] % {step_sql}") for dim in range(width))
-    return array_of(f"{x} - {rest} + if({rest} < {step_sql} / 2, 0, {step_sql})" for x, rest in rests)
+    by = double_literal(step)
+    values = (f"{vector}[{dim}]" for dim in range(width))
+    return array_of(f"{x} - {x} % {by} + if({x} % {by} < {by} / 2, 0, {by})" for x in values)

@@ -15,6 +15,7 @@ INLINE_VALUES = 128
 # A group goes to one task if it is no more than one core's share of the table, clipped to this.
 MIN_TASK_ROWS = 32_768
 MAX_TASK_ROWS = 262_144
+MAX_TASK_VALUES = 8_000_000
 
 # Tasks' partial results are merged in one place only if there are at most this many rows of them.
 MERGED_ROWS = 10_000_000

@@ -15,14 +15,9 @@ from understory.functions.batches import with_batch_columns
 from understory.functions.search import Pairs, VectorIndex, just_below
 from understory.functions.vectors import per_dimension
 from understory.operators.leaders import select_leaders
-from understory.operators.proximity import (
-    Targets,
-    broadcastable,
-    matches_field,
-    radius_join,
-    shuffled_radius_join,
-)
+from understory.operators.proximity import radius_join, shuffled_radius_join
 from understory.operators.sizing import spread
+from understory.operators.targets import Targets, matches_field
 from understory.settings import Radii
 from understory.workspace import checkpoint
 
@@ -92,11 +87,14 @@ def _joined(leaders: VectorIndex, vectors: np.ndarray, radii: Radii) -> Pairs:
 def _by_broadcast(
     points: DataFrame, leaders: DataFrame, radii: Radii, width: int
 ) -> DataFrame | None:
-    shared = broadcastable(leaders, width)
-    if shared is None:
+    few = Targets.if_small(leaders, width)
+    if few is None:
         return None
-    field = matches_field("canopies", leaders)
-    return with_batch_columns(points, [field], lambda batch: [canopy_lists(batch, shared, radii)])
+
+    def join(batch: pa.RecordBatch) -> list[pa.Array]:
+        return [canopy_lists(batch, few, radii)]
+
+    return with_batch_columns(points, [matches_field("canopies", leaders)], join, few.batch_rows)
 
 
 def _shuffled_members(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:

@@ -10,6 +10,10 @@ from understory.operators.leaders import select_leaders
 from understory.operators.proximity import prune
 from understory.settings import Radii
 from understory.sources.incremental import IncrementalTable
+from understory.workspace import checkpoint
+
+LEADER_COLUMNS = "generation long, canopy_id long, center array<double>"
+MEMBER_COLUMNS = "id long, generation long, canopy_id long, distance double"
 
 
 class CanopyStore:
@@ -22,9 +26,8 @@ class CanopyStore:
     def __init__(self, spark: SparkSession, folder: str, radii: Radii, width: int) -> None:
         self.radii = radii
         self.width = width
-        leader = "generation long, canopy_id long"
-        self.leaders = IncrementalTable(spark, f"{folder}/centers", f"{leader}, center array<double>")
-        self.members = IncrementalTable(spark, f"{folder}/members", f"id long, {leader}, distance double")
+        self.leaders = IncrementalTable(spark, f"{folder}/centers", LEADER_COLUMNS)
+        self.members = IncrementalTable(spark, f"{folder}/members", MEMBER_COLUMNS)
 
     def build(self, points: DataFrame) -> None:
         """Store the leaders of ``points`` as generation 0."""
@@ -35,8 +38,9 @@ class CanopyStore:
         """Open canopies for the arrivals far from all stored leaders, and store all memberships."""
         if generation <= (self.members.last_batch() or 0):
             return
-        new = arrivals.join(self.members.read(), "id", "left_anti")
-        self._open_canopies(prune(new, self._ordered(generation), self.radii.t2, self.width), generation)
+        new = checkpoint(arrivals.join(self.members.read(), "id", "left_anti"))
+        far = prune(new, self._ordered(generation), self.radii.t2, self.width)
+        self._open_canopies(far, generation)
         joined = canopy_members(new, self._ordered(generation + 1), self.radii, self.width)
         self.members.commit(generation, joined.select("id", "canopy_id.*", "distance"))
 

@@ -1,4 +1,4 @@
-"""A model's centers as a matrix: the one thing besides settings that training keeps outside Spark."""
+"""A model's centers as a matrix of checked size: all that training holds outside Spark."""
 
 from __future__ import annotations
 
@@ -60,6 +60,11 @@ class Centers:
         """The same clusters at other positions."""
         return Centers(self.ids, vectors)
 
+    def distinct(self) -> Centers:
+        """Without the centers that equal a lower-numbered one, and so never get a point."""
+        first = np.sort(np.unique(self.vectors + 0.0, axis=0, return_index=True)[1])
+        return Centers(self.ids[first], self.vectors[first])
+
     def required(self) -> Centers:
         """These centers; fails if there are none."""
         if not len(self):

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from understory import limits
 from understory.functions.batches import to_matrix
 from understory.functions.search import VectorIndex, just_below
-from understory.functions.vectors import distance
+from understory.functions.vectors import set_apart
 from understory.operators.features import distinct_points
 from understory.operators.grid import MAX_GRID_WIDTH, cell_columns, with_cells_in_reach
+from understory.operators.proximity import with_neighbors
 from understory.operators.sizing import broadcast_if_small
 from understory.operators.skew import salted_join
 from understory.workspace import checkpoint
@@ -58,7 +59,8 @@ def linked_groups(points: DataFrame, radius: float, width: int) -> DataFrame:
         F.min("first_id").alias("group_id"), F.sum("n").alias("group_size")
     )
     named = salted_join(cliques.select(*keys, "label"), groups, ["label"])
-    return salted_join(points.withColumns(clique), named, keys).select("id", "group_id", "group_size")
+    placed = points.withColumns(clique).drop("features")
+    return salted_join(placed, named, keys).drop(*keys, "label")
 
 
 def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
@@ -93,12 +95,13 @@ def _block_roots(
         vectors = to_matrix(block["features"], width)
         links = VectorIndex(vectors).within(vectors, just_below(radius))
         roots = block["id"].take(_lowest_connected(len(vectors), links.rows, links.targets))
-        return block.select(keys).append_column("root", roots).group_by([*keys, "root"]).aggregate([])
+        rooted = block.select(keys).append_column("root", roots)
+        return rooted.group_by(rooted.column_names).aggregate([])
 
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
     delegates = positions.withColumn("_place", place).where(F.col("_place") <= DELEGATES_PER_CLIQUE)
     block_side = side * CLIQUES_PER_BLOCK ** (1 / width)
-    blocks = with_cells_in_reach(delegates["id", "features", *keys], "features", width, block_side, radius)
+    blocks = with_cells_in_reach(delegates.drop("_place"), "features", width, block_side, radius)
     schema = ", ".join(f"{key} double" for key in keys) + ", root long"
     labeled = blocks.groupBy(*cell_columns(width)).applyInArrow(label_block, schema)
     return labeled.groupBy(*keys).agg(F.collect_set("root").alias("roots"))
@@ -113,13 +116,18 @@ def _overlooked_links(
     crowded = cliques.where("crowded").select(*keys, F.col("label").alias("a"), F.explode(steps))
     shifted = {near: F.col(keys[dim]) + F.col("col")[dim] for dim, near in enumerate(near_keys)}
     nearby = cliques.select(*keys, "label").toDF(*near_keys, "b")
-    borders = checkpoint(crowded.withColumns(shifted).join(nearby, near_keys).where("a <> b"))
+    borders = crowded.withColumns(shifted).join(nearby, near_keys).where("a <> b")
+    borders = checkpoint(borders.withColumn("border", F.monotonically_increasing_id()))
     if borders.isEmpty():
         return borders.select("a", "b")
-    here = salted_join(positions.select(*keys, "features"), borders, keys)
-    there = positions.select(*keys, "features").toDF(*near_keys, "center")
-    pairs = salted_join(here, there, near_keys)
-    return pairs.where(distance("features", "center", width) < radius).select("a", "b")
+    # One link is enough, so each point looks only for its nearest across the border.
+    vectors, lifted = positions.select(*keys, "features"), set_apart("features", "border", radius)
+    here = salted_join(vectors, borders, keys).select("a", lifted.alias("features"))
+    there = salted_join(vectors.toDF(*near_keys, "features"), borders, near_keys)
+    there = checkpoint(there.select("b", lifted.alias("center")))
+    matched = with_neighbors(checkpoint(here), there, 1, width + 1)
+    nearest = matched.select("a", F.inline("neighbors"))
+    return nearest.where(F.col("distance") < radius).select("a", "b")
 
 
 def _merge_labels(cliques: DataFrame, links: DataFrame) -> DataFrame:
@@ -130,7 +138,8 @@ def _merge_labels(cliques: DataFrame, links: DataFrame) -> DataFrame:
 
 def _label_graph(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    return pa.table({"node": nodes, "root": nodes[_lowest_connected(len(nodes), *ends.reshape(2, -1))]})
+    roots = _lowest_connected(len(nodes), *ends.reshape(2, -1))
+    return pa.table({"node": nodes, "root": nodes[roots]})
 
 
 def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

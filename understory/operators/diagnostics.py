@@ -23,12 +23,14 @@ from understory.operators.nearest import (
     Model,
     with_label_columns,
     with_nearest_center,
+    with_nearest_of_each,
     with_two_nearest_centers,
 )
-from understory.operators.skew import with_rank
+from understory.operators.skew import lookup_join, with_rank
 from understory.workspace import checkpoint
 
 SKETCH_ACCURACY = 10_000
+PROFILE = {"mean_value": "avg", "sd_value": "stddev_pop", "min_value": "min", "max_value": "max"}
 
 
 def share_within(*keys: str) -> Column:
@@ -41,13 +43,12 @@ def cluster_profiles(labeled: DataFrame, width: int) -> DataFrame:
 
     The population's figures are pooled from the clusters', so the points are read once.
     """
-    figures = {"mean_value": "avg", "sd_value": "stddev_pop", "min_value": "min", "max_value": "max"}
     clusters = labeled.groupBy("cluster_id").agg(
         F.count("*").alias("n"),
-        *(per_dimension(how, "features", width).alias(name) for name, how in figures.items()),
+        *(per_dimension(how, "features", width).alias(name) for name, how in PROFILE.items()),
     )
-    rows = clusters.select("cluster_id", "n", F.posexplode(F.arrays_zip(*figures)).alias("dim", "of"))
-    rows = rows.select("cluster_id", "dim", "n", "of.*")
+    by_dim = F.posexplode(F.arrays_zip(*PROFILE)).alias("dim", "of")
+    rows = clusters.select("*", by_dim).select("cluster_id", "dim", "n", "of.*")
 
     of_dim = Window.partitionBy("dim")
 
@@ -80,11 +81,11 @@ def cluster_outliers(labeled: DataFrame, percent: int) -> DataFrame:
         F.expr(f"count(*) * {100 - percent} DIV 100 + 1 AS cutoff_rank"),
         F.percentile_approx("distance", below, SKETCH_ACCURACY).alias("floor"),
     )
-    rows = labeled.select("id", "cluster_id", "distance").join(checkpoint(floors), "cluster_id")
+    rows = lookup_join(labeled["id", "cluster_id", "distance"], checkpoint(floors), ["cluster_id"])
     tail = checkpoint(rows.where("distance >= floor"))
     ranked = with_rank(tail, "cluster_id", [F.desc("distance"), "id"], "rank")
     cutoffs = ranked.where("rank = cutoff_rank").selectExpr("cluster_id", "distance AS cutoff")
-    beyond = tail.join(cutoffs, "cluster_id").where("distance > cutoff")
+    beyond = lookup_join(tail, checkpoint(cutoffs), ["cluster_id"]).where("distance > cutoff")
     return beyond.select("id", "cluster_id", "distance", "cutoff")
 
 
@@ -96,27 +97,17 @@ def cluster_radii(labeled: DataFrame, percents: Sequence[int]) -> DataFrame:
     return clusters.select("cluster_id", "n", F.inline(F.arrays_zip("pct", "radius")))
 
 
-def cluster_silhouettes(points: DataFrame, models: Mapping[str, Centers]) -> DataFrame:
+def cluster_silhouettes(points: DataFrame, models: Mapping[str, Centers], width: int) -> DataFrame:
     """The mean center-based silhouette of each cluster and of each model, from one scan.
 
     A point scores (b - a) / b, by its distances to the nearest and the next different center.
     """
-    spark, scored, names = points.sparkSession, points.select("features"), []
-    for name, centers in models.items():
-        if not len(centers):
-            continue
-        first = np.sort(np.unique(centers.vectors + 0.0, axis=0, return_index=True)[1])
-        distinct = Centers(centers.ids[first], centers.vectors[first]).to_frame(spark)
-        score = F.expr("coalesce(try_divide(second_distance - distance, second_distance), 0D)")
-        result = F.struct(F.lit(name), "cluster_id", score).alias(f"_result{len(names)}")
-        scored = with_two_nearest_centers(scored, distinct, centers.width)
-        scored = scored.select("features", *names, result)
-        names = scored.columns[1:]
-    results = F.array(*names).cast("array<struct<model_name: string, cluster_id: long, score: double>>")
+    distinct = {name: centers.distinct() for name, centers in models.items()}
+    score = F.expr("coalesce(try_divide(second_distance - distance, second_distance), 0D)")
     clusters = (
-        scored.select(F.inline(results))
+        with_nearest_of_each(points.select("features"), distinct, width, with_two_nearest_centers)
         .groupBy("model_name", "cluster_id")
-        .agg(F.count("*").alias("n"), F.avg("score").alias("silhouette"))
+        .agg(F.count("*").alias("n"), F.avg(score).alias("silhouette"))
     )
     of_model = Window.partitionBy("model_name")
     overall = F.sum(F.col("n") * F.col("silhouette")).over(of_model) / F.sum("n").over(of_model)
@@ -124,7 +115,7 @@ def cluster_silhouettes(points: DataFrame, models: Mapping[str, Centers]) -> Dat
 
 
 def cluster_separation(points: DataFrame, centers: Centers) -> DataFrame:
-    """Each cluster's ``scatter``, and the ``rival_id`` it overlaps most, by Davies-Bouldin ``ratio``."""
+    """Each cluster's ``scatter``, and its ``rival_id`` by the highest Davies-Bouldin ``ratio``."""
     spark, width = points.sparkSession, centers.width
     labeled = with_nearest_center(points.select("features"), centers, width)
     centroids = Centers.load(group_centroids(labeled, ["cluster_id"], width), width)
@@ -166,8 +157,8 @@ def compare_models(points: DataFrame, current: Model, proposed: Model, width: in
 def cluster_mix(labeled: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and cluster: its ``share`` of the group, and the ``lift`` over all groups."""
     counts = checkpoint(labeled.groupBy(key, "cluster_id").agg(F.count("*").alias("n")))
-    everything = counts.agg(F.sum("n")).scalar()
-    overall = counts.groupBy("cluster_id").agg(F.sum("n").alias("_size"))
-    overall = overall.select("cluster_id", (F.col("_size") / everything).alias("_expected"))
-    mix = counts.withColumn("share", share_within(key)).join(overall, "cluster_id")
+    sizes = counts.groupBy("cluster_id").agg(F.sum("n").alias("n"))
+    expected = (F.col("n") / counts.agg(F.sum("n")).scalar()).alias("_expected")
+    overall = checkpoint(sizes.select("cluster_id", expected))
+    mix = lookup_join(counts.withColumn("share", share_within(key)), overall, ["cluster_id"])
     return mix.select(key, "cluster_id", "n", "share", F.expr("share / _expected AS lift"))

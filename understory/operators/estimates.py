@@ -35,8 +35,8 @@ def count_distinct_vectors(points: DataFrame, key: str) -> DataFrame:
     sketch = F.hll_sketch_agg(fingerprint("features"), SKETCH_BITS)
     groups = checkpoint(points.groupBy(key).agg(F.count("*").alias("n"), sketch.alias("sketch")))
     overall = groups.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).scalar()
-    estimate = F.hll_sketch_estimate("sketch")
-    return groups.select(key, "n", estimate.alias("distinct_estimate"), overall.alias("overall_estimate"))
+    estimate = F.hll_sketch_estimate("sketch").alias("distinct_estimate")
+    return groups.select(key, "n", estimate, overall.alias("overall_estimate"))
 
 
 def pair_distance_quantiles(

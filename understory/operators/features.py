@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,29 +10,36 @@ from pyspark.sql import functions as F
 
 from understory.functions import vectors
 from understory.operators.skew import salted_join
+from understory.sources.folders import write_table
 
+# Where bad rows go: the path of a table, or a function that takes them. None is the strict mode,
+# in which the first bad row fails whichever job reads it.
+Quarantine = str | Callable[[DataFrame], None] | None
 
-def screen(rows: DataFrame, problem: Column, quarantine: str | None) -> DataFrame:
-    """Keep the rows whose ``problem`` is null.
+# Narrow vectors group faster as separate columns, wide ones as a single array.
+MAX_UNPACKED_WIDTH = 16
 
-    The others are written to the table ``quarantine``, with their problem. Without a quarantine
-    the check is strict: the first bad row fails whichever job reads the result.
-    """
+
+def screen(rows: DataFrame, problem: Column, quarantine: Quarantine) -> DataFrame:
+    """Keep the rows whose ``problem`` is null, and send the others, with it, to ``quarantine``."""
     if quarantine is None:
         message = F.concat_ws(" ", F.lit("rejected row:"), problem, F.to_json(F.struct("*")))
         return rows.where(F.when(problem.isNull(), True).otherwise(F.raise_error(message)))
     rejected = rows.where(problem.isNotNull()).withColumn("problem", problem)
-    rejected.write.mode("overwrite").parquet(quarantine)
+    if callable(quarantine):
+        quarantine(rejected)
+    else:
+        write_table(rejected, quarantine)
     return rows.where(problem.isNull())
 
 
-def screen_vectors(rows: DataFrame, width: int, quarantine: str | None) -> DataFrame:
+def screen_vectors(rows: DataFrame, width: int, quarantine: Quarantine) -> DataFrame:
     """:func:`screen` for ``features`` that are not ``width`` finite numbers."""
     return screen(rows, vectors.vector_problem("features", width), quarantine)
 
 
 def assemble_vectors(
-    table: DataFrame, columns: Sequence[str], quarantine: str | None = None
+    table: DataFrame, columns: Sequence[str], quarantine: Quarantine = None
 ) -> DataFrame:
     """Add ``features``: the given columns as doubles, in order, after :func:`screen_vectors`."""
     features = F.array(*(F.col(name).try_cast("double") for name in columns))
@@ -56,9 +63,12 @@ def collapse_copies(points: DataFrame, width: int, *aggregates: Column) -> DataF
 
     Copies are combined before the shuffle, so a mass of equal vectors costs one row per task.
     """
+    weight = F.count("*").alias("weight")
+    if width > MAX_UNPACKED_WIDTH:
+        return points.groupBy("features").agg(weight, *aggregates)
     names = [f"_x{dim}" for dim in range(width)]
     keys = [F.expr(f"features[{dim}] AS {name}") for dim, name in enumerate(names)]
-    groups = points.groupBy(*keys).agg(F.count("*").alias("weight"), *aggregates)
+    groups = points.groupBy(*keys).agg(weight, *aggregates)
     return groups.withColumn("features", vectors.array_of(names)).drop(*names)
 
 

@@ -32,7 +32,7 @@ def fit_per_group(
         raise ValueError("fitting per group needs at least one iteration")
     if not len(start):
         points = points.limit(0)
-    split = GroupSplit(points, key)
+    split = GroupSplit(points, key, start.width)
 
     def fit_group(group: pa.Table) -> pa.Table:
         (batch,) = group.combine_chunks().to_batches()

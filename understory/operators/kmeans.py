@@ -50,6 +50,25 @@ class Totals:
         return saved / cost if cost else 0.0
 
 
+@dataclass(frozen=True)
+class Scored:
+    """Centers, and what assigning every point to its nearest one gives."""
+
+    centers: Centers
+    totals: Totals
+
+    @property
+    def cost(self) -> float:
+        return float(self.totals.squared_cost.sum())
+
+    @property
+    def gain(self) -> float:
+        return self.totals.gain(self.centers)
+
+    def updated(self) -> Centers:
+        return self.totals.means(self.centers)
+
+
 @dataclass(frozen=True)
 class Step:
     """One iteration: each cluster's points and their summed distance, then where it moved."""
@@ -177,6 +196,11 @@ def measure(points: DataFrame, runs: Sequence[Run]) -> list[Totals]:
     return [Totals(part.reshape(Totals.SCALARS + width, len(run.start))) for run, part in parts]
 
 
+def score(points: DataFrame, models: Sequence[Centers]) -> list[Scored]:
+    """Score any number of models in one pass."""
+    return list(map(Scored, models, measure(points, [Run(centers) for centers in models])))
+
+
 def tally(run: Run) -> Callable[[pa.RecordBatch, np.ndarray], np.ndarray]:
     """A function that totals one batch for a run's current centers, in :class:`Totals` layout."""
     assign = run.rule.assigner(run.centers.vectors)

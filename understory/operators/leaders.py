@@ -1,4 +1,4 @@
-"""Choosing canopy leaders: in ascending ``id``, a point leads unless an earlier leader is too close.
+"""Canopy leaders: in ascending ``id``, a point leads unless an earlier leader is too close.
 
 The rule reads as a sequential scan, yet it parallelizes exactly. A point's fate depends only on
 earlier points, so the earliest remaining rows (a wave) can be settled on their own, and their
@@ -11,20 +11,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from understory import limits
 from understory.functions.batches import map_batches, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.functions.search import VectorIndex, just_below, row_distances
 from understory.operators.proximity import prune
-from understory.operators.sizing import cores
-from understory.operators.tiles import Sample, group_by_task, route_rows
+from understory.operators.sizing import broadcast_vectors, cores, max_task_rows
+from understory.operators.tiles import Routing, Sample, group_by_task, route_rows
 from understory.workspace import checkpoint
 
 WAVE_GROWTH = 64
@@ -34,6 +35,18 @@ CUTOFF_SAMPLE_ROWS = 64
 DIRECT_SCAN_ROWS = 128
 
 
+class Wave(NamedTuple):
+    """What settling one wave gave."""
+
+    leaders: DataFrame
+    # The candidates that may still lead, before pruning; None if the wave settled all.
+    open_rows: DataFrame | None
+    # Whether so many rows led that a wave of this size cannot make much headway.
+    sparse: bool
+    # How many of the leaders are held in the application's memory rather than in a checkpoint.
+    held_rows: int
+
+
 def select_leaders(points: DataFrame, radius: float, width: int) -> DataFrame:
     """The points that lead a canopy, with ``id`` as ``canopy_id`` and ``features`` as ``center``.
 
@@ -45,28 +58,23 @@ def select_leaders(points: DataFrame, radius: float, width: int) -> DataFrame:
 
 def leader_waves(points: DataFrame, radius: float, width: int) -> Iterator[DataFrame]:
     """Yield the leaders wave by wave, so that a caller who has seen enough can stop early."""
-    candidates, remaining, size = points, math.inf, limits.FIRST_WAVE_ROWS
+    candidates, remaining, size, held = points, math.inf, limits.FIRST_WAVE_ROWS, 0
     while remaining:
-        tiled = None
+        wave = None
         if min(size, remaining) > limits.MIN_TASK_ROWS:
             in_wave = F.lit(True) if remaining <= size else _among_earliest(candidates, size)
-            tiled = _settle_by_tile(candidates.where(in_wave), radius, width)
-        if tiled is None:
-            size = min(size, limits.MAX_TASK_ROWS)
-            found, rows_seen = _settle_earliest(candidates, size, radius, width)
-            leaders = as_leaders(points.sparkSession.createDataFrame(found, points.schema))
-            finished, sparse = rows_seen < size, found.num_rows > size / 4
-        else:
-            leaders = as_leaders(tiled.where("_leads").drop("_leads"))
-            undecided = tiled.where("NOT _leads").drop("_leads")
-            candidates = undecided.unionByName(candidates.where(~in_wave))
-            finished, sparse = candidates.isEmpty(), True
-        yield leaders
-        if finished:
+            wave = _settle_by_tile(candidates, in_wave, radius, width)
+        if wave is None:
+            size = min(size, max_task_rows(width))
+            wave = _settle_earliest(candidates, size, radius, width)
+        held += wave.held_rows
+        yield wave.leaders if held <= broadcast_vectors(width) else checkpoint(wave.leaders)
+        if wave.open_rows is None:
             return
-        candidates = checkpoint(prune(candidates, leaders["canopy_id", "center"], radius, width))
+        centers = wave.leaders.select("canopy_id", "center")
+        candidates = checkpoint(prune(wave.open_rows, centers, radius, width))
         before, remaining = remaining, candidates.count()
-        if sparse or remaining > before / 2 or remaining <= limits.MIN_TASK_ROWS:
+        if wave.sparse or remaining > before / 2 or remaining <= limits.MIN_TASK_ROWS:
             size *= WAVE_GROWTH
 
 
@@ -118,10 +126,8 @@ def _among_earliest(candidates: DataFrame, size: int) -> Column:
     return F.coalesce(F.col("id") <= checkpoint(last).scalar(), F.lit(True))
 
 
-def _settle_earliest(
-    candidates: DataFrame, size: int, radius: float, width: int
-) -> tuple[pa.Table, int]:
-    """Settle the ``size`` earliest candidates in one task; return the leaders and the rows seen."""
+def _settle_earliest(candidates: DataFrame, size: int, radius: float, width: int) -> Wave:
+    """Settle the ``size`` earliest candidates in one task."""
 
     def settle_wave(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if wave := list(batches):
@@ -136,26 +142,32 @@ def _settle_earliest(
         offered = candidates.where(_among_earliest(candidates, 2 * size))
     else:
         offered = candidates.coalesce(tasks)
-    schema = StructType([*candidates.schema]).add("_seen", "long")
-    found = map_batches(offered.orderBy("id").limit(size).coalesce(1), settle_wave, schema).toArrow()
-    rows_seen = found["_seen"][0].as_py() if found.num_rows else 0
-    return found.drop_columns("_seen"), size if thinned else rows_seen
+    earliest = offered.orderBy("id").limit(size).coalesce(1)
+    schema = StructType([*candidates.schema, StructField("_seen", LongType())])
+    found = map_batches(earliest, settle_wave, schema).toArrow()
+    saw_all = not thinned and (not found.num_rows or found["_seen"][0].as_py() < size)
+    leading = candidates.sparkSession.createDataFrame(found.drop_columns("_seen"))
+    open_rows = None if saw_all else candidates
+    return Wave(as_leaders(leading), open_rows, found.num_rows > size / 4, found.num_rows)
 
 
-def _settle_by_tile(wave: DataFrame, radius: float, width: int) -> DataFrame | None:
-    """The rows of a large wave that are not struck out, with ``_leads`` true where that is certain.
+def _settle_by_tile(
+    candidates: DataFrame, in_wave: Column, radius: float, width: int
+) -> Wave | None:
+    """Settle nearly all of a large wave in one shuffle; what stays undecided remains a candidate.
 
     Each tile is scanned together with a halo of outside points. Chains of dependence are short, so
     doubt from the halo's rim seldom gets as far as the tile. Returns None if the points are too
     close together, for their width, to be tiled.
     """
+    wave = candidates.where(in_wave)
     plan = _plan_halos(wave, radius, width)
     if plan is None:
         return None
     tree, halo = plan
 
-    def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return tree.within_reach(to_matrix(batch["features"], width), halo)
+    def route(batch: pa.RecordBatch) -> Routing:
+        return Routing(*tree.within_reach(to_matrix(batch["features"], width), halo))
 
     def settle_tile(table: pa.Table) -> pa.Table:
         tile = table["task"][0].as_py()
@@ -170,7 +182,10 @@ def _settle_by_tile(wave: DataFrame, radius: float, width: int) -> DataFrame | N
 
     schema = StructType([*wave.schema, StructField("_leads", BooleanType())])
     tiles = group_by_task(route_rows(wave, route), tree.leaves)
-    return checkpoint(tiles.applyInArrow(settle_tile, schema))
+    verdicts = checkpoint(tiles.applyInArrow(settle_tile, schema))
+    leaders = as_leaders(verdicts.where("_leads").drop("_leads"))
+    open_rows = verdicts.where("NOT _leads").drop("_leads").union(candidates.where(~in_wave))
+    return Wave(leaders, None if open_rows.isEmpty() else open_rows, sparse=True, held_rows=0)
 
 
 def _plan_halos(wave: DataFrame, radius: float, width: int) -> tuple[KdTree, float] | None:
@@ -178,9 +193,12 @@ def _plan_halos(wave: DataFrame, radius: float, width: int) -> tuple[KdTree, flo
     sample = Sample.draw(wave.select("features"), width)
     vectors = to_matrix(sample.rows["features"], width)
     tree = sample.fit_tree(vectors)
-    for radii in HALOS_IN_RADII:
-        _, leaves = tree.within_reach(vectors, radii * radius)
-        fits = sample.loads(leaves, tree.leaves).max() <= 4 * limits.MAX_TASK_ROWS
-        if fits and len(leaves) <= min(MAX_HALO_COPIES, (tree.leaves + 1) / 2) * len(vectors):
-            return tree, radii * radius
+    most_copies = min(MAX_HALO_COPIES, (tree.leaves + 1) / 2)
+    # A handful of rows tells whether a halo is hopeless, before the whole sample is routed.
+    handful = vectors[:: 1 + len(vectors) // CUTOFF_SAMPLE_ROWS]
+    for halo in (radius * times for times in HALOS_IN_RADII):
+        if len(tree.within_reach(handful, halo)[0]) <= most_copies * len(handful):
+            loads = sample.loads(tree.within_reach(vectors, halo)[1], tree.leaves)
+            if loads.max() <= MAX_HALO_COPIES * max_task_rows(width):
+                return tree, halo
     return None

@@ -4,54 +4,45 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understory.functions.batches import small_frame, to_vectors
-from understory.functions.search import VectorIndex
+from understory.functions.batches import small_frame
+from understory.functions.vectors import fingerprint, per_dimension
 from understory.operators.assignment import FirstShared
 from understory.operators.canopies import build_canopies, summarize_canopies
 from understory.operators.centers import Centers
-from understory.operators.features import standard_deviations
-from understory.operators.kmeans import Run, Totals, fit, fit_batch, iterate, measure
+from understory.operators.kmeans import Run, Scored, Totals, fit, iterate, measure, score
 from understory.operators.leaders import leader_waves
-from understory.operators.nearest import with_nearest_center
-from understory.operators.sampling import Start, draw_starts, sample_rows
+from understory.operators.sampling import draw_starts, sample_rows
 from understory.operators.sizing import spread
 from understory.settings import DEFAULT_SEED, Radii
 from understory.workspace import cached
 
-SETTLED_GAIN = 0.005
+# The share of the cost that one more update may still save, on a sample and on the whole table.
+SAMPLE_GAIN, TABLE_GAIN = 0.002, 0.015
 PATIENT_ITERATIONS = 100
-SUMMARY_CELLS = 1_024
-TRIALS_PER_CENTER = 6
-MAX_RADIUS_PROBES = 40
 
+FIRST_RADIUS_STEP = 1.5
+MAX_RADIUS_PROBES = 40
 
-@dataclass(frozen=True)
-class Scored:
-    """Centers, and what assigning every point to its nearest one gives."""
 
-    centers: Centers
-    totals: Totals
+class Restart(NamedTuple):
+    """The points that a run started from, and how its final centers score."""
 
-    @property
-    def cost(self) -> float:
-        return float(self.totals.squared_cost.sum())
+    start_ids: list
+    result: Scored
 
-    @property
-    def settled(self) -> bool:
-        return self.totals.gain(self.centers) <= SETTLED_GAIN
 
+class RadiusProbe(NamedTuple):
+    """A tight radius, its leaders, and how many they are."""
 
-def score(points: DataFrame, models: Sequence[Centers]) -> list[Scored]:
-    """Score any number of models in one pass."""
-    return list(map(Scored, models, measure(points, [Run(centers) for centers in models])))
+    radius: float
+    leaders: DataFrame
+    count: int
 
 
 def canopy_seeds(points: DataFrame, radii: Radii, min_percent: int, width: int) -> Centers:
@@ -63,7 +54,7 @@ def canopy_seeds(points: DataFrame, radii: Radii, min_percent: int, width: int)
 
 def restarts(
     points: DataFrame, k: int, seeds: Sequence[int], radii: Radii, width: int
-) -> dict[int, tuple[Start, Scored]]:
+) -> dict[int, Restart]:
     """Train from one random start per seed, over the same canopies and in the same passes."""
     starts = draw_starts(points, k, seeds, width)
     canopied = build_canopies(points, radii, width)
@@ -72,7 +63,7 @@ def restarts(
     with cached(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids")) as ready:
         iterate(ready, runs)
         results = score(ready, [run.centers for run in runs])
-    return dict(zip(starts, zip(starts.values(), results)))
+    return {seed: Restart(starts[seed].ids, result) for seed, result in zip(starts, results)}
 
 
 def cross_validate(
@@ -118,126 +109,53 @@ def fit_on_sample(
     continues the fit until it is settled and no worse than ``start``.
     """
     enough = (min_rows + 6 * math.sqrt(min_rows)) / max(points.count(), 1)
-    run = Run(start, PATIENT_ITERATIONS, min_gain=SETTLED_GAIN / 5)
+    run = Run(start, PATIENT_ITERATIONS, min_gain=SAMPLE_GAIN)
     fit(sample_rows(points, max(fraction, enough), seed), [run])
     before, result = score(points, [start, run.centers])
     result = min(result, before, key=lambda scored: scored.cost)
     for _ in range(PATIENT_ITERATIONS):
-        if result.totals.gain(result.centers) <= 3 * SETTLED_GAIN:
+        if result.gain <= TABLE_GAIN:
             break
-        (result,) = score(points, [result.totals.means(result.centers)])
+        (result,) = score(points, [result.updated()])
     return result
 
 
-def elbow_curve(points: DataFrame, max_k: int, width: int, seed: int = DEFAULT_SEED) -> list[Scored]:
-    """A settled model for each k from 1 to ``max_k``, or to the number of distinct vectors.
+def tune_tight_radius(points: DataFrame, fewest: int, most: int, width: int) -> RadiusProbe:
+    """A positive radius that gives between ``fewest`` and ``most`` leaders.
 
-    One pass sums the points up into a fixed number of weighted cells, which give good starts. All
-    models are then refined together on the whole table. No cluster ends up empty, and a model that
-    costs more than its predecessor starts again from that one, so the curve never rises.
+    The search starts from the data's spread, widens its steps until it has seen both too many and
+    too few leaders, and then bisects on a log scale. If no radius fits, it returns the one that
+    came closest from below.
     """
-    with cached(spread(points.select("id", "features"))) as ready:
-        pending = _nested_starts(_summary_cells(ready, max_k, width, seed), max_k, seed)
-        curve: list[Scored] = []
-        while pending:
-            results, pending = score(ready, pending), []
-            for result in results:
-                centers, sizes = result.centers, result.totals.n
-                if not sizes.all():
-                    pending.append(_with_farthest(ready, centers.vectors[sizes > 0], len(centers)))
-                elif not result.settled and _moves(result):
-                    pending.append(result.totals.means(centers))
-                elif pending:
-                    pending.append(centers)
-                elif curve and result.cost > curve[-1].cost:
-                    pending.append(_with_farthest(ready, curve[-1].centers.vectors, len(centers)))
-                else:
-                    curve.append(result)
-    return curve
-
-
-def _moves(result: Scored) -> bool:
-    """Whether an update would change more than the last digits of the centers."""
-    updated = result.totals.means(result.centers).vectors
-    return not np.allclose(updated, result.centers.vectors, rtol=1e-12, atol=0)
-
-
-def _summary_cells(points: DataFrame, at_least: int, width: int, seed: int) -> pa.RecordBatch:
-    """The means and weights of the points nearest each of a bounded set of distinct vectors."""
-    size = min(points.count(), SUMMARY_CELLS)
-    if not size:
-        return pa.record_batch({"features": to_vectors(np.empty((0, width)))})
-    drawn = draw_starts(points, size, [seed], width)[seed].centers.vectors
-    (cells,) = score(points, [_with_farthest(points, np.unique(drawn + 0.0, axis=0), at_least)])
-    means = cells.totals.means(cells.centers).vectors
-    # The mean of equal vectors should be that vector, to the last digit.
-    means = np.where(cells.totals.cost[:, None] == 0, cells.centers.vectors, means)
-    return pa.record_batch({"features": to_vectors(means), "weight": cells.totals.n})
-
-
-def _nested_starts(cells: pa.RecordBatch, max_k: int, seed: int) -> list[Centers]:
-    """Starts for each k: the one before plus the best of a few costly cells (greedy k-means++)."""
-    if not len(cells):
-        return []
-    vectors, weights = np.stack(cells["features"].to_numpy(False)), cells["weight"].to_numpy()
-    random = np.random.default_rng(seed % 2**32)
-    starts = [Centers.numbered([np.average(vectors, axis=0, weights=weights)])]
-    while len(starts) < min(max_k, len(cells)):
-        current = starts[-1].vectors
-        costs = weights * VectorIndex(current).nearest(vectors).distances ** 2
-        added = vectors[random.choice(len(cells), TRIALS_PER_CENTER, p=costs / costs.sum())]
-        trials = [fit_batch(cells, Run(Centers.numbered([*current, extra]))) for extra in added]
-        starts.append(min(trials, key=lambda run: run.last_totals.squared_cost.sum()).centers)
-    return starts
-
-
-def _with_farthest(points: DataFrame, vectors: np.ndarray, k: int) -> Centers:
-    """Add the point farthest from all ``vectors`` until there are ``k``, or no other is left."""
-    while len(vectors) < k:
-        labeled = with_nearest_center(points, Centers.numbered(vectors), vectors.shape[1])
-        farthest = labeled.where("distance > 0").orderBy(F.desc("distance"), "id").first()
-        if farthest is None:
-            break
-        vectors = np.vstack([vectors, farthest.features])
-    return Centers.numbered(vectors)
-
-
-def tune_tight_radius(
-    points: DataFrame, fewest: int, most: int, width: int
-) -> tuple[float, DataFrame]:
-    """A radius that gives between ``fewest`` and ``most`` leaders, and those leaders.
-
-    The search bisects on a log scale and abandons a probe as soon as it has too many leaders. If
-    it finds no such radius, it returns the one that came closest from below.
-    """
-    too_small, too_large = 0.0, math.inf
-    radius = float(np.linalg.norm(standard_deviations(points, width))) / 1.5 or 1.0
-    best = (-1, radius, None)
-    for probe in range(MAX_RADIUS_PROBES):
-        count, leaders = _leaders_up_to(points, radius, most, width)
-        if count <= most:
-            best = max(best, (count, radius, leaders), key=lambda found: found[0])
-            # At radius 0 every distinct vector leads; no radius can give more than that.
-            if count >= fewest or (probe == 2 and _leaders_up_to(points, 0.0, count, width)[0] == count):
-                break
-            too_large = radius
-        else:
+    variances, distinct = points.agg(
+        per_dimension("var_pop", "features", width),
+        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint("features"))),
+    ).first()
+    deviation = math.sqrt(sum(filter(None, variances)))
+    radius = deviation / FIRST_RADIUS_STEP if 0 < deviation < math.inf else 1.0
+    too_small, too_large, step, feasible = None, None, FIRST_RADIUS_STEP, []
+    for _ in range(MAX_RADIUS_PROBES):
+        probe = _probe_radius(points, radius, most, width)
+        if min(fewest, distinct) <= probe.count <= most:
+            return probe
+        if probe.count > most:
             too_small = radius
-        if not too_small or math.isinf(too_large):
-            step = 1.5 ** (2 ** min(probe, 5))
-            radius = radius * step if too_small else radius / step
-        elif too_large / too_small > 1 + 1e-6:
-            radius = math.sqrt(too_small * too_large)
         else:
-            break
-    return best[1:]
+            too_large = radius
+            feasible.append(probe)
+        if too_small and too_large:
+            radius = math.sqrt(too_small) * math.sqrt(too_large)
+        else:
+            radius, step = radius * step if too_small else radius / step, min(step * step, 1e9)
+    return max(feasible, key=lambda probe: probe.count)
 
 
-def _leaders_up_to(points: DataFrame, radius: float, most: int, width: int) -> tuple[int, DataFrame]:
+def _probe_radius(points: DataFrame, radius: float, most: int, width: int) -> RadiusProbe:
+    """The leaders for a radius; the count stops early once it is above ``most``."""
     count, waves = 0, []
     for wave in leader_waves(points, radius, width):
         waves.append(wave)
         count += wave.count()
         if count > most:
             break
-    return count, reduce(DataFrame.unionByName, waves)
+    return RadiusProbe(radius, reduce(DataFrame.unionByName, waves), count)

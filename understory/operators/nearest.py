@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
@@ -24,9 +24,10 @@ from understory.operators import proximity
 from understory.operators.centers import Centers
 
 Model = Centers | DataFrame
+Matcher = Callable[[DataFrame, Model, int], DataFrame]
 
 ALL_PARTITIONS = 2**31 - 1
-LABEL_FIELDS = "model_name: string, cluster_id: bigint, distance: double"
+COSINES_AT_ONCE = 1 << 20
 
 # Cosines this close count as tied, since scaling a vector changes its last digits.
 COSINE_TIE = 1e-12
@@ -39,34 +40,40 @@ def with_nearest_center(points: DataFrame, model: Model, width: int) -> DataFram
         matched = proximity.with_neighbors(points, _as_frame(model, points), 1, width)
         nearest = matched.select(*points.columns, F.inline("neighbors"))
         return nearest.select(*points.columns, "cluster_id", "distance")
-    best = F.array_min("_scores")
-    labels = {
-        "cluster_id": _ids(model)[F.array_position("_scores", best) - 1],
-        "distance": F.sqrt(best),
-    }
-    return _with_scores(points, model.vectors, _squared_gap).withColumns(labels).drop("_scores")
+    return _with_scores(points, model.vectors, _squared_gap).select(
+        *points.columns,
+        F.expr(f"{_ids(model)}[array_position(_scores, array_min(_scores)) - 1] AS cluster_id"),
+        F.expr("sqrt(array_min(_scores)) AS distance"),
+    )
 
 
-def with_label_columns(points: DataFrame, models: Mapping[str, Model], width: int) -> DataFrame:
-    """For each model, add a struct of ``cluster_id`` and ``distance`` under its key."""
+def with_label_columns(
+    points: DataFrame, models: Mapping[str, Model], width: int, match: Matcher = with_nearest_center
+) -> DataFrame:
+    """For each model, add what ``match`` finds as one struct under the model's key."""
     for name, model in models.items():
-        labeled = with_nearest_center(points, model, width)
-        points = labeled.select(*points.columns, F.struct("cluster_id", "distance").alias(name))
+        matched = match(points, model, width)
+        found = F.struct(*matched.columns[len(points.columns) :]).alias(name)
         # This merges no partitions, but it ends the generated method before it grows too long.
-        points = points.coalesce(ALL_PARTITIONS)
+        points = matched.select(*points.columns, found).coalesce(ALL_PARTITIONS)
     return points
 
 
-def with_nearest_of_each(points: DataFrame, models: Mapping[str, Model], width: int) -> DataFrame:
+def with_nearest_of_each(
+    points: DataFrame, models: Mapping[str, Model], width: int, match: Matcher = with_nearest_center
+) -> DataFrame:
     """One row per point and model with centers, with ``model_name``, from one scan."""
     columns, entries = {}, []
     for name, model in models.items():
         model, column = _loaded(model, width), f"_label{len(columns)}"
         if isinstance(model, DataFrame) or len(model):
             columns[column] = model
-            entries.append(f"struct({string_literal(name)}, {column}.cluster_id, {column}.distance)")
-    labels = array_of(entries).cast(f"array<struct<{LABEL_FIELDS}>>")
-    return with_label_columns(points, columns, width).select(*points.columns, F.inline(labels))
+            entries.append(f"struct({string_literal(name)} AS model_name, {column}.*)")
+    if not columns:
+        unnamed = points.withColumn("model_name", F.lit(""))
+        return match(unnamed, Centers.numbered(np.empty((0, width))), width)
+    labeled = with_label_columns(points, columns, width, match)
+    return labeled.select(*points.columns, F.inline(array_of(entries)))
 
 
 def predict(rows: DataFrame, model: Model, width: int) -> DataFrame:
@@ -81,9 +88,25 @@ def predict(rows: DataFrame, model: Model, width: int) -> DataFrame:
     return labeled.withColumns(masked | {"features": F.col("_given")}).drop("_usable", "_given")
 
 
-def with_two_nearest_centers(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+def with_two_nearest_centers(points: DataFrame, model: Model, width: int) -> DataFrame:
     """:func:`with_nearest_center`, plus the runner-up's ``second_id`` and ``second_distance``."""
-    matched = proximity.with_neighbors(points, centers.select("cluster_id", "center"), 2, width)
+    model = _loaded(model, width)
+    if _is_inline(model):
+        ranked = _with_scores(points, model.vectors, _squared_gap).selectExpr(
+            "*",
+            "int(array_position(_scores, array_min(_scores))) AS _first",
+            "get(sort_array(_scores), 1) AS _next",
+        )
+        later = f"_first + array_position(slice(_scores, _first + 1, {len(model)}), _next)"
+        second = f"if(_next > _scores[_first - 1], array_position(_scores, _next), {later})"
+        return ranked.select(
+            *points.columns,
+            F.expr(f"{_ids(model)}[_first - 1] AS cluster_id"),
+            F.expr("sqrt(_scores[_first - 1]) AS distance"),
+            F.expr(f"{_ids(model)}[{second} - 1] AS second_id"),
+            F.expr("sqrt(_next) AS second_distance"),
+        )
+    matched = proximity.with_neighbors(points, _as_frame(model, points), 2, width)
     first, second = F.get("neighbors", 0), F.get("neighbors", 1)
     return matched.where(first.isNotNull()).select(
         *points.columns,
@@ -102,7 +125,7 @@ def centers_within(points: DataFrame, model: Model, radius: float, width: int) -
     kept = points.drop("features").columns
     scored = _with_scores(points, model.vectors, _squared_gap)
     pairs = scored.select(*kept, F.posexplode("_scores").alias("_place", "_score"))
-    cluster = _ids(model)[F.col("_place")].alias("cluster_id")
+    cluster = F.expr(f"{_ids(model)}[_place] AS cluster_id")
     measured = pairs.select(*kept, F.sqrt("_score").alias("distance"), cluster)
     return measured.where(F.col("distance") <= radius)
 
@@ -126,7 +149,7 @@ def with_most_similar_center(points: DataFrame, centers: Centers) -> DataFrame:
         scored = _with_scores(points, _directions(centers.vectors), "{} * {}".format)
         scored = scored.withColumns({"_tied": best - COSINE_TIE * length, "cosine": best / length})
         tied = array_of(f"_scores[{place}] >= _tied" for place in range(len(centers)))
-        cluster = _ids(centers)[F.array_position(tied, True) - 1]
+        cluster = F.expr(_ids(centers))[F.array_position(tied, True) - 1]
         return scored.select(*points.columns, cluster.alias("cluster_id"), "cosine")
 
     def match(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -139,9 +162,12 @@ def with_most_similar_center(points: DataFrame, centers: Centers) -> DataFrame:
 
 def most_similar(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For one batch: the position of each vector's most similar center, and their cosine."""
-    cosines = _directions(vectors) @ _directions(centers).T
-    best = cosines.max(axis=1)
-    return (cosines >= best[:, None] - COSINE_TIE).argmax(axis=1), best
+    directions, places, best = _directions(centers).T, [], []
+    for part in np.array_split(vectors, 1 + len(vectors) * len(centers) // COSINES_AT_ONCE):
+        cosines = _directions(part) @ directions
+        best.append(cosines.max(axis=1))
+        places.append((cosines >= best[-1][:, None] - COSINE_TIE).argmax(axis=1))
+    return np.concatenate(places), np.concatenate(best)
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -162,8 +188,8 @@ def _as_frame(model: Model, points: DataFrame) -> DataFrame:
     return model.to_frame(points.sparkSession) if isinstance(model, Centers) else model
 
 
-def _ids(centers: Centers) -> Column:
-    return array_of(f"{cluster}L" for cluster in centers.ids)
+def _ids(centers: Centers) -> str:
+    return f"array({', '.join(f'{cluster}L' for cluster in centers.ids)})"
 
 
 def _squared_gap(coordinate: str, center: str) -> str:
@@ -181,5 +207,5 @@ def _with_scores(
     names = [f"_x{dim}" for dim in range(centers.shape[1])]
     unpacked = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(names)]
     sums = [" + ".join(map(term, names, map(double_literal, center))) for center in centers]
-    scores = f"explode(array(array({', '.join(sums)}))) AS _scores"
-    return points.selectExpr("*", *unpacked).selectExpr("*", scores).drop(*names)
+    scored = points.selectExpr("*", *unpacked).withColumn("_sums", array_of(sums))
+    return scored.select(*points.columns, F.expr("explode(array(_sums)) AS _scores"))

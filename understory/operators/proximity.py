@@ -7,75 +7,29 @@ ties, and the two sides must not share column names.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from understory.functions.batches import map_batches, to_matrix, with_batch_columns
-from understory.functions.search import Pairs, VectorIndex, just_below
+from understory.functions.batches import map_each_batch, with_batch_columns
+from understory.functions.search import just_below
 from understory.operators.grid import MAX_GRID_WIDTH, grid_radius_join
-from understory.operators.sizing import broadcast_vectors, collect_if_small
-from understory.operators.tiles import Probe, Tiles, tile_join
+from understory.operators.targets import Targets, joined_schema, matches_field
+from understory.operators.tiles import Routing, Tiles
 from understory.workspace import checkpoint
 
-DISTANCE = StructField("distance", DoubleType())
-
-
-class Targets:
-    """A bounded set of target rows in id order, ready to be searched."""
-
-    def __init__(self, table: pa.Table, width: int) -> None:
-        ordered = table.sort_by(table.column_names[0])
-        self.width = width
-        self.index = VectorIndex(to_matrix(ordered["center"], width))
-        self.columns = {
-            name: ordered[name].combine_chunks() for name in table.column_names if name != "center"
-        }
-
-    def vectors_of(self, batch: pa.RecordBatch) -> np.ndarray:
-        return to_matrix(batch["features"], self.width)
-
-    def joined_within(self, batch: pa.RecordBatch, radius: float) -> pa.RecordBatch:
-        """One row per point and target at most ``radius`` apart."""
-        pairs = self.index.within(self.vectors_of(batch), radius)
-        points = batch.drop_columns("features").take(pairs.rows)
-        return pa.record_batch(dict(zip(points.schema.names, points.columns)) | self._take(pairs))
-
-    def as_lists(self, pairs: Pairs, size: int) -> pa.ListArray:
-        """One list of matches for each of ``size`` points. ``pairs`` must be in row order."""
-        matches = self._take(pairs)
-        offsets = np.cumsum(np.bincount(pairs.rows + 1, minlength=size + 1), dtype=np.int32)
-        structs = pa.StructArray.from_arrays(list(matches.values()), list(matches))
-        return pa.ListArray.from_arrays(offsets, structs)
-
-    def _take(self, pairs: Pairs) -> dict[str, pa.Array]:
-        taken = {name: column.take(pairs.targets) for name, column in self.columns.items()}
-        return {"distance": pa.array(pairs.distances)} | taken
-
-
-def broadcastable(targets: DataFrame, width: int) -> Targets | None:
-    """The targets, if they are few enough for a task function to hold. PySpark broadcasts it."""
-    table = collect_if_small(targets, broadcast_vectors(width))
-    return None if table is None else Targets(table, width)
-
-
-def matches_field(name: str, targets: DataFrame) -> StructField:
-    """An array column of ``distance`` followed by the targets' own columns."""
-    return StructField(name, ArrayType(StructType([DISTANCE, *targets.drop("center").schema])))
-
 
 def radius_join(points: DataFrame, targets: DataFrame, radius: float, width: int) -> DataFrame:
     """Every point and target at most ``radius`` apart: their other columns and ``distance``."""
-    shared = broadcastable(targets, width)
-    if shared is None:
+    few = Targets.if_small(targets, width)
+    if few is None:
         return shuffled_radius_join(points, targets, radius, width)
-    return map_batches(
-        points,
-        lambda batches: (shared.joined_within(batch, radius) for batch in batches),
-        _joined_schema(points, targets),
-    )
+    join = partial(few.joined_within, radius=radius)
+    return map_each_batch(points, join, joined_schema(points, targets), few.batch_rows)
 
 
 def shuffled_radius_join(
@@ -85,41 +39,39 @@ def shuffled_radius_join(
     if width <= MAX_GRID_WIDTH:
         return grid_radius_join(points, targets, radius, width)
     tiles = Tiles(targets, width)
-
-    def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return tiles.within_reach(to_matrix(batch["features"], width), radius)
-
-    def prepare(table: pa.Table) -> Probe:
-        local = Targets(table, width)
-        return lambda batch: local.joined_within(batch, radius)
-
-    return tile_join(points, targets, tiles, route, prepare, _joined_schema(points, targets))
+    return tiles.join(
+        points,
+        targets,
+        route=partial(tiles.within_reach, reach=radius),
+        probe=partial(Targets.joined_within, radius=radius),
+        schema=joined_schema(points, targets),
+    )
 
 
 def prune(points: DataFrame, targets: DataFrame, radius: float, width: int) -> DataFrame:
     """Drop the points that equal a target or lie closer than ``radius`` to one."""
     limit = just_below(radius)
-    shared = broadcastable(targets, width)
-    if shared is None:
+    few = Targets.if_small(targets, width)
+    if few is None:
         covered = shuffled_radius_join(points.select("id", "features"), targets, limit, width)
         return points.join(covered.select("id"), "id", "left_anti").select(*points.columns)
 
     def uncovered(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(~shared.index.covers(shared.vectors_of(batch), limit))
+        return batch.filter(~few.index.covers(few.vectors_of(batch), limit))
 
-    return map_batches(points, lambda batches: map(uncovered, batches), points.schema)
+    return map_each_batch(points, uncovered, points.schema, few.batch_rows)
 
 
 def with_neighbors(points: DataFrame, targets: DataFrame, count: int, width: int) -> DataFrame:
     """Add ``neighbors``: the ``count`` nearest targets, however far, by distance and then id."""
-    shared = broadcastable(targets, width)
-    if shared is None:
+    few = Targets.if_small(targets, width)
+    if few is None:
         return with_tiled_neighbors(points, targets, count, width)
 
     def find(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [shared.as_lists(shared.index.nearest(shared.vectors_of(batch), count), len(batch))]
+        return [few.as_lists(few.index.nearest(few.vectors_of(batch), count), len(batch))]
 
-    return with_batch_columns(points, [matches_field("neighbors", targets)], find)
+    return with_batch_columns(points, [matches_field("neighbors", targets)], find, few.batch_rows)
 
 
 def with_tiled_neighbors(
@@ -134,47 +86,29 @@ def with_tiled_neighbors(
     tiles = Tiles(targets, width)
     neighbors = matches_field("neighbors", targets)
 
-    def route_home(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(batch)), tiles.home(to_matrix(batch["features"], width))
-
-    def route_away(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        vectors = to_matrix(batch["features"], width)
-        rows, parts = tiles.within_reach(vectors, batch["_reach"].to_numpy())
-        away = parts != tiles.home(vectors)[rows]
-        return rows[away], parts[away]
+    def route_away(batch: pa.RecordBatch) -> Routing:
+        return tiles.away(batch, batch["_reach"].to_numpy())
 
-    def prepare_home(table: pa.Table) -> Probe:
-        local = Targets(table, width)
+    def search_home(local: Targets, batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = local.index.nearest(local.vectors_of(batch), count, effort=effort)
+        reach = effort * found.reach(len(batch), count)
+        settled = np.bincount(tiles.away(batch, reach).rows, minlength=len(batch)) == 0
+        batch = batch.append_column("neighbors", local.as_lists(found, len(batch)))
+        return batch.append_column("_reach", pa.array(reach, mask=settled))
 
-        def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = local.index.nearest(local.vectors_of(batch), count, effort=effort)
-            reach = effort * found.reach(len(batch), count)
-            leaving, _ = route_away(batch.append_column("_reach", pa.array(reach)))
-            settled = np.bincount(leaving, minlength=len(batch)) == 0
-            batch = batch.append_column("neighbors", local.as_lists(found, len(batch)))
-            return batch.append_column("_reach", pa.array(reach, mask=settled))
-
-        return probe
-
-    def prepare_away(table: pa.Table) -> Probe:
-        local = Targets(table, width)
-
-        def probe(batch: pa.RecordBatch) -> pa.RecordBatch:
-            to_beat = batch["_reach"].to_numpy() / effort
-            found = local.index.nearest(local.vectors_of(batch), count, to_beat, effort)
-            lists = local.as_lists(found, len(batch))
-            return pa.record_batch({"_row": batch["_row"], "neighbors": lists})
-
-        return probe
+    def search_away(local: Targets, batch: pa.RecordBatch) -> pa.RecordBatch:
+        to_beat = batch["_reach"].to_numpy() / effort
+        found = local.index.nearest(local.vectors_of(batch), count, to_beat, effort)
+        return batch.select(["_row"]).append_column("neighbors", local.as_lists(found, len(batch)))
 
     home_schema = StructType([*points.schema, neighbors, StructField("_reach", DoubleType())])
-    home = tile_join(points, targets, tiles, route_home, prepare_home, home_schema)
+    home = tiles.join(points, targets, tiles.home, search_home, home_schema)
     home = checkpoint(home.withColumn("_row", F.monotonically_increasing_id()))
-    unsettled = home.where(F.isnotnull("_reach"))
+    unsettled = home.where("_reach IS NOT NULL")
 
     visitors = unsettled.select("_row", "features", "_reach")
     away_schema = StructType([home.schema["_row"], neighbors])
-    away = tile_join(visitors, targets, tiles, route_away, prepare_away, away_schema)
+    away = tiles.join(visitors, targets, route_away, search_away, away_schema)
     rivals = (
         away.select("_row", F.explode("neighbors").alias("rival"))
         .groupBy("_row")
@@ -184,8 +118,4 @@ def with_tiled_neighbors(
     merged = unsettled.join(rivals, "_row", "left").select(
         *points.columns, F.coalesce(best, "neighbors").alias("neighbors")
     )
-    return home.where(F.isnull("_reach")).drop("_row", "_reach").unionByName(merged)
-
-
-def _joined_schema(points: DataFrame, targets: DataFrame) -> StructType:
-    return StructType([*points.drop("features").schema, DISTANCE, *targets.drop("center").schema])
+    return home.where("_reach IS NULL").drop("_row", "_reach").unionByName(merged)

@@ -54,8 +54,8 @@ class Records:
     def attribute_rows(self) -> DataFrame:
         """One row per record and attribute, with the field's ``raw_value``."""
         entries = array_of(
-            f"struct({string_literal(each.name)}, {each.position}L, {each.categorical}, {_text(each)})"
-            for each in self.attributes
+            f"struct({string_literal(each.name)}, {each.position}, {each.categorical}, {text})"
+            for each, text in zip(self.attributes, map(_text, self.attributes))
         )
         entry = "attribute: string, position: bigint, categorical: boolean, raw_value: string"
         return self._rows.select(self.key, F.inline(entries.cast(f"array<struct<{entry}>>")))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from understory.functions.batches import small_frame
 from understory.operators.features import distinct_points
-from understory.operators.model_selection import score
+from understory.operators.kmeans import Run, score
 from understory.operators.sampling import draw_starts
 from understory.operators.sizing import broadcast_vectors, collect_bounded
 from understory.operators.training import train_runs
 from understory.settings import TrainingSettings
+from understory.sources.models import save_centers
 from understory.workspace import checkpoint
 
 MAX_REQUESTS = 10_000
@@ -24,13 +26,27 @@ OUTCOME_COLUMNS = (
 )
 
 
-def train_requests(requests: DataFrame, points: DataFrame, width: int) -> DataFrame:
+class Trained(NamedTuple):
+    """A finished run, with the points it started from and its squared cost."""
+
+    start_ids: list
+    run: Run
+    cost: float
+
+    def figures(self) -> tuple:
+        steps = self.run.steps
+        sizes = steps[-1].n.tolist() if steps else None
+        return self.start_ids, self.run.centers.vectors.tolist(), sizes, len(steps), self.cost
+
+
+def train_requests(requests: DataFrame, points: DataFrame, width: int, models: str) -> DataFrame:
     """One outcome per ``run_id``: the trained model, or the ``refusal`` that says what was wrong.
 
     The other columns of ``requests`` are named as in :class:`TrainingSettings`, and null means the
-    default. Equal requests are trained once. ``points`` need ``id`` and ``shard``.
+    default. Equal requests are trained once. ``points`` need ``id`` and ``shard``. Each model is
+    saved in the folder ``models`` under its ``run_id``, replacing an earlier one.
     """
-    total = points.count()
+    spark, total = points.sparkSession, points.count()
     accepted, outcomes = {}, []
     for request in collect_bounded(requests, MAX_REQUESTS, "requests").to_pylist():
         run_id = request.pop("run_id")
@@ -42,9 +58,12 @@ def train_requests(requests: DataFrame, points: DataFrame, width: int) -> DataFr
     wanted, trained = list(dict.fromkeys(accepted.values())), {}
     distinct = checkpoint(distinct_points(points, width)) if wanted else None
     for first in range(0, len(wanted), RUNS_PER_PASS):
-        trained |= _train(wanted[first : first + RUNS_PER_PASS], points, distinct, width)
-    outcomes += [(run_id, True, None, *trained[settings]) for run_id, settings in accepted.items()]
-    return small_frame(points.sparkSession, outcomes, OUTCOME_COLUMNS)
+        together = wanted[first : first + RUNS_PER_PASS]
+        trained.update(zip(together, _train(together, points, distinct, width)))
+    for run_id, settings in accepted.items():
+        save_centers(spark, trained[settings].run.centers, f"{models}/{run_id}")
+        outcomes.append((run_id, True, None, *trained[settings].figures()))
+    return small_frame(spark, outcomes, OUTCOME_COLUMNS)
 
 
 def _checked(request: dict, total: int, width: int) -> TrainingSettings:
@@ -59,18 +78,10 @@ def _checked(request: dict, total: int, width: int) -> TrainingSettings:
 
 def _train(
     wanted: Sequence[TrainingSettings], points: DataFrame, distinct: DataFrame, width: int
-) -> dict[TrainingSettings, tuple]:
-    draws = draw_starts(points, max(each.k for each in wanted), [each.seed for each in wanted], width)
+) -> list[Trained]:
+    seeds = [each.seed for each in wanted]
+    draws = draw_starts(points, max(each.k for each in wanted), seeds, width)
     starts = [draws[each.seed].first(each.k) for each in wanted]
     runs = train_runs(distinct, [(each, start.centers) for each, start in zip(wanted, starts)])
-    results = score(points, [run.centers for run in runs])
-    return {
-        settings: (
-            start.ids,
-            run.centers.vectors.tolist(),
-            run.steps[-1].n.tolist() if run.steps else None,
-            len(run.steps),
-            result.cost,
-        )
-        for settings, start, run, result in zip(wanted, starts, runs, results)
-    }
+    costs = [scored.cost for scored in score(points, [run.centers for run in runs])]
+    return [Trained(start.ids, run, cost) for start, run, cost in zip(starts, runs, costs)]

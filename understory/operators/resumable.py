@@ -6,19 +6,18 @@ import hashlib
 import json
 from dataclasses import asdict
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.functions.batches import to_matrix
+from understory.functions.batches import small_frame, to_matrix
 from understory.operators.assignment import FirstShared
 from understory.operators.canopies import build_canopies
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Step, advance
 from understory.operators.sizing import spread
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS, Radii
-from understory.sources.folders import is_complete, write_once
+from understory.sources.folders import published, read_table, write_table
 from understory.sources.incremental import IncrementalTable
 from understory.workspace import cached
 
@@ -58,11 +57,11 @@ class ResumableTraining:
         ``points`` is read only if the canopies have not been saved yet.
         """
         run, path = self.run, f"{self.folder}/canopies"
-        if not is_complete(self.spark, path):
+        if not published(self.spark, path):
             canopied = build_canopies(points, self.radii, run.start.width)
             ids = F.col("canopies.canopy_id").alias("canopy_ids")
-            write_once(canopied.select("features", ids), path)
-        with cached(spread(self.spark.read.parquet(path))) as ready:
+            write_table(canopied.select("features", ids), path)
+        with cached(spread(read_table(self.spark, path))) as ready:
             while not run.finished and (stop_after is None or len(run.steps) < stop_after):
                 advance(ready, [run])
                 table = run.steps[-1].to_table(len(run.steps))
@@ -72,12 +71,12 @@ class ResumableTraining:
     def _claim_folder(self) -> None:
         run, path = self.run, f"{self.folder}/settings"
         start = hashlib.sha256(run.start.ids.tobytes() + run.start.vectors.tobytes()).hexdigest()
-        numbers = asdict(self.radii) | {"max_iterations": run.max_iterations, "epsilon": run.epsilon}
-        settings = numbers | {"start": start}
-        if not is_complete(self.spark, path):
-            write_once(self.spark.createDataFrame(pa.table({"json": [json.dumps(settings)]})), path)
+        stopping = {"max_iterations": run.max_iterations, "epsilon": run.epsilon}
+        settings = asdict(self.radii) | stopping | {"start": start}
+        if not published(self.spark, path):
+            write_table(small_frame(self.spark, [(json.dumps(settings),)], "json string"), path)
             return
-        saved = json.loads(self.spark.read.schema("json string").parquet(path).first().json)
+        saved = json.loads(read_table(self.spark, path, "json string").first().json)
         if saved != settings:
             raise ValueError(f"{self.folder} holds a run with other settings: {saved}")
 

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from understory.functions.vectors import set_apart
 from understory.operators.canopies import canopy_lists, with_canopies
 from understory.operators.leaders import as_leaders, leading_rows, select_leaders
-from understory.operators.proximity import Targets, matches_field
 from understory.operators.skew import GroupSplit
+from understory.operators.targets import Targets, matches_field
 from understory.settings import Radii
 from understory.workspace import checkpoint
 
@@ -32,7 +33,7 @@ class ShardedCanopies:
         self.points = points
         self.radii = radii
         self.width = width
-        self._split = GroupSplit(points, "shard")
+        self._split = GroupSplit(points, "shard", width)
 
     @cached_property
     def local_leaders(self) -> DataFrame:
@@ -40,15 +41,12 @@ class ShardedCanopies:
         radius, width = self.radii.t2, self.width
         points = self.points.select("id", "features", "shard")
 
-        def lead_shard(table: pa.Table) -> pa.Table:
-            return leading_rows(table, radius, width)
+        def lead_shard(shard: pa.Table) -> pa.Table:
+            return leading_rows(shard, radius, width)
 
         shards = self._split.small(points).groupBy("shard")
         leaders = as_leaders(shards.applyInArrow(lead_shard, points.schema))
-        if self._split.has_large:
-            large = select_leaders(self._set_apart(points, "features"), radius, width + 1)
-            leaders = leaders.unionByName(large.withColumn("center", F.slice("center", 1, width)))
-        return checkpoint(leaders)
+        return checkpoint(leaders.union(self._large_leaders) if self._split.has_large else leaders)
 
     @cached_property
     def global_leaders(self) -> DataFrame:
@@ -60,8 +58,20 @@ class ShardedCanopies:
         return with_canopies(self._leaders_as_points(), self.global_leaders, self.radii, self.width)
 
     def with_local_canopies(self) -> DataFrame:
-        """The points with the ``canopies`` they joined inside their shard."""
-        return self._with_canopies(self.local_leaders)
+        """The points with the ``canopies`` they joined inside their shard, in a single shuffle."""
+        radii, width = self.radii, self.width
+        canopies = matches_field("canopies", as_leaders(self.points.select("id", "features")))
+
+        def cluster_shard(shard: pa.Table) -> pa.Table:
+            leading = leading_rows(shard.select(["id", "features"]), radii.t2, width)
+            leaders = Targets(leading.rename_columns(["canopy_id", "center"]), width)
+            return _append(shard, canopies, canopy_lists(shard, leaders, radii))
+
+        shards = self._split.small(self.points).groupBy("shard")
+        joined = shards.applyInArrow(cluster_shard, StructType([*self.points.schema, canopies]))
+        if self._split.has_large:
+            joined = joined.union(self._join_large(self._large_leaders))
+        return joined
 
     def with_global_canopies(self, name: str = "canopy_ids") -> DataFrame:
         """The points with the ids of their global canopies, in a column called ``name``.
@@ -69,36 +79,42 @@ class ShardedCanopies:
         A global canopy unites the local canopies whose leaders joined it. Distances are not
         checked again, so a member can lie up to twice the loose radius from its global leader.
         """
-        leaders = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))
-        joined = self._with_canopies(as_leaders(leaders.drop("canopies")))
-        global_ids = F.array_distinct(F.flatten("canopies.merged"))
-        return joined.withColumn(name, global_ids).drop("canopies")
-
-    def _leaders_as_points(self) -> DataFrame:
-        return self.local_leaders.withColumnsRenamed({"canopy_id": "id", "center": "features"})
-
-    def _with_canopies(self, leaders: DataFrame) -> DataFrame:
         radii, width = self.radii, self.width
+        merged = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))
+        leaders = as_leaders(merged.drop("canopies"))
         canopies = matches_field("canopies", leaders.drop("shard"))
-        declared = to_arrow_type(canopies.dataType)
 
-        def join_shard(points: pa.Table, own: pa.Table) -> pa.Table:
-            lists = canopy_lists(points, Targets(own.drop_columns("shard"), width), radii)
-            return points.append_column("canopies", lists.cast(declared))
+        def join_shard(shard: pa.Table, leading: pa.Table) -> pa.Table:
+            own = Targets(leading.drop_columns("shard"), width)
+            return _append(shard, canopies, canopy_lists(shard, own, radii))
 
         shards = self._split.small(self.points).groupBy("shard")
         paired = shards.cogroup(self._split.small(leaders).groupBy("shard"))
         joined = paired.applyInArrow(join_shard, StructType([*self.points.schema, canopies]))
-        if not self._split.has_large:
-            return joined
-        large = with_canopies(
-            self._set_apart(self.points, "features"),
-            self._set_apart(leaders, "center").drop("shard"),
-            radii,
-            width + 1,
-        )
-        return joined.unionByName(large.withColumn("features", F.slice("features", 1, width)))
+        if self._split.has_large:
+            joined = joined.union(self._join_large(leaders))
+        global_ids = F.array_distinct(F.flatten("canopies.merged"))
+        return joined.withColumn(name, global_ids).drop("canopies")
+
+    @cached_property
+    def _large_leaders(self) -> DataFrame:
+        points = self._set_apart(self.points.select("id", "features", "shard"), "features")
+        leaders = select_leaders(points, self.radii.t2, self.width + 1)
+        return leaders.withColumn("center", F.slice("center", 1, self.width))
+
+    def _join_large(self, leaders: DataFrame) -> DataFrame:
+        points = self._set_apart(self.points, "features")
+        leaders = self._set_apart(leaders, "center").drop("shard")
+        joined = with_canopies(points, leaders, self.radii, self.width + 1)
+        return joined.withColumn("features", F.slice("features", 1, self.width))
 
     def _set_apart(self, frame: DataFrame, vector: str) -> DataFrame:
-        lifted = F.concat(vector, F.array(F.col("group_number") * (8.0 * self.radii.t1)))
+        lifted = set_apart(vector, "group_number", self.radii.t1)
         return self._split.large(frame).withColumn(vector, lifted).select(*frame.columns)
+
+    def _leaders_as_points(self) -> DataFrame:
+        return self.local_leaders.withColumnsRenamed({"canopy_id": "id", "center": "features"})
+
+
+def _append(table: pa.Table, field: StructField, values: pa.Array) -> pa.Table:
+    return table.append_column(field.name, values.cast(to_arrow_type(field.dataType)))

@@ -40,9 +40,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_rows(spark: SparkSession, total_rows: int, at_least: int) -> int:
-    """One core's share of a table, but no more than a task should hold in memory."""
-    return min(max(math.ceil(total_rows / cores(spark)), at_least), limits.MAX_TASK_ROWS)
+def max_task_rows(width: int) -> int:
+    """How many vectors of ``width`` numbers one task may hold."""
+    return min(limits.MAX_TASK_ROWS, limits.MAX_TASK_VALUES // width)
+
+
+def task_rows(spark: SparkSession, total_rows: int, at_least: int, width: int) -> int:
+    """One core's share of a table, but no more than a task may hold."""
+    return min(max(math.ceil(total_rows / cores(spark)), at_least), max_task_rows(width))
 
 
 def spread(frame: DataFrame) -> DataFrame:

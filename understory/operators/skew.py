@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ MAX_HOT_KEYS = 256
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def hot_keys(frame: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys, found on a sample. Adaptive execution handles any others."""
+def hot_keys(frame: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """For the hash of each heaviest key, found on a sample, how many ways to split it.
+
+    Adaptive execution splits any further ones.
+    """
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / limits.HOT_KEY_ROWS, 1.0)
-    counts = frame.sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
-    hot = counts.where(F.col("count") >= fraction * limits.HOT_KEY_ROWS)
-    return [row.key for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    threshold, most_ways = fraction * limits.HOT_KEY_ROWS, 4 * cores(frame.sparkSession)
+    counts = frame.sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
+    hot = counts.where(f"count >= {threshold}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: min(math.ceil(4 * count / threshold), most_ways) for key, count in hot}
 
 
 def salted_join(
@@ -28,16 +33,18 @@ def salted_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that deals the rows of each hot key of ``facts`` to all cores.
+    """An inner or left equi-join that deals the rows of each hot key of ``facts`` to many tasks.
 
     The salt is a hash of the row, so a retried task sends each row to the same place.
     """
     hot = hot_keys(facts, on) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(on), how)
-    ways = F.when(F.xxhash64(*on).isin(list(hot)), 4 * cores(facts.sparkSession)).otherwise(1)
+    key = f"xxhash64({', '.join(on)})"
+    splits = ", ".join(f"{each}L, {count}" for each, count in hot.items())
+    ways = F.expr(f"if({key} IN ({', '.join(map(str, hot))}), map({splits})[{key}], 1)")
     facts = facts.withColumn("_salt", F.pmod(F.hash("*"), ways))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
@@ -56,17 +63,17 @@ class GroupSplit:
     A null key is a group like any other.
     """
 
-    def __init__(self, frame: DataFrame, key: str) -> None:
+    def __init__(self, frame: DataFrame, key: str, width: int) -> None:
         self.key = key
         self._oversized: DataFrame | None = None
         sizes = frame.groupBy(F.col(key).alias("_key")).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        limit = task_rows(frame.sparkSession, total or 0, limits.MIN_TASK_ROWS)
+        limit = task_rows(frame.sparkSession, total or 0, limits.MIN_TASK_ROWS, width)
         if total and largest > limit:
             oversized = sizes.where(F.col("count") > limit).select(
                 "_key",
                 F.monotonically_increasing_id().alias("group_number"),
-                F.ceil(F.col("count") / limits.MIN_TASK_ROWS).alias("pieces"),
+                F.ceil(F.col("count") / min(limit, limits.MIN_TASK_ROWS)).alias("pieces"),
             )
             self._oversized = broadcast_if_small(checkpoint(oversized), total // limit)
 

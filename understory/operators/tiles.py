@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,23 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import map_batches, to_matrix
+from understory.functions.batches import map_each_batch, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.operators.sizing import cores, task_rows
+from understory.operators.targets import Targets
 
 SAMPLED_ROWS_PER_TILE = 256
 PROBE_BATCH_ROWS = 32_768
 
-Route = Callable[[pa.RecordBatch | pa.Table], tuple[np.ndarray, np.ndarray]]
-Probe = Callable[[pa.RecordBatch], pa.RecordBatch]
+
+class Routing(NamedTuple):
+    """Where the rows of a batch go. A row is listed once for each of its destinations."""
+
+    rows: np.ndarray
+    destinations: np.ndarray
+
+
+Route = Callable[[pa.RecordBatch | pa.Table], Routing]
 
 
 @dataclass(frozen=True)
@@ -41,7 +50,7 @@ class Sample:
     @classmethod
     def draw(cls, frame: DataFrame, width: int) -> Sample:
         total = max(frame.count(), 1)
-        rows = task_rows(frame.sparkSession, total, limits.MIN_TILE_ROWS)
+        rows = task_rows(frame.sparkSession, total, limits.MIN_TILE_ROWS, width)
         fraction = min(SAMPLED_ROWS_PER_TILE / rows, limits.TILE_SAMPLE_VALUES / width / total, 1.0)
         return cls(frame.sample(fraction, seed=0).toArrow(), fraction, rows)
 
@@ -71,15 +80,15 @@ class Pieces:
         """One piece of each destination, chosen by salt."""
         return self.first[destinations] + salts % self.counts[destinations]
 
-    def every(self, rows: np.ndarray, destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def every(self, rows: np.ndarray, destinations: np.ndarray) -> Routing:
         """Each row once for every piece of its destination."""
         counts = self.counts[destinations]
         shifts = self.first[destinations] - (np.cumsum(counts) - counts)
-        return np.repeat(rows, counts), np.repeat(shifts, counts) + np.arange(counts.sum())
+        return Routing(np.repeat(rows, counts), np.repeat(shifts, counts) + np.arange(counts.sum()))
 
 
 class Tiles:
-    """Where the target side of a join lives: each row in one part of one tile."""
+    """A layout for the target side of a join: each target lives in one part of one tile."""
 
     def __init__(self, targets: DataFrame, width: int) -> None:
         sample = Sample.draw(targets.select("center"), width)
@@ -88,27 +97,74 @@ class Tiles:
         self.tree = sample.fit_tree(vectors)
         self.parts = sample.pieces(self.tree.home(vectors), self.tree.leaves)
 
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The first part of the tile that each vector lies in."""
-        return self.parts.first[self.tree.home(vectors)]
+    def home(self, points: pa.RecordBatch) -> Routing:
+        """Send each point to the first part of the tile it lies in."""
+        leaves = self.tree.home(to_matrix(points["features"], self.width))
+        return Routing(np.arange(len(points)), self.parts.first[leaves])
 
-    def within_reach(
-        self, vectors: np.ndarray, reach: float | np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Row and part for every part that may hold a target within ``reach`` of a vector."""
+    def within_reach(self, points: pa.RecordBatch, reach: float | np.ndarray) -> Routing:
+        """Send each point to every part that may hold a target within ``reach`` of it."""
+        vectors = to_matrix(points["features"], self.width)
         return self.parts.every(*self.tree.within_reach(vectors, reach))
 
+    def away(self, points: pa.RecordBatch, reach: np.ndarray) -> Routing:
+        """:meth:`within_reach`, without the part that :meth:`home` picks."""
+        rows, parts = self.within_reach(points, reach)
+        elsewhere = parts != self.home(points).destinations[rows]
+        return Routing(rows[elsewhere], parts[elsewhere])
+
+    def join(
+        self,
+        points: DataFrame,
+        targets: DataFrame,
+        route: Route,
+        probe: Callable[[Targets, pa.RecordBatch], pa.RecordBatch],
+        schema: StructType,
+    ) -> DataFrame:
+        """Run ``probe`` on each part of the targets with the points that ``route`` sends there.
+
+        A part that too many points visit is copied to several tasks, which share the visitors.
+        """
+        sample = Sample.draw(points, self.width)
+        tasks = sample.pieces(route(sample.rows).destinations, self.parts.total)
+        point_columns = points.columns
+
+        def route_points(batch: pa.RecordBatch) -> Routing:
+            rows, parts = route(batch)
+            return Routing(rows, tasks.one(parts, batch["_salt"].to_numpy()[rows]))
+
+        def route_targets(batch: pa.RecordBatch) -> Routing:
+            leaves = self.tree.home(to_matrix(batch["_target"].field("center"), self.width))
+            parts = self.parts.one(leaves, batch["_salt"].to_numpy())
+            return tasks.every(np.arange(len(batch)), parts)
+
+        def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            both = pa.Table.from_batches(batches)
+            residents = both["_target"].drop_null().combine_chunks()
+            local = Targets(pa.Table.from_struct_array(residents), self.width)
+            visitors = both.select(point_columns).filter(pc.is_null(both["_target"]))
+            # Neighbors are probed together, so that each batch touches only a few leaves.
+            by_leaf = np.argsort(local.index.tree.home(local.vectors_of(visitors)))
+            for batch in visitors.take(by_leaf).combine_chunks().to_batches(PROBE_BATCH_ROWS):
+                yield probe(local, batch)
+
+        salt = F.hash("*").alias("_salt")
+        routed = route_rows(points.select("*", salt), route_points).unionByName(
+            route_rows(targets.select(F.struct("*").alias("_target"), salt), route_targets),
+            allowMissingColumns=True,
+        )
+        return group_by_task(routed.drop("_salt"), tasks.total).applyInArrow(join_tile, schema)
+
 
 def route_rows(frame: DataFrame, route: Route) -> DataFrame:
     """Copy each row to the ``task`` numbers that ``route`` names for it."""
 
-    def copy_to_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, tasks = route(batch)
-            yield batch.take(rows).append_column("task", pa.array(tasks, pa.int32()))
+    def copy_to_tasks(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, tasks = route(batch)
+        return batch.take(rows).append_column("task", pa.array(tasks, pa.int32()))
 
     schema = StructType([*frame.schema.fields, StructField("task", IntegerType())])
-    return map_batches(frame, copy_to_tasks, schema)
+    return map_each_batch(frame, copy_to_tasks, schema)
 
 
 def group_by_task(routed: DataFrame, tasks: int) -> GroupedData:
@@ -116,44 +172,3 @@ def group_by_task(routed: DataFrame, tasks: int) -> GroupedData:
     spark = routed.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
     return routed.repartitionById(min(tasks, partitions), "task").groupBy("task")
-
-
-def tile_join(
-    points: DataFrame,
-    targets: DataFrame,
-    tiles: Tiles,
-    route: Route,
-    prepare: Callable[[pa.Table], Probe],
-    schema: StructType,
-) -> DataFrame:
-    """Bring each point together with the parts of ``targets`` that ``route`` picks for it.
-
-    A task calls ``prepare`` on its targets and runs the result over its points. A part that too
-    many points visit is copied to several tasks, which share the visitors.
-    """
-    sample = Sample.draw(points, tiles.width)
-    tasks = sample.pieces(route(sample.rows)[1], tiles.parts.total)
-    point_columns = points.columns
-
-    def route_points(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        rows, parts = route(batch)
-        return rows, tasks.one(parts, batch["_salt"].to_numpy()[rows])
-
-    def route_targets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        leaves = tiles.tree.home(to_matrix(batch["_target"].field("center"), tiles.width))
-        parts = tiles.parts.one(leaves, batch["_salt"].to_numpy())
-        return tasks.every(np.arange(len(batch)), parts)
-
-    def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = pa.Table.from_batches(batches)
-        residents = both["_target"].drop_null().combine_chunks()
-        probe = prepare(pa.Table.from_struct_array(residents))
-        visitors = both.select(point_columns).filter(pc.is_null(both["_target"]))
-        yield from map(probe, visitors.combine_chunks().to_batches(PROBE_BATCH_ROWS))
-
-    salt = F.hash("*").alias("_salt")
-    routed = route_rows(points.select("*", salt), route_points).unionByName(
-        route_rows(targets.select(F.struct("*").alias("_target"), salt), route_targets),
-        allowMissingColumns=True,
-    )
-    return group_by_task(routed.drop("_salt"), tasks.total).applyInArrow(join_tile, schema)

@@ -7,8 +7,6 @@ state a job's result, the neighboring ``*_sql`` module does, and the tests compa
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -16,13 +14,21 @@ from pyspark.sql import DataFrame
 
 from understory.plans import (
     canopies,
+    canopies_sql,
     distances,
+    distances_sql,
     features,
+    features_sql,
     files,
+    files_sql,
     places,
+    places_sql,
     reports,
+    reports_sql,
     steps,
+    steps_sql,
     streams,
+    streams_sql,
     training,
     tuning,
     variants,
@@ -42,6 +48,17 @@ TOPICS = (
     streams,
 )
 
+SQL_TOPICS = (
+    steps_sql,
+    canopies_sql,
+    places_sql,
+    distances_sql,
+    features_sql,
+    files_sql,
+    reports_sql,
+    streams_sql,
+)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that the topic modules define."""
@@ -55,10 +72,5 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each job that has one: the constant named like the job."""
-    statements = {}
-    for name, job in jobs().items():
-        neighbor = f"{job.__module__}_sql"
-        constants = vars(importlib.import_module(neighbor)) if importlib.util.find_spec(neighbor) else {}
-        if name.upper() in constants:
-            statements[name] = constants[name.upper()]
-    return statements
+    constants = {name: value for module in SQL_TOPICS for name, value in vars(module).items()}
+    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}

@@ -17,7 +17,7 @@ from understory.operators.sizing import collect_bounded
 from understory.operators.skew import lookup_join
 from understory.plans.common import ACCOUNT_RADII
 from understory.settings import Radii
-from understory.sources.folders import write_table
+from understory.sources.folders import stored
 from understory.sources.tables import EMBEDDING_WIDTH, POINT_WIDTH, Tables
 from understory.workspace import checkpoint, output_folder
 
@@ -69,7 +69,7 @@ def merged_canopy_members(
     """Build canopies per export batch, merge them, and store the global centers and members."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     sharded = _by_batch(tables)
-    leaders = write_table(sharded.global_leaders.hint("rebalance"), f"{folder}/centers")
+    leaders = stored(sharded.global_leaders.hint("rebalance"), f"{folder}/centers")
     per_vector = sharded.with_global_canopies().select("features", "canopy_ids")
     joined = join_by_vector(tables.points(), per_vector)
     pairs = joined.select("id", "features", F.explode("canopy_ids").alias("canopy_id"))
@@ -78,7 +78,7 @@ def merged_canopy_members(
         F.col("id").alias("point_id"),
         distance("features", "center", POINT_WIDTH).alias("distance"),
     )
-    return write_table(members, f"{folder}/members")
+    return stored(members, f"{folder}/members")
 
 
 def canopy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,9 @@ def extend_canopies(spark: SparkSession, data_dir: str, output: str | None = Non
     store.build(tables.points())
     readings = tables.readings().selectExpr("reading_id AS id", "features").distinct()
     store.extend(readings, generation=1)
-    members = store.members.read()
-    return members.selectExpr("id AS reading_id", "generation > 0 AS is_new", "canopy_id", "distance")
+    return store.members.read().selectExpr(
+        "id AS reading_id", "generation > 0 AS is_new", "canopy_id", "distance"
+    )
 
 
 def _members(points: DataFrame, radii: Radii, width: int) -> DataFrame:

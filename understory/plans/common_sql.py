@@ -65,7 +65,8 @@ def text_points(table: str, separator: str, width: int) -> str:
     numbers = f"list_filter(fields, lambda f: {is_decimal('f')})"
     return f"""lines AS (
         SELECT *, len(fields) = {width} AND len({numbers}) = {width} AS is_point
-        FROM (SELECT *, string_split(rtrim(line, {separator}), {separator}) AS fields FROM {table})),
+        FROM (SELECT *, string_split(rtrim(line, {separator}), {separator}) AS fields
+              FROM {table})),
     parsed AS MATERIALIZED (
         SELECT file_id, (file_id, line_no) AS id, try_cast(fields AS double[]) AS v
         FROM lines WHERE is_point)"""

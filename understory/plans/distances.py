@@ -12,7 +12,7 @@ from understory.operators.pairs import measure_pairs
 from understory.operators.self_joins import close_pairs, nearest_neighbors
 from understory.operators.sizing import spread
 from understory.plans.common import ACCOUNT_RADII
-from understory.sources.folders import write_table
+from understory.sources.folders import stored
 from understory.sources.tables import POINT_WIDTH, Tables
 from understory.workspace import output_folder
 
@@ -43,7 +43,7 @@ def predict_clusters(spark: SparkSession, data_dir: str, output: str | None = No
     tables = Tables(spark, data_dir)
     rows = tables.raw("points").select("point_id", "features")
     labeled = nearest.predict(rows, tables.model("live"), POINT_WIDTH).drop("features")
-    return write_table(labeled, f"{output_folder(spark, output)}/labeled")
+    return stored(labeled, f"{output_folder(spark, output)}/labeled")
 
 
 def nearest_center_large_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def loose_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tight_radius_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts outside the tight radius of every ``live`` center: candidates for new canopies."""
+    """The accounts outside every ``live`` center's tight radius: candidates for new canopies."""
     tables = Tables(spark, data_dir)
     points, centers = tables.points(), tables.model("live")
     remaining = nearest.away_from_centers(points, centers, ACCOUNT_RADII.t2, POINT_WIDTH)

@@ -36,7 +36,8 @@ MOST_SIMILAR_CENTER = f"""
 WITH {POINTS}, {model("live")},
 tied AS (
     SELECT id, cluster_id, list_cosine_similarity(v, center) AS cosine FROM usable, live
-    WHERE (list_min(v) <> 0 OR list_max(v) <> 0) AND (list_min(center) <> 0 OR list_max(center) <> 0)
+    WHERE (list_min(v) <> 0 OR list_max(v) <> 0)
+        AND (list_min(center) <> 0 OR list_max(center) <> 0)
     QUALIFY cosine >= max(cosine) OVER (PARTITION BY id) - 1e-12)
 SELECT id AS point_id, min(cluster_id) AS cluster_id, max(cosine) AS cosine FROM tied GROUP BY id"""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from understory.operators import categoricals, features
 from understory.operators.records import Records
 from understory.sources.attributes import flagged_attributes
-from understory.sources.folders import write_table
+from understory.sources.folders import stored, write_table
 from understory.sources.tables import POINT_WIDTH, Tables
 from understory.workspace import output_folder
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def select_flagged_attributes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Name the fields of the profiles from their metadata, and keep those flagged for clustering."""
+    """Name the profiles' fields from their metadata, and keep those flagged for clustering."""
     records = _profiles(spark, data_dir)
     write_table(records.named_columns(), f"{output_folder(spark, output)}/attributes")
     return records.attribute_rows()
@@ -41,7 +41,7 @@ def flatten_categoricals(
     """
     folder, orders = output_folder(spark, output), Tables(spark, data_dir).raw("orders")
     attributes = {name: F.col(name) for name in ("o_orderpriority", "o_orderstatus")}
-    levels = write_table(categoricals.count_levels(orders, attributes), f"{folder}/levels")
+    levels = stored(categoricals.count_levels(orders, attributes), f"{folder}/levels")
     try:
         columns = categoricals.collect_levels(levels)
         wide = categoricals.with_indicator_columns(orders, attributes, columns)

@@ -11,7 +11,7 @@ from understory.functions.vectors import coordinates, is_finite
 from understory.operators.centroids import assignment_costs
 from understory.operators.nearest import with_nearest_center
 from understory.sources import attributes, models
-from understory.sources.folders import write_table
+from understory.sources.folders import stored, write_table
 from understory.sources.tables import CSV_WIDTH, TSV_WIDTH, Tables
 from understory.sources.text_points import (
     COMMA,
@@ -46,7 +46,7 @@ def score_tsv_files(spark: SparkSession, data_dir: str, output: str | None = Non
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     centers = tables.centers("export", TSV_WIDTH).required()
     points = _file_points(tables.raw("tsv_lines"), TSV_WIDTH, TAB, folder)
-    labeled = write_table(with_nearest_center(points, centers, TSV_WIDTH), f"{folder}/labeled")
+    labeled = stored(with_nearest_center(points, centers, TSV_WIDTH), f"{folder}/labeled")
     costs = assignment_costs(labeled, ["file_id", "cluster_id"])
     return costs.selectExpr("file_id", "cluster_id", "n", "squared_cost AS cost")
 
@@ -72,8 +72,8 @@ def read_attribute_metadata(
 ) -> DataFrame:
     """Read the attribute metadata file, mark each name's last line, and report malformed ones."""
     folder = output_folder(spark, output)
-    stored = Tables(spark, data_dir).raw("attribute_lines")
-    path = attributes.write_metadata_file(stored, f"{folder}/metadata")
+    metadata = Tables(spark, data_dir).raw("attribute_lines")
+    path = attributes.write_metadata_file(metadata, f"{folder}/metadata")
     lines = attributes.read_metadata_lines(spark, path)
     write_table(attributes.malformed_lines(lines), f"{folder}/malformed_metadata")
     return attributes.parse_attributes(lines)

@@ -45,14 +45,16 @@ def place_canopies_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_hub_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each home with all hubs within the loose radius."""
     tables = Tables(spark, data_dir)
-    pairs = grid_radius_join(tables.places("home"), _hubs(tables), MAP_RADII.t1, PLACE_WIDTH)
+    homes = spread(tables.places("home"))
+    pairs = grid_radius_join(homes, _hubs(tables), MAP_RADII.t1, PLACE_WIDTH)
     return pairs.selectExpr("hub_id", "id AS home_id", "distance")
 
 
 def place_nearest_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's exact nearest hub, however far away."""
     tables = Tables(spark, data_dir)
-    matched = with_neighbors(tables.places("home"), checkpoint(_hubs(tables)), 1, PLACE_WIDTH)
+    homes = spread(tables.places("home"))
+    matched = with_neighbors(homes, checkpoint(_hubs(tables)), 1, PLACE_WIDTH)
     nearest = matched.select("id", F.inline_outer("neighbors"))
     return nearest.selectExpr("id AS home_id", "hub_id", "distance")
 

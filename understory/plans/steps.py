@@ -31,7 +31,9 @@ MAX_MODELS = 256
 def sample_start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twelve accounts as starting centers for each of twenty seeds, repeatably."""
     drawn = draw_rows(Tables(spark, data_dir).points(), k=12, seeds=range(1, 21))
-    return drawn.selectExpr("int(seed) AS seed", "cluster_id", "id AS point_id", "features AS center")
+    return drawn.selectExpr(
+        "int(seed) AS seed", "cluster_id", "id AS point_id", "features AS center"
+    )
 
 
 def shared_canopy_center(spark: SparkSession, data_dir: str) -> DataFrame:

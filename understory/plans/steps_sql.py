@@ -68,7 +68,8 @@ gaps AS (
     SELECT model_name, cluster_id, avg(v[dim + 1]) - any_value(center[dim + 1]) AS gap
     FROM models LEFT JOIN labeled USING (model_name, cluster_id) LEFT JOIN usable USING (id), dims
     WHERE model_name IN ('start', 'live', 'trial') GROUP BY model_name, cluster_id, dim),
-moves AS (SELECT model_name, sqrt(sum(gap * gap)) AS moved FROM gaps GROUP BY model_name, cluster_id)
+moves AS (
+    SELECT model_name, sqrt(sum(gap * gap)) AS moved FROM gaps GROUP BY model_name, cluster_id)
 SELECT model_name, coalesce(sum(moved), 0) AS shift, coalesce(max(moved), 0) AS max_moved,
     (count(*) - count(moved))::int AS n_empty, shift < 0.0001 AS converged
 FROM moves GROUP BY model_name"""

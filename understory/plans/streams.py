@@ -93,6 +93,6 @@ def stream_retrain_on_drift(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Retrain and swap model ``live`` when the stream drifts; return the model after each batch."""
-    tables = Tables(spark, data_dir)
-    job = DriftRetraining(spark, output_folder(spark, output), tables.centers("live"), ACCOUNT_RADII)
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    job = DriftRetraining(spark, folder, tables.centers("live"), ACCOUNT_RADII)
     return replay_readings(tables.raw("point_feed"), job)

@@ -20,7 +20,7 @@ from understory.operators.training import train_runs
 from understory.plans.common import ACCOUNT_RADII, final_rows
 from understory.settings import DEFAULT_SEED, QUICK_ITERATIONS, Radii, TrainingSettings
 from understory.sources.attributes import write_metadata_file
-from understory.sources.folders import write_table
+from understory.sources.folders import stored, write_table
 from understory.sources.models import save_centers
 from understory.sources.tables import CSV_WIDTH, POINT_WIDTH, TSV_WIDTH, Tables
 from understory.sources.text_points import COMMA, write_line_files
@@ -118,12 +118,10 @@ def train_requested_runs(
     """Train every valid request, and store its model, or why it was refused, by ``run_id``."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     requests = tables.raw("run_requests").withColumnRenamed("random_state", "seed")
-    outcomes = train_requests(requests, tables.points("batch_id AS shard"), POINT_WIDTH).coalesce(1)
-    write_table(outcomes.where("NOT accepted").select("run_id", "refusal"), f"{folder}/refused")
-    models = outcomes.select("run_id", F.posexplode("centers").alias("cluster_id", "center"))
-    models = models.withColumn("cluster_id", F.col("cluster_id").cast("long"))
-    writer = models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("run_id").parquet(f"{folder}/models")
+    points = tables.points("batch_id AS shard")
+    outcomes = train_requests(requests, points, POINT_WIDTH, f"{folder}/models")
+    refused = outcomes.where("NOT accepted").select("run_id", "refusal")
+    write_table(refused.coalesce(1), f"{folder}/refused")
     return outcomes.drop("refusal")
 
 
@@ -146,7 +144,7 @@ def segment_event_users(spark: SparkSession, data_dir: str, output: str | None =
     fit(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids"), [run])
 
     labeled = with_nearest_center(users, run.centers, width).select("user_id", "cluster_id")
-    segments = write_table(labeled, f"{output_folder(spark, output)}/segments")
+    segments = stored(labeled, f"{output_folder(spark, output)}/segments")
     sizes = segments.groupBy("cluster_id").agg(F.count("*").alias("n"))
     named = F.explode(F.map_from_arrays(F.lit(list(EVENT_TYPES)), "center"))
     sized = run.centers.to_frame(spark).join(sizes, "cluster_id", "left").fillna(0)

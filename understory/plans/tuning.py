@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from understory.functions.batches import small_frame
 from understory.functions.vectors import coordinates
 from understory.operators import estimates, model_selection
+from understory.operators.elbow import elbow_curve
 from understory.plans.common import ACCOUNT_RADII
 from understory.settings import QUICK_ITERATIONS
 from understory.sources.models import save_centers
@@ -22,15 +23,15 @@ def approx_distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pair_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how distances between accounts are distributed, as a guide for the two radii."""
-    percents = [1, 2, 5, 10, 25, 50, 75, 90]
-    return estimates.pair_distance_quantiles(Tables(spark, data_dir).points(), percents, POINT_WIDTH)
+    points, percents = Tables(spark, data_dir).points(), [1, 2, 5, 10, 25, 50, 75, 90]
+    return estimates.pair_distance_quantiles(points, percents, POINT_WIDTH)
 
 
 def tune_tight_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find a tight radius that gives 50 to 100 canopies, and return their leaders."""
     points = Tables(spark, data_dir).points()
-    radius, leaders = model_selection.tune_tight_radius(points, 50, 100, POINT_WIDTH)
-    return leaders.select("canopy_id", F.lit(radius).alias("t2"))
+    found = model_selection.tune_tight_radius(points, fewest=50, most=100, width=POINT_WIDTH)
+    return found.leaders.select("canopy_id", F.lit(found.radius).alias("t2"))
 
 
 def kmeans_best_of_restarts(
@@ -38,16 +39,16 @@ def kmeans_best_of_restarts(
 ) -> DataFrame:
     """Train eight clusters from five random starts over the same canopies, and save the best."""
     points = Tables(spark, data_dir).points()
-    results = model_selection.restarts(points, 8, range(1, 6), ACCOUNT_RADII, POINT_WIDTH)
-    best = min(results, key=lambda seed: results[seed][1].cost)
-    save_centers(spark, results[best][1].centers, f"{output_folder(spark, output)}/model")
-    rows = [(seed, start.ids, scored.cost, seed == best) for seed, (start, scored) in results.items()]
+    runs = model_selection.restarts(points, 8, range(1, 6), ACCOUNT_RADII, POINT_WIDTH)
+    best = min(runs, key=lambda seed: runs[seed].result.cost)
+    save_centers(spark, runs[best].result.centers, f"{output_folder(spark, output)}/model")
+    rows = [(seed, run.start_ids, run.result.cost, seed == best) for seed, run in runs.items()]
     return small_frame(spark, rows, "seed int, start_ids array<long>, cost double, is_best boolean")
 
 
 def kmeans_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model for each k from 1 to 16 and report its cost, to choose the number of clusters."""
-    curve = model_selection.elbow_curve(Tables(spark, data_dir).points(), 16, POINT_WIDTH)
+    curve = elbow_curve(Tables(spark, data_dir).points(), 16, POINT_WIDTH)
     rows = [
         (len(model.centers), cluster_id, center, int(n), model.cost)
         for model in curve

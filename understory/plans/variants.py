@@ -20,7 +20,7 @@ from understory.operators.sizing import spread
 from understory.operators.training import with_leader_vectors
 from understory.plans.common import ACCOUNT_RADII, center_rows, final_rows
 from understory.settings import DEFAULT_EPSILON, QUICK_ITERATIONS
-from understory.sources.folders import write_table
+from understory.sources.folders import stored
 from understory.sources.models import save_centers
 from understory.sources.tables import EMBEDDING_WIDTH, POINT_WIDTH, Tables
 from understory.workspace import output_folder
@@ -93,7 +93,7 @@ def kmeans_per_store(spark: SparkSession, data_dir: str, output: str | None = No
     tables = Tables(spark, data_dir)
     points, start = tables.points("store_id").dropna(subset="store_id"), tables.centers("live")
     models = fit_per_group(points, "store_id", start, QUICK_ITERATIONS, DEFAULT_EPSILON)
-    saved = write_table(models, f"{output_folder(spark, output)}/models")
+    saved = stored(models, f"{output_folder(spark, output)}/models")
     origins = F.broadcast(start.to_frame(spark).withColumnRenamed("center", "origin"))
     moved = distance("center", "origin", POINT_WIDTH).alias("moved")
     joined = saved.join(origins, "cluster_id")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from understory import limits
+from understory.functions.batches import small_frame
 from understory.operators.sizing import collect_bounded
+from understory.sources.folders import publish
 
 WELL_FORMED = r"\A *[^, ][^,]*, *[01] *, *[01] *(,|\z)"
 
@@ -32,14 +34,16 @@ def read_metadata_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no").cast("long"))
 
 
-def write_metadata_file(lines: DataFrame, folder: str) -> str:
-    """Write ``line_no`` and ``line`` as one text file. Missing numbers become blank lines."""
-    in_order = Window.partitionBy(F.spark_partition_id()).orderBy("line_no")
-    skipped = F.col("line_no") - F.lag("line_no", 1, -1).over(in_order) - 1
-    padded = F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), "line")
-    text = lines.coalesce(1).withColumn("line", padded).coalesce(1).sortWithinPartitions("line_no")
-    text.select("line").write.mode("overwrite").text(folder)
-    return folder
+def write_metadata_file(lines: DataFrame, path: str) -> str:
+    """Write a table of ``line_no`` and ``line`` as one text file, and return its folder.
+
+    Numbers that the table skips become blank lines, so that every line keeps its position.
+    """
+    table = collect_bounded(lines.select("line_no", "line"), limits.MAX_COLUMNS, "metadata lines")
+    numbered = dict(zip(*table.to_pydict().values()))
+    text = "\n".join(numbered.get(number, "") for number in range(max(numbered, default=0) + 1))
+    content = small_frame(lines.sparkSession, [(text,)], "value string")
+    return publish(lines.sparkSession, content.write.format("text"), path)
 
 
 def parse_attributes(lines: DataFrame) -> DataFrame:

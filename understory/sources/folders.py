@@ -1,38 +1,81 @@
-"""Output folders that count only once they are completely written."""
+"""Outputs that are replaced without removing anything.
+
+Each write goes to a new numbered folder under the output's path, and the output is the latest one
+that is complete. So a rerun replaces it in one step, a failed run leaves it as it was, and a
+mistyped path destroys no data. Superseded folders are left to the storage's retention rules.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+VERSION = re.compile(r"v\d{6}")
+
+
+def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    """Make what ``writer`` writes the new content of ``path``, and return the folder it is in."""
+    versions = _versions(spark, path)
+    folder = f"{path}/v{int(versions[0][1:]) + 1 if versions else 1:06d}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    return folder
+
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """The folder with the current content of ``path``, or None if no write has completed."""
+    for version in _versions(spark, path):
+        files, marker = _locate(spark, f"{path}/{version}/_SUCCESS")
+        if files.exists(marker):
+            return f"{path}/{version}"
+    return None
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """:func:`published` for an output that must exist."""
+    folder = published(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"nothing complete is stored at {path}")
+    return folder
+
+
+def write_table(rows: DataFrame, path: str) -> str:
+    """:func:`publish` rows as Parquet."""
+    return publish(rows.sparkSession, rows.write.format("parquet"), path)
+
 
-MARKER = "_SUCCESS"
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The current rows of a table that :func:`write_table` wrote."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_folder(spark, path))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` ran to its end."""
-    files, marker = _locate(spark, f"{path}/{MARKER}")
-    return files.exists(marker)
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and return its rows as read back."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, path))
 
 
-def complete_children(spark: SparkSession, path: str) -> list[str]:
-    """The names of the completely written folders directly under ``path``."""
-    files, markers = _locate(spark, f"{path}/*/{MARKER}")
-    return [found.getPath().getParent().getName() for found in files.globStatus(markers) or ()]
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or none if it does not exist."""
+    files, folder = _locate(spark, path)
+    found = files.listStatus(folder) if files.exists(folder) else ()
+    return [entry.getPath().getName() for entry in found]
 
 
-def write_once(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table unless it is complete already. A half-written one is redone."""
-    if not is_complete(rows.sparkSession, path):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(path)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder a new path, which must not exist yet."""
+    files, destination = _locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a job's Parquet output, replacing that of an earlier run, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(filter(VERSION.fullmatch, children(spark, path)), reverse=True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path object for ``path``, so that any cluster storage works."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from understory.functions.batches import small_frame
-from understory.sources.folders import complete_children, write_once
+from understory.sources.folders import children, published, write_table
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
+BATCH_FOLDER = re.compile(rf"({CHANGES}|{SNAPSHOT})-(-?\d+)")
 
 
 class IncrementalTable:
     """One folder per batch, which counts only once it is complete.
 
     A stop in mid-write therefore leaves the previous table, and a replayed batch changes nothing.
-    A batch normally stores just its own rows, and ``merge`` reconciles rows with one key on reading.
-    Every ``snapshot_every`` batches the merged table is stored instead, so neither writing nor
-    reading slows down with age. Folders before the latest two snapshots are no longer read.
+    A batch normally stores just its own rows, and ``merge`` reconciles the rows of a key on
+    reading; a single batch must need no merging. Every ``snapshot_every`` batches the merged table
+    is stored instead. Folders before the latest two snapshots are never needed again.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class IncrementalTable:
         self.schema = StructType.fromDDL(columns)
         self.merge = merge
         self.snapshot_every = snapshot_every
+        self._complete: dict[str, str | None] = {}
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch."""
@@ -44,34 +46,40 @@ class IncrementalTable:
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch, unless it was applied before. Batch numbers must ascend."""
         folders = self._folders()
-        if any(stored >= batch_id for stored in folders):
+        if any(number >= batch_id for number in folders):
             return
         typed = (f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.schema)
         rows, kind = rows.selectExpr(*typed), CHANGES
         if len(folders) >= self.snapshot_every:
-            rows, kind = self.merge(self._scan(folders).unionByName(rows)), SNAPSHOT
-        write_once(rows, f"{self.path}/{kind}-{batch_id}")
+            rows, kind = self.merge(self._scan(*folders.values()).union(rows)), SNAPSHOT
+        write_table(rows, f"{self.path}/{kind}-{batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number ``before``."""
-        return self.merge(self._scan(self._folders(before))).select(*self.schema.names)
+        folders = self._folders(before)
+        rows = self._scan(*folders.values())
+        return self.merge(rows).select(*self.schema.names) if len(folders) > 1 else rows
 
     def written_by(self, batch_id: int) -> DataFrame:
         """What a committed batch stored: its own rows, or the whole table if it took a snapshot."""
-        return self._scan({batch_id: self._folders(batch_id + 1)[batch_id]})
+        return self._scan(self._folders(batch_id + 1)[batch_id])
 
     def _folders(self, before: int | None = None) -> dict[int, str]:
         """The latest snapshot and the changes after it, by batch number."""
-        names = {int(name.split("-", 1)[1]): name for name in complete_children(self.spark, self.path)}
+        matches = filter(None, map(BATCH_FOLDER.fullmatch, children(self.spark, self.path)))
         folders = {}
-        for batch_id in sorted(names, reverse=True):
-            if before is None or batch_id < before:
-                folders[batch_id] = f"{self.path}/{names[batch_id]}"
-                if names[batch_id].startswith(SNAPSHOT):
+        for number, name in sorted(((int(each[2]), each[0]) for each in matches), reverse=True):
+            if before is not None and number >= before:
+                continue
+            if not self._complete.get(name):
+                self._complete[name] = published(self.spark, f"{self.path}/{name}")
+            if self._complete[name]:
+                folders[number] = self._complete[name]
+                if name.startswith(SNAPSHOT):
                     break
         return folders
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders.values())
+        return self.spark.read.schema(self.schema).parquet(*folders)

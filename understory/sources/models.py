@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.operators.centers import Centers
+from understory.sources.folders import current_folder, publish, read_table, write_table
 
 FORMATS = ("parquet", "tsv")
+CENTER_COLUMNS = "cluster_id long, center array<double>"
 
 
 def save_centers(spark: SparkSession, centers: Centers, path: str, **columns: object) -> None:
     """Save one model as a single Parquet file, with any further ``columns``."""
-    centers.to_frame(spark, **columns).coalesce(1).write.mode("overwrite").parquet(path)
+    write_table(centers.to_frame(spark, **columns).coalesce(1), path)
 
 
 def load_centers(spark: SparkSession, path: str) -> Centers:
     """Load what :func:`save_centers` wrote; fails if there is no center."""
-    stored = spark.read.schema("cluster_id long, center array<double>").parquet(path)
-    first = stored.first()
-    return Centers.load(stored, len(first.center) if first else 1).required()
+    centers = read_table(spark, path, CENTER_COLUMNS)
+    first = centers.first()
+    return Centers.load(centers, len(first.center) if first else 1).required()
 
 
 def export_models(centers: DataFrame, path: str, file_format: str) -> None:
@@ -28,32 +30,41 @@ def export_models(centers: DataFrame, path: str, file_format: str) -> None:
     A line of text holds the cluster number and then the coordinates.
     """
     _check_format(file_format)
-    ordered = centers.orderBy("model_name", "cluster_id").select("model_name", "cluster_id", "center")
+    ordered = centers.orderBy("model_name", "cluster_id")
     if file_format == "tsv":
         line = F.concat_ws("\t", "cluster_id", F.col("center").cast("array<string>"))
-        ordered = ordered.select("model_name", line)
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("model_name").save(path, "text" if file_format == "tsv" else file_format)
+        writer = ordered.select("model_name", line).write.format("text")
+    else:
+        writer = ordered.select("model_name", "cluster_id", "center").write.format("parquet")
+    publish(centers.sparkSession, writer.partitionBy("model_name"), path)
 
 
 def import_models(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Read ``model_name``, ``cluster_id`` and ``center`` back from an export."""
     _check_format(file_format)
-    # Names come from the paths as text; partition discovery would turn "007" into the number 7.
-    folder = F.regexp_extract("_metadata.file_path", "/model_name=([^/]*)/[^/]*$", 1)
-    for _ in ("URL escapes", "partition escapes"):
-        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    name = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(folder).alias("model_name")
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader, folder = spark.read.option("recursiveFileLookup", "true"), current_folder(spark, path)
     if file_format == "parquet":
-        return reader.schema("cluster_id long, center array<double>").parquet(path).select(name, "*")
+        return reader.schema(CENTER_COLUMNS).parquet(folder).select(_model_name(), "*")
     fields = F.split("value", "\t")
-    center = F.slice(fields, 2, F.size(fields)).cast("array<double>")
-    return reader.text(path).select(
-        name, fields[0].cast("long").alias("cluster_id"), center.alias("center")
+    return reader.text(folder).select(
+        _model_name(),
+        fields[0].cast("long").alias("cluster_id"),
+        F.slice(fields, 2, F.size(fields)).cast("array<double>").alias("center"),
     )
 
 
+def _model_name() -> Column:
+    """The name in a file's path. Partition discovery would turn "007" into the number 7."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    # The name was escaped once to be a folder, and the folder again to be part of a URL.
+    folder = F.regexp_extract("_metadata.file_path", "/model_name=([^/]*)/[^/]*$", 1)
+    name = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(folder)
+    return unescaped(unescaped(name)).alias("model_name")
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, got {file_format!r}")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.functions.text import all_decimal, line_problem, point_fields, point_values
-from understory.operators.features import screen
+from understory.operators.features import Quarantine, screen
+from understory.sources.folders import publish
 
 TAB, COMMA = "\t", ","
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +26,7 @@ def with_source(text: DataFrame) -> DataFrame:
 
 
 def read_points(
-    spark: SparkSession, path: str, width: int, separator: str = TAB, quarantine: str | None = None
+    spark: SparkSession, path: str, width: int, separator: str = TAB, quarantine: Quarantine = None
 ) -> DataFrame:
     """The ``source`` and ``features`` of each line in a file, a folder or a glob.
 
@@ -33,7 +36,7 @@ def read_points(
     return parse_points(read_lines(spark, path), width, separator, quarantine)
 
 
-def parse_points(lines: DataFrame, width: int, separator: str, quarantine: str | None) -> DataFrame:
+def parse_points(lines: DataFrame, width: int, separator: str, quarantine: Quarantine) -> DataFrame:
     """Replace ``line`` by ``features``, as :func:`read_points` does."""
     good = screen(lines, F.expr(line_problem("line", separator, width)), quarantine)
     return good.withColumn("features", F.expr(point_values("line", separator))).drop("line")
@@ -67,16 +70,16 @@ def audit_lines(lines: DataFrame, width: int, separator: str = TAB) -> DataFrame
     )
 
 
-def write_line_files(lines: DataFrame, folder: str, mode: str = "overwrite") -> str:
-    """Lay a table of ``file_id``, ``line_no`` and ``line`` out as text, and return ``folder``.
+def write_line_files(lines: DataFrame, path: str, under: Sequence[str] = ()) -> str:
+    """Lay a table of ``file_id``, ``line_no`` and ``line`` out as text, and return the folder.
 
-    Each file becomes ``file_id=<id>/``, in parts of bounded length so that no task writes all of a
-    very long one.
+    Each file becomes ``file_id=<id>/``, below a folder for each column in ``under``. It is written
+    in parts of bounded length, so that no task gets all of a very long one.
     """
+    folders = [*under, "file_id"]
     parts = lines.repartition("file_id", F.expr(f"line_no DIV {LINES_PER_PART}"))
-    ordered = parts.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
-    ordered.write.mode(mode).partitionBy("file_id").text(folder)
-    return folder
+    ordered = parts.sortWithinPartitions(*folders, "line_no").select(*folders, "line")
+    return publish(lines.sparkSession, ordered.write.format("text").partitionBy(*folders), path)
 
 
 def file_id_of(source: str = "source") -> Column:

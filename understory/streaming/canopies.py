@@ -55,7 +55,8 @@ class GrowingCanopies(StreamJob):
         usable = batch.where(is_vector("features", self.width))
         points = usable.selectExpr("reading_id AS id", "features")
         far = prune(points, self.leaders.read(before=batch_id), self.radius, self.width)
-        self.leaders.commit(batch_id, select_leaders(far, self.radius, self.width).hint("rebalance"))
+        opened = select_leaders(far, self.radius, self.width)
+        self.leaders.commit(batch_id, opened.hint("rebalance"))
 
     def result(self) -> DataFrame:
         return self.leaders.read()

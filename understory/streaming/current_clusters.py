@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from understory.operators.centers import Centers
 from understory.operators.nearest import with_nearest_center
 from understory.sources.incremental import IncrementalTable
-from understory.streaming.replay import consecutive_ranges
+from understory.streaming.replay import range_ends
 
 COLUMNS = "point_id long, cluster_id long, distance double, reading_id long, observed_at timestamp"
 
@@ -38,8 +38,9 @@ class CurrentClusters:
         received = F.unix_micros("received_at")
         last = self.table.last_batch()
         pending = readings if last is None else readings.where(received > last)
-        for end, batch in consecutive_ranges(pending, received, batches).items():
-            self.merge(batch, end)
+        for end in range_ends(pending, received, batches):
+            self.merge(pending.where(received <= end), end)
+            pending = readings.where(received > end)
 
     def _labeled(self, rows: DataFrame) -> DataFrame:
         return with_nearest_center(rows, self.centers, self.centers.width)

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from understory import limits
 from understory.functions.batches import map_batches, to_matrix, to_vectors
 from understory.functions.dates import utc_day
 from understory.functions.vectors import is_vector
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Totals, measure, tally
+from understory.operators.sizing import max_task_rows
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.job import Ledger, StreamJob
 
@@ -77,7 +77,9 @@ class DailyKMeans(StreamJob):
     batches. Should a new reading belong to a day already past, the days from there are redone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, start: Centers, decay: float = 0.5) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, start: Centers, decay: float = 0.5
+    ) -> None:
         super().__init__(spark, folder)
         self.initial = DayModel.initial(start)
         self.decay = decay
@@ -99,7 +101,7 @@ class DailyKMeans(StreamJob):
             sizes = _day_sizes(readings)
 
         updates = []
-        for days in _task_sized_spans(sizes):
+        for days in _spans(sizes, max_task_rows(model.centers.width)):
             rows = readings.where(F.col("day").between(days[0], days[-1])).select("day", "features")
             updates += self._follow(rows, days, model, begun)
             model = updates[-1]
@@ -132,20 +134,21 @@ class DailyKMeans(StreamJob):
                 yield from current.to_table().to_batches()
 
         table = map_batches(rows.repartition(1), follow_days, MODEL_COLUMNS).toArrow()
-        return [DayModel.from_table(table.filter(pc.equal(table["day"], day)), start) for day in days]
+        by_day = (table.filter(pc.equal(table["day"], day)) for day in days)
+        return [DayModel.from_table(own, start) for own in by_day]
 
 
 def _day_sizes(readings: DataFrame) -> dict[date, int]:
     return dict(readings.groupBy("day").count().collect())
 
 
-def _task_sized_spans(sizes: dict[date, int]) -> list[list[date]]:
-    """Consecutive days, grouped so that a group of several days fits into one task."""
+def _spans(sizes: dict[date, int], max_rows: int) -> list[list[date]]:
+    """Consecutive days, grouped so that a group of several days has at most ``max_rows``."""
     spans, room = [], 0
     for day, size in sorted(sizes.items()):
         if size > room:
             spans.append([])
-            room = limits.MAX_TASK_ROWS
+            room = max_rows
         spans[-1].append(day)
         room -= size
     return spans

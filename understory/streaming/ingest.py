@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ class PointIngest(StreamJob):
         self.separator = separator
         columns = "features array<double>, weight long, first_file_id long"
         self.points = IncrementalTable(spark, f"{folder}/points", columns, _add_up)
+        self.quarantine = IncrementalTable(
+            spark, f"{folder}/quarantine", "source string, line string, problem string"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        quarantine = f"{self.folder}/quarantine/batch_id={batch_id}"
+        quarantine = partial(self.quarantine.commit, batch_id)
         parsed = parse_points(batch, self.width, self.separator, quarantine)
         first_file = F.min("file_id").alias("first_file_id")
         distinct = collapse_copies(parsed.select("features", file_id_of()), self.width, first_file)

@@ -2,45 +2,67 @@
 
 The rows are delivered unchanged to the job's inbox, a few consecutive ranges one after another.
 After each delivery the job restarts from its saved progress, catches up and stops, as it would on
-a schedule.
+a schedule. Repeating a backfill delivers only what lies beyond the last delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.sources.folders import is_complete, write_once
+from understory.sources.folders import children, move, publish
 from understory.sources.text_points import write_line_files
 from understory.streaming.job import StreamJob, line_stream, reading_stream
 
 DELIVERIES = 3
 
 
-def consecutive_ranges(table: DataFrame, by: Column, count: int) -> dict[int, DataFrame]:
-    """All rows, cut into up to ``count`` equally long ranges of an integer, keyed by their ends."""
+def range_ends(table: DataFrame, by: Column, count: int) -> list[int]:
+    """The last values of up to ``count`` equally long ranges that cover an integer column."""
     low, high = table.agg(F.min(by), F.max(by)).first()
     if low is None:
-        return {}
-    ends = sorted({low + (high - low) * (part + 1) // count for part in range(count)})
-    starts = [low, *(end + 1 for end in ends[:-1])]
-    return {end: table.where(by.between(start, end)) for start, end in zip(starts, ends)}
+        return []
+    return sorted({low + (high - low) * (part + 1) // count for part in range(count)})
 
 
 def replay_readings(feed: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream stored readings through ``job`` in order of arrival, and return its result."""
-    inbox = f"{job.folder}/inbox"
-    for end, rows in consecutive_ranges(feed, F.unix_micros("received_at"), deliveries).items():
-        write_once(rows, f"{inbox}/until-{end}")
-        job.catch_up(reading_stream(job.spark, inbox))
-    return job.result()
+
+    def lay_out(rows: DataFrame, path: str) -> str:
+        return publish(job.spark, rows.write.format("parquet").partitionBy("until"), path)
+
+    return _replay(feed, F.unix_micros("received_at"), lay_out, reading_stream, job, deliveries)
 
 
 def replay_files(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream stored lines through ``job`` as text files, and return its result."""
-    inbox = f"{job.folder}/inbox"
-    for end, rows in consecutive_ranges(lines, F.col("file_id"), deliveries).items():
-        if not is_complete(job.spark, f"{inbox}/until-{end}"):
-            write_line_files(rows, f"{inbox}/until-{end}")
-        job.catch_up(line_stream(job.spark, inbox))
+
+    def lay_out(rows: DataFrame, path: str) -> str:
+        return write_line_files(rows, path, under=["until"])
+
+    return _replay(lines, F.col("file_id"), lay_out, line_stream, job, deliveries)
+
+
+def _replay(
+    table: DataFrame,
+    by: Column,
+    lay_out: Callable[[DataFrame, str], str],
+    open_stream: Callable[[SparkSession, str], DataFrame],
+    job: StreamJob,
+    deliveries: int,
+) -> DataFrame:
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    if delivered := [int(name.removeprefix("until=")) for name in children(spark, inbox)]:
+        job.catch_up(open_stream(spark, inbox))
+        table = table.where(by > max(delivered))
+    if ends := range_ends(table, by, deliveries):
+        until = F.coalesce(*(F.when(by <= end, F.lit(end)) for end in ends))
+        outbox = lay_out(table.withColumn("until", until), f"{job.folder}/outbox")
+        waiting = children(spark, outbox)
+        for name in (f"until={end}" for end in ends):
+            if name in waiting:
+                move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
+                job.catch_up(open_stream(spark, inbox))
     return job.result()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from understory.functions.batches import to_matrix
 from understory.functions.search import VectorIndex
 from understory.functions.vectors import is_vector
 from understory.operators.centers import Centers
-from understory.operators.model_selection import Scored, score
+from understory.operators.kmeans import Scored, score
 from understory.operators.sampling import draw_starts
 from understory.operators.training import NEAREST_SHARED, shuffled_points, train_runs
 from understory.settings import QUICK_ITERATIONS, Radii, TrainingSettings
@@ -104,7 +105,7 @@ class DriftRetraining(StreamJob):
         points = shuffled_points(recent, batch_id, current.width)
         draws = draw_starts(points, len(current), range(FRESH_STARTS), current.width, "weight")
         starts = [current, *(draw.centers for draw in draws.values())]
-        settings = TrainingSettings(len(current), QUICK_ITERATIONS, t1=self.radii.t1, t2=self.radii.t2)
+        settings = TrainingSettings(len(current), QUICK_ITERATIONS, **asdict(self.radii))
         runs = train_runs(points, [(settings, start) for start in starts], NEAREST_SHARED)
         best = min(score(recent, [run.centers for run in runs]), key=_mean_cost)
         return inherit_numbers(current, best.centers.vectors)
@@ -116,9 +117,10 @@ def inherit_numbers(old: Centers, vectors: np.ndarray) -> Centers:
     open_old, open_new = np.arange(len(old)), np.arange(len(old))
     while len(open_new):
         pairs = VectorIndex(old.vectors[open_old]).nearest(vectors[open_new])
-        closest = pairs.distances.argmin()
-        placed[open_old[pairs.targets[closest]]] = vectors[open_new[closest]]
-        open_old, open_new = np.delete(open_old, pairs.targets[closest]), np.delete(open_new, closest)
+        heir = pairs.distances.argmin()
+        number = pairs.targets[heir]
+        placed[open_old[number]] = vectors[open_new[heir]]
+        open_old, open_new = np.delete(open_old, number), np.delete(open_new, heir)
     return old.moved_to(placed)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from understory.operators.features import screen_vectors
 from understory.operators.nearest import with_nearest_center
 from understory.operators.skew import salted_join, with_previous
 from understory.sources.incremental import IncrementalTable
+from understory.sources.tables import SCHEMAS
 from understory.streaming.job import Ledger, StreamJob
 
 
@@ -25,10 +27,12 @@ class ReadingScorer(StreamJob):
         self.centers = centers
         columns = "point_id long, cluster_id long, distance double"
         self.labeled = Ledger(spark, f"{folder}/labeled", columns)
+        broken = f"{SCHEMAS['point_feed']}, problem string"
+        self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", broken)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         width = self.centers.width
-        usable = screen_vectors(batch, width, f"{self.folder}/quarantine/batch_id={batch_id}")
+        usable = screen_vectors(batch, width, partial(self.quarantine.commit, batch_id))
         self.labeled.admit(with_nearest_center(usable, self.centers, width), batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -104,9 +108,10 @@ class ClusterChanges(StreamJob):
         revisited = revisited.unionByName(before.select("point_id", "last.*"))
 
         linked = with_previous(revisited, "point_id", order, F.struct(*carried), "previous")
-        is_change = F.col("previous.cluster_id") != F.col("cluster_id")
-        follows_new = F.col("previous.batch_id") == batch_id
-        verdicts = linked.where(F.when(linked.batch_id == batch_id, is_change).otherwise(follows_new))
+        verdicts = linked.where(
+            f"""CASE WHEN batch_id = {batch_id} THEN previous.cluster_id <> cluster_id
+                     ELSE previous.batch_id = {batch_id} END"""
+        )
         columns = {"from_id": F.col("previous.cluster_id"), "to_id": F.col("cluster_id")}
         self.changes.commit(batch_id, verdicts.withColumns(columns | {"batch_id": F.lit(batch_id)}))
 
