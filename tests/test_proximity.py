@@ -35,6 +35,20 @@ def test_the_loose_radius_is_inclusive_and_the_tight_one_strict(scene, any_size)
     assert tuples(away) == list(zip(*np.nonzero(gaps.min(axis=1) >= 1.25)))
 
 
+@pytest.mark.parametrize(
+    ("centers", "expected"),
+    [
+        ([], []),
+        ([4], [(0, 3, None, None)]),
+        ([9, 2, 0, 2], [(1, 1, 2, 1)]),
+        ([3, 1], [(1, 0, 0, 2)]),
+    ],
+)
+def test_the_runner_up_among_few_or_tied_centers(spark, centers, expected):
+    frames = points_frame(spark, [1]), centers_frame(spark, centers)
+    assert tuples(nearest.with_two_nearest_centers(*frames, 1).drop("id", "features")) == expected
+
+
 def test_a_mass_of_equal_centers_is_split_over_tasks(spark, as_if_huge):
     vectors = blobs(6, 900, 4)
     frames = points_frame(spark, vectors + 0.25), centers_frame(spark, vectors)

@@ -123,6 +123,31 @@ def test_requested_runs(spark, run_job, data, tmp_path):
     assert not outcomes
 
 
+def test_accounts_are_labeled_by_the_saved_model(spark, run_job, data, tmp_path):
+    rows = run_job("fit_and_label_accounts", str(tmp_path))
+    centers = load_centers(spark, f"{tmp_path}/model").vectors
+    labels = dict(zip(data.points.ids, brute.nearest(data.points.matrix, centers).tolist()))
+    accounts = (row["point_id"] for row in data.rows("points"))
+    assert len(centers) == 8
+    assert_same_rows(rows, [{"point_id": key, "cluster_id": labels.get(key)} for key in accounts])
+
+
+def test_comparing_assignment_rules(run_job, data):
+    points, start = data.points.matrix, data.model("start").matrix
+    joined, expected = brute.canopies(points, 30, 20), []
+    rules = {
+        "first_shared": brute.first_shared(joined),
+        "nearest_shared": brute.nearest_shared(joined, 30),
+        "nearest": brute.nearest,
+    }
+    for name, rule in rules.items():
+        for number, step in enumerate(brute.kmeans(points, start, rule=rule), 1):
+            figures = {"cost": step.cost.sum(), "shift": step.moved.sum()}
+            empty = int((step.n == 0).sum())
+            expected.append({"rule": name, "iteration": number, **figures, "n_empty": empty})
+    assert_same_rows(run_job("compare_assignment_rules"), expected)
+
+
 def test_user_segments(run_job, data):
     kinds, counts = ["click", "error", "purchase", "signup", "view"], defaultdict(Counter)
     for event in data.rows("events"):

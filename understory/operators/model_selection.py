@@ -1,4 +1,4 @@
-"""Choosing radii, starts and the number of clusters."""
+"""Choosing radii, starts and assignment rules."""
 
 from __future__ import annotations
 
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from understory.functions.batches import small_frame
 from understory.functions.vectors import fingerprint, per_dimension
-from understory.operators.assignment import FirstShared
-from understory.operators.canopies import build_canopies, summarize_canopies
+from understory.operators.assignment import FirstShared, Nearest, NearestShared
+from understory.operators.canopies import build_canopies, summarize_canopies, with_canopies
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Scored, Totals, fit, iterate, measure, score
-from understory.operators.leaders import leader_waves
+from understory.operators.leaders import leader_waves, select_leaders
 from understory.operators.sampling import draw_starts, sample_rows
 from understory.operators.sizing import spread
+from understory.operators.training import FIRST_SHARED, NEAREST_SHARED
 from understory.settings import DEFAULT_SEED, Radii
 from understory.workspace import cached
 
@@ -66,6 +67,28 @@ def restarts(
     return {seed: Restart(starts[seed].ids, result) for seed, result in zip(starts, results)}
 
 
+def compare_rules(points: DataFrame, start: Centers, radii: Radii) -> DataFrame:
+    """Train from one start by each assignment ``rule``, and report how each iteration went."""
+    rules = {
+        FIRST_SHARED: FirstShared(),
+        NEAREST_SHARED: NearestShared(radii.t1),
+        "nearest": Nearest(),
+    }
+    leaders = select_leaders(points, radii.t2, start.width).withColumn("leader", F.col("center"))
+    canopied = with_canopies(spread(points), leaders, radii, start.width).selectExpr(
+        "features", "canopies.canopy_id AS canopy_ids", "canopies.leader AS leaders"
+    )
+    runs = {name: Run(start.required(), rule=rule) for name, rule in rules.items()}
+    fit(canopied, list(runs.values()))
+    rows = [
+        (name, number, step.cost.sum(), step.moved.sum(), (step.n == 0).sum())
+        for name, run in runs.items()
+        for number, step in enumerate(run.steps, 1)
+    ]
+    schema = "rule string, iteration int, cost double, shift double, n_empty int"
+    return small_frame(points.sparkSession, rows, schema)
+
+
 def cross_validate(
     points: DataFrame, models: Mapping[str, Centers], folds: int, max_iterations: int
 ) -> DataFrame:

@@ -103,7 +103,7 @@ def with_two_nearest_centers(points: DataFrame, model: Model, width: int) -> Dat
             *points.columns,
             F.expr(f"{_ids(model)}[_first - 1] AS cluster_id"),
             F.expr("sqrt(_scores[_first - 1]) AS distance"),
-            F.expr(f"{_ids(model)}[{second} - 1] AS second_id"),
+            F.expr(f"get({_ids(model)}, int({second}) - 1) AS second_id"),
             F.expr("sqrt(_next) AS second_distance"),
         )
     matched = proximity.with_neighbors(points, _as_frame(model, points), 2, width)

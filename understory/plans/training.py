@@ -21,7 +21,7 @@ from understory.plans.common import ACCOUNT_RADII, final_rows
 from understory.settings import DEFAULT_SEED, QUICK_ITERATIONS, Radii, TrainingSettings
 from understory.sources.attributes import write_metadata_file
 from understory.sources.folders import stored, write_table
-from understory.sources.models import save_centers
+from understory.sources.models import load_centers, save_centers
 from understory.sources.tables import CSV_WIDTH, POINT_WIDTH, TSV_WIDTH, Tables
 from understory.sources.text_points import COMMA, write_line_files
 from understory.workspace import checkpoint, output_folder
@@ -125,6 +125,20 @@ def train_requested_runs(
     return outcomes.drop("refusal")
 
 
+def fit_and_label_accounts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fit eight segments with the ``pyspark.ml`` estimator, and label by the model as it was saved.
+
+    Every account gets a row; one with a broken vector has no cluster.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    clusterer = CanopyClusterer(k=8, t1=ACCOUNT_RADII.t1, t2=ACCOUNT_RADII.t2)
+    save_centers(spark, clusterer.fit(tables.points()).centers, f"{folder}/model")
+    labeled = ClusterModel(load_centers(spark, f"{folder}/model")).transform(tables.raw("points"))
+    return labeled.selectExpr("point_id", "prediction AS cluster_id")
+
+
 def segment_event_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Segment users by how often they cause each kind of event, and store each user's segment.
 

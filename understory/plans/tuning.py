@@ -64,3 +64,9 @@ def cross_validate_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     models = {name: tables.centers(name) for name in ("live", "trial")}
     return model_selection.cross_validate(tables.points(), models, 5, QUICK_ITERATIONS)
+
+
+def compare_assignment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train from model ``start`` with either canopy rule and with none, to see what each costs."""
+    tables = Tables(spark, data_dir)
+    return model_selection.compare_rules(tables.points(), tables.centers("start"), ACCOUNT_RADII)
