@@ -21,8 +21,6 @@ from understory.operators.targets import Targets, matches_field
 from understory.settings import Radii
 from understory.workspace import checkpoint
 
-EARLY_LEADERS = 64
-
 
 def build_canopies(points: DataFrame, radii: Radii, width: int) -> DataFrame:
     """Choose the leaders of ``points`` by ``id`` and add each point's ``canopies``.
@@ -63,8 +61,7 @@ def canopy_owners(points: DataFrame, leaders: DataFrame, radius: float, width: i
 def canopy_lists(points: pa.RecordBatch | pa.Table, leaders: Targets, radii: Radii) -> pa.ListArray:
     """The ``canopies`` column for one batch of points."""
     vectors = leaders.vectors_of(points)
-    # The first few leaders own most of a dense table, and those points need look no further.
-    early = _joined(VectorIndex(leaders.index.targets[:EARLY_LEADERS]), vectors, radii)
+    early = _joined(leaders.earliest, vectors, radii)
     rest = np.flatnonzero(np.bincount(early.rows, minlength=len(vectors)) == 0)
     late = _joined(leaders.index, vectors[rest], radii)
     pairs = Pairs.concat([early, late._replace(rows=rest[late.rows])])

@@ -88,11 +88,12 @@ def weighted_cells(points: DataFrame, step: float, width: int) -> DataFrame:
 def join_by_vector(points: DataFrame, per_vector: DataFrame, how: str = "inner") -> DataFrame:
     """Give each point the columns that ``per_vector`` holds for its vector, and a ``fingerprint``.
 
-    The fingerprint leads the join key because it sorts much faster than the vector behind it.
+    Both sides grow with the data, and Spark underestimates the size of arrays, so a sort-merge join
+    is asked for. The fingerprint leads its key because it sorts much faster than the vector.
     """
     key = vectors.fingerprint("features")
-    sides = (frame.withColumn("fingerprint", key) for frame in (points, per_vector))
-    return salted_join(*sides, ["fingerprint", "features"], how)
+    facts, lookup = (frame.withColumn("fingerprint", key) for frame in (points, per_vector))
+    return salted_join(facts, lookup.hint("merge"), ["fingerprint", "features"], how)
 
 
 def with_fingerprints(points: DataFrame, width: int) -> DataFrame:

@@ -40,7 +40,7 @@ def fit_per_group(
         model = run.centers.to_table(n=run.steps[-1].n, iterations=np.int32(len(run.steps)))
         return _with_key(model, group, key)
 
-    small = split.small(points.select(key, "features")).groupBy(key)
+    small = split.small(points.select(key, "features"))
     models = small.applyInArrow(fit_group, _keyed_schema(points, key, MODEL_COLUMNS))
     if not split.has_large:
         return models

@@ -55,11 +55,7 @@ def prune(points: DataFrame, targets: DataFrame, radius: float, width: int) -> D
     if few is None:
         covered = shuffled_radius_join(points.select("id", "features"), targets, limit, width)
         return points.join(covered.select("id"), "id", "left_anti").select(*points.columns)
-
-    def uncovered(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(~few.index.covers(few.vectors_of(batch), limit))
-
-    return map_each_batch(points, uncovered, points.schema, few.batch_rows)
+    return map_each_batch(points, partial(few.beyond, radius=limit), points.schema, few.batch_rows)
 
 
 def with_neighbors(points: DataFrame, targets: DataFrame, count: int, width: int) -> DataFrame:

@@ -44,7 +44,7 @@ class ShardedCanopies:
         def lead_shard(shard: pa.Table) -> pa.Table:
             return leading_rows(shard, radius, width)
 
-        shards = self._split.small(points).groupBy("shard")
+        shards = self._split.small(points)
         leaders = as_leaders(shards.applyInArrow(lead_shard, points.schema))
         return checkpoint(leaders.union(self._large_leaders) if self._split.has_large else leaders)
 
@@ -67,7 +67,7 @@ class ShardedCanopies:
             leaders = Targets(leading.rename_columns(["canopy_id", "center"]), width)
             return _append(shard, canopies, canopy_lists(shard, leaders, radii))
 
-        shards = self._split.small(self.points).groupBy("shard")
+        shards = self._split.small(self.points)
         joined = shards.applyInArrow(cluster_shard, StructType([*self.points.schema, canopies]))
         if self._split.has_large:
             joined = joined.union(self._join_large(self._large_leaders))
@@ -88,8 +88,8 @@ class ShardedCanopies:
             own = Targets(leading.drop_columns("shard"), width)
             return _append(shard, canopies, canopy_lists(shard, own, radii))
 
-        shards = self._split.small(self.points).groupBy("shard")
-        paired = shards.cogroup(self._split.small(leaders).groupBy("shard"))
+        shards = self._split.small(self.points)
+        paired = shards.cogroup(self._split.small(leaders))
         joined = paired.applyInArrow(join_shard, StructType([*self.points.schema, canopies]))
         if self._split.has_large:
             joined = joined.union(self._join_large(leaders))

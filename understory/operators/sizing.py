@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from understory import limits
 
@@ -40,6 +42,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
+
+
 def max_task_rows(width: int) -> int:
     """How many vectors of ``width`` numbers one task may hold."""
     return min(limits.MAX_TASK_ROWS, limits.MAX_TASK_VALUES // width)
@@ -50,6 +57,15 @@ def task_rows(spark: SparkSession, total_rows: int, at_least: int, width: int) -
     return min(max(math.ceil(total_rows / cores(spark)), at_least), max_task_rows(width))
 
 
+def busy_groups(frame: DataFrame, keys: Sequence[str], rows: int) -> GroupedData:
+    """Group about ``rows`` rows for work that is heavy for its bytes.
+
+    Adaptive execution goes by bytes alone, and would leave a modest table to one or two tasks.
+    """
+    partitions = min(shuffle_partitions(frame.sparkSession), 1 + rows // limits.MIN_TILE_ROWS)
+    return frame.repartition(partitions, *keys).groupBy(*keys)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a part of a small scan or checkpoint. A large one is not shuffled."""
     wanted = cores(frame.sparkSession)

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from understory import limits
-from understory.operators.sizing import broadcast_if_small, cores, task_rows
+from understory.operators.sizing import broadcast_if_small, busy_groups, cores, task_rows
 from understory.workspace import checkpoint
 
 MAX_HOT_KEYS = 256
@@ -68,7 +69,8 @@ class GroupSplit:
         self._oversized: DataFrame | None = None
         sizes = frame.groupBy(F.col(key).alias("_key")).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-        limit = task_rows(frame.sparkSession, total or 0, limits.MIN_TASK_ROWS, width)
+        self._rows = total or 0
+        limit = task_rows(frame.sparkSession, self._rows, limits.MIN_TASK_ROWS, width)
         if total and largest > limit:
             oversized = sizes.where(F.col("count") > limit).select(
                 "_key",
@@ -81,9 +83,10 @@ class GroupSplit:
     def has_large(self) -> bool:
         return self._oversized is not None
 
-    def small(self, frame: DataFrame) -> DataFrame:
-        """The rows of ``frame`` whose group fits into one task."""
-        return self._match(frame, "left_anti") if self.has_large else frame
+    def small(self, frame: DataFrame) -> GroupedData:
+        """The groups of ``frame`` that fit into one task."""
+        rows = self._match(frame, "left_anti") if self.has_large else frame
+        return busy_groups(rows, [self.key], self._rows)
 
     def large(self, frame: DataFrame) -> DataFrame:
         """The other rows, with a ``group_number`` and the ``pieces`` to cut their group into."""

@@ -13,6 +13,7 @@ from understory.operators.sizing import broadcast_vectors, collect_if_small
 
 DISTANCE = StructField("distance", DoubleType())
 VISITORS_PER_LEAF = 128
+EARLIEST_TARGETS = 48
 
 
 class Targets:
@@ -22,6 +23,8 @@ class Targets:
         ordered = table.sort_by(table.column_names[0])
         self.width = width
         self.index = VectorIndex(to_matrix(ordered["center"], width))
+        # The first few leaders own most of a dense table, and those points need look no further.
+        self.earliest = VectorIndex(self.index.targets[:EARLIEST_TARGETS])
         self.columns = {
             name: ordered[name].combine_chunks() for name in table.column_names if name != "center"
         }
@@ -46,6 +49,12 @@ class Targets:
         points = batch.drop_columns("features").take(pairs.rows)
         return pa.record_batch(dict(zip(points.schema.names, points.columns)) | self._take(pairs))
 
+    def beyond(self, batch: pa.RecordBatch, radius: float) -> pa.RecordBatch:
+        """The points that are farther than ``radius`` from every target."""
+        for index in (self.earliest, self.index):
+            batch = batch.filter(~index.covers(self.vectors_of(batch), radius))
+        return batch
+
     def as_lists(self, pairs: Pairs, size: int) -> pa.ListArray:
         """One list of matches for each of ``size`` points. ``pairs`` must be in row order."""
         matches = self._take(pairs)

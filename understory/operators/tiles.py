@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from understory import limits
 from understory.functions.batches import map_each_batch, to_matrix
 from understory.functions.kdtree import KdTree
-from understory.operators.sizing import cores, task_rows
+from understory.operators.sizing import shuffle_partitions, task_rows
 from understory.operators.targets import Targets
 
 SAMPLED_ROWS_PER_TILE = 256
@@ -127,33 +127,35 @@ class Tiles:
         """
         sample = Sample.draw(points, self.width)
         tasks = sample.pieces(route(sample.rows).destinations, self.parts.total)
-        point_columns = points.columns
+        point_columns, target_columns = points.columns, targets.columns
 
         def route_points(batch: pa.RecordBatch) -> Routing:
             rows, parts = route(batch)
             return Routing(rows, tasks.one(parts, batch["_salt"].to_numpy()[rows]))
 
         def route_targets(batch: pa.RecordBatch) -> Routing:
-            leaves = self.tree.home(to_matrix(batch["_target"].field("center"), self.width))
+            leaves = self.tree.home(to_matrix(batch["features"], self.width))
             parts = self.parts.one(leaves, batch["_salt"].to_numpy())
             return tasks.every(np.arange(len(batch)), parts)
 
         def join_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = pa.Table.from_batches(batches)
-            residents = both["_target"].drop_null().combine_chunks()
-            local = Targets(pa.Table.from_struct_array(residents), self.width)
-            visitors = both.select(point_columns).filter(pc.is_null(both["_target"]))
+            residents = both.filter(both["_resident"]).rename_columns({"features": "center"})
+            local = Targets(residents.select(target_columns), self.width)
+            visitors = both.select(point_columns).filter(pc.invert(both["_resident"]))
             # Neighbors are probed together, so that each batch touches only a few leaves.
             by_leaf = np.argsort(local.index.tree.home(local.vectors_of(visitors)))
             for batch in visitors.take(by_leaf).combine_chunks().to_batches(PROBE_BATCH_ROWS):
                 yield probe(local, batch)
 
-        salt = F.hash("*").alias("_salt")
-        routed = route_rows(points.select("*", salt), route_points).unionByName(
-            route_rows(targets.select(F.struct("*").alias("_target"), salt), route_targets),
-            allowMissingColumns=True,
-        )
-        return group_by_task(routed.drop("_salt"), tasks.total).applyInArrow(join_tile, schema)
+        def side(rows: DataFrame, resident: bool) -> DataFrame:
+            marked = rows.selectExpr("*", "hash(*) AS _salt", f"{resident} AS _resident")
+            return route_rows(marked, route_targets if resident else route_points).drop("_salt")
+
+        # A union rather than a cogroup, because only a grouped function can stream its output.
+        residents = side(targets.withColumnRenamed("center", "features"), resident=True)
+        routed = side(points, resident=False).unionByName(residents, allowMissingColumns=True)
+        return group_by_task(routed, tasks.total).applyInArrow(join_tile, schema)
 
 
 def route_rows(frame: DataFrame, route: Route) -> DataFrame:
@@ -169,6 +171,5 @@ def route_rows(frame: DataFrame, route: Route) -> DataFrame:
 
 def group_by_task(routed: DataFrame, tasks: int) -> GroupedData:
     """Group by ``task``, dealing the groups evenly over partitions, which hashing would not."""
-    spark = routed.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
-    return routed.repartitionById(min(tasks, partitions), "task").groupBy("task")
+    partitions = min(tasks, shuffle_partitions(routed.sparkSession))
+    return routed.repartitionById(partitions, "task").groupBy("task")
