@@ -9,14 +9,13 @@ from tests import brute_force as brute
 from tests.support import blobs, points_frame, tuples
 from understory.operators import model_selection
 from understory.operators.assignment import FirstShared, NearestShared
-from understory.operators.canopies import build_canopies
+from understory.operators.canopies import with_canopy_ids, with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.elbow import elbow_curve
 from understory.operators.grouped_kmeans import fit_per_group
 from understory.operators.kmeans import Run, fit
 from understory.operators.resumable import ResumableTraining
 from understory.operators.sampling import draw_rows
-from understory.operators.training import with_leader_vectors
 from understory.settings import Radii
 
 RADII = Radii(6, 5.5)
@@ -25,8 +24,7 @@ START = Centers.numbered([[0], [4]])
 
 def by_shortcut(spark, values, start=START, radii=RADII):
     run = Run(start, rule=FirstShared())
-    canopied = build_canopies(points_frame(spark, values), radii, 1)
-    fit(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids"), [run])
+    fit(with_canopy_ids(points_frame(spark, values), radii, 1), [run])
     return summary(run)
 
 
@@ -57,7 +55,7 @@ def test_a_mean_that_lands_on_a_point_is_back_in_a_canopy(spark):
 
 def test_the_nearest_shared_rule_does_not_collapse(spark):
     run = Run(START, rule=NearestShared(RADII.t1))
-    fit(with_leader_vectors(points_frame(spark, [0, 4, 1, 5]), RADII, 1, "leaders"), [run])
+    fit(with_leader_vectors(points_frame(spark, [0, 4, 1, 5]), RADII, 1), [run])
     assert run.centers.vectors.tolist() == [[0.5], [4.5]]
 
 

@@ -21,12 +21,13 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from understory.operators.assignment import FirstShared
 from understory.operators.centers import Centers
 from understory.operators.centroids import assignment_costs
 from understory.operators.features import screen_vectors
 from understory.operators.kmeans import Run
 from understory.operators.nearest import predict, with_nearest_center
-from understory.operators.training import FIRST_SHARED, train_vectors
+from understory.operators.training import train_vectors
 from understory.settings import TrainingSettings
 from understory.sources.models import load_centers, save_centers
 
@@ -63,7 +64,7 @@ class CanopyClusterer(
         super().__init__()
         usual = TrainingSettings()
         self._setDefault(k=usual.k, maxIter=usual.max_iterations, epsilon=usual.epsilon)
-        self._setDefault(seed=usual.seed, t1=usual.t1, t2=usual.t2, assignment=FIRST_SHARED)
+        self._setDefault(seed=usual.seed, t1=usual.t1, t2=usual.t2, assignment=FirstShared.name)
         self._set(**params)
 
     def setParams(self, **params: object) -> CanopyClusterer:

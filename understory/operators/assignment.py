@@ -18,8 +18,12 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from understory.functions.batches import to_matrix, to_vectors, with_batch_columns
 from understory.functions.search import Pairs, VectorIndex, row_distances
+from understory.operators.canopies import with_canopies, with_leader_vectors
 from understory.operators.centers import Centers
+from understory.operators.leaders import select_leaders
 from understory.operators.nearest import most_similar
+from understory.operators.sizing import spread
+from understory.settings import Radii
 
 
 class Assignment(NamedTuple):
@@ -45,6 +49,8 @@ Assigner = Callable[[pa.RecordBatch, np.ndarray], Assignment]
 class Nearest:
     """The nearest center; ties go to the lowest cluster number. The other rules build on this."""
 
+    name = "nearest"
+    # What the rule reads besides the features.
     columns: tuple[str, ...] = ()
 
     def prepare(self, points: DataFrame, centers: np.ndarray) -> bool:
@@ -69,6 +75,8 @@ class FirstShared(Nearest):
     canopy ids.
     """
 
+    name = "first_shared"
+
     def __init__(self, column: str = "canopy_ids") -> None:
         self.columns = (column,)
         self._canopies_of: dict[tuple[float, ...], list] = {}
@@ -111,6 +119,8 @@ class NearestShared(Nearest):
     ``column`` holds the vectors of each point's leaders.
     """
 
+    name = "nearest_shared"
+
     def __init__(self, radius: float, column: str = "leaders") -> None:
         self.radius = radius
         self.columns = (column,)
@@ -132,6 +142,8 @@ class NearestShared(Nearest):
 class MostSimilar(Nearest):
     """The center with the highest cosine."""
 
+    name = "most_similar"
+
     def assigner(self, centers: np.ndarray) -> Assigner:
         def assign(batch: pa.RecordBatch, vectors: np.ndarray) -> Assignment:
             places, _ = most_similar(vectors, centers)
@@ -141,6 +153,25 @@ class MostSimilar(Nearest):
         return assign
 
 
+def assign_first_shared(points: DataFrame, centers: Centers, radii: Radii) -> DataFrame:
+    """:func:`with_assignment` by :class:`FirstShared`, over whole-table canopies."""
+    leaders = select_leaders(points.select("id", "features"), radii.t2, centers.width)
+
+    def canopied(rows: DataFrame) -> DataFrame:
+        joined = with_canopies(rows, leaders, radii, centers.width)
+        return joined.withColumn("canopy_ids", F.col("canopies.canopy_id")).drop("canopies")
+
+    rule = FirstShared()
+    rule.prepare(canopied(points_equal_to(points, centers.vectors)), centers.vectors)
+    return with_assignment(canopied(spread(points)), centers, rule).drop("canopy_ids")
+
+
+def assign_nearest_shared(points: DataFrame, centers: Centers, radii: Radii) -> DataFrame:
+    """:func:`with_assignment` by :class:`NearestShared`, over whole-table canopies."""
+    canopied = with_leader_vectors(points, radii, centers.width)
+    return with_assignment(canopied, centers, NearestShared(radii.t1)).drop("leaders")
+
+
 def points_equal_to(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """The points whose vector is one of a model's ``centers``."""
     wanted = points.sparkSession.createDataFrame(pa.table({"features": to_vectors(centers)}))

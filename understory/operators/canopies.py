@@ -31,6 +31,22 @@ def build_canopies(points: DataFrame, radii: Radii, width: int) -> DataFrame:
     return with_canopies(spread(points), leaders, radii, width)
 
 
+def with_canopy_ids(points: DataFrame, radii: Radii, width: int) -> DataFrame:
+    """:func:`build_canopies`, keeping only the ids of the leaders joined, as ``canopy_ids``."""
+    joined = build_canopies(points, radii, width)
+    return joined.withColumn("canopy_ids", F.col("canopies.canopy_id")).drop("canopies")
+
+
+def with_leader_vectors(
+    points: DataFrame, radii: Radii, width: int, name: str = "leaders"
+) -> DataFrame:
+    """:func:`build_canopies`, keeping only the vectors of the leaders joined, as ``name``."""
+    leaders = select_leaders(points.select("id", "features"), radii.t2, width)
+    leaders = leaders.withColumn("leader", F.col("center"))
+    joined = with_canopies(spread(points), leaders, radii, width)
+    return joined.withColumn(name, F.col("canopies.leader")).drop("canopies")
+
+
 def with_canopies(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:
     """Add ``canopies``: the ``distance`` and columns of each leader joined, the owner last.
 

@@ -17,7 +17,7 @@ from understory.functions.vectors import set_apart
 from understory.operators.features import distinct_points
 from understory.operators.grid import MAX_GRID_WIDTH, cell_columns, with_cells_in_reach
 from understory.operators.proximity import with_neighbors
-from understory.operators.sizing import broadcast_if_small
+from understory.operators.sizing import broadcast_if_small, busy_groups
 from understory.operators.skew import salted_join
 from understory.workspace import checkpoint
 
@@ -103,7 +103,8 @@ def _block_roots(
     block_side = side * CLIQUES_PER_BLOCK ** (1 / width)
     blocks = with_cells_in_reach(delegates.drop("_place"), "features", width, block_side, radius)
     schema = ", ".join(f"{key} double" for key in keys) + ", root long"
-    labeled = blocks.groupBy(*cell_columns(width)).applyInArrow(label_block, schema)
+    by_block = busy_groups(blocks, cell_columns(width), positions.count())
+    labeled = by_block.applyInArrow(label_block, schema)
     return labeled.groupBy(*keys).agg(F.collect_set("root").alias("roots"))
 
 
@@ -112,9 +113,11 @@ def _overlooked_links(
 ) -> DataFrame:
     """Links from crowded cliques to nearby cliques of other groups, by all of their points."""
     near_keys = [f"{key}_near" for key in keys]
+    # A link is shorter than two sides of a clique, so it spans at most two steps along each axis.
     steps = F.lit([list(step) for step in itertools.product(range(-2, 3), repeat=width)])
-    crowded = cliques.where("crowded").select(*keys, F.col("label").alias("a"), F.explode(steps))
-    shifted = {near: F.col(keys[dim]) + F.col("col")[dim] for dim, near in enumerate(near_keys)}
+    crowded = cliques.where("crowded").select(*keys, "label", F.explode(steps))
+    crowded = crowded.toDF(*keys, "a", "step")
+    shifted = {near: F.col(keys[dim]) + F.col("step")[dim] for dim, near in enumerate(near_keys)}
     nearby = cliques.select(*keys, "label").toDF(*near_keys, "b")
     borders = crowded.withColumns(shifted).join(nearby, near_keys).where("a <> b")
     borders = checkpoint(borders.withColumn("border", F.monotonically_increasing_id()))

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from understory.functions.batches import small_frame
 from understory.functions.vectors import fingerprint, per_dimension
 from understory.operators.assignment import FirstShared, Nearest, NearestShared
-from understory.operators.canopies import build_canopies, summarize_canopies, with_canopies
+from understory.operators.canopies import (
+    build_canopies,
+    summarize_canopies,
+    with_canopies,
+    with_canopy_ids,
+)
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Scored, Totals, fit, iterate, measure, score
 from understory.operators.leaders import leader_waves, select_leaders
 from understory.operators.sampling import draw_starts, sample_rows
 from understory.operators.sizing import spread
-from understory.operators.training import FIRST_SHARED, NEAREST_SHARED
 from understory.settings import DEFAULT_SEED, Radii
 from understory.workspace import cached
 
@@ -58,10 +62,9 @@ def restarts(
 ) -> dict[int, Restart]:
     """Train from one random start per seed, over the same canopies and in the same passes."""
     starts = draw_starts(points, k, seeds, width)
-    canopied = build_canopies(points, radii, width)
     rule = FirstShared()
     runs = [Run(start.centers, rule=rule) for start in starts.values()]
-    with cached(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids")) as ready:
+    with cached(with_canopy_ids(points, radii, width)) as ready:
         iterate(ready, runs)
         results = score(ready, [run.centers for run in runs])
     return {seed: Restart(starts[seed].ids, result) for seed, result in zip(starts, results)}
@@ -69,16 +72,12 @@ def restarts(
 
 def compare_rules(points: DataFrame, start: Centers, radii: Radii) -> DataFrame:
     """Train from one start by each assignment ``rule``, and report how each iteration went."""
-    rules = {
-        FIRST_SHARED: FirstShared(),
-        NEAREST_SHARED: NearestShared(radii.t1),
-        "nearest": Nearest(),
-    }
+    rules = [FirstShared(), NearestShared(radii.t1), Nearest()]
     leaders = select_leaders(points, radii.t2, start.width).withColumn("leader", F.col("center"))
     canopied = with_canopies(spread(points), leaders, radii, start.width).selectExpr(
         "features", "canopies.canopy_id AS canopy_ids", "canopies.leader AS leaders"
     )
-    runs = {name: Run(start.required(), rule=rule) for name, rule in rules.items()}
+    runs = {rule.name: Run(start.required(), rule=rule) for rule in rules}
     fit(canopied, list(runs.values()))
     rows = [
         (name, number, step.cost.sum(), step.moved.sum(), (step.n == 0).sum())

@@ -8,11 +8,10 @@ from dataclasses import asdict
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understory.functions.batches import small_frame, to_matrix
 from understory.operators.assignment import FirstShared
-from understory.operators.canopies import build_canopies
+from understory.operators.canopies import with_canopy_ids
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Step, advance
 from understory.operators.sizing import spread
@@ -58,9 +57,7 @@ class ResumableTraining:
         """
         run, path = self.run, f"{self.folder}/canopies"
         if not published(self.spark, path):
-            canopied = build_canopies(points, self.radii, run.start.width)
-            ids = F.col("canopies.canopy_id").alias("canopy_ids")
-            write_table(canopied.select("features", ids), path)
+            write_table(with_canopy_ids(points, self.radii, run.start.width), path)
         with cached(spread(read_table(self.spark, path))) as ready:
             while not run.finished and (stop_after is None or len(run.steps) < stop_after):
                 advance(ready, [run])

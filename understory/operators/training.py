@@ -9,23 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understory.operators.assignment import FirstShared, Nearest, NearestShared
-from understory.operators.canopies import with_canopies
+from understory.operators.canopies import with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.features import collapse_copies
 from understory.operators.kmeans import Run, fit
-from understory.operators.leaders import select_leaders
 from understory.operators.sampling import draw_starts
 from understory.operators.sharded_canopies import ShardedCanopies
-from understory.operators.sizing import spread
 from understory.settings import Radii, TrainingSettings
 from understory.workspace import checkpoint
 
 # Shards shape the canopies, so their size is a constant and never depends on the cluster.
 SHARD_ROWS = 16_384
 
-FIRST_SHARED = "first_shared"
-NEAREST_SHARED = "nearest_shared"
-
 
 def shuffled_points(rows: DataFrame, seed: int, width: int) -> DataFrame:
     """Turn keyless vectors into distinct weighted points with a seeded ``id`` order and ``shard``.
@@ -38,33 +33,27 @@ def shuffled_points(rows: DataFrame, seed: int, width: int) -> DataFrame:
     return named.withColumn("shard", F.pmod("id", F.lit(shards)))
 
 
-def with_leader_vectors(points: DataFrame, radii: Radii, width: int, name: str) -> DataFrame:
-    """Build whole-table canopies, and give each point the vectors of the leaders it joined."""
-    leaders = select_leaders(points.select("id", "features"), radii.t2, width)
-    leaders = leaders.withColumn("leader", F.col("center"))
-    joined = with_canopies(spread(points), leaders, radii, width)
-    return joined.withColumn(name, F.col("canopies.leader")).drop("canopies")
-
-
 def train_runs(
     points: DataFrame,
     jobs: Sequence[tuple[TrainingSettings, Centers]],
-    assignment: str = FIRST_SHARED,
+    assignment: str = FirstShared.name,
 ) -> list[Run]:
     """Train each pair of settings and starting centers; all share every pass over the points.
 
     ``points`` are distinct, checkpointed, and have ``id``, ``weight`` and ``shard``. Canopies are
     built once for each pair of radii, before any iteration.
     """
-    if assignment not in (FIRST_SHARED, NEAREST_SHARED):
-        raise ValueError(f"assignment must be {FIRST_SHARED!r} or {NEAREST_SHARED!r}")
+    if assignment not in (FirstShared.name, NearestShared.name):
+        raise ValueError(f"assignment must be {FirstShared.name!r} or {NearestShared.name!r}")
     rules: dict[Radii | None, Nearest] = {None: Nearest()}
     runs = []
     for settings, start in jobs:
         radii, column = settings.radii, f"canopies_{len(rules)}"
         if radii not in rules:
-            points = checkpoint(points) if len(rules) > 1 else points
-            if assignment == FIRST_SHARED:
+            if len(rules) > 1:
+                # The points now carry other canopies, which must not be built over and over.
+                points = checkpoint(points)
+            if assignment == FirstShared.name:
                 points = ShardedCanopies(points, radii, start.width).with_global_canopies(column)
                 rules[radii] = FirstShared(column)
             else:
@@ -77,7 +66,7 @@ def train_runs(
 
 
 def train_vectors(
-    rows: DataFrame, settings: TrainingSettings, width: int, assignment: str = FIRST_SHARED
+    rows: DataFrame, settings: TrainingSettings, width: int, assignment: str = FirstShared.name
 ) -> Run:
     """Train on any table of ``features``; the seed fixes canopy order, shards and starts."""
     points = shuffled_points(rows, settings.seed, width)

@@ -90,7 +90,7 @@ def cluster_migration_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's readings have drifted from the centers in use."""
     tables = Tables(spark, data_dir)
-    readings = tables.readings().select("reading_id", "observed_at", "features").dropna().distinct()
+    readings = tables.readings().dropna(subset="observed_at").dropDuplicates(["reading_id"])
     return trends.weekly_drift(_labeled(tables, readings), tables.model("live"), POINT_WIDTH)
 
 

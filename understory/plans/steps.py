@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from understory.functions.vectors import coordinates, is_vector
 from understory.operators import centroids
-from understory.operators.assignment import (
-    FirstShared,
-    NearestShared,
-    points_equal_to,
-    with_assignment,
-)
-from understory.operators.canopies import with_canopies
-from understory.operators.centers import Centers
-from understory.operators.leaders import select_leaders
+from understory.operators.assignment import assign_first_shared, assign_nearest_shared
 from understory.operators.nearest import with_nearest_center, with_nearest_of_each
 from understory.operators.sampling import draw_rows
 from understory.operators.sizing import collect_bounded, spread
-from understory.operators.training import with_leader_vectors
 from understory.plans.common import ACCOUNT_RADII
 from understory.settings import DEFAULT_EPSILON
 from understory.sources.tables import POINT_WIDTH, Tables
@@ -43,14 +34,15 @@ def shared_canopy_center(spark: SparkSession, data_dir: str) -> DataFrame:
     if not len(centers):
         return tables.points().select(F.col("id").alias("point_id"), none.alias("cluster_id"))
     shared = F.when(F.col("via_canopy"), F.col("cluster_id")).otherwise(none)
-    assigned = _by_shortcut(tables.points(), centers)
+    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII)
     return assigned.select(F.col("id").alias("point_id"), shared.alias("cluster_id"))
 
 
 def canopy_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign accounts to the first ``start`` center that shares a canopy, or else the nearest."""
     tables = Tables(spark, data_dir)
-    assigned = _by_shortcut(tables.points(), tables.centers("start").required())
+    centers = tables.centers("start").required()
+    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII)
     return assigned.selectExpr("id AS point_id", "cluster_id", "distance", "via_canopy")
 
 
@@ -58,8 +50,7 @@ def nearest_shared_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign accounts to the nearest ``start`` center inside their canopies, or else of all."""
     tables = Tables(spark, data_dir)
     centers = tables.centers("start").required()
-    points = with_leader_vectors(tables.points(), ACCOUNT_RADII, POINT_WIDTH, "leaders")
-    assigned = with_assignment(points, centers, NearestShared(ACCOUNT_RADII.t1))
+    assigned = assign_nearest_shared(tables.points(), centers, ACCOUNT_RADII)
     return assigned.selectExpr("id AS point_id", "cluster_id", "distance", "via_canopy")
 
 
@@ -67,7 +58,7 @@ def canopy_shortcut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the canopy shortcut misses the nearest center, and how much distance that adds."""
     tables = Tables(spark, data_dir)
     centers = tables.centers("start")
-    taken = _by_shortcut(tables.points(), centers).where("via_canopy")
+    taken = assign_first_shared(tables.points(), centers, ACCOUNT_RADII).where("via_canopy")
     taken = taken.selectExpr("features", "cluster_id AS shortcut_id", "distance AS detour")
     return (
         with_nearest_center(taken, centers, POINT_WIDTH)
@@ -110,15 +101,3 @@ def model_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable_centers(tables: Tables) -> DataFrame:
     return tables.raw("centers").where(is_vector("center", POINT_WIDTH))
-
-
-def _by_shortcut(points: DataFrame, centers: Centers) -> DataFrame:
-    leaders = select_leaders(points, ACCOUNT_RADII.t2, POINT_WIDTH)
-
-    def canopied(rows: DataFrame) -> DataFrame:
-        joined = with_canopies(rows, leaders, ACCOUNT_RADII, POINT_WIDTH)
-        return joined.selectExpr("id", "features", "canopies.canopy_id AS canopy_ids")
-
-    rule = FirstShared()
-    rule.prepare(canopied(points_equal_to(points, centers.vectors)), centers.vectors)
-    return with_assignment(canopied(spread(points)), centers, rule)

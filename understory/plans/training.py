@@ -9,7 +9,7 @@ from understory.estimator import CanopyClusterer, ClusterModel
 from understory.from_files import quick_train, train, train_records
 from understory.functions.vectors import coordinates
 from understory.operators.assignment import FirstShared
-from understory.operators.canopies import build_canopies
+from understory.operators.canopies import with_canopy_ids
 from understory.operators.centers import Centers
 from understory.operators.features import distinct_points, screen_vectors
 from understory.operators.kmeans import Run, fit
@@ -154,8 +154,7 @@ def segment_event_users(spark: SparkSession, data_dir: str, output: str | None =
         raise ValueError(f"cannot form {USER_SEGMENTS} segments from {len(first)} users")
     start = Centers.numbered([user.features for user in first])
     run = Run(start, QUICK_ITERATIONS, rule=FirstShared())
-    canopied = build_canopies(users, USER_RADII, width)
-    fit(canopied.selectExpr("features", "canopies.canopy_id AS canopy_ids"), [run])
+    fit(with_canopy_ids(users, USER_RADII, width), [run])
 
     labeled = with_nearest_center(users, run.centers, width).select("user_id", "cluster_id")
     segments = stored(labeled, f"{output_folder(spark, output)}/segments")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from understory.functions.batches import to_vectors
 from understory.functions.vectors import coordinates, distance, divided_by
 from understory.operators.assignment import MostSimilar, NearestShared
+from understory.operators.canopies import with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.centroids import group_centroids
 from understory.operators.features import standard_deviations, unit_vectors, weighted_cells
@@ -17,7 +18,6 @@ from understory.operators.kmeans import Run, fit
 from understory.operators.model_selection import canopy_seeds, fit_on_sample
 from understory.operators.nearest import with_most_similar_center
 from understory.operators.sizing import spread
-from understory.operators.training import with_leader_vectors
 from understory.plans.common import ACCOUNT_RADII, center_rows, final_rows
 from understory.settings import DEFAULT_EPSILON, QUICK_ITERATIONS
 from understory.sources.folders import stored
@@ -38,7 +38,7 @@ def refit_stored_model(spark: SparkSession, data_dir: str, output: str | None =
 def nearest_shared_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with canopies limiting each account's candidate centers, of which the nearest wins."""
     tables = Tables(spark, data_dir)
-    points = with_leader_vectors(tables.points(), ACCOUNT_RADII, POINT_WIDTH, "leaders")
+    points = with_leader_vectors(tables.points(), ACCOUNT_RADII, POINT_WIDTH)
     run = Run(tables.centers("start"), rule=NearestShared(ACCOUNT_RADII.t1))
     fit(points, [run])
     return final_rows(spark, run)

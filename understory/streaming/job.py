@@ -64,7 +64,7 @@ class Ledger:
         """
         received = F.unix_micros("received_at")
         stamped = readings.withColumns({"received_micros": received, "batch_id": F.lit(batch_id)})
-        fresh = stamped.select(*self.table.schema.names).distinct()
+        fresh = stamped.select(*self.table.schema.names).dropDuplicates(["reading_id"])
         if self.table.last_batch() is not None:
             span = batch.agg(F.min(received), F.max(received)).first()
             seen = self.table.read(before=batch_id).where(F.col("received_micros").between(*span))

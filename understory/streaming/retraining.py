@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from understory.functions.batches import to_matrix
 from understory.functions.search import VectorIndex
 from understory.functions.vectors import is_vector
+from understory.operators.assignment import NearestShared
 from understory.operators.centers import Centers
 from understory.operators.kmeans import Scored, score
 from understory.operators.sampling import draw_starts
-from understory.operators.training import NEAREST_SHARED, shuffled_points, train_runs
+from understory.operators.training import shuffled_points, train_runs
 from understory.settings import QUICK_ITERATIONS, Radii, TrainingSettings
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.job import Ledger, StreamJob
@@ -106,7 +107,7 @@ class DriftRetraining(StreamJob):
         draws = draw_starts(points, len(current), range(FRESH_STARTS), current.width, "weight")
         starts = [current, *(draw.centers for draw in draws.values())]
         settings = TrainingSettings(len(current), QUICK_ITERATIONS, **asdict(self.radii))
-        runs = train_runs(points, [(settings, start) for start in starts], NEAREST_SHARED)
+        runs = train_runs(points, [(settings, start) for start in starts], NearestShared.name)
         best = min(score(recent, [run.centers for run in runs]), key=_mean_cost)
         return inherit_numbers(current, best.centers.vectors)
 
