@@ -15,6 +15,7 @@ from understory.sources.tables import SCHEMAS
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="test the jobs on this folder of tables instead")
+    parser.addoption("--as-if-huge", action="store_true", help="use the large-table plans only")
 
 
 @pytest.fixture(scope="session")
@@ -66,7 +67,7 @@ def run_job(spark, data_dir):
 def as_if_huge(monkeypatch):
     """Lower the size bounds until a few hundred rows take the plans meant for huge tables."""
     lowered = {
-        "BROADCAST_ROWS": 20,
+        "BROADCAST_ROWS": 30,
         "INLINE_VALUES": 0,
         "MIN_TASK_ROWS": 60,
         "MAX_TASK_ROWS": 150,
@@ -79,6 +80,12 @@ def as_if_huge(monkeypatch):
         monkeypatch.setattr(limits, name, value)
 
 
+@pytest.fixture(autouse=True)
+def requested_size(request):
+    if request.config.getoption("--as-if-huge", False):
+        request.getfixturevalue("as_if_huge")
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request):
     """Run a test with the small-data plans and with the large-data plans."""

@@ -13,7 +13,7 @@ from understory.operators.canopies import with_canopy_ids, with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.elbow import elbow_curve
 from understory.operators.grouped_kmeans import fit_per_group
-from understory.operators.kmeans import Run, fit
+from understory.operators.kmeans import Run, advance, fit
 from understory.operators.resumable import ResumableTraining
 from understory.operators.sampling import draw_rows
 from understory.settings import Radii
@@ -53,6 +53,15 @@ def test_a_mean_that_lands_on_a_point_is_back_in_a_canopy(spark):
     assert [sizes for sizes, *_ in found[:2]] == [[3, 2], [5, 0]]
 
 
+def test_losing_the_cached_points_between_iterations_changes_nothing(spark):
+    values, run = [0, 4, 1, 5], Run(START, rule=FirstShared())
+    points = with_canopy_ids(points_frame(spark, values), RADII, 1)
+    while not run.finished:
+        advance(points.persist(), [run])
+        points.unpersist(blocking=True)
+    assert summary(run) == by_shortcut(spark, values)
+
+
 def test_the_nearest_shared_rule_does_not_collapse(spark):
     run = Run(START, rule=NearestShared(RADII.t1))
     fit(with_leader_vectors(points_frame(spark, [0, 4, 1, 5]), RADII, 1), [run])
@@ -101,14 +110,14 @@ def test_a_weighted_row_is_drawn_like_that_many_copies(spark):
 def test_resuming_skips_finished_work_and_a_half_written_iteration(spark, tmp_path):
     stopped = ResumableTraining(spark, str(tmp_path), START, RADII)
     stopped.train(points_frame(spark, [0, 4, 1, 5]), stop_after=2)
-    first = sorted((tmp_path / "iterations" / "changes-1").iterdir())
-    (tmp_path / "iterations" / "changes-2" / "v000001" / "_SUCCESS").unlink()
+    first = sorted(tmp_path.glob("iterations/*_to_1/*/*"))
+    next(tmp_path.glob("iterations/*_to_2/*/_SUCCESS")).unlink()
 
     resumed = ResumableTraining(spark, str(tmp_path), START, RADII)
     assert len(resumed.run.steps) == 1
     assert summary(resumed.train(points=None)) == by_shortcut(spark, [0, 4, 1, 5])
     assert resumed.history.read().count() == 6
-    assert sorted((tmp_path / "iterations" / "changes-1").iterdir()) == first
+    assert sorted(tmp_path.glob("iterations/*_to_1/*/*")) == first
     with pytest.raises(ValueError, match="other settings"):
         ResumableTraining(spark, str(tmp_path), START, RADII, epsilon=0.5)
 

@@ -6,9 +6,11 @@ import pytest
 from tests import brute_force as brute
 from tests.support import blobs, centers_frame, points_frame, tuples
 from understory.operators import components, nearest
+from understory.operators.canopies import build_canopies
 from understory.operators.centers import Centers
 from understory.operators.pairs import measure_pairs
 from understory.operators.self_joins import close_pairs, nearest_neighbors
+from understory.settings import Radii
 
 
 @pytest.fixture(params=[2, 4])
@@ -57,6 +59,18 @@ def test_a_mass_of_equal_centers_is_split_over_tasks(spark, as_if_huge):
     assert tuples(found) == [(row, *own[:2]) for row, own in enumerate(order)]
 
 
+def test_other_columns_come_through_unchanged_and_in_order(spark, any_size):
+    vectors = "array(double(id % 9), double(id % 7), 0D, 0D) AS features"
+    points = spark.range(63).selectExpr("timestamp_seconds(id) AS seen", vectors, "id")
+    centers = points.selectExpr("id AS cluster_id", "features AS center")
+    for result in (
+        nearest.with_nearest_center(points, centers, 4),
+        build_canopies(points, Radii(1.5, 0.5), 4),
+    ):
+        assert result.columns[:3] == points.columns
+        assert tuples(result.select(*points.columns)) == tuples(points)
+
+
 def test_self_joins_across_tiles(spark, as_if_huge):
     vectors = np.vstack([blobs(7, 1000, 4, spread=2), np.full(4, -300.0)])
     names = np.sort(np.unique(vectors, axis=0, return_index=True)[1])

@@ -15,7 +15,9 @@ from understory.sources.incremental import IncrementalTable
 from understory.sources.tables import SCHEMAS
 from understory.streaming.current_clusters import CurrentClusters
 from understory.streaming.daily_kmeans import DailyKMeans
+from understory.streaming.ingest import PointIngest
 from understory.streaming.job import reading_stream
+from understory.streaming.replay import replay_files
 from understory.streaming.retraining import DriftRetraining, inherit_numbers
 from understory.streaming.scoring import ClusterChanges, DailyClusterStats, ReadingScorer
 
@@ -34,16 +36,20 @@ def feed(spark, readings):
 
 
 def test_a_table_shows_only_complete_batches_and_applies_each_once(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), "id long", snapshot_every=2)
-    for batch_id in (0, 1, 1, 2, 0, 3):
-        table.commit(batch_id, spark.range(batch_id, batch_id + 1))
-    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
-    assert tuples(table.read(before=2)) == [(0,), (1,)]
-    (tmp_path / "changes-3" / "v000001" / "_SUCCESS").unlink()
-    table = IncrementalTable(spark, str(tmp_path), "id long", snapshot_every=2)
-    assert {name.split("/")[-3] for name in table.read().inputFiles()} == {"snapshot-2"}
-    table.commit(3, spark.range(7, 8))
-    assert tuples(table.read()) == [(0,), (1,), (2,), (7,)]
+    def reopened():
+        return IncrementalTable(spark, str(tmp_path), "id long", fan_in=2)
+
+    for batch_id in (0, 1, 1, 2, 0, 3, 4, 5, 6):
+        reopened().commit(batch_id, spark.range(batch_id, batch_id + 1))
+    assert reopened().parts() == [(1, 6, 6), (2, 4, 5), (4, 0, 3)]
+    assert tuples(reopened().read()) == tuples(spark.range(7))
+    assert tuples(reopened().read(before=3)) == tuples(spark.range(3))
+
+    reopened().commit(7, spark.range(70, 71))
+    next(tmp_path.glob("*_to_7/*/_SUCCESS")).unlink()
+    assert tuples(reopened().read()) == tuples(spark.range(7))
+    reopened().commit(7, spark.range(7, 8))
+    assert tuples(reopened().read()) == tuples(spark.range(8))
 
 
 def test_a_reading_is_scored_once_however_late_it_is_repeated(spark, tmp_path):
@@ -119,3 +125,13 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
         current.catch_up(feed(spark, known), batches=2)
     found = current.table.read().select("point_id", "cluster_id", "reading_id")
     assert tuples(found) == [(0, 0, None), (1, 1, 1), (5, 0, 3)]
+
+
+def test_a_repeated_backfill_delivers_only_new_files(spark, tmp_path):
+    lines = [(1, 0, "1.50"), (1, 1, "x"), (2, 0, "1.5e0"), (3, 0, "-0"), (3, 1, "0")]
+    for known in (lines[:2], lines, lines):
+        table = small_frame(spark, known, SCHEMAS["tsv_lines"])
+        job = PointIngest(spark, str(tmp_path), width=1)
+        result = replay_files(table, job, deliveries=1)
+    assert tuples(result) == [([0], 2, 3), ([1.5], 2, 1)]
+    assert tuples(job.quarantine.read().select("line")) == [("x",)]

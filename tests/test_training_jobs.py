@@ -73,7 +73,7 @@ def test_training_on_profiles(run_job, duck, tmp_path):
     assert "reserved" in written(tmp_path / "malformed_metadata")["line"].to_pylist()
 
 
-def test_training_on_the_points_table(run_job, data, tmp_path):
+def test_training_on_the_points_table(run_job, data, tmp_path, any_size):
     points, start = data.points, data.model("start")
     joined = brute.merged_canopies(points.matrix, [row["batch_id"] for row in points.rows], 30, 20)
     steps = brute.kmeans(points.matrix, start.matrix, rule=brute.first_shared(joined))

@@ -31,6 +31,11 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def conform(rows: pa.Table | pa.RecordBatch, schema: StructType) -> pa.Table | pa.RecordBatch:
+    """Give a grouped function's result the exact types declared, down to time zone and nulls."""
+    return rows.cast(to_arrow_schema(schema))
+
+
 def map_batches(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -57,7 +57,8 @@ def with_canopies(points: DataFrame, leaders: DataFrame, radii: Radii, width: in
     member = F.struct("distance", *leaders.drop("center").columns).alias("member")
     in_order = F.sort_array(F.collect_list(F.struct("canopy_id", member)))
     members = _shuffled_members(points, leaders, radii, width)
-    return points.join(members.groupBy("id").agg(in_order["member"].alias("canopies")), "id")
+    lists = members.groupBy("id").agg(in_order["member"].alias("canopies"))
+    return points.join(lists, "id").select(*points.columns, "canopies")
 
 
 def canopy_members(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:

@@ -19,6 +19,7 @@ from understory.functions.search import row_distances
 from understory.functions.vectors import distance, per_dimension
 from understory.operators.centers import Centers
 from understory.operators.centroids import group_centroids
+from understory.operators.features import distinct_points
 from understory.operators.nearest import (
     Model,
     with_label_columns,
@@ -30,6 +31,7 @@ from understory.operators.skew import lookup_join, with_rank
 from understory.workspace import checkpoint
 
 SKETCH_ACCURACY = 10_000
+BOUND_SAMPLE = 0.01
 PROFILE = {"mean_value": "avg", "sd_value": "stddev_pop", "min_value": "min", "max_value": "max"}
 
 
@@ -62,13 +64,20 @@ def cluster_profiles(labeled: DataFrame, width: int) -> DataFrame:
     return rows.withColumn("contrast", contrast).drop("_offset")
 
 
-def cluster_exemplars(labeled: DataFrame, count: int) -> DataFrame:
-    """The ``count`` points nearest each center, with their ``rank``.
+def cluster_exemplars(labeled: DataFrame, count: int, width: int) -> DataFrame:
+    """The ``count`` distinct vectors nearest each center, exactly, with their ``rank``.
 
-    Spark applies the limit inside each task first, so a large cluster is not shuffled whole.
+    What ``count`` different distances of a sample reach, the best of all points reach too. So only
+    the few points within that bound are shuffled, instead of the whole table.
     """
-    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy("distance", "id"))
-    return labeled.withColumn("rank", rank).where(F.col("rank") <= count)
+    of_cluster = Window.partitionBy("cluster_id")
+    seen = labeled.sample(BOUND_SAMPLE, seed=0).select("cluster_id", "distance").distinct()
+    ranked = seen.withColumn("rank", F.row_number().over(of_cluster.orderBy("distance")))
+    bounds = ranked.where(f"rank = {count}").selectExpr("cluster_id", "distance AS bound")
+    bounded = lookup_join(labeled, checkpoint(bounds), ["cluster_id"], "left")
+    close = bounded.where("bound IS NULL OR distance <= bound").drop("bound")
+    rank = F.row_number().over(of_cluster.orderBy("distance", "id"))
+    return distinct_points(close, width).withColumn("rank", rank).where(f"rank <= {count}")
 
 
 def cluster_outliers(labeled: DataFrame, percent: int) -> DataFrame:

@@ -13,7 +13,7 @@ from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Scored, fit_batch, score
 from understory.operators.nearest import with_nearest_center
 from understory.operators.sampling import draw_starts
-from understory.operators.sizing import spread
+from understory.operators.sizing import broadcast_vectors, spread
 from understory.settings import DEFAULT_SEED
 from understory.workspace import cached
 
@@ -59,7 +59,7 @@ def _moves(result: Scored) -> bool:
 
 def _summary_cells(points: DataFrame, at_least: int, width: int, seed: int) -> pa.RecordBatch:
     """The means and weights of the points nearest each of a bounded set of distinct vectors."""
-    size = min(points.count(), SUMMARY_CELLS)
+    size = min(points.count(), SUMMARY_CELLS, broadcast_vectors(width))
     if not size:
         return pa.record_batch({"features": to_vectors(np.empty((0, width)))})
     drawn = draw_starts(points, size, [seed], width)[seed].centers.vectors

@@ -86,7 +86,8 @@ def _fit_in_pieces(
             moving = F.sum("moved").over(Window.partitionBy(key)) >= epsilon
             updated = update_centers(active, sums, width, [key])
             updated = updated.withColumns({"iterations": F.lit(iteration), "active": moving})
-            models = checkpoint(updated.select(*models.columns).union(models.where("NOT active")))
+            stopped = models.where("NOT active")
+            models = checkpoint(updated.select(*models.columns).unionByName(stopped))
     return models.drop("pieces", "active")
 
 

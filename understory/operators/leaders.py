@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import map_batches, to_matrix
+from understory.functions.batches import conform, map_batches, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.functions.search import VectorIndex, just_below, row_distances
 from understory.operators.proximity import prune
@@ -165,6 +165,7 @@ def _settle_by_tile(
     if plan is None:
         return None
     tree, halo = plan
+    schema = StructType([*wave.schema, StructField("_leads", BooleanType())])
 
     def route(batch: pa.RecordBatch) -> Routing:
         return Routing(*tree.within_reach(to_matrix(batch["features"], width), halo))
@@ -178,13 +179,13 @@ def _settle_by_tile(
         leaders, undecided = _scan(vectors, np.arange(len(vectors)), doubtful, radius)
         kept = np.concatenate([leaders, undecided])
         verdicts = ordered.take(kept).append_column("_leads", [np.arange(len(kept)) < len(leaders)])
-        return verdicts.filter(tree.home(vectors[kept]) == tile)
+        return conform(verdicts.filter(tree.home(vectors[kept]) == tile), schema)
 
-    schema = StructType([*wave.schema, StructField("_leads", BooleanType())])
     tiles = group_by_task(route_rows(wave, route), tree.leaves)
     verdicts = checkpoint(tiles.applyInArrow(settle_tile, schema))
     leaders = as_leaders(verdicts.where("_leads").drop("_leads"))
-    open_rows = verdicts.where("NOT _leads").drop("_leads").union(candidates.where(~in_wave))
+    undecided = verdicts.where("NOT _leads").drop("_leads")
+    open_rows = undecided.unionByName(candidates.where(~in_wave))
     return Wave(leaders, None if open_rows.isEmpty() else open_rows, sparse=True, held_rows=0)
 
 

@@ -7,9 +7,9 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from understory.functions.batches import conform
 from understory.functions.vectors import set_apart
 from understory.operators.canopies import canopy_lists, with_canopies
 from understory.operators.leaders import as_leaders, leading_rows, select_leaders
@@ -46,7 +46,9 @@ class ShardedCanopies:
 
         shards = self._split.small(points)
         leaders = as_leaders(shards.applyInArrow(lead_shard, points.schema))
-        return checkpoint(leaders.union(self._large_leaders) if self._split.has_large else leaders)
+        if self._split.has_large:
+            leaders = leaders.unionByName(self._large_leaders)
+        return checkpoint(leaders)
 
     @cached_property
     def global_leaders(self) -> DataFrame:
@@ -61,16 +63,17 @@ class ShardedCanopies:
         """The points with the ``canopies`` they joined inside their shard, in a single shuffle."""
         radii, width = self.radii, self.width
         canopies = matches_field("canopies", as_leaders(self.points.select("id", "features")))
+        schema = StructType([*self.points.schema, canopies])
 
         def cluster_shard(shard: pa.Table) -> pa.Table:
             leading = leading_rows(shard.select(["id", "features"]), radii.t2, width)
-            leaders = Targets(leading.rename_columns(["canopy_id", "center"]), width)
-            return _append(shard, canopies, canopy_lists(shard, leaders, radii))
+            own = Targets(leading.rename_columns(["canopy_id", "center"]), width)
+            return conform(shard.append_column("canopies", canopy_lists(shard, own, radii)), schema)
 
         shards = self._split.small(self.points)
-        joined = shards.applyInArrow(cluster_shard, StructType([*self.points.schema, canopies]))
+        joined = shards.applyInArrow(cluster_shard, schema)
         if self._split.has_large:
-            joined = joined.union(self._join_large(self._large_leaders))
+            joined = joined.unionByName(self._join_large(self._large_leaders))
         return joined
 
     def with_global_canopies(self, name: str = "canopy_ids") -> DataFrame:
@@ -83,16 +86,17 @@ class ShardedCanopies:
         merged = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))
         leaders = as_leaders(merged.drop("canopies"))
         canopies = matches_field("canopies", leaders.drop("shard"))
+        schema = StructType([*self.points.schema, canopies])
 
         def join_shard(shard: pa.Table, leading: pa.Table) -> pa.Table:
             own = Targets(leading.drop_columns("shard"), width)
-            return _append(shard, canopies, canopy_lists(shard, own, radii))
+            return conform(shard.append_column("canopies", canopy_lists(shard, own, radii)), schema)
 
         shards = self._split.small(self.points)
         paired = shards.cogroup(self._split.small(leaders))
-        joined = paired.applyInArrow(join_shard, StructType([*self.points.schema, canopies]))
+        joined = paired.applyInArrow(join_shard, schema)
         if self._split.has_large:
-            joined = joined.union(self._join_large(leaders))
+            joined = joined.unionByName(self._join_large(leaders))
         global_ids = F.array_distinct(F.flatten("canopies.merged"))
         return joined.withColumn(name, global_ids).drop("canopies")
 
@@ -114,7 +118,3 @@ class ShardedCanopies:
 
     def _leaders_as_points(self) -> DataFrame:
         return self.local_leaders.withColumnsRenamed({"canopy_id": "id", "center": "features"})
-
-
-def _append(table: pa.Table, field: StructField, values: pa.Array) -> pa.Table:
-    return table.append_column(field.name, values.cast(to_arrow_type(field.dataType)))

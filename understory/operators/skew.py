@@ -51,11 +51,13 @@ def salted_join(
     return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join to a stored table: by broadcast if counting shows it is small, or else with salt."""
     if lookup.count() <= limits.BROADCAST_ROWS:
-        return facts.join(F.broadcast(lookup), list(on))
-    return salted_join(facts, lookup, on)
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how)
 
 
 class GroupSplit:

@@ -19,7 +19,7 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import map_each_batch, to_matrix
+from understory.functions.batches import conform, map_each_batch, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.operators.sizing import shuffle_partitions, task_rows
 from understory.operators.targets import Targets
@@ -145,7 +145,7 @@ class Tiles:
             # Neighbors are probed together, so that each batch touches only a few leaves.
             by_leaf = np.argsort(local.index.tree.home(local.vectors_of(visitors)))
             for batch in visitors.take(by_leaf).combine_chunks().to_batches(PROBE_BATCH_ROWS):
-                yield probe(local, batch)
+                yield conform(probe(local, batch), schema)
 
         def side(rows: DataFrame, resident: bool) -> DataFrame:
             marked = rows.selectExpr("*", "hash(*) AS _salt", f"{resident} AS _resident")

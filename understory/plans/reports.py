@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from understory.operators import diagnostics, labels, trends
-from understory.operators.features import distinct_points
 from understory.operators.nearest import with_nearest_center
 from understory.sources.tables import POINT_WIDTH, Tables
 
@@ -27,8 +26,8 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most typical accounts of each cluster, counting equal vectors once."""
     tables = Tables(spark, data_dir)
-    labeled = _labeled(tables, distinct_points(tables.points(), POINT_WIDTH))
-    exemplars = diagnostics.cluster_exemplars(labeled, count=10)
+    labeled = _labeled(tables, tables.points())
+    exemplars = diagnostics.cluster_exemplars(labeled, count=10, width=POINT_WIDTH)
     return exemplars.selectExpr("cluster_id", "rank", "id AS point_id", "distance")
 
 

@@ -72,7 +72,7 @@ def train_csv_points(spark: SparkSession, data_dir: str, output: str | None = No
         history = _save_and_report(spark, model, f"{folder}/models/k={k}")
         return history.select(F.lit(k).alias("k"), "*")
 
-    return report(2, 30.0, 20.0).union(report(3, 7.0, 3.0))
+    return report(2, 30.0, 20.0).unionByName(report(3, 7.0, 3.0))
 
 
 def train_profiles_from_metadata(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,17 +12,31 @@ from pyspark.sql.types import StructType
 from understory.functions.batches import small_frame
 from understory.sources.folders import children, published, write_table
 
-CHANGES, SNAPSHOT = "changes", "snapshot"
-BATCH_FOLDER = re.compile(rf"({CHANGES}|{SNAPSHOT})-(-?\d+)")
+PART_NAME = re.compile(r"(\d+)_batches_from_(-?\d+)_to_(-?\d+)")
+
+
+class Part(NamedTuple):
+    """A folder with the rows of ``batches`` consecutive batches, ``first`` to ``last``."""
+
+    batches: int
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.batches}_batches_from_{self.first}_to_{self.last}"
 
 
 class IncrementalTable:
-    """One folder per batch, which counts only once it is complete.
+    """One write per batch, which counts only once it is complete.
 
     A stop in mid-write therefore leaves the previous table, and a replayed batch changes nothing.
-    A batch normally stores just its own rows, and ``merge`` reconciles the rows of a key on
-    reading; a single batch must need no merging. Every ``snapshot_every`` batches the merged table
-    is stored instead. Folders before the latest two snapshots are never needed again.
+    ``merge`` reconciles the rows that different batches hold for one key; it must give the same
+    result in any grouping, and a single batch must not need it.
+
+    A batch normally stores just its own rows. Whenever ``fan_in`` parts of one size would pile up,
+    it stores them merged instead. So the table is never rewritten for a small batch, and both the
+    parts to read and the times a row is rewritten grow only with the logarithm of its batches.
     """
 
     def __init__(
@@ -30,56 +45,63 @@ class IncrementalTable:
         path: str,
         columns: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        snapshot_every: int = 64,
+        fan_in: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(columns)
         self.merge = merge
-        self.snapshot_every = snapshot_every
-        self._complete: dict[str, str | None] = {}
+        self.fan_in = fan_in
+        self._folders: dict[Part, str | None] = {}
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch."""
-        return max(self._folders(), default=None)
+        parts = self.parts()
+        return parts[0].last if parts else None
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Apply a batch, unless it was applied before. Batch numbers must ascend."""
-        folders = self._folders()
-        if any(number >= batch_id for number in folders):
+        parts = self.parts()
+        if parts and parts[0].last >= batch_id:
             return
-        typed = (f"CAST({each.name} AS {each.dataType.simpleString()})" for each in self.schema)
-        rows, kind = rows.selectExpr(*typed), CHANGES
-        if len(folders) >= self.snapshot_every:
-            rows, kind = self.merge(self._scan(*folders.values()).union(rows)), SNAPSHOT
-        write_table(rows, f"{self.path}/{kind}-{batch_id}")
+        rows = rows.selectExpr(
+            *(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.schema)
+        )
+        # Parts add up like the digits of a counter, and a carry is a merge.
+        batches, absorbed = 1, []
+        while len(alike := [each for each in parts if each.batches == batches]) >= self.fan_in - 1:
+            batches, absorbed = batches * self.fan_in, parts[: parts.index(alike[-1]) + 1]
+        if absorbed:
+            rows = self.merge(self._scan(absorbed).unionByName(rows))
+        part = Part(batches, absorbed[-1].first if absorbed else batch_id, batch_id)
+        self._folders[part] = write_table(rows, f"{self.path}/{part.name}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number ``before``."""
-        folders = self._folders(before)
-        rows = self._scan(*folders.values())
-        return self.merge(rows).select(*self.schema.names) if len(folders) > 1 else rows
+        parts = self.parts(before)
+        rows = self._scan(parts)
+        return self.merge(rows).select(*self.schema.names) if len(parts) > 1 else rows
 
     def written_by(self, batch_id: int) -> DataFrame:
-        """What a committed batch stored: its own rows, or the whole table if it took a snapshot."""
-        return self._scan(self._folders(batch_id + 1)[batch_id])
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The latest snapshot and the changes after it, by batch number."""
-        matches = filter(None, map(BATCH_FOLDER.fullmatch, children(self.spark, self.path)))
-        folders = {}
-        for number, name in sorted(((int(each[2]), each[0]) for each in matches), reverse=True):
-            if before is not None and number >= before:
-                continue
-            if not self._complete.get(name):
-                self._complete[name] = published(self.spark, f"{self.path}/{name}")
-            if self._complete[name]:
-                folders[number] = self._complete[name]
-                if name.startswith(SNAPSHOT):
-                    break
-        return folders
-
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
+        """What a committed batch stored: its own rows, and those of any parts it absorbed."""
+        return self._scan(self.parts(batch_id + 1)[:1])
+
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The parts that make up the table, newest first. Other folders are history."""
+        names = filter(None, map(PART_NAME.fullmatch, children(self.spark, self.path)))
+        found, live = [Part(*map(int, name.groups())) for name in names], []
+        for part in sorted(found, key=lambda each: each.last, reverse=True):
+            if (before is None or part.last < before) and self._folder(part):
+                live.append(part)
+                before = part.first
+        return live
+
+    def _folder(self, part: Part) -> str | None:
+        if not self._folders.get(part):
+            self._folders[part] = published(self.spark, f"{self.path}/{part.name}")
+        return self._folders[part]
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))

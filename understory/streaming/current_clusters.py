@@ -21,7 +21,7 @@ class CurrentClusters:
 
     def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
         self.centers = centers
-        self.table = IncrementalTable(spark, folder, COLUMNS, _newest, snapshot_every=3)
+        self.table = IncrementalTable(spark, folder, COLUMNS, _newest, fan_in=4)
 
     def load(self, points: DataFrame) -> None:
         """Write the first table from known points, unless there is a table already."""

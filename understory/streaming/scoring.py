@@ -13,7 +13,7 @@ from understory.functions.vectors import is_vector
 from understory.operators.centers import Centers
 from understory.operators.features import screen_vectors
 from understory.operators.nearest import with_nearest_center
-from understory.operators.skew import salted_join, with_previous
+from understory.operators.skew import hot_keys, salted_join, with_previous
 from understory.sources.incremental import IncrementalTable
 from understory.sources.tables import SCHEMAS
 from understory.streaming.job import Ledger, StreamJob
@@ -92,7 +92,7 @@ class ClusterChanges(StreamJob):
         reading = "point_id long, observed_at timestamp"
         verdict = f"reading_id long, {reading}, from_id long, to_id long, batch_id long"
         self.history = Ledger(spark, f"{folder}/history", reading, "cluster_id long")
-        self.changes = IncrementalTable(spark, f"{folder}/changes", verdict, _standing_changes)
+        self.changes = IncrementalTable(spark, f"{folder}/changes", verdict, _latest_verdicts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         labeled = _labeled(batch, self.centers, "point_id", "observed_at")
@@ -101,12 +101,13 @@ class ClusterChanges(StreamJob):
 
         # An account is revisited only from its earliest new reading on, plus the one before that.
         since = new.groupBy("point_id").agg(F.min("observed_at").alias("since"))
-        known = salted_join(self.history.read(), since, ["point_id"])
-        before = known.where("observed_at < since").groupBy("point_id")
-        before = before.agg(F.max(F.struct(*order, *carried)).alias("last"))
-        revisited = known.where("observed_at >= since").select("point_id", *order, *carried)
-        revisited = revisited.unionByName(before.select("point_id", "last.*"))
-
+        hot = hot_keys(new, ["point_id"])
+        revisited = (
+            salted_join(self.history.read(), since, ["point_id"], hot=hot)
+            .groupBy("point_id", F.expr("if(observed_at >= since, reading_id, NULL)"))
+            .agg(F.max(F.struct(*order, *carried)).alias("last"))
+            .select("point_id", "last.*")
+        )
         linked = with_previous(revisited, "point_id", order, F.struct(*carried), "previous")
         verdicts = linked.where(
             f"""CASE WHEN batch_id = {batch_id} THEN previous.cluster_id <> cluster_id
@@ -116,7 +117,7 @@ class ClusterChanges(StreamJob):
         self.changes.commit(batch_id, verdicts.withColumns(columns | {"batch_id": F.lit(batch_id)}))
 
     def result(self) -> DataFrame:
-        return self.changes.read().drop("batch_id")
+        return self.changes.read().where("from_id <> to_id").drop("batch_id")
 
 
 def _labeled(batch: DataFrame, centers: Centers, *required: str) -> DataFrame:
@@ -129,7 +130,7 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("observed_day", "cluster_id").agg(*sums)
 
 
-def _standing_changes(verdicts: DataFrame) -> DataFrame:
+def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
     latest = F.max("batch_id").over(Window.partitionBy("reading_id"))
     marked = verdicts.withColumn("latest", latest)
-    return marked.where("batch_id = latest AND from_id <> to_id").drop("latest")
+    return marked.where("batch_id = latest").drop("latest")
