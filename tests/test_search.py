@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force as brute
 from tests.support import blobs
+from understory.functions import search
 from understory.functions.batches import to_matrix, to_vectors
 from understory.functions.search import VectorIndex
 from understory.operators.leaders import leading_rows
@@ -50,6 +51,14 @@ def test_leader_scan_equals_the_sequential_rule(vectors, radius):
     assert found["id"].to_pylist() == brute.leaders(vectors, radius)
 
 
+def test_wide_vectors_are_searched_in_parts(monkeypatch):
+    monkeypatch.setattr(search, "MAX_VISITS", 100)
+    targets = np.random.default_rng(0).normal(size=(700, 32))
+    found = VectorIndex(targets).nearest(targets[:200] + 0.5, 2)
+    expected = brute.distances(targets[:200] + 0.5, targets).argsort(axis=1)[:, :2]
+    assert found.targets.tolist() == expected.ravel().tolist()
+
+
 def test_values_whose_squares_overflow_lose_no_match():
     targets = np.vstack([[[1e200, 0.0], [-1e200, 1.0]], blobs(0, 400, 2)])
     found = VectorIndex(targets).nearest(targets[:3] + [0.0, 0.125])

@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from understory.estimator import CanopyClusterer, ClusterModel
-from understory.from_files import quick_train, train, train_records
+from understory.from_files import quick_train, train, train_all, train_records
 from understory.operators.centers import Centers
 from understory.settings import Radii, TrainingSettings
 from understory.sources.folders import read_table
@@ -22,6 +22,7 @@ __all__ = [
     "read_table",
     "save_centers",
     "train",
+    "train_all",
     "train_records",
 ]
 

@@ -113,7 +113,7 @@ class CanopyClusterer(
             raise ValueError("there are no points to cluster")
         width = len(first.features)
         points = screen_vectors(rows, width, quarantine=None)
-        run = train_vectors(points, settings, width, self.getOrDefault(self.assignment))
+        (run,) = train_vectors(points, [settings], width, self.getOrDefault(self.assignment))
         return self._copyValues(ClusterModel.from_run(run))
 
 

@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from understory.estimator import ClusterModel
 from understory.operators.records import Records
 from understory.operators.training import train_vectors
-from understory.settings import QUICK_ITERATIONS, Radii, TrainingSettings
+from understory.settings import TrainingSettings
 from understory.sources.attributes import flagged_attributes, malformed_lines, read_metadata_lines
 from understory.sources.folders import write_table
 from understory.sources.models import save_centers
 from understory.sources.text_points import TAB, infer_width, read_points
 
 
-def train(
+def train_all(
     spark: SparkSession,
     path: str,
-    settings: TrainingSettings = TrainingSettings(),
+    wanted: Sequence[TrainingSettings],
     *,
     separator: str = TAB,
     width: int | None = None,
     quarantine: str | None = None,
-) -> ClusterModel:
-    """Train on a file, folder or glob of headerless lines of numbers.
+) -> list[ClusterModel]:
+    """Train a model per ``wanted`` settings on a file, folder or glob of lines of numbers.
 
     Giving the ``width`` saves a pass over the files. Bad lines go to the table ``quarantine``;
     without one they fail the job. So do fewer than k points.
     """
     width = width or infer_width(spark, path, separator)
     points = read_points(spark, path, width, separator, quarantine)
-    return ClusterModel.from_run(train_vectors(points, settings, width))
+    return [ClusterModel.from_run(run) for run in train_vectors(points, wanted, width)]
+
+
+def train(
+    spark: SparkSession, path: str, settings: TrainingSettings | None = None, **reading: object
+) -> ClusterModel:
+    """Train one model on files; ``reading`` takes the keywords of :func:`train_all`."""
+    return train_all(spark, path, [settings or TrainingSettings()], **reading)[0]
 
 
 def quick_train(
     spark: SparkSession, path: str, k: int, t1: float, t2: float, **reading: object
 ) -> ClusterModel:
     """:func:`train` for at most four iterations. Refuses ``t1 <= t2`` before reading anything."""
-    radii = Radii(t1, t2)
-    settings = TrainingSettings(k, QUICK_ITERATIONS, t1=radii.t1, t2=radii.t2)
-    return train(spark, path, settings, **reading)
+    return train(spark, path, TrainingSettings.quick(k, t1, t2), **reading)
 
 
 def train_records(
@@ -56,7 +63,7 @@ def train_records(
     vectors = Records(lines, key, flagged_attributes(metadata)).vectors(f"{output}/quarantine")
     if not vectors.width:
         raise ValueError(f"{metadata_path} flags nothing to cluster by")
-    model = ClusterModel.from_run(train_vectors(vectors.points, settings, vectors.width))
+    model = ClusterModel.from_run(train_vectors(vectors.points, [settings], vectors.width)[0])
     save_centers(spark, model.centers, f"{output}/model/centers")
     write_table(vectors.dimensions.coalesce(1), f"{output}/model/dimensions")
     return model, vectors.dimensions

@@ -11,7 +11,10 @@ from understory.functions.kdtree import KdTree, tolerating_overflow
 
 # Cuts rule out less in wide spaces, where fewer and larger leaves pay off.
 NARROW_LEAF_ROWS, WIDE_LEAF_ROWS = 128, 320
+
+# How many scores are computed at once, and how many visits to leaves are planned at once.
 BLOCK_CELLS = 1 << 16
+MAX_VISITS = 1 << 21
 
 
 class Pairs(NamedTuple):
@@ -80,8 +83,7 @@ class VectorIndex:
 
     def within(self, vectors: np.ndarray, radius: float) -> Pairs:
         """All pairs at most ``radius`` apart."""
-        rows, leaves = self.tree.within_reach(vectors, radius)
-        return self._visit(vectors, rows, leaves, np.full(len(vectors), radius), None)
+        return self._search(vectors, np.full(len(vectors), radius), count=None)
 
     def nearest(
         self, vectors: np.ndarray, count: int = 1, radius: float = np.inf, effort: float = 1.0
@@ -97,16 +99,35 @@ class VectorIndex:
         if self.tree.leaves == 1:
             return home
         limits = np.minimum(limits, home.reach(size, count))
-        rows, leaves = self.tree.within_reach(vectors, limits * effort)
-        away = self._visit(vectors, rows[size:], leaves[size:], limits, count)
+        away = self._search(vectors, limits, count, effort, skip_home=True)
         return Pairs.concat([home, away]).nearest(count)
 
     def covers(self, vectors: np.ndarray, radius: float) -> np.ndarray:
         """Whether each vector has a target at most ``radius`` away."""
-        rows, leaves = self.tree.within_reach(vectors, radius)
-        found = self._visit(vectors, rows, leaves, np.full(len(vectors), radius), 1)
+        found = self._search(vectors, np.full(len(vectors), radius), count=1)
         return np.bincount(found.rows, minlength=len(vectors)) > 0
 
+    def _search(
+        self,
+        vectors: np.ndarray,
+        limits: np.ndarray,
+        count: int | None,
+        effort: float = 1.0,
+        skip_home: bool = False,
+    ) -> Pairs:
+        """Visit the leaves in reach. Where that is most of them, a few vectors go at a time."""
+        reach, step, parts = limits * effort, max(len(vectors), 1), []
+        if len(vectors) * self.tree.leaves > MAX_VISITS:
+            some = slice(None, None, 1 + len(vectors) // 64)
+            visits, _ = self.tree.within_reach(vectors[some], reach[some])
+            step = 1 + MAX_VISITS * len(reach[some]) // len(visits)
+        for first in range(0, len(vectors), step):
+            part = slice(first, first + step)
+            rows, leaves = self.tree.within_reach(vectors[part], reach[part])
+            wanted = slice(len(reach[part]) if skip_home else 0, None)
+            parts.append(self._visit(vectors, rows[wanted] + first, leaves[wanted], limits, count))
+        return Pairs.concat(parts)
+
     def _visit(
         self,
         vectors: np.ndarray,

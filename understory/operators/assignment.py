@@ -57,6 +57,10 @@ class Nearest:
         """Look up what the rule must know about these centers; true if anything was new."""
         return False
 
+    def columns_for(self, centers: np.ndarray) -> tuple[str, ...]:
+        """Which of its ``columns`` the rule needs for these centers."""
+        return self.columns
+
     def assigner(self, centers: np.ndarray) -> Assigner:
         """A function of a batch and its vectors that applies the rule for these centers."""
         index = VectorIndex(centers)
@@ -90,12 +94,11 @@ class FirstShared(Nearest):
             self._canopies_of |= {tuple(vector): canopies for vector, canopies in found}
         return bool(unknown)
 
+    def columns_for(self, centers: np.ndarray) -> tuple[str, ...]:
+        return self.columns if self._first_centers(centers) else ()
+
     def assigner(self, centers: np.ndarray) -> Assigner:
-        nearest = super().assigner(centers)
-        first_center = {}
-        for place, center in enumerate(centers.tolist()):
-            for canopy in self._canopies_of.get(tuple(center), ()):
-                first_center.setdefault(canopy, place)
+        nearest, first_center = super().assigner(centers), self._first_centers(centers)
         if not first_center:
             return nearest
         (column,), no_center = self.columns, len(centers)
@@ -112,6 +115,14 @@ class FirstShared(Nearest):
 
         return assign
 
+    def _first_centers(self, centers: np.ndarray) -> dict:
+        """For each canopy that holds a center, the position of the first one."""
+        first_center = {}
+        for place, center in enumerate(centers.tolist()):
+            for canopy in self._canopies_of.get(tuple(center), ()):
+                first_center.setdefault(canopy, place)
+        return first_center
+
 
 class NearestShared(Nearest):
     """The nearest center within ``radius`` of a leader the point joined, else the nearest of all.

@@ -1,8 +1,8 @@
 """The k-means loop.
 
-An iteration is one Spark aggregate: tasks assign their rows and add them up per cluster, and only
-those sums are shuffled. Any number of runs (restarts, folds, values of k) share each pass over the
-points. Centers travel as data, so nothing is recompiled between iterations.
+An iteration is one pass: tasks assign their rows and add them up per cluster, and only those sums
+leave the tasks. Any number of runs (restarts, folds, values of k) share each pass over the points.
+Centers travel as data, so nothing is recompiled between iterations.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from understory.functions.batches import map_batches, to_matrix
 from understory.functions.search import row_distances
 from understory.operators.assignment import Nearest
 from understory.operators.centers import Centers
-from understory.operators.sizing import cores
+from understory.operators.sizing import merged_tasks
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS
 from understory.workspace import cached
 
@@ -140,7 +140,8 @@ class Run:
 
 def fit(points: DataFrame, runs: Sequence[Run]) -> None:
     """Take all ``runs`` to their end, with the points cached meanwhile."""
-    with cached(points.select(*_columns_read(runs))) as ready:
+    needed = _columns(runs, lambda run: run.rule.columns)
+    with cached(points.select(*needed)) as ready:
         iterate(ready, runs)
 
 
@@ -184,8 +185,9 @@ def measure(points: DataFrame, runs: Sequence[Run]) -> list[Totals]:
 
     values = np.zeros(ends[-1])
     if tallies:
-        inputs = points.selectExpr(*_columns_read(runs))
-        tasks = 4 * cores(points.sparkSession)
+        needed = _columns(runs, lambda run: run.rule.columns_for(run.centers.vectors))
+        inputs = points.selectExpr(*needed)
+        tasks = merged_tasks(points.sparkSession)
         if tasks * ends[-1] <= limits.MERGED_ROWS // 10:
             # So few partial sums are not worth a shuffle.
             sums = map_batches(inputs.coalesce(tasks), total_partition, PARTIAL_SUMS)
@@ -228,6 +230,6 @@ def fit_batch(batch: pa.RecordBatch, run: Run) -> Run:
     return run
 
 
-def _columns_read(runs: Sequence[Run]) -> list[str]:
-    named = {name for run in runs for name in (*run.rule.columns, run.weight, run.only) if name}
+def _columns(runs: Sequence[Run], of_rule: Callable[[Run], Sequence[str]]) -> list[str]:
+    named = {name for run in runs for name in (*of_rule(run), run.weight, run.only) if name}
     return ["features", *sorted(named)]

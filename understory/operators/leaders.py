@@ -24,14 +24,18 @@ from understory.functions.batches import conform, map_batches, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.functions.search import VectorIndex, just_below, row_distances
 from understory.operators.proximity import prune
-from understory.operators.sizing import broadcast_vectors, cores, max_task_rows
+from understory.operators.sizing import broadcast_vectors, max_task_rows, merged_tasks
 from understory.operators.tiles import Routing, Sample, group_by_task, route_rows
 from understory.workspace import checkpoint
 
+# Each wave thins out the next, so its rows have about this many close neighbors at most.
 WAVE_GROWTH = 64
+CUTOFF_SAMPLE_ROWS = 64
+
+# Halo widths to try, and how many tiles a row may be copied to on average.
 HALOS_IN_RADII = (5.0, 1.01)
 MAX_HALO_COPIES = 6
-CUTOFF_SAMPLE_ROWS = 64
+
 DIRECT_SCAN_ROWS = 128
 
 
@@ -66,7 +70,7 @@ def leader_waves(points: DataFrame, radius: float, width: int) -> Iterator[DataF
             wave = _settle_by_tile(candidates, in_wave, radius, width)
         if wave is None:
             size = min(size, max_task_rows(width))
-            wave = _settle_earliest(candidates, size, radius, width)
+            wave = _settle_earliest(candidates, min(size, remaining + 1), radius, width)
         held += wave.held_rows
         yield wave.leaders if held <= broadcast_vectors(width) else checkpoint(wave.leaders)
         if wave.open_rows is None:
@@ -121,6 +125,7 @@ def _scan(
 def _among_earliest(candidates: DataFrame, size: int) -> Column:
     """A condition that holds for a prefix, in id order, of about ``size`` candidates."""
     sample = candidates.select("id").sample(min(CUTOFF_SAMPLE_ROWS / size, 1.0), seed=0)
+    sample = sample.coalesce(merged_tasks(candidates.sparkSession))
     earliest = sample.orderBy("id").limit(CUTOFF_SAMPLE_ROWS)
     last = earliest.agg(F.when(F.count("*") == CUTOFF_SAMPLE_ROWS, F.max("id")).alias("last"))
     return F.coalesce(F.col("id") <= checkpoint(last).scalar(), F.lit(True))
@@ -136,7 +141,7 @@ def _settle_earliest(candidates: DataFrame, size: int, radius: float, width: int
             yield from leaders.append_column("_seen", seen).to_batches()
 
     # Every task offers its own earliest rows. On a large cluster, they are thinned out beforehand.
-    tasks = 4 * cores(candidates.sparkSession)
+    tasks = merged_tasks(candidates.sparkSession)
     thinned = tasks * size > limits.MERGED_ROWS
     if thinned:
         offered = candidates.where(_among_earliest(candidates, 2 * size))

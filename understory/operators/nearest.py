@@ -147,7 +147,9 @@ def with_most_similar_center(points: DataFrame, centers: Centers) -> DataFrame:
     if _is_inline(centers):
         best, length = F.array_max("_scores"), norm("features", centers.width)
         scored = _with_scores(points, _directions(centers.vectors), "{} * {}".format)
-        scored = scored.withColumns({"_tied": best - COSINE_TIE * length, "cosine": best / length})
+        scored = scored.withColumns(
+            {"_tied": best - COSINE_TIE * length, "cosine": F.try_divide(best, length)}
+        )
         tied = array_of(f"_scores[{place}] >= _tied" for place in range(len(centers)))
         cluster = F.expr(_ids(centers))[F.array_position(tied, True) - 1]
         return scored.select(*points.columns, cluster.alias("cluster_id"), "cosine")

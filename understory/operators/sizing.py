@@ -42,6 +42,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def merged_tasks(spark: SparkSession) -> int:
+    """How many tasks a pass uses if their results meet in one place: enough to balance the load."""
+    return 4 * cores(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))

@@ -79,7 +79,8 @@ class GroupSplit:
                 F.monotonically_increasing_id().alias("group_number"),
                 F.ceil(F.col("count") / min(limit, limits.MIN_TASK_ROWS)).alias("pieces"),
             )
-            self._oversized = broadcast_if_small(checkpoint(oversized), total // limit)
+            oversized = checkpoint(oversized)
+            self._oversized = broadcast_if_small(oversized, oversized.count())
 
     @property
     def has_large(self) -> bool:

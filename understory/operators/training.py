@@ -66,10 +66,20 @@ def train_runs(
 
 
 def train_vectors(
-    rows: DataFrame, settings: TrainingSettings, width: int, assignment: str = FirstShared.name
-) -> Run:
-    """Train on any table of ``features``; the seed fixes canopy order, shards and starts."""
-    points = shuffled_points(rows, settings.seed, width)
-    starts = draw_starts(points, settings.k, [settings.seed], width, "weight")
-    (run,) = train_runs(points, [(settings, starts[settings.seed].centers)], assignment)
-    return run
+    rows: DataFrame,
+    wanted: Sequence[TrainingSettings],
+    width: int,
+    assignment: str = FirstShared.name,
+) -> list[Run]:
+    """Train on any table of ``features``, once for each of the ``wanted`` settings.
+
+    The seed fixes canopy order, shards and starts. Runs with one seed share their passes.
+    """
+    runs = {}
+    for seed in {each.seed for each in wanted}:
+        together = [each for each in wanted if each.seed == seed]
+        points = shuffled_points(rows, seed, width)
+        draw = draw_starts(points, max(each.k for each in together), [seed], width, "weight")[seed]
+        jobs = [(each, draw.first(each.k).centers) for each in together]
+        runs.update(zip(together, train_runs(points, jobs, assignment)))
+    return [runs[each] for each in wanted]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.estimator import CanopyClusterer, ClusterModel
-from understory.from_files import quick_train, train, train_records
+from understory.from_files import quick_train, train, train_all, train_records
 from understory.functions.vectors import coordinates
 from understory.operators.assignment import FirstShared
 from understory.operators.canopies import with_canopy_ids
@@ -62,17 +62,18 @@ def train_tsv_default_settings(
 
 
 def train_csv_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train a coarse and a fine model on comma-separated point files."""
+    """Train a coarse and a fine model on comma-separated point files, reading them once."""
     folder = output_folder(spark, output)
+    wanted = [TrainingSettings.quick(2, 30.0, 20.0), TrainingSettings.quick(3, 7.0, 3.0)]
     files = write_line_files(Tables(spark, data_dir).raw("csv_lines"), f"{folder}/files")
     reading = {"separator": COMMA, "width": CSV_WIDTH, "quarantine": f"{folder}/quarantine"}
 
-    def report(k: int, t1: float, t2: float) -> DataFrame:
-        model = quick_train(spark, files, k, t1, t2, **reading)
-        history = _save_and_report(spark, model, f"{folder}/models/k={k}")
-        return history.select(F.lit(k).alias("k"), "*")
+    def report(model: ClusterModel) -> DataFrame:
+        history = _save_and_report(spark, model, f"{folder}/model-{model.k}")
+        return history.select(F.lit(model.k).alias("k"), "*")
 
-    return report(2, 30.0, 20.0).unionByName(report(3, 7.0, 3.0))
+    coarse, fine = map(report, train_all(spark, files, wanted, **reading))
+    return coarse.unionByName(fine)
 
 
 def train_profiles_from_metadata(
@@ -80,7 +81,7 @@ def train_profiles_from_metadata(
 ) -> DataFrame:
     """Segment customer profiles by the numeric and categorical attributes their metadata flags."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    settings = TrainingSettings(k=5, max_iterations=QUICK_ITERATIONS, t1=30.0, t2=20.0)
+    settings = TrainingSettings.quick(k=5, t1=30.0, t2=20.0)
     metadata = write_metadata_file(tables.raw("attribute_lines"), f"{folder}/metadata")
     profiles = tables.raw("profile_lines")
     model, dimensions = train_records(metadata, profiles, "profile_id", settings, folder)

@@ -44,6 +44,12 @@ class TrainingSettings:
         if (self.t1, self.t2) != (0, 0):
             Radii(self.t1, self.t2)
 
+    @classmethod
+    def quick(cls, k: int, t1: float, t2: float) -> TrainingSettings:
+        """A short run that needs only k and the radii, of which ``t1`` must be the larger."""
+        radii = Radii(t1, t2)
+        return cls(k, QUICK_ITERATIONS, t1=radii.t1, t2=radii.t2)
+
     @property
     def radii(self) -> Radii | None:
         """The radii to build canopies with, or None where canopies cannot change the result.
