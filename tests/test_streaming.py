@@ -53,7 +53,7 @@ def test_a_table_shows_only_complete_batches_and_applies_each_once(spark, tmp_pa
 
 
 def test_a_reading_is_scored_once_however_late_it_is_repeated(spark, tmp_path):
-    job, old = ReadingScorer(spark, str(tmp_path), CENTERS), reading(1, 2)
+    job, old = ReadingScorer(spark, str(tmp_path), CENTERS, width=1), reading(1, 2)
     batches = [[old, old], [reading(2, 9, 900), reading(3, np.nan)], [], [old, reading(4, 5, -900)]]
     for batch_id in (0, 1, 1, 2, 3):
         job.process(feed(spark, batches[batch_id]), batch_id)
@@ -68,18 +68,18 @@ def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, tmp_path):
     def crash(batch_id, rows):
         raise OSError("the disk is gone")
 
-    failing = DailyClusterStats(spark, folder, CENTERS)
+    failing = DailyClusterStats(spark, folder, CENTERS, width=1)
     failing.stats.commit = crash
     with pytest.raises(StreamingQueryException):
         failing.catch_up(reading_stream(spark, inbox))
-    restarted = DailyClusterStats(spark, folder, CENTERS)
+    restarted = DailyClusterStats(spark, folder, CENTERS, width=1)
     restarted.catch_up(reading_stream(spark, inbox))
     assert tuples(restarted.result()) == [(START.date(), 0, 1, 4, 1)]
     assert tuples(restarted.late.read().select("reading_id")) == [(2,)]
 
 
 def test_a_late_reading_withdraws_and_adds_changes(spark, tmp_path):
-    job = ClusterChanges(spark, str(tmp_path), CENTERS)
+    job = ClusterChanges(spark, str(tmp_path), CENTERS, width=1)
 
     def changes_after(batch_id, readings):
         job.process(feed(spark, readings), batch_id)
@@ -120,7 +120,7 @@ def test_two_new_centers_never_inherit_one_number():
 def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
     readings = [reading(1, 10, 5, 5), reading(2, 0, 1, 9), reading(3, 1, 2, 7, account=5)]
     for known in (readings[:1], readings, readings):
-        current = CurrentClusters(spark, str(tmp_path), CENTERS)
+        current = CurrentClusters(spark, str(tmp_path), CENTERS, width=1)
         current.load(points_frame(spark, [0, 0]))
         current.catch_up(feed(spark, known), batches=2)
     found = current.table.read().select("point_id", "cluster_id", "reading_id")

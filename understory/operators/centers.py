@@ -60,11 +60,6 @@ class Centers:
         """The same clusters at other positions."""
         return Centers(self.ids, vectors)
 
-    def distinct(self) -> Centers:
-        """Without the centers that equal a lower-numbered one, and so never get a point."""
-        first = np.sort(np.unique(self.vectors + 0.0, axis=0, return_index=True)[1])
-        return Centers(self.ids[first], self.vectors[first])
-
     def required(self) -> Centers:
         """These centers; fails if there are none."""
         if not len(self):
@@ -82,3 +77,13 @@ class Centers:
     def to_frame(self, spark: SparkSession, **columns: ArrayLike | pa.Array) -> DataFrame:
         """:meth:`to_table` as a DataFrame."""
         return spark.createDataFrame(self.to_table(**columns))
+
+
+# What scoring accepts: loaded centers, or a table of them that may be of any size.
+Model = Centers | DataFrame
+
+
+def load_if_small(model: Model, width: int) -> Model:
+    """The model as :class:`Centers` if it may be broadcast, and otherwise as a table."""
+    centers = model if isinstance(model, Centers) else Centers.if_small(model, width)
+    return model.select("cluster_id", "center") if centers is None else centers

@@ -63,7 +63,7 @@ def linked_groups(points: DataFrame, radius: float, width: int) -> DataFrame:
     return salted_join(placed, named, keys).drop(*keys, "label")
 
 
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Map each ``node`` of the edges (``a``, ``b``) to a ``root`` that its component shares.
 
     While the graph is too large for one task, every node merges into the first of its neighbors in
@@ -76,12 +76,12 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         return broadcast_if_small(checkpoint(roots), 2 * size)
 
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    first = F.min_by("other", F.xxhash64(F.lit(depth), "other"))
+    first = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
     parents = checkpoint(ends.groupBy("node").agg(first.alias("parent")))
     for end in ("a", "b"):
         edges = salted_join(edges, parents.toDF(end, "parent"), [end])
         edges = edges.drop(end).withColumnRenamed("parent", end)
-    roots = connected_components(edges, depth + 1).withColumnRenamed("node", "parent")
+    roots = connected_components(edges, seed + 1).withColumnRenamed("node", "parent")
     resolved = salted_join(parents, roots, ["parent"], "left")
     return checkpoint(resolved.select("node", F.coalesce("root", "parent").alias("root")))
 

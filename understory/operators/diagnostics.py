@@ -17,11 +17,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField
 from understory.functions.batches import with_batch_columns
 from understory.functions.search import row_distances
 from understory.functions.vectors import distance, per_dimension
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model
 from understory.operators.centroids import group_centroids
 from understory.operators.features import distinct_points
 from understory.operators.nearest import (
-    Model,
     with_label_columns,
     with_nearest_center,
     with_nearest_of_each,
@@ -106,12 +105,15 @@ def cluster_radii(labeled: DataFrame, percents: Sequence[int]) -> DataFrame:
     return clusters.select("cluster_id", "n", F.inline(F.arrays_zip("pct", "radius")))
 
 
-def cluster_silhouettes(points: DataFrame, models: Mapping[str, Centers], width: int) -> DataFrame:
+def cluster_silhouettes(
+    points: DataFrame, models: Mapping[str, DataFrame], width: int
+) -> DataFrame:
     """The mean center-based silhouette of each cluster and of each model, from one scan.
 
     A point scores (b - a) / b, by its distances to the nearest and the next different center.
     """
-    distinct = {name: centers.distinct() for name, centers in models.items()}
+    first = F.min("cluster_id").alias("cluster_id")
+    distinct = {name: centers.groupBy("center").agg(first) for name, centers in models.items()}
     score = F.expr("coalesce(try_divide(second_distance - distance, second_distance), 0D)")
     clusters = (
         with_nearest_of_each(points.select("features"), distinct, width, with_two_nearest_centers)

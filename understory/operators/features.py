@@ -19,6 +19,9 @@ Quarantine = str | Callable[[DataFrame], None] | None
 # Narrow vectors group faster as separate columns, wide ones as a single array.
 MAX_UNPACKED_WIDTH = 16
 
+# The fingerprint leads a join on vectors because it sorts much faster; the vector keeps it exact.
+VECTOR_KEY = ("fingerprint", "features")
+
 
 def screen(rows: DataFrame, problem: Column, quarantine: Quarantine) -> DataFrame:
     """Keep the rows whose ``problem`` is null, and send the others, with it, to ``quarantine``."""
@@ -85,21 +88,20 @@ def weighted_cells(points: DataFrame, step: float, width: int) -> DataFrame:
     return collapse_copies(points.select(snapped.alias("features")), width)
 
 
-def join_by_vector(points: DataFrame, per_vector: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each point the columns that ``per_vector`` holds for its vector, and a ``fingerprint``.
+def join_by_vector(points: DataFrame, per_vector: DataFrame) -> DataFrame:
+    """Give each point the columns that ``per_vector`` holds for its vector.
 
     Both sides grow with the data, and Spark underestimates the size of arrays, so a sort-merge join
-    is asked for. The fingerprint leads its key because it sorts much faster than the vector.
+    is asked for.
     """
-    key = vectors.fingerprint("features")
-    facts, lookup = (frame.withColumn("fingerprint", key) for frame in (points, per_vector))
-    return salted_join(facts, lookup.hint("merge"), ["fingerprint", "features"], how)
+    lookup = _keyed(per_vector).hint("merge")
+    return salted_join(_keyed(points), lookup, VECTOR_KEY).drop("fingerprint")
 
 
 def with_fingerprints(points: DataFrame, width: int) -> DataFrame:
     """Add ``fingerprint``, and ``copies``: how many points have exactly this vector."""
-    repeated = collapse_copies(points, width).where("weight > 1")
-    counted = join_by_vector(points, repeated, "left")
+    repeated = checkpoint(_keyed(collapse_copies(points, width).where("weight > 1")))
+    counted = lookup_join(_keyed(points), repeated, VECTOR_KEY, "left", width)
     return counted.withColumn("copies", F.coalesce("weight", F.lit(1))).drop("weight")
 
 
@@ -115,3 +117,7 @@ def unit_vectors(points: DataFrame, width: int) -> DataFrame:
     measured = measured.withColumn("_length", vectors.norm("features", width))
     scaled = vectors.array_of(f"features[{dim}] / _length" for dim in range(width))
     return measured.withColumn("features", scaled).drop("_length")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fingerprint", vectors.fingerprint("features"))

@@ -7,6 +7,7 @@ Centers travel as data, so nothing is recompiled between iterations.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -24,11 +25,17 @@ from understory.operators.sizing import merged_tasks
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS
 from understory.workspace import cached
 
+log = logging.getLogger(__name__)
+
 PARTIAL_SUMS = StructType().add("slot", "long").add("value", "double")
 
 
 class Totals:
-    """What one pass found for each cluster. ``n`` counts weight, ``rows`` counts table rows."""
+    """What one pass found for each cluster, from a matrix with one column per cluster.
+
+    Its rows are: table ``rows``, their weight ``n``, rows that ``equalled`` the center, summed
+    distance (``cost``), summed squared distance, and then the vector ``sums``.
+    """
 
     SCALARS = 5
 
@@ -78,13 +85,18 @@ class Step:
     cost: np.ndarray
     moved: np.ndarray
 
+    @property
+    def shift(self) -> float:
+        """How far the centers moved in all."""
+        return float(self.moved.sum())
+
     def to_table(self, iteration: int) -> pa.Table:
         return self.centers.to_table(
             iteration=np.int32(iteration),
             n=self.n,
             cost=self.cost,
             moved=self.moved,
-            shift=self.moved.sum(),
+            shift=self.shift,
         )
 
 
@@ -114,7 +126,7 @@ class Run:
 
     @property
     def finished(self) -> bool:
-        converged = bool(self.steps) and self.steps[-1].moved.sum() < self.epsilon
+        converged = bool(self.steps) and self.steps[-1].shift < self.epsilon
         return converged or self.last_gain < self.min_gain or len(self.steps) >= self.max_iterations
 
     def record(self, totals: Totals) -> None:
@@ -164,6 +176,8 @@ def advance(points: DataFrame, runs: Sequence[Run]) -> None:
                 repeat.append(run)
             else:
                 run.record(totals)
+                step = run.steps[-1]
+                log.info("k=%d, iteration %d: shift %g", len(run.start), len(run.steps), step.shift)
         runs = repeat
 
 

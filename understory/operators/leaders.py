@@ -8,6 +8,7 @@ small waves. Where most points lead, waves grow geometrically and are settled ti
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -28,6 +29,8 @@ from understory.operators.sizing import broadcast_vectors, max_task_rows, merged
 from understory.operators.tiles import Routing, Sample, group_by_task, route_rows
 from understory.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Each wave thins out the next, so its rows have about this many close neighbors at most.
 WAVE_GROWTH = 64
 CUTOFF_SAMPLE_ROWS = 64
@@ -78,6 +81,8 @@ def leader_waves(points: DataFrame, radius: float, width: int) -> Iterator[DataF
         centers = wave.leaders.select("canopy_id", "center")
         candidates = checkpoint(prune(wave.open_rows, centers, radius, width))
         before, remaining = remaining, candidates.count()
+        log.info("radius %g: %d candidates remain after a wave of %d", radius, remaining, size)
+        # Grow when small waves stall, or when a larger one would finish the rest in one task.
         if wave.sparse or remaining > before / 2 or remaining <= limits.MIN_TASK_ROWS:
             size *= WAVE_GROWTH
 

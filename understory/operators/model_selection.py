@@ -80,7 +80,7 @@ def compare_rules(points: DataFrame, start: Centers, radii: Radii) -> DataFrame:
     runs = {rule.name: Run(start.required(), rule=rule) for rule in rules}
     fit(canopied, list(runs.values()))
     rows = [
-        (name, number, step.cost.sum(), step.moved.sum(), (step.n == 0).sum())
+        (name, number, step.cost.sum(), step.shift, (step.n == 0).sum())
         for name, run in runs.items()
         for number, step in enumerate(run.steps, 1)
     ]

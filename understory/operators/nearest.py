@@ -21,9 +21,8 @@ from understory.functions.search import just_below, row_distances
 from understory.functions.text import string_literal
 from understory.functions.vectors import array_of, double_literal, is_vector, norm
 from understory.operators import proximity
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model, load_if_small
 
-Model = Centers | DataFrame
 Matcher = Callable[[DataFrame, Model, int], DataFrame]
 
 ALL_PARTITIONS = 2**31 - 1
@@ -35,7 +34,7 @@ COSINE_TIE = 1e-12
 
 def with_nearest_center(points: DataFrame, model: Model, width: int) -> DataFrame:
     """Add the nearest center's ``cluster_id`` and ``distance``. Without centers, no rows remain."""
-    model = _loaded(model, width)
+    model = load_if_small(model, width)
     if not _is_inline(model):
         matched = proximity.with_neighbors(points, _as_frame(model, points), 1, width)
         nearest = matched.select(*points.columns, F.inline("neighbors"))
@@ -65,7 +64,7 @@ def with_nearest_of_each(
     """One row per point and model with centers, with ``model_name``, from one scan."""
     columns, entries = {}, []
     for name, model in models.items():
-        model, column = _loaded(model, width), f"_label{len(columns)}"
+        model, column = load_if_small(model, width), f"_label{len(columns)}"
         if isinstance(model, DataFrame) or len(model):
             columns[column] = model
             entries.append(f"struct({string_literal(name)} AS model_name, {column}.*)")
@@ -78,7 +77,7 @@ def with_nearest_of_each(
 
 def predict(rows: DataFrame, model: Model, width: int) -> DataFrame:
     """:func:`with_nearest_center` for unchecked rows: a broken vector gets nulls."""
-    model = _loaded(model, width)
+    model = load_if_small(model, width)
     if isinstance(model, Centers):
         model.required()
     stand_in = F.when(F.col("_usable"), F.col("features")).otherwise(F.lit([0.0] * width))
@@ -90,7 +89,7 @@ def predict(rows: DataFrame, model: Model, width: int) -> DataFrame:
 
 def with_two_nearest_centers(points: DataFrame, model: Model, width: int) -> DataFrame:
     """:func:`with_nearest_center`, plus the runner-up's ``second_id`` and ``second_distance``."""
-    model = _loaded(model, width)
+    model = load_if_small(model, width)
     if _is_inline(model):
         ranked = _with_scores(points, model.vectors, _squared_gap).selectExpr(
             "*",
@@ -119,7 +118,7 @@ def with_two_nearest_centers(points: DataFrame, model: Model, width: int) -> Dat
 
 def centers_within(points: DataFrame, model: Model, radius: float, width: int) -> DataFrame:
     """One row per point and center at most ``radius`` apart, without the vectors."""
-    model = _loaded(model, width)
+    model = load_if_small(model, width)
     if not _is_inline(model):
         return proximity.radius_join(points, _as_frame(model, points), radius, width)
     kept = points.drop("features").columns
@@ -132,7 +131,7 @@ def centers_within(points: DataFrame, model: Model, radius: float, width: int) -
 
 def away_from_centers(points: DataFrame, model: Model, radius: float, width: int) -> DataFrame:
     """The points that are at least ``radius`` from every center."""
-    model = _loaded(model, width)
+    model = load_if_small(model, width)
     if not _is_inline(model):
         return proximity.prune(points, _as_frame(model, points), radius, width)
     labeled = with_nearest_center(points, model, width)
@@ -177,11 +176,6 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
-def _loaded(model: Model, width: int) -> Model:
-    centers = model if isinstance(model, Centers) else Centers.if_small(model, width)
-    return model.select("cluster_id", "center") if centers is None else centers
-
-
 def _is_inline(model: Model) -> bool:
     return isinstance(model, Centers) and 0 < model.vectors.size <= limits.INLINE_VALUES
 

@@ -81,6 +81,7 @@ class ShardedCanopies:
 
         A global canopy unites the local canopies whose leaders joined it. Distances are not
         checked again, so a member can lie up to twice the loose radius from its global leader.
+        Collapse equal vectors beforehand, or copies in different shards may end up apart.
         """
         radii, width = self.radii, self.width
         merged = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from understory import limits
-from understory.operators.sizing import broadcast_if_small, busy_groups, cores, task_rows
+from understory.operators.sizing import (
+    broadcast_if_small,
+    broadcast_vectors,
+    busy_groups,
+    cores,
+    task_rows,
+)
 from understory.workspace import checkpoint
 
 MAX_HOT_KEYS = 256
@@ -52,10 +58,13 @@ def salted_join(
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", width: int = 1
 ) -> DataFrame:
-    """Join to a stored table: by broadcast if counting shows it is small, or else with salt."""
-    if lookup.count() <= limits.BROADCAST_ROWS:
+    """Join to a stored table: by broadcast if counting shows it is small, or else with salt.
+
+    ``width`` is that of the vectors in ``lookup``, if it has any.
+    """
+    if lookup.count() <= broadcast_vectors(width):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
 

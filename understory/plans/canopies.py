@@ -73,7 +73,7 @@ def merged_canopy_members(
     per_vector = sharded.with_global_canopies().select("features", "canopy_ids")
     joined = join_by_vector(tables.points(), per_vector)
     pairs = joined.select("id", "features", F.explode("canopy_ids").alias("canopy_id"))
-    members = lookup_join(pairs, leaders, ["canopy_id"]).select(
+    members = lookup_join(pairs, leaders, ["canopy_id"], width=POINT_WIDTH).select(
         "canopy_id",
         F.col("id").alias("point_id"),
         distance("features", "center", POINT_WIDTH).alias("distance"),

@@ -48,7 +48,7 @@ def approx_cluster_radii(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clearly accounts belong to their cluster, under the current and the proposed model."""
     tables = Tables(spark, data_dir)
-    models = {name: tables.centers(name) for name in ("live", "trial")}
+    models = {name: tables.model(name) for name in ("live", "trial")}
     return diagnostics.cluster_silhouettes(tables.points(), models, POINT_WIDTH)
 
 

@@ -23,7 +23,7 @@ def upsert_point_clusters(
     """Keep each account's current cluster: load the accounts, then merge in batches of readings."""
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output)}/current_clusters"
-    current = CurrentClusters(spark, folder, tables.centers("live"))
+    current = CurrentClusters(spark, folder, tables.model("live"), POINT_WIDTH)
     current.load(tables.points())
     current.catch_up(tables.readings(), DELIVERIES)
     return current.table.read()
@@ -41,8 +41,8 @@ def stream_score_readings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Label each arriving reading with model ``live``, exactly once."""
-    tables = Tables(spark, data_dir)
-    job = ReadingScorer(spark, output_folder(spark, output), tables.centers("live"))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    job = ReadingScorer(spark, folder, tables.model("live"), POINT_WIDTH)
     return replay_readings(tables.raw("point_feed"), job)
 
 
@@ -50,8 +50,8 @@ def stream_daily_cluster_stats(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Daily size and cost per cluster by event time, with readings over a day late set aside."""
-    tables = Tables(spark, data_dir)
-    job = DailyClusterStats(spark, output_folder(spark, output), tables.centers("live"))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    job = DailyClusterStats(spark, folder, tables.model("live"), POINT_WIDTH)
     return replay_readings(tables.raw("point_feed"), job)
 
 
@@ -59,8 +59,8 @@ def stream_cluster_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Detect accounts moving to another cluster, correcting the record when readings come late."""
-    tables = Tables(spark, data_dir)
-    job = ClusterChanges(spark, output_folder(spark, output), tables.centers("live"))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    job = ClusterChanges(spark, folder, tables.model("live"), POINT_WIDTH)
     return replay_readings(tables.raw("point_feed"), job)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.operators.centers import Centers
+from understory.operators.centers import Model, load_if_small
 from understory.operators.nearest import with_nearest_center
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.replay import range_ends
@@ -19,8 +19,9 @@ FIRST_LOAD = -(2**63)
 class CurrentClusters:
     """The newest observation of an account wins, so order and replays of batches do not matter."""
 
-    def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
-        self.centers = centers
+    def __init__(self, spark: SparkSession, folder: str, model: Model, width: int) -> None:
+        self.model = load_if_small(model, width)
+        self.width = width
         self.table = IncrementalTable(spark, folder, COLUMNS, _newest, fan_in=4)
 
     def load(self, points: DataFrame) -> None:
@@ -43,7 +44,7 @@ class CurrentClusters:
             pending = readings.where(received > end)
 
     def _labeled(self, rows: DataFrame) -> DataFrame:
-        return with_nearest_center(rows, self.centers, self.centers.width)
+        return with_nearest_center(rows, self.model, self.width)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

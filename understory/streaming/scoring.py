@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from understory.functions.dates import utc_day
 from understory.functions.vectors import is_vector
-from understory.operators.centers import Centers
+from understory.operators.centers import Model, load_if_small
 from understory.operators.features import screen_vectors
 from understory.operators.nearest import with_nearest_center
 from understory.operators.skew import hot_keys, salted_join, with_previous
@@ -19,27 +19,39 @@ from understory.sources.tables import SCHEMAS
 from understory.streaming.job import Ledger, StreamJob
 
 
-class ReadingScorer(StreamJob):
-    """Labels each reading exactly once, however late it comes, and quarantines broken ones."""
+class ScoringJob(StreamJob):
+    """A job that applies one model, which is loaded once unless it is too large to broadcast."""
 
-    def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Model, width: int) -> None:
         super().__init__(spark, folder)
-        self.centers = centers
+        self.model = load_if_small(model, width)
+        self.width = width
+
+    def label(self, batch: DataFrame, *required: str) -> DataFrame:
+        """Label the readings that have a usable vector and all ``required`` columns."""
+        usable = batch.dropna(subset=required).where(is_vector("features", self.width))
+        return with_nearest_center(usable, self.model, self.width)
+
+
+class ReadingScorer(ScoringJob):
+    """Labels each reading exactly once, however late it comes, and quarantines broken ones."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: Model, width: int) -> None:
+        super().__init__(spark, folder, model, width)
         columns = "point_id long, cluster_id long, distance double"
         self.labeled = Ledger(spark, f"{folder}/labeled", columns)
         broken = f"{SCHEMAS['point_feed']}, problem string"
         self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", broken)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        width = self.centers.width
-        usable = screen_vectors(batch, width, partial(self.quarantine.commit, batch_id))
-        self.labeled.admit(with_nearest_center(usable, self.centers, width), batch, batch_id)
+        usable = screen_vectors(batch, self.width, partial(self.quarantine.commit, batch_id))
+        self.labeled.admit(with_nearest_center(usable, self.model, self.width), batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.labeled.read().select("reading_id", "point_id", "cluster_id", "distance")
 
 
-class DailyClusterStats(StreamJob):
+class DailyClusterStats(ScoringJob):
     """Size and cost per day of observation and cluster.
 
     A reading is late by its own two timestamps, not by what the stream happened to see before it.
@@ -50,11 +62,11 @@ class DailyClusterStats(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        centers: Centers,
+        model: Model,
+        width: int,
         allowed_delay: timedelta = timedelta(hours=24),
     ) -> None:
-        super().__init__(spark, folder)
-        self.centers = centers
+        super().__init__(spark, folder, model, width)
         self.allowed_micros = allowed_delay // timedelta(microseconds=1)
         details = "observed_at timestamp, received_at timestamp, cluster_id long, distance double"
         figures = "observed_day date, cluster_id long, n long, cost double, n_late long"
@@ -63,7 +75,7 @@ class DailyClusterStats(StreamJob):
         self.stats = IncrementalTable(spark, f"{folder}/stats", figures, _add_up_days)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.seen.admit(_labeled(batch, self.centers, "observed_at"), batch, batch_id)
+        new = self.seen.admit(self.label(batch, "observed_at"), batch, batch_id)
         late = F.unix_micros("received_at") - F.unix_micros("observed_at") > self.allowed_micros
         self.late.commit(batch_id, new.where(late))
         counted = new.select(
@@ -79,23 +91,22 @@ class DailyClusterStats(StreamJob):
         return self.stats.read()
 
 
-class ClusterChanges(StreamJob):
+class ClusterChanges(ScoringJob):
     """Records each reading that puts its account in another cluster than the reading before.
 
     A late reading can fall between two stored ones. The verdict on its successor is then issued
     anew, and replaces or withdraws the stored one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, centers: Centers) -> None:
-        super().__init__(spark, folder)
-        self.centers = centers
+    def __init__(self, spark: SparkSession, folder: str, model: Model, width: int) -> None:
+        super().__init__(spark, folder, model, width)
         reading = "point_id long, observed_at timestamp"
         verdict = f"reading_id long, {reading}, from_id long, to_id long, batch_id long"
         self.history = Ledger(spark, f"{folder}/history", reading, "cluster_id long")
         self.changes = IncrementalTable(spark, f"{folder}/changes", verdict, _latest_verdicts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        labeled = _labeled(batch, self.centers, "point_id", "observed_at")
+        labeled = self.label(batch, "point_id", "observed_at")
         new = self.history.admit(labeled, batch, batch_id)
         order, carried = ["observed_at", "reading_id"], ["cluster_id", "batch_id"]
 
@@ -120,11 +131,6 @@ class ClusterChanges(StreamJob):
         return self.changes.read().where("from_id <> to_id").drop("batch_id")
 
 
-def _labeled(batch: DataFrame, centers: Centers, *required: str) -> DataFrame:
-    usable = batch.dropna(subset=required).where(is_vector("features", centers.width))
-    return with_nearest_center(usable, centers, centers.width)
-
-
 def _add_up_days(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n", "cost", "n_late"))
     return rows.groupBy("observed_day", "cluster_id").agg(*sums)
