@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understory.functions import vectors
-from understory.operators.skew import salted_join
+from understory.operators.skew import lookup_join, salted_join
 from understory.sources.folders import write_table
+from understory.workspace import checkpoint
 
 # Where bad rows go: the path of a table, or a function that takes them. None is the strict mode,
 # in which the first bad row fails whichever job reads it.
