@@ -22,9 +22,9 @@ RADII = Radii(6, 5.5)
 START = Centers.numbered([[0], [4]])
 
 
-def by_shortcut(spark, values, start=START, radii=RADII):
-    run = Run(start, rule=FirstShared())
-    fit(with_canopy_ids(points_frame(spark, values), radii, 1), [run])
+def by_shortcut(spark, values):
+    run = Run(START, rule=FirstShared())
+    fit(with_canopy_ids(points_frame(spark, values), RADII, 1), [run])
     return summary(run)
 
 
@@ -48,9 +48,12 @@ def test_an_empty_cluster_stays_in_its_canopy(spark):
     ]
 
 
-def test_a_mean_that_lands_on_a_point_is_back_in_a_canopy(spark):
-    found = by_shortcut(spark, [0, 1, 2, 4, 5], Centers.numbered([[0.5], [4.25]]))
-    assert [sizes for sizes, *_ in found[:2]] == [[3, 2], [5, 0]]
+def test_a_mean_that_lands_on_a_point_is_back_in_a_canopy_for_every_run(spark):
+    rule = FirstShared()
+    runs = [Run(Centers.numbered([[first], [4.25]]), 2, rule=rule) for first in (0.5, 0.75)]
+    fit(with_canopy_ids(points_frame(spark, [0, 1, 2, 4, 5]), RADII, 1), runs)
+    for run in runs:
+        assert [step.n.tolist() for step in run.steps] == [[3, 2], [5, 0]]
 
 
 def test_losing_the_cached_points_between_iterations_changes_nothing(spark):

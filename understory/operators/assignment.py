@@ -53,9 +53,12 @@ class Nearest:
     # What the rule reads besides the features.
     columns: tuple[str, ...] = ()
 
-    def prepare(self, points: DataFrame, centers: np.ndarray) -> bool:
-        """Look up what the rule must know about these centers; true if anything was new."""
-        return False
+    def knows(self, centers: np.ndarray) -> bool:
+        """Whether the rule has looked up all it needs about these centers."""
+        return True
+
+    def prepare(self, points: DataFrame, centers: np.ndarray) -> None:
+        """Look up what the rule must know about these centers."""
 
     def columns_for(self, centers: np.ndarray) -> tuple[str, ...]:
         """Which of its ``columns`` the rule needs for these centers."""
@@ -85,14 +88,16 @@ class FirstShared(Nearest):
         self.columns = (column,)
         self._canopies_of: dict[tuple[float, ...], list] = {}
 
-    def prepare(self, points: DataFrame, centers: np.ndarray) -> bool:
-        unknown = {tuple(center) for center in centers.tolist()} - self._canopies_of.keys()
-        if unknown:
-            members = points_equal_to(points, np.array(sorted(unknown)))
-            found = members.select("features", *self.columns).distinct().collect()
-            self._canopies_of |= {center: [] for center in unknown}
-            self._canopies_of |= {tuple(vector): canopies for vector, canopies in found}
-        return bool(unknown)
+    def knows(self, centers: np.ndarray) -> bool:
+        return all(tuple(center) in self._canopies_of for center in centers.tolist())
+
+    def prepare(self, points: DataFrame, centers: np.ndarray) -> None:
+        if self.knows(centers):
+            return
+        # Equal vectors share their canopies, so this is at most one row per center.
+        members = points_equal_to(points, centers).select("features", *self.columns).distinct()
+        self._canopies_of |= {tuple(center): [] for center in centers.tolist()}
+        self._canopies_of |= {tuple(vector): canopies for vector, canopies in members.collect()}
 
     def columns_for(self, centers: np.ndarray) -> tuple[str, ...]:
         return self.columns if self._first_centers(centers) else ()

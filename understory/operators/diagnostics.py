@@ -66,8 +66,8 @@ def cluster_profiles(labeled: DataFrame, width: int) -> DataFrame:
 def cluster_exemplars(labeled: DataFrame, count: int, width: int) -> DataFrame:
     """The ``count`` distinct vectors nearest each center, exactly, with their ``rank``.
 
-    What ``count`` different distances of a sample reach, the best of all points reach too. So only
-    the few points within that bound are shuffled, instead of the whole table.
+    The best of all points are no farther out than the best of any sample. So a sample sets a bound,
+    and only the few points within it are shuffled instead of the whole table.
     """
     of_cluster = Window.partitionBy("cluster_id")
     seen = labeled.sample(BOUND_SAMPLE, seed=0).select("cluster_id", "distance").distinct()

@@ -170,10 +170,12 @@ def advance(points: DataFrame, runs: Sequence[Run]) -> None:
     # A mean hardly ever equals a point, so a pass assumes that moved centers are in no canopy. If
     # it meets such a point after all, the rule looks that center up and the pass is repeated.
     while runs:
-        repeat = []
-        for run, totals in zip(runs, measure(points, runs)):
-            if run.rule.prepare(points, run.centers.vectors[totals.equalled > 0]):
-                repeat.append(run)
+        found = dict(zip(runs, measure(points, runs)))
+        equalled = {run: run.centers.vectors[found[run].equalled > 0] for run in runs}
+        repeat = [run for run in runs if not run.rule.knows(equalled[run])]
+        for run, totals in found.items():
+            if run in repeat:
+                run.rule.prepare(points, equalled[run])
             else:
                 run.record(totals)
                 step = run.steps[-1]
