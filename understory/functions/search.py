@@ -30,7 +30,12 @@ class Pairs(NamedTuple):
         return cls(*map(np.concatenate, zip(nothing, *parts)))
 
     def select(self, which: np.ndarray) -> Pairs:
-        return Pairs(self.rows[which], self.targets[which], self.distances[which])
+        """The matches at some positions, or where a mask is true."""
+        if which.dtype == bool:
+            if which.all():
+                return self
+            which = np.flatnonzero(which)
+        return Pairs(*(column.take(which) for column in self))
 
     def nearest(self, count: int) -> Pairs:
         """Each row's ``count`` best matches, ordered by row, distance and target."""
@@ -181,14 +186,14 @@ class _Block:
                 bound = np.minimum(bound, _score_to_beat(scores, count))
             keep = scores <= bound + errors[part]
             keep[:, np.isinf(errors[part])] = True
-            columns, own = np.divmod(np.flatnonzero(keep), scores.shape[1])
-            shortlist.append((own + first, columns))
+            cells = np.flatnonzero(keep)
+            columns = cells // scores.shape[1]
+            shortlist.append((first + cells - columns * scores.shape[1], columns))
 
         own, columns = map(np.concatenate, zip(*shortlist))
         distances = row_distances(vectors.take(own, axis=0), self.targets.take(columns, axis=0))
         found = Pairs(rows.take(own), self.members.take(columns), distances)
-        within = distances <= limits.take(own)
-        return found if within.all() else found.select(within)
+        return found.select(distances <= limits.take(own))
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

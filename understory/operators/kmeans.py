@@ -229,11 +229,12 @@ def tally(run: Run) -> Callable[[pa.RecordBatch, np.ndarray], np.ndarray]:
             chosen = batch[only].to_numpy(zero_copy_only=False)
             batch, vectors = batch.filter(chosen), vectors[chosen]
         places, distances, _, equalled = assign(batch, vectors)
-        weights = batch[weight].to_numpy().astype(np.float64) if weight else np.ones(len(batch))
-        counts = [np.bincount(places, None, k), np.bincount(places, weights, k)]
-        figures = (distances, distances * distances, *vectors.T)
-        sums = [np.bincount(places, weights * figure, k) for figure in figures]
-        return np.vstack([*counts, np.bincount(equalled, None, k), *sums])
+        figures = np.empty((3 + vectors.shape[1], len(batch)))
+        figures[0], figures[1], figures[2], figures[3:] = 1, distances, distances**2, vectors.T
+        if weight:
+            figures *= batch[weight].to_numpy()
+        n, *sums = (np.bincount(places, figure, k) for figure in figures)
+        return np.vstack([np.bincount(places, None, k), n, np.bincount(equalled, None, k), *sums])
 
     return add_up
 

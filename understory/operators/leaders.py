@@ -39,7 +39,8 @@ CUTOFF_SAMPLE_ROWS = 64
 HALOS_IN_RADII = (5.0, 1.01)
 MAX_HALO_COPIES = 6
 
-DIRECT_SCAN_ROWS = 128
+# A run of rows is scanned directly once all its differences amount to no more numbers than this.
+DIRECT_SCAN_VALUES = 32_768
 
 
 class Wave(NamedTuple):
@@ -110,12 +111,13 @@ def _scan(
     but cannot lead, and it passes its doubt on to its later neighbors.
     """
     limit = just_below(radius)
-    if len(rows) <= DIRECT_SCAN_ROWS:
+    if len(rows) * (len(rows) - 1) * vectors.shape[1] <= DIRECT_SCAN_VALUES:
         close = np.triu(row_distances(vectors[rows, None], vectors[None, rows]) <= limit, 1)
         struck, doubt = np.zeros(len(rows), bool), doubtful[rows]
         for row in np.flatnonzero(close.any(axis=1)):
             if not struck[row]:
-                (doubt if doubt[row] else struck)[close[row]] = True
+                passed_on = doubt if doubt[row] else struck
+                passed_on[close[row]] = True
         return rows[~struck & ~doubt], rows[~struck & doubt]
 
     early, late = np.split(rows, [len(rows) // 2])

@@ -30,7 +30,7 @@ LOG_COLUMNS = (
 
 
 class ModelInUse(NamedTuple):
-    """A model, and the mean squared distance it had on the first batch it was measured on."""
+    """A model, and the mean squared distance that its fit on later batches is held against."""
 
     version: int
     centers: Centers
@@ -38,7 +38,7 @@ class ModelInUse(NamedTuple):
 
 
 class DriftRetraining(StreamJob):
-    """Measures each batch's fit, and retrains once it is ``tolerance`` times worse than at first.
+    """Measures each batch's fit, and retrains once it is ``tolerance`` times the baseline.
 
     Retraining uses the readings of the last ``memory``, both from the current centers and from
     fresh starts. The best result inherits the cluster numbers, and takes over if it fits the batch
@@ -66,13 +66,18 @@ class DriftRetraining(StreamJob):
         version, centers, baseline = self.model_in_use(before=batch_id)
         usable = batch.where(is_vector("features", centers.width))
         new = self.readings.admit(usable, batch, batch_id)
-        (before,) = (after,) = score(new, [centers])
-        if not before.totals.n.any():
+        (before,) = score(new, [centers])
+        size = before.totals.n.sum()
+        if not size:
             return
-        drifted = baseline is not None and _mean_cost(before) > self.tolerance * baseline
-        if drifted and before.totals.n.sum() >= len(centers):
+        after = before
+        if baseline is None:
+            baseline = _mean_cost(before)
+        elif _mean_cost(before) > self.tolerance * baseline and size >= len(centers):
             (candidate,) = score(new, [self._retrain(new, centers, batch_id)])
             after = min(before, candidate, key=_mean_cost)
+            # Even if retraining did not help, it is not tried again until the fit worsens anew.
+            baseline = _mean_cost(after)
         retrained = after is not before
         entry = after.centers.to_frame(
             self.spark,
@@ -81,7 +86,7 @@ class DriftRetraining(StreamJob):
             retrained=retrained,
             cost_before=_mean_cost(before),
             cost_after=_mean_cost(after),
-            baseline=_mean_cost(after) if retrained or baseline is None else baseline,
+            baseline=baseline,
             n=after.totals.n,
         )
         self.log.commit(batch_id, entry.coalesce(1))
