@@ -56,6 +56,12 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, path))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume, for other libraries to use."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, or none if it does not exist."""
     files, folder = _locate(spark, path)
