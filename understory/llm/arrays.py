@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Texts are worked on in blocks of about this size, so that temporary arrays stay in cache.
 BLOCK_BYTES = 1 << 18
@@ -118,7 +120,25 @@ def list_array(parts: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a Spark schema. Parsing needs the session, so call this outside tasks."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def batch_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of batches, as tuples of Python values."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def rows_to_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """The inverse of :func:`batch_rows`."""
+    return pa.record_batch([[row[at] for row in rows] for at in range(len(schema))], schema=schema)
+
+
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """The groups of a partition that is sorted by numeric ``keys``, one in memory at a time."""
 
     def slices() -> Iterator[tuple[list, pa.RecordBatch]]:

@@ -37,15 +37,23 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def with_results(docs: DataFrame, results: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Set ``columns``, which may use ``row`` and the document's row of ``results``, if any.
-
-    The results are far smaller than the texts, so they are hashed and the texts are not sorted.
-    """
+    """Set ``columns``, which may use ``row`` and the document's row of ``results``, if any."""
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)
-    joined = boxed(docs).join(results.hint("shuffle_hash"), KEY, "left")
-    return joined.select(row.alias("row")).select("row.*")
+    return _beside(docs, results).select(row.alias("row")).select("row.*")
+
+
+def with_spans_cut(docs: DataFrame, cuts: DataFrame, remainder: Column) -> DataFrame:
+    """Replace the text of each document that has ``spans`` in ``cuts``; if blank, drop the row."""
+    rows = _beside(docs, cuts).select("row", "spans", F.explode(F.array(remainder)).alias("left"))
+    kept = rows.where(F.isnull("spans") | F.col("left").rlike(r"\S"))
+    return kept.select(F.col("row").withField("text", F.col("left")).alias("row")).select("row.*")
+
+
+def _beside(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """The results are smaller than the texts, so they are hashed and the texts are not sorted."""
+    return boxed(docs).join(results.hint("shuffle_hash"), KEY, "left")
 
 
 def _key() -> list[Column]:

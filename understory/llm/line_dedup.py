@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from understory.llm.documents import KEY, keyed, text_or_empty, with_results
+from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
 from understory.llm.frames import merged_spans, settled
 from understory.llm.suffix_array import PLACE, block_size, suffix_array, with_intervals
 
@@ -27,17 +27,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     have no lines and stay as they are. Ids, repeated rows and other columns follow
     :mod:`understory.llm.documents`, so a row that is listed twice does not repeat itself.
     """
-    if min_lines < 1:
-        raise ValueError(f"min_lines must be at least 1, got {min_lines}")
-    lines = settled(_recurring_stretches(docs, min_lines))
-    suffixes = settled(suffix_array(lines).join(lines.drop("symbol"), PLACE))
+    suffixes = _sorted_suffixes(docs, min_lines)
     later = _later_copies(suffixes, min_lines)
-    results = _maximal_runs(suffixes, min_lines).join(merged_spans(later, KEY), KEY, "left")
+    results = _maximal_runs(suffixes, min_lines).join(later, KEY, "left")
 
     text, removed = F.col("row.text"), F.coalesce("spans", F.array())
     n_lines = F.when(text_or_empty(text) == "", 0).otherwise(F.size(_lines(text)))
     columns = {
-        "kept_text": F.when(F.isnull("spans"), text).otherwise(_without(text, F.col("spans"))),
+        "kept_text": _remaining_text(),
         "n_lines": n_lines,
         "n_removed_lines": F.aggregate(removed, F.lit(0), lambda n, run: n + run.end - run.start),
         "removed_runs": removed,
@@ -46,6 +43,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return with_results(docs, settled(results), columns)
 
 
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """The same columns, with the runs of :func:`remove_repeated_lines` deleted from ``text``.
+
+    A document that this leaves blank is dropped.
+    """
+    later = _later_copies(_sorted_suffixes(docs, min_lines), min_lines)
+    return with_spans_cut(docs, later, _remaining_text())
+
+
+def _sorted_suffixes(docs: DataFrame, min_lines: int) -> DataFrame:
+    if min_lines < 1:
+        raise ValueError(f"min_lines must be at least 1, got {min_lines}")
+    lines = settled(_recurring_stretches(docs, min_lines))
+    return settled(suffix_array(lines).join(lines.drop("symbol"), PLACE))
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
@@ -82,12 +95,12 @@ def _recurring_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """The shortest runs that are not the first of their interval; longer ones are made of them."""
+    """Per document, the ``spans`` covered by runs that are not the first of their interval."""
     placed = with_intervals(suffixes, min_lines, block_size(suffixes.count()))
     placed = settled(placed.select("interval", F.struct(*KEY, "line").alias("place"), "end"))
     firsts = placed.groupBy("interval").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     later = placed.join(settled(firsts.where("n > 1")), "interval").where("place <> first")
-    return later.selectExpr("place.id", "place.tag", "place.line AS start", "end")
+    return merged_spans(later.selectExpr("place.*", "place.line AS start", "end"), KEY)
 
 
 def _maximal_runs(suffixes: DataFrame, min_lines: int) -> DataFrame:
@@ -102,8 +115,8 @@ def _maximal_runs(suffixes: DataFrame, min_lines: int) -> DataFrame:
     return runs.groupBy(*KEY).agg(listed.alias("runs"))
 
 
-def _without(text: Column, runs: Column) -> Column:
-    """The text without these runs of lines."""
+def _remaining_text() -> Column:
+    text, runs = F.col("row.text"), F.col("spans")
 
     def remainder(lines: Column) -> Column:
         starts = F.array_prepend(runs["end"], 0)
@@ -112,4 +125,4 @@ def _without(text: Column, runs: Column) -> Column:
         return F.array_join(F.flatten(kept), "\n")
 
     # As the element of an array, the text is split once and not once per run.
-    return F.transform(F.array(_lines(text)), remainder)[0]
+    return F.when(runs.isNull(), text).otherwise(F.transform(F.array(_lines(text)), remainder)[0])

@@ -25,11 +25,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understory.llm.arrays import GOLDEN, LOW_BYTES, TextBlock, sliding_min, text_blocks
-from understory.llm.documents import KEY, keyed, text_or_empty, with_results
+from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
 from understory.llm.frames import merged_spans, settled
 from understory.llm.suffix_buckets import FINDINGS, RUN_SCHEMA, RUNS, match_bucket
 from understory.llm.suffix_runs import front_code
@@ -70,11 +70,20 @@ def remove_repeated_bytes(
         "n_bytes": F.octet_length(text_or_empty(text)).cast("long"),
         "removed_spans": F.coalesce(spans, F.array()),
         "kept_bytes": F.coalesce(F.arrow_udf(_kept_bytes, "binary")(touched, spans), whole),
-        "kept_text": F.coalesce(F.arrow_udf(_kept_text, "string")(touched, spans), text),
+        "kept_text": _remaining_text(),
     }
     return with_results(docs, _repeated_spans(docs, min_bytes, keep_first), columns)
 
 
+def without_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """The same columns, with the later copies of :func:`remove_repeated_bytes` cut out of ``text``.
+
+    A document that this leaves blank is dropped.
+    """
+    cuts = _repeated_spans(docs, min_bytes, keep_first=True)
+    return with_spans_cut(docs, cuts, _remaining_text())
+
+
 @dataclass(frozen=True)
 class _Sort:
     """One sort of the suffixes that windows of ``length`` bytes pick within ``reach``."""
@@ -186,6 +195,12 @@ def _suffixes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple
                 yield int(route) % buckets, suffix, context, *origin
 
 
+def _remaining_text() -> Column:
+    """Only texts that lose something are sent to Python."""
+    touched = F.when(F.isnotnull("spans"), F.col("row.text").cast("binary"))
+    return F.coalesce(F.arrow_udf(_kept_text, "string")(touched, "spans"), "row.text")
+
+
 def _remainders(contents: pa.Array, spans: pa.Array) -> Iterator[list[bytes] | None]:
     for content, removed in zip(contents.to_pylist(), spans.to_pylist()):
         if removed is None:
