@@ -5,13 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from understory.llm import warc
+from understory.llm.documents import text_or_empty
+from understory.llm.frames import settled
 from understory.llm.line_dedup import remove_repeated_lines
+from understory.llm.near_dedup import near_duplicate_classes
+from understory.llm.neighbors import ForestIndex
 from understory.llm.packing import ID_TYPE, Limits, pack_examples
+from understory.llm.perspectives import rotate_perspectives
+from understory.llm.quality import QualityModel, QualitySettings, train_quality_model
+from understory.llm.sentence_pieces import PieceCodec
 from understory.llm.substring_dedup import remove_repeated_bytes
 from understory.llm.tables import read_corpus, tokenizer_file
+from understory.workspace import output_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 SEQUENCE_LIMITS = Limits(tokens=1_024, segments=64, loss_tokens=1_024, fill_gaps_from=8)
+# The only metadata is a document's size class: its language and source must not sway its score.
+QUALITY_SETTINGS = QualitySettings(metadata=("floor(log2(nvl(length(text), 0) + 1))",))
+HELD_OUT = "(crc32(string(doc_id)) % 3 = 1) IS TRUE"
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all the others."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return ForestIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +46,42 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that the corpus had before."""
-    cleaned = remove_repeated_lines(read_corpus(spark, data_dir, "documents"), min_lines=2)
-    return cleaned.selectExpr(
-        "doc_id", "kept_text AS text", "n_lines", "n_removed_lines", "removed_runs", "repeated_runs"
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """A classifier for ``docs``, learned from the labels of the ids that are not held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return train_quality_model(docs, labels, QUALITY_SETTINGS)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. A third of the ids are ``held_out``, to judge the model by."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = quality_model(spark, docs, data_dir).score(docs)
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training example for each of its speakers, with its loss mask."""
+    return rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the pages as WARC files, read every record back, and say how each page is stored."""
+    index = warc.write_archive(read_corpus(spark, data_dir, "pages"), output_folder(spark, output))
+    records = warc.read_records(index).withColumn("payload_bytes", F.length("payload").cast("long"))
+    described = settled(records.drop("url", "date", "payload"))
+    return warc.with_originals(described, "page_id", "payload_bytes").selectExpr(
+        "page_id",
+        "coalesce(payload_bytes, original.payload_bytes) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
     )
 
 
@@ -44,3 +94,25 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None =
     return sequences.select("sequence_id", "ids", F.inline("pieces")).selectExpr(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
+
+
+def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of two or more lines that the corpus had before."""
+    cleaned = remove_repeated_lines(read_corpus(spark, data_dir, "documents"), min_lines=2)
+    return cleaned.selectExpr(
+        "doc_id", "kept_text AS text", "n_lines", "n_removed_lines", "removed_runs", "repeated_runs"
+    )
+
+
+def encode_sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    codec = PieceCodec(spark, tokenizer_file(SENTENCEPIECE_FILE, tokenizers))
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return codec.encode(docs).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (codec.decode("ids") == text_or_empty()).alias("round_trip"),
+        "ids",
+    )
