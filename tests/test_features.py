@@ -1,6 +1,7 @@
 """Reading files and metadata, and preparing vectors."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,10 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, tmp_path):
         write_table(spark.range(5).where("raise_error('midway') IS NULL"), str(tmp_path))
     assert tuples(read_table(spark, str(tmp_path))) == [(0,), (1,)]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_other_readers_see_each_row_once_after_a_rerun(spark, tmp_path):
+    for size in (5, 3, 2):
+        write_table(spark.range(size), str(tmp_path))
+    assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == [0, 1]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2

@@ -2,12 +2,14 @@
 
 Each write goes to a new numbered folder under the output's path, and the output is the latest one
 that is complete. So a rerun replaces it in one step, a failed run leaves it as it was, and a
-mistyped path destroys no data. Superseded folders are left to the storage's retention rules.
+mistyped path destroys no data. Superseded folders are kept under a name that starts with an
+underscore, which Spark, Hive and Arrow skip, so that their readers see each row once too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -17,15 +19,25 @@ VERSION = re.compile(r"v\d{6}")
 
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
     """Make what ``writer`` writes the new content of ``path``, and return the folder it is in."""
-    versions = _versions(spark, path)
-    folder = f"{path}/v{int(versions[0][1:]) + 1 if versions else 1:06d}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    return publish_with(spark, writer.save, path)
+
+
+def publish_with(spark: SparkSession, save: Callable[[str], None], path: str) -> str:
+    """:func:`publish` for anything that can ``save`` itself in a new folder."""
+    names = children(spark, path)
+    used = [int(name[-6:]) for name in names if VERSION.fullmatch(name.removeprefix("_"))]
+    folder = f"{path}/v{max(used, default=0) + 1:06d}"
+    save(folder)
+    files, marker = _locate(spark, f"{folder}/_SUCCESS")
+    files.createNewFile(marker)
+    for superseded in filter(VERSION.fullmatch, names):
+        move(spark, f"{path}/{superseded}", f"{path}/_{superseded}")
     return folder
 
 
 def published(spark: SparkSession, path: str) -> str | None:
     """The folder with the current content of ``path``, or None if no write has completed."""
-    for version in _versions(spark, path):
+    for version in sorted(filter(VERSION.fullmatch, children(spark, path)), reverse=True):
         files, marker = _locate(spark, f"{path}/{version}/_SUCCESS")
         if files.exists(marker):
             return f"{path}/{version}"
@@ -77,10 +89,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return sorted(filter(VERSION.fullmatch, children(spark, path)), reverse=True)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path object for ``path``, so that any cluster storage works."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
