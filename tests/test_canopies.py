@@ -84,8 +84,8 @@ def test_stored_canopies_grow_by_generation_and_ignore_repeats(spark, tmp_path):
     store = CanopyStore(spark, str(tmp_path), Radii(5, 2), 1)
     store.build(points_frame(spark, [0, 1, 10]))
     for _ in range(2):
-        store.extend(points_frame(spark, [4, 5, 10]), generation=1)
-    store.extend(points_frame(spark, [4, 5, 10, 30]), generation=2)
+        store.extend(points_frame(spark, [4, 5, 10]))
+    store.extend(points_frame(spark, [4, 5, 10, 30]))
     leaders = [(0, 0, [0]), (0, 2, [10]), (1, 0, [4]), (2, 3, [30])]
     members = [(0, 1, 0, 0), (1, 0, 0, 5), (1, 0, 2, 5), (1, 1, 0, 1), (2, 0, 2, 0), (3, 2, 3, 0)]
     assert tuples(store.leaders.read()) == leaders

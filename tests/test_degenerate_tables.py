@@ -13,13 +13,13 @@ from understory import plans
 def run_without(spark, data_dir, tmp_path):
     """Run a job with the rows of one table removed: all, or all but those that meet ``keep``."""
 
-    def run(name, table, keep=pc.scalar(False)):
+    def run(name, table, keep=pc.scalar(False), *output):
         for source in Path(data_dir).glob("*.parquet"):
             if source.stem == table:
                 pq.write_table(pq.read_table(source).filter(keep), tmp_path / source.name)
             else:
                 (tmp_path / source.name).symlink_to(source)
-        return plans.jobs()[name](spark, str(tmp_path)).collect()
+        return plans.jobs()[name](spark, str(tmp_path), *output).collect()
 
     return run
 
@@ -64,3 +64,11 @@ def test_too_few_users_cannot_be_segmented(run_without):
 def test_without_hubs_homes_keep_their_rows(run_without):
     rows = run_without("place_nearest_hub", "places", keep=pc.field("kind") == "home")
     assert {row[1:] for row in rows} == {(None, None)}
+
+
+def test_canopies_are_extended_again_when_the_feed_has_grown(run_without, run_job, data, tmp_path):
+    ids, output = data.readings().ids, f"{tmp_path}/output"
+    run_without("extend_canopies", "point_feed", pc.field("reading_id") > ids[99], output)
+    grown = run_job("extend_canopies", output)
+    assert {row["reading_id"] for row in grown} == set(ids)
+    assert len(run_job("extend_canopies", output)) == len(grown)

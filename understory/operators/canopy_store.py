@@ -20,7 +20,7 @@ class CanopyStore:
     """Leaders in generations: 0 from the first table, and a later one from each extension.
 
     Leaders are ordered by generation and then by id, so those already stored never change.
-    Repeating a generation adds nothing.
+    An arrival whose id has memberships already adds nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, radii: Radii, width: int) -> None:
@@ -34,11 +34,12 @@ class CanopyStore:
         if self.leaders.last_batch() is None:
             self._open_canopies(points, 0)
 
-    def extend(self, arrivals: DataFrame, generation: int) -> None:
+    def extend(self, arrivals: DataFrame) -> None:
         """Open canopies for the arrivals far from all stored leaders, and store all memberships."""
-        if generation <= (self.members.last_batch() or 0):
-            return
         new = checkpoint(arrivals.join(self.members.read(), "id", "left_anti"))
+        if new.isEmpty():
+            return
+        generation = (self.leaders.last_batch() or 0) + 1
         far = prune(new, self._ordered(generation), self.radii.t2, self.width)
         self._open_canopies(far, generation)
         joined = canopy_members(new, self._ordered(generation + 1), self.radii, self.width)

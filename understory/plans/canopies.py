@@ -113,7 +113,7 @@ def extend_canopies(spark: SparkSession, data_dir: str, output: str | None = Non
     store = CanopyStore(spark, output_folder(spark, output), ACCOUNT_RADII, POINT_WIDTH)
     store.build(tables.points())
     readings = tables.readings().selectExpr("reading_id AS id", "features")
-    store.extend(readings.dropDuplicates(["id"]), generation=1)
+    store.extend(readings.dropDuplicates(["id"]))
     return store.members.read().selectExpr(
         "id AS reading_id", "generation > 0 AS is_new", "canopy_id", "distance"
     )
