@@ -1,5 +1,6 @@
 """Streaming jobs do not depend on batch cuts, arrival order, repeated deliveries or crashes."""
 
+import itertools
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -17,7 +18,7 @@ from understory.streaming.current_clusters import CurrentClusters
 from understory.streaming.daily_kmeans import DailyKMeans
 from understory.streaming.ingest import PointIngest
 from understory.streaming.job import reading_stream
-from understory.streaming.replay import replay_files
+from understory.streaming.replay import replay_files, replay_readings
 from understory.streaming.retraining import DriftRetraining, inherit_numbers
 from understory.streaming.scoring import ClusterChanges, DailyClusterStats, ReadingScorer
 
@@ -54,7 +55,8 @@ def test_a_table_shows_only_complete_batches_and_applies_each_once(spark, tmp_pa
 
 def test_a_reading_is_scored_once_however_late_it_is_repeated(spark, tmp_path):
     job, old = ReadingScorer(spark, str(tmp_path), CENTERS, width=1), reading(1, 2)
-    batches = [[old, old], [reading(2, 9, 900), reading(3, np.nan)], [], [old, reading(4, 5, -900)]]
+    broken, late = reading(3, np.nan), reading(4, 5, -900)
+    batches = [[old, old], [reading(2, 9, 900), broken, broken], [], [old, late, broken]]
     for batch_id in (0, 1, 1, 2, 3):
         job.process(feed(spark, batches[batch_id]), batch_id)
     assert tuples(job.result()) == [(1, 1, 0, 2), (2, 1, 1, 1), (4, 1, 0, 5)]
@@ -90,6 +92,16 @@ def test_a_late_reading_withdraws_and_adds_changes(spark, tmp_path):
     assert changes_after(1, late) == [(3, 0, 1), (4, 0, 1), (5, 1, 0)]
 
 
+def test_a_batch_in_time_order_reads_no_old_verdicts(spark, tmp_path, monkeypatch):
+    job = ClusterChanges(spark, str(tmp_path), CENTERS, width=1)
+    with monkeypatch.context() as patched:
+        patched.setattr(job.verdicts, "read", None)
+        for hour, value in enumerate([0, 10, 10], 1):
+            job.process(feed(spark, [reading(hour, value, hour)]), hour)
+    job.process(feed(spark, [reading(9, 10, 0, 99)]), 4)
+    assert tuples(job.result().select("reading_id", "from_id", "to_id")) == [(1, 1, 0), (2, 0, 1)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_days_may_be_split_and_out_of_order(spark, tmp_path, order):
     values = np.random.default_rng(14).uniform(0, 10, 18)
@@ -127,9 +139,31 @@ def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
     assert tuples(found) == [(0, 0, None), (1, 1, 1), (5, 0, 3)]
 
 
-def test_a_repeated_backfill_delivers_only_new_files(spark, tmp_path):
+def test_batches_give_one_table_in_any_order(spark, tmp_path):
+    batches = [[reading(1, 10, 1), reading(2, 10, 1, account=7)], [reading(3, 9, 5, account=0)]]
+    for number, order in enumerate(itertools.permutations(batches)):
+        current = CurrentClusters(spark, f"{tmp_path}/{number}", CENTERS, width=1)
+        current.load(points_frame(spark, [0, 0]))
+        current.merge(feed(spark, order[0]))
+        for _ in range(2):
+            current.catch_up(feed(spark, order[0] + order[1]), batches=1)
+        found = current.table.read().select("point_id", "reading_id")
+        assert tuples(found) == [(0, 3), (1, 1), (7, 2)] and current.table.last_batch() == 2
+
+
+def test_a_repeated_backfill_delivers_readings_received_long_ago(spark, tmp_path):
+    readings = [reading(1, 2, 50), reading(2, 9, 50), reading(3, 4, 0)]
+    for known in (readings[:1], readings, readings):
+        job = ReadingScorer(spark, str(tmp_path), CENTERS, width=1)
+        result = replay_readings(feed(spark, known), job, deliveries=1)
+    assert tuples(result.select("reading_id")) == [(1,), (2,), (3,)]
+    assert len(list((tmp_path / "inbox").iterdir())) == 2
+
+
+@pytest.mark.parametrize("first", [slice(0, 2), slice(2, 4)])
+def test_a_repeated_backfill_delivers_exactly_the_new_lines(spark, tmp_path, first):
     lines = [(1, 0, "1.50"), (1, 1, "x"), (2, 0, "1.5e0"), (3, 0, "-0"), (3, 1, "0")]
-    for known in (lines[:2], lines, lines):
+    for known in (lines[first], lines, lines):
         table = small_frame(spark, known, SCHEMAS["tsv_lines"])
         job = PointIngest(spark, str(tmp_path), width=1)
         result = replay_files(table, job, deliveries=1)

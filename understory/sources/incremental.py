@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +41,8 @@ class IncrementalTable:
     A batch normally stores just its own rows. Whenever ``fan_in`` parts of one size would pile up,
     it stores them merged instead. So the table is never rewritten for a small batch, and both the
     parts to read and the times a row is rewritten grow only with the logarithm of its batches.
+
+    The folder is listed once, so open the table anew to see what another instance has committed.
     """
 
     def __init__(
@@ -75,6 +81,12 @@ class IncrementalTable:
             rows = self.merge(self._scan(absorbed).unionByName(rows))
         part = Part(batches, absorbed[-1].first if absorbed else batch_id, batch_id)
         self._folders[part] = write_table(rows, f"{self.path}/{part.name}")
+        insort(self._listed, part, key=attrgetter("last"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Apply a batch under the next free number."""
+        last = self.last_batch()
+        self.commit(0 if last is None else last + 1, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number ``before``."""
@@ -88,14 +100,23 @@ class IncrementalTable:
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the table, newest first. Other folders are history."""
-        names = filter(None, map(PART_NAME.fullmatch, children(self.spark, self.path)))
-        found, live = [Part(*map(int, name.groups())) for name in names], []
-        for part in sorted(found, key=lambda each: each.last, reverse=True):
-            if (before is None or part.last < before) and self._folder(part):
+
+        def ending_before(batch_id: float) -> int:
+            return bisect_left(self._listed, batch_id, key=attrgetter("last"))
+
+        live, left = [], ending_before(math.inf if before is None else before)
+        while left:
+            part, left = self._listed[left - 1], left - 1
+            if self._folder(part):
                 live.append(part)
-                before = part.first
+                left = ending_before(part.first)
         return live
 
+    @cached_property
+    def _listed(self) -> list[Part]:
+        names = filter(None, map(PART_NAME.fullmatch, children(self.spark, self.path)))
+        return sorted((Part(*map(int, name.groups())) for name in names), key=attrgetter("last"))
+
     def _folder(self, part: Part) -> str | None:
         if not self._folders.get(part):
             self._folders[part] = published(self.spark, f"{self.path}/{part.name}")

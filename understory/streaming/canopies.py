@@ -10,7 +10,7 @@ from understory.operators.leaders import select_leaders
 from understory.operators.proximity import prune, with_neighbors
 from understory.settings import Radii
 from understory.sources.incremental import IncrementalTable
-from understory.streaming.job import Ledger, StreamJob
+from understory.streaming.job import Batch, Ledger, StreamJob
 
 LEADER_COLUMNS = "canopy_id long, center array<double>"
 
@@ -33,7 +33,7 @@ class UncoveredAlerts(StreamJob):
         matched = with_neighbors(readings, self.leaders.read(), 1, self.width)
         nearest = matched.select("reading_id", "received_at", F.inline_outer("neighbors"))
         uncovered = F.isnull("distance") | (F.col("distance") > self.radii.t1)
-        self.alerts.admit(nearest.where(uncovered), batch, batch_id)
+        self.alerts.admit(nearest.where(uncovered), Batch(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("reading_id", "canopy_id", "distance")

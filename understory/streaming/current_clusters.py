@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from understory.operators.centers import Model, load_if_small
 from understory.operators.nearest import with_nearest_center
+from understory.operators.skew import salted_join
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.replay import range_ends
+from understory.workspace import checkpoint
 
 COLUMNS = "point_id long, cluster_id long, distance double, reading_id long, observed_at timestamp"
 
-# Batches are numbered by the arrival time they reach up to; the first load precedes them all.
-FIRST_LOAD = -(2**63)
-
 
 class CurrentClusters:
     """The newest observation of an account wins, so order and replays of batches do not matter."""
@@ -27,26 +26,35 @@ class CurrentClusters:
     def load(self, points: DataFrame) -> None:
         """Write the first table from known points, unless there is a table already."""
         unread = {"point_id": F.col("id"), "reading_id": F.lit(None), "observed_at": F.lit(None)}
-        self.table.commit(FIRST_LOAD, self._labeled(points).withColumns(unread))
+        self.table.commit(0, self._labeled(points).withColumns(unread))
 
-    def merge(self, readings: DataFrame, received_until: int) -> None:
+    def merge(self, readings: DataFrame) -> None:
         """Update and insert accounts from one batch of readings with usable vectors."""
-        placed = readings.dropna(subset=["point_id", "observed_at"])
-        self.table.commit(received_until, _newest(self._labeled(placed)))
+        self.table.append(_newest(self._labeled(_placed(readings))))
 
     def catch_up(self, readings: DataFrame, batches: int) -> None:
-        """Merge the readings received after the last complete batch, in up to ``batches`` steps."""
-        received = F.unix_micros("received_at")
-        last = self.table.last_batch()
-        pending = readings if last is None else readings.where(received > last)
+        """Merge the readings that are newer than their account's row, in up to ``batches`` steps.
+
+        When a reading was received plays no part in this, so none is missed for coming late.
+        """
+        pending, received = _placed(readings), F.unix_micros("received_at")
+        if self.table.last_batch():
+            moment = F.struct("observed_at", "reading_id")
+            stored = self.table.read().select("point_id", moment.alias("_stored"))
+            compared = salted_join(pending, stored, ["point_id"], "left")
+            pending = checkpoint(compared.where(F.isnull("_stored") | (moment > F.col("_stored"))))
         for end in range_ends(pending, received, batches):
-            self.merge(pending.where(received <= end), end)
-            pending = readings.where(received > end)
+            self.merge(pending.where(received <= end))
+            pending = pending.where(received > end)
 
     def _labeled(self, rows: DataFrame) -> DataFrame:
         return with_nearest_center(rows, self.model, self.width)
 
 
+def _placed(readings: DataFrame) -> DataFrame:
+    return readings.dropna(subset=["point_id", "observed_at"])
+
+
 def _newest(rows: DataFrame) -> DataFrame:
     # Nulls sort first, so any reading beats the row that was loaded from the points.
     newest = F.max(F.struct("observed_at", "reading_id", "cluster_id", "distance"))

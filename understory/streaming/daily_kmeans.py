@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from understory.functions.batches import map_batches, to_matrix, to_vectors
+from understory.functions.batches import to_matrix, to_vectors
 from understory.functions.dates import utc_day
 from understory.functions.vectors import is_vector
 from understory.operators.centers import Centers
-from understory.operators.kmeans import Run, Totals, measure, tally
-from understory.operators.sizing import max_task_rows
+from understory.operators.kmeans import Run, Totals, measure
+from understory.operators.sizing import spread
 from understory.sources.incremental import IncrementalTable
-from understory.streaming.job import Ledger, StreamJob
+from understory.streaming.job import Batch, Ledger, StreamJob
+from understory.workspace import cached
 
 MODEL_COLUMNS = (
     "cluster_id long, center array<double>, day date, weight double, n long, day_n long, "
@@ -90,21 +89,23 @@ class DailyKMeans(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_vector("features", self.initial.centers.width))
         dated = usable.withColumn("day", utc_day("received_at"))
-        readings = self.readings.admit(dated, batch, batch_id)
-        sizes = _day_sizes(readings)
-        if not sizes or not len(self.initial.centers):
+        readings = self.readings.admit(dated, Batch(batch, batch_id))
+        days = _days(readings)
+        if not days or not len(self.initial.centers):
             return
-        stored, first_day = self.models.read(before=batch_id), min(sizes)
-        model, begun = self._last(stored.where(F.col("day") < first_day)), self._last(stored)
-        if begun.day > first_day:
-            readings, begun = self.readings.read().where(F.col("day") >= first_day), self.initial
-            sizes = _day_sizes(readings)
-
-        updates = []
-        for days in _spans(sizes, max_task_rows(model.centers.width)):
-            rows = readings.where(F.col("day").between(days[0], days[-1])).select("day", "features")
-            updates += self._follow(rows, days, model, begun)
-            model = updates[-1]
+        stored = self.models.read(before=batch_id)
+        model, begun = self._last(stored.where(F.col("day") < days[0])), self._last(stored)
+        if begun.day > days[0]:
+            readings, begun = self.readings.read().where(F.col("day") >= days[0]), self.initial
+            days = _days(readings)
+
+        # Sorted by day, the cache skips the blocks that hold only other days.
+        by_day = spread(readings.select("day", "features")).sortWithinPartitions("day")
+        with cached(by_day) as ready:
+            updates = []
+            for day in days:
+                (totals,) = measure(ready.where(F.col("day") == day), [Run(model.centers)])
+                updates.append(model := model.after(day, totals, begun, self.decay))
         table = self.spark.createDataFrame(pa.concat_tables(each.to_table() for each in updates))
         self.models.commit(batch_id, table.withColumn("batch_id", F.lit(batch_id)).coalesce(1))
 
@@ -117,41 +118,9 @@ class DailyKMeans(StreamJob):
         rows = stored.orderBy(F.desc("day")).limit(len(start)).toArrow()
         return DayModel.from_table(rows, start) if rows.num_rows else self.initial
 
-    def _follow(
-        self, rows: DataFrame, days: list[date], model: DayModel, begun: DayModel
-    ) -> list[DayModel]:
-        """The model after each of ``days``: a busy day on all cores, quiet ones in one task."""
-        decay, start = self.decay, self.initial.centers
-        if len(days) == 1:
-            return [model.after(days[0], *measure(rows, [Run(model.centers)]), begun, decay)]
 
-        def follow_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            span, current = pa.concat_batches(batches), model
-            for day in days:
-                batch = span.filter(pc.equal(span["day"], day))
-                sums = tally(Run(current.centers))(batch, to_matrix(batch["features"], start.width))
-                current = current.after(day, Totals(sums), begun, decay)
-                yield from current.to_table().to_batches()
-
-        table = map_batches(rows.repartition(1), follow_days, MODEL_COLUMNS).toArrow()
-        by_day = (table.filter(pc.equal(table["day"], day)) for day in days)
-        return [DayModel.from_table(own, start) for own in by_day]
-
-
-def _day_sizes(readings: DataFrame) -> dict[date, int]:
-    return dict(readings.groupBy("day").count().collect())
-
-
-def _spans(sizes: dict[date, int], max_rows: int) -> list[list[date]]:
-    """Consecutive days, grouped so that a group of several days has at most ``max_rows``."""
-    spans, room = [], 0
-    for day, size in sorted(sizes.items()):
-        if size > room:
-            spans.append([])
-            room = max_rows
-        spans[-1].append(day)
-        room -= size
-    return spans
+def _days(readings: DataFrame) -> list[date]:
+    return sorted(day for (day,) in readings.select("day").distinct().collect())
 
 
 def _latest_of_each_day(models: DataFrame) -> DataFrame:

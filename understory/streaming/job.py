@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,20 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch of readings, with its number."""
+
+    rows: DataFrame
+    number: int
+
+    @cached_property
+    def span(self) -> tuple[int, int]:
+        """When its first and last reading were received, in microseconds."""
+        received = F.unix_micros("received_at")
+        return tuple(self.rows.agg(F.min(received), F.max(received)).first())
+
+
 class Ledger:
     """Stored readings, each once, with the ``batch_id`` that brought it and further ``columns``."""
 
@@ -56,21 +72,20 @@ class Ledger:
         keys = ("reading_id long", "received_micros long", "batch_id long")
         self.table = IncrementalTable(spark, path, ", ".join([*keys, *columns]))
 
-    def admit(self, readings: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def admit(self, readings: DataFrame, batch: Batch) -> DataFrame:
         """Store those ``readings`` of a ``batch`` that no earlier one brought, and return them.
 
         All deliveries of a reading carry the same ``received_at``, so only the stored readings
         from the batch's time span are read; Parquet statistics skip the rest.
         """
-        received = F.unix_micros("received_at")
-        stamped = readings.withColumns({"received_micros": received, "batch_id": F.lit(batch_id)})
-        fresh = stamped.select(*self.table.schema.names).dropDuplicates(["reading_id"])
+        stamps = {"received_micros": F.unix_micros("received_at"), "batch_id": F.lit(batch.number)}
+        stamped = readings.withColumns(stamps).select(*self.table.schema.names)
+        fresh = stamped.dropDuplicates(["reading_id"])
         if self.table.last_batch() is not None:
-            span = batch.agg(F.min(received), F.max(received)).first()
-            seen = self.table.read(before=batch_id).where(F.col("received_micros").between(*span))
+            seen = self.table.read(batch.number).where(F.col("received_micros").between(*batch.span))
             fresh = fresh.join(seen, "reading_id", "left_anti")
-        self.table.commit(batch_id, fresh)
-        return self.table.written_by(batch_id).where(f"batch_id = {batch_id}")
+        self.table.commit(batch.number, fresh)
+        return self.table.written_by(batch.number).where(f"batch_id = {batch.number}")
 
     def read(self) -> DataFrame:
         """All stored readings."""

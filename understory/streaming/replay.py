@@ -2,21 +2,24 @@
 
 The rows are delivered unchanged to the job's inbox, a few consecutive ranges one after another.
 After each delivery the job restarts from its saved progress, catches up and stops, as it would on
-a schedule. Repeating a backfill delivers only what lies beyond the last delivery.
+a schedule. Repeating a backfill delivers exactly the rows whose keys no delivery has held.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.sources.folders import children, move, publish
+from understory.sources.folders import children, current_folder, move, publish, write_table
 from understory.sources.text_points import write_line_files
 from understory.streaming.job import StreamJob, line_stream, reading_stream
+from understory.workspace import checkpoint
 
 DELIVERIES = 3
+LINE_KEY = "file_id long, line_no long"
 
 
 def range_ends(table: DataFrame, by: Column, count: int) -> list[int]:
@@ -27,42 +30,61 @@ def range_ends(table: DataFrame, by: Column, count: int) -> list[int]:
     return sorted({low + (high - low) * (part + 1) // count for part in range(count)})
 
 
+class _Transport(NamedTuple):
+    """How one kind of rows gets into an inbox and out again. Deliveries are given by folder name."""
+
+    lay_out: Callable[[DataFrame, str, Sequence[str]], str]
+    delivered_keys: Callable[[str, Sequence[str]], DataFrame]
+    open_stream: Callable[[SparkSession, str], DataFrame]
+
+
 def replay_readings(feed: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream stored readings through ``job`` in order of arrival, and return its result."""
 
-    def lay_out(rows: DataFrame, path: str) -> str:
-        return publish(job.spark, rows.write.format("parquet").partitionBy("until"), path)
+    def lay_out(rows: DataFrame, path: str, names: Sequence[str]) -> str:
+        return publish(job.spark, rows.write.format("parquet").partitionBy("delivery"), path)
 
-    return _replay(feed, F.unix_micros("received_at"), lay_out, reading_stream, job, deliveries)
+    def delivered_keys(inbox: str, names: Sequence[str]) -> DataFrame:
+        return job.spark.read.schema("reading_id long").parquet(inbox, recursiveFileLookup=True)
+
+    transport = _Transport(lay_out, delivered_keys, reading_stream)
+    return _replay(feed, F.unix_micros("received_at"), transport, job, deliveries)
 
 
 def replay_files(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream stored lines through ``job`` as text files, and return its result."""
+    # Text files hold no keys, so each delivery's are stored beside the inbox before it is made.
+    keys = f"{job.folder}/delivered_keys"
+
+    def lay_out(rows: DataFrame, path: str, names: Sequence[str]) -> str:
+        for name in names:
+            write_table(rows.where(name).select("file_id", "line_no"), f"{keys}/{name}")
+        return write_line_files(rows, path, under=["delivery"])
 
-    def lay_out(rows: DataFrame, path: str) -> str:
-        return write_line_files(rows, path, under=["until"])
+    def delivered_keys(inbox: str, names: Sequence[str]) -> DataFrame:
+        folders = (current_folder(job.spark, f"{keys}/{name}") for name in names)
+        return job.spark.read.schema(LINE_KEY).parquet(*folders)
 
-    return _replay(lines, F.col("file_id"), lay_out, line_stream, job, deliveries)
+    transport = _Transport(lay_out, delivered_keys, line_stream)
+    return _replay(lines, F.col("file_id"), transport, job, deliveries)
 
 
 def _replay(
-    table: DataFrame,
-    by: Column,
-    lay_out: Callable[[DataFrame, str], str],
-    open_stream: Callable[[SparkSession, str], DataFrame],
-    job: StreamJob,
-    deliveries: int,
+    table: DataFrame, by: Column, transport: _Transport, job: StreamJob, deliveries: int
 ) -> DataFrame:
     spark, inbox = job.spark, f"{job.folder}/inbox"
-    if delivered := [int(name.removeprefix("until=")) for name in children(spark, inbox)]:
-        job.catch_up(open_stream(spark, inbox))
-        table = table.where(by > max(delivered))
-    if ends := range_ends(table, by, deliveries):
-        until = F.coalesce(*(F.when(by <= end, F.lit(end)) for end in ends))
-        outbox = lay_out(table.withColumn("until", until), f"{job.folder}/outbox")
+    if delivered := children(spark, inbox):
+        job.catch_up(transport.open_stream(spark, inbox))
+        keys = transport.delivered_keys(inbox, delivered)
+        table = checkpoint(table.join(keys, keys.columns, "left_anti"))
+    first = 1 + max((int(name.removeprefix("delivery=")) for name in delivered), default=0)
+    if ends := dict(enumerate(range_ends(table, by, deliveries), first)):
+        names = [f"delivery={number}" for number in ends]
+        delivery = F.coalesce(*(F.when(by <= end, number) for number, end in ends.items()))
+        numbered = table.withColumn("delivery", delivery)
+        outbox = transport.lay_out(numbered, f"{job.folder}/outbox", names)
         waiting = children(spark, outbox)
-        for name in (f"until={end}" for end in ends):
-            if name in waiting:
-                move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
-                job.catch_up(open_stream(spark, inbox))
+        for name in (name for name in names if name in waiting):
+            move(spark, f"{outbox}/{name}", f"{inbox}/{name}")
+            job.catch_up(transport.open_stream(spark, inbox))
     return job.result()

@@ -20,7 +20,7 @@ from understory.operators.sampling import draw_starts
 from understory.operators.training import shuffled_points, train_runs
 from understory.settings import QUICK_ITERATIONS, Radii, TrainingSettings
 from understory.sources.incremental import IncrementalTable
-from understory.streaming.job import Ledger, StreamJob
+from understory.streaming.job import Batch, Ledger, StreamJob
 
 FRESH_STARTS = 3
 LOG_COLUMNS = (
@@ -65,7 +65,7 @@ class DriftRetraining(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version, centers, baseline = self.model_in_use(before=batch_id)
         usable = batch.where(is_vector("features", centers.width))
-        new = self.readings.admit(usable, batch, batch_id)
+        new = self.readings.admit(usable, Batch(batch, batch_id))
         (before,) = score(new, [centers])
         size = before.totals.n.sum()
         if not size:

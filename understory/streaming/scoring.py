@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from understory.functions.vectors import is_vector
 from understory.operators.centers import Model, load_if_small
 from understory.operators.features import screen_vectors
 from understory.operators.nearest import with_nearest_center
-from understory.operators.skew import hot_keys, salted_join, with_previous
+from understory.operators.skew import lookup_join, with_previous
 from understory.sources.incremental import IncrementalTable
-from understory.sources.tables import SCHEMAS
-from understory.streaming.job import Ledger, StreamJob
+from understory.streaming.job import Batch, Ledger, StreamJob
+from understory.workspace import checkpoint
+
+READING_ORDER = ["observed_at", "reading_id"]
 
 
 class ScoringJob(StreamJob):
@@ -40,12 +42,13 @@ class ReadingScorer(ScoringJob):
         super().__init__(spark, folder, model, width)
         columns = "point_id long, cluster_id long, distance double"
         self.labeled = Ledger(spark, f"{folder}/labeled", columns)
-        broken = f"{SCHEMAS['point_feed']}, problem string"
-        self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", broken)
+        broken = "point_id long, observed_at timestamp, features array<double>, problem string"
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", broken)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = screen_vectors(batch, self.width, partial(self.quarantine.commit, batch_id))
-        self.labeled.admit(with_nearest_center(usable, self.model, self.width), batch, batch_id)
+        numbered = Batch(batch, batch_id)
+        usable = screen_vectors(batch, self.width, partial(self.quarantine.admit, batch=numbered))
+        self.labeled.admit(with_nearest_center(usable, self.model, self.width), numbered)
 
     def result(self) -> DataFrame:
         return self.labeled.read().select("reading_id", "point_id", "cluster_id", "distance")
@@ -75,7 +78,7 @@ class DailyClusterStats(ScoringJob):
         self.stats = IncrementalTable(spark, f"{folder}/stats", figures, _add_up_days)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.seen.admit(self.label(batch, "observed_at"), batch, batch_id)
+        new = self.seen.admit(self.label(batch, "observed_at"), Batch(batch, batch_id))
         late = F.unix_micros("received_at") - F.unix_micros("observed_at") > self.allowed_micros
         self.late.commit(batch_id, new.where(late))
         counted = new.select(
@@ -94,41 +97,56 @@ class DailyClusterStats(ScoringJob):
 class ClusterChanges(ScoringJob):
     """Records each reading that puts its account in another cluster than the reading before.
 
-    A late reading can fall between two stored ones. The verdict on its successor is then issued
-    anew, and replaces or withdraws the stored one.
+    Each account's latest reading is kept, which is all that a batch in time order needs. A late
+    reading falls between stored ones. Only then are old verdicts read, from the earliest late
+    reading on; that on its successor is issued anew, and replaces or withdraws the stored one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model, width: int) -> None:
         super().__init__(spark, folder, model, width)
-        reading = "point_id long, observed_at timestamp"
-        verdict = f"reading_id long, {reading}, from_id long, to_id long, batch_id long"
-        self.history = Ledger(spark, f"{folder}/history", reading, "cluster_id long")
-        self.changes = IncrementalTable(spark, f"{folder}/changes", verdict, _latest_verdicts)
+        reading = "point_id long, observed_at timestamp, cluster_id long"
+        latest = f"{reading}, reading_id long"
+        verdict = f"{latest}, from_id long, batch_id long"
+        self.seen = Ledger(spark, f"{folder}/readings", reading)
+        self.latest = IncrementalTable(spark, f"{folder}/latest", latest, _latest_readings)
+        self.verdicts = IncrementalTable(spark, f"{folder}/verdicts", verdict, _latest_verdicts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        labeled = self.label(batch, "point_id", "observed_at")
-        new = self.history.admit(labeled, batch, batch_id)
-        order, carried = ["observed_at", "reading_id"], ["cluster_id", "batch_id"]
-
-        # An account is revisited only from its earliest new reading on, plus the one before that.
-        since = new.groupBy("point_id").agg(F.min("observed_at").alias("since"))
-        hot = hot_keys(new, ["point_id"])
-        revisited = (
-            salted_join(self.history.read(), since, ["point_id"], hot=hot)
-            .groupBy("point_id", F.expr("if(observed_at >= since, reading_id, NULL)"))
-            .agg(F.max(F.struct(*order, *carried)).alias("last"))
-            .select("point_id", "last.*")
-        )
-        linked = with_previous(revisited, "point_id", order, F.struct(*carried), "previous")
-        verdicts = linked.where(
-            f"""CASE WHEN batch_id = {batch_id} THEN previous.cluster_id <> cluster_id
-                     ELSE previous.batch_id = {batch_id} END"""
+        new = self.seen.admit(self.label(batch, "point_id", "observed_at"), Batch(batch, batch_id))
+        columns = self.latest.schema.names
+        stored = self._around(new, batch_id).selectExpr(*columns, "false AS is_new")
+        both = new.selectExpr(*columns, "true AS is_new").unionByName(stored)
+        carried = F.struct("cluster_id", "is_new")
+        linked = with_previous(both, "point_id", READING_ORDER, carried, "previous")
+        verdicts = linked.where("is_new OR previous.is_new").selectExpr(
+            *columns, "previous.cluster_id AS from_id", f"{batch_id} AS batch_id"
         )
-        columns = {"from_id": F.col("previous.cluster_id"), "to_id": F.col("cluster_id")}
-        self.changes.commit(batch_id, verdicts.withColumns(columns | {"batch_id": F.lit(batch_id)}))
+        self.verdicts.commit(batch_id, verdicts)
+        self.latest.commit(batch_id, _latest_readings(new))
 
     def result(self) -> DataFrame:
-        return self.changes.read().where("from_id <> to_id").drop("batch_id")
+        changes = self.verdicts.read().where("from_id <> cluster_id")
+        return changes.selectExpr(
+            "reading_id", "point_id", "observed_at", "from_id", "cluster_id AS to_id"
+        )
+
+    def _around(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Per account: the stored readings after its earliest new one, and the one before."""
+        moment = F.struct(*READING_ORDER)
+        since = new.groupBy("point_id").agg(F.min(moment).alias("since"))
+        known = checkpoint(self.latest.read(batch_id).join(since, "point_id"))
+        in_order, late = known.where(moment < F.col("since")), known.where(moment > F.col("since"))
+        (earliest,) = late.agg(F.min(F.unix_micros("since.observed_at"))).first()
+        if earliest is None:
+            return in_order
+
+        recent = self.verdicts.read(batch_id).where(f"observed_at >= timestamp_micros({earliest})")
+        joined = lookup_join(recent, late.select("point_id", "since"), ["point_id"])
+        after = checkpoint(joined.where(moment > F.col("since")))
+        # The first of them knows the cluster before it. Without a time, that row sorts first.
+        before = after.groupBy("point_id").agg(F.min_by("from_id", moment).alias("cluster_id"))
+        parts = in_order, after, before.dropna()
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
@@ -136,7 +154,13 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("observed_day", "cluster_id").agg(*sums)
 
 
+def _latest_readings(readings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*READING_ORDER, "cluster_id")).alias("latest")
+    return readings.groupBy("point_id").agg(latest).select("point_id", "latest.*")
+
+
 def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    latest = F.max("batch_id").over(Window.partitionBy("reading_id"))
+    # With the time among the keys, a filter on it reaches the files.
+    latest = F.max("batch_id").over(Window.partitionBy(*READING_ORDER))
     marked = verdicts.withColumn("latest", latest)
     return marked.where("batch_id = latest").drop("latest")
