@@ -73,6 +73,7 @@ ODD_ROWS = {
         (-7, "home", [nan, 1.0]),
         (-8, None, None),
     ],
+    "place_shards": [(-1, None), (-3, -1), (-4, -1), (-99, -1)],
     "tsv_lines": [(-1, 2 * i, line) for i, line in enumerate(TSV_LINES)] + [(3, 5, "")],
     "csv_lines": [(-1, i, line) for i, line in enumerate(CSV_LINES)],
     "profile_lines": [
@@ -102,7 +103,7 @@ ODD_ROWS = {
     ],
     "events": [(-1, None, None, "click", 0.0, ""), (-2, None, -5, "Click", 0.0, "")],
     "embeddings": [(-1, [0.0] * 64, 1), (-2, [nan] * 64, 2), (-3, [0.125] * 64, None)],
-    "orders": [(-1, 1, None, 0.0, None, "1 URGENT.`x`")],
+    "orders": [(-1, 1, None, 0.0, None, "1 URGENT.`x`"), (-2, 1, "f", 0.0, None, None)],
     "lineitem": [(-1, 1, 1, None, 1.0, 0.0, -1.0, 0.0), (-1, 1, 1, 1, nan, 0.0, 0.0, 0.0), (-1,)],
 }
 

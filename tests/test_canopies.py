@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.support import blobs, points_frame, tuples
+from understory.functions.search import VectorIndex
+from understory.operators import canopies
 from understory.operators.canopies import build_canopies, canopy_members, canopy_owners
 from understory.operators.canopy_store import CanopyStore
-from understory.operators.leaders import select_leaders
+from understory.operators.leaders import as_leaders, leader_waves, select_leaders
 from understory.operators.sharded_canopies import ShardedCanopies
+from understory.operators.targets import Targets
 from understory.settings import Radii
 
 
@@ -65,6 +68,38 @@ def test_a_chain_in_id_order_is_followed_to_its_end(spark, as_if_huge):
     assert tuples(canopy_members(points, leaders, Radii(1.5, 1.0), 1).drop("distance")) == owners
 
 
+def test_wide_vectors_are_settled_on_their_close_pairs_in_a_few_waves(spark, as_if_huge):
+    vectors = np.random.default_rng(5).normal(size=(1500, 24))
+    vectors[1000::2] = vectors[999]
+    waves = list(leader_waves(points_frame(spark, vectors), 4.0, 24))
+    found = sorted(row.canopy_id for wave in waves for row in wave.collect())
+    assert found == brute.leaders(vectors, 4.0) and len(waves) <= 3
+
+
+def test_only_points_that_do_not_lead_search_the_loose_radius(spark, as_if_huge, monkeypatch):
+    vectors = np.random.default_rng(6).normal(0, 5, (500, 6))
+    vectors[490:] = vectors[100:110] + 0.01
+    points, radii, searched = points_frame(spark, vectors), Radii(100, 0.1), []
+    leaders = as_leaders(points.where("id < 490"))
+    join, within = canopies.shuffled_radius_join, VectorIndex.within
+
+    def counting_join(rows, targets, radius, width):
+        searched.append(rows.count() * (radius == radii.t1))
+        return join(rows, targets, radius, width)
+
+    monkeypatch.setattr(canopies, "shuffled_radius_join", counting_join)
+    assert canopy_members(points, leaders, radii, 6).count() == 490 + sum(range(101, 111))
+    assert sum(searched) == 10
+
+    def counting_search(index, rows, radius):
+        searched.append(len(rows) * len(index.targets) * (radius == radii.t1))
+        return within(index, rows, radius)
+
+    monkeypatch.setattr(VectorIndex, "within", counting_search)
+    canopies.canopy_lists(points.toArrow(), Targets(leaders.toArrow(), 6), radii)
+    assert sum(searched) < 10 * 490
+
+
 def test_shards_are_independent_whatever_their_size(spark, any_size):
     vectors = blobs(3, 600, 2, spread=4)
     shards = [None if row % 3 == 0 else 1 if row % 3 == 1 else row % 40 for row in range(600)]

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import centers_frame, points_frame, tuples
+from tests.support import centers_frame, points_frame, tuples, written
 from understory.operators import categoricals, features
 from understory.operators.records import Records
+from understory.session import case_sensitive
 from understory.sources import attributes, models
 from understory.sources.attributes import Attribute
 from understory.sources.folders import read_table, write_table
@@ -54,7 +55,8 @@ def test_records_become_numbers_and_indicators_in_place(spark, tmp_path):
     records = Records(frame, "key", [Attribute("city", 0, True), Attribute("age", 1, False)])
     found = records.vectors(str(tmp_path))
     assert tuples(found.points) == [(0, [0, 1, 0, 30]), (1, [1, 0, 0, 31]), (2, [0, 0, 0, 32])]
-    assert [level for *_, level in tuples(found.dimensions)] == ["delhi", "new york", "tokyo", ""]
+    levels = [level for *_, level in tuples(found.layout.dimensions(spark))]
+    assert levels == ["delhi", "new york", "tokyo", ""]
     assert tuples(read_table(spark, str(tmp_path)).select("key", "problem")) == [(3, "age")]
 
 
@@ -72,10 +74,35 @@ def test_indicator_columns_are_named_after_their_values(spark):
 
 @pytest.mark.parametrize("other", ["new_york", "New York"])
 def test_clashing_indicator_names_are_refused(spark, other):
-    with pytest.raises(categoricals.CannotFlatten, match="city_new_york"):
+    with pytest.raises(categoricals.ClashingNames, match="city_new_york"):
         flattened(spark, ["new york", other])
 
 
+def test_a_case_sensitive_session_refuses_only_exact_clashes(spark):
+    exact = case_sensitive(spark)
+    assert flattened(exact, ["F", "f"]).columns == ["city", "city_F", "city_f"]
+    with pytest.raises(categoricals.ClashingNames, match="city_a_b"):
+        flattened(exact, ["a b", "a_b"])
+
+
+def test_the_flattened_table_has_a_column_for_every_exact_value(run_job, data, tmp_path):
+    rows = run_job("flatten_categoricals", str(tmp_path))
+    wide = {row["o_orderkey"]: row for row in written(tmp_path / "flattened").to_pylist()}
+    assert {"o_orderstatus_F", "o_orderstatus_f"} < {row["column_name"] for row in rows}
+    assert all(wide[row["o_orderkey"]][row["column_name"]] == row["indicator"] for row in rows)
+    assert not len(written(tmp_path / "clashes"))
+    with pytest.raises(ValueError, match="max_levels"):
+        run_job("flatten_categoricals", str(tmp_path), 3)
+
+
+def test_flagged_attributes_are_stored_as_named_columns(run_job, tmp_path):
+    rows = run_job("select_flagged_attributes", str(tmp_path))
+    wide = {row["profile_id"]: row for row in written(tmp_path / "attributes").to_pylist()}
+    for row in rows:
+        own, name = wide[row["profile_id"]], row["attribute"]
+        assert own[name if name in own else f"{name}_{row['position']}"] == row["raw_value"]
+
+
 def test_buckets_take_halves_upward_and_reject_what_has_none(spark):
     rows = points_frame(spark, [[-0.0, 0.49999999999999994, 0.5, 2.5, 3e9, np.inf], -0.1, np.nan])
     assert tuples(features.with_integer_buckets(rows).select("id", "buckets", "rejected")) == [

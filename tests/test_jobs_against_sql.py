@@ -5,8 +5,9 @@ import pytest
 
 from tests.support import assert_same_rows
 from understory import plans
+from understory.plans.statements import sql_statements
 
-STATEMENTS = plans.sql_statements()
+STATEMENTS = sql_statements()
 
 
 def kind(column_type):

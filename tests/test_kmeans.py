@@ -136,6 +136,14 @@ def test_a_misleading_sample_is_corrected_on_the_whole_table(spark):
     assert result.centers.vectors.tolist() == [[0], [1000]]
 
 
+def test_searches_say_when_they_miss_their_target(spark):
+    points = points_frame(spark, np.arange(300))
+    with pytest.warns(model_selection.TargetMissed, match="would still save"):
+        model_selection.fit_on_sample(points, START, 1.0, 1, max_iterations=0)
+    with pytest.warns(model_selection.TargetMissed, match="after 1 radii"):
+        model_selection.tune_tight_radius(points, 50, 100, 1, max_probes=1)
+
+
 def test_radius_tuning_settles_for_all_vectors_when_there_are_too_few(spark):
     found = model_selection.tune_tight_radius(points_frame(spark, [0, 0, 1, 5]), 50, 100, 1)
     assert found.radius > 0

@@ -158,3 +158,4 @@ def test_retraining_keeps_cluster_numbers_and_sees_each_reading_once(run_job, da
         clusters = sorted(row["cluster_id"] for row in where(rows, batch_id=batch))
         assert clusters == data.model("live").ids
     assert all((row["cost_after"] < row["cost_before"]) == row["retrained"] for row in rows)
+    assert any(row["retrained"] and row["model_version"] > 0 for row in rows)

@@ -87,7 +87,7 @@ def test_self_joins_across_tiles(spark, as_if_huge):
 def test_most_similar_center_ignores_length(spark, any_size):
     centers = Centers.numbered([[0, 0], [0.3, 0.4], [3, 4], [1, 0]])
     points = points_frame(spark, [[6, 8], [2, 0], [-1, 0]])
-    found = tuples(nearest.with_most_similar_center(points, centers).drop("features"))
+    found = tuples(nearest.with_most_similar_center(points, centers, 2).drop("features"))
     assert found == [(0, 1, pytest.approx(1)), (1, 3, 1), (2, 0, 0)]
 
 
@@ -123,3 +123,14 @@ def test_a_single_link_between_crowded_spots_is_found(spark):
     vectors = [*crowd, *(crowd + [4, 0]), *(crowd - [4, 0]), [0.9, 0], [3.5, 0]]
     found = components.linked_groups(points_frame(spark, vectors), 3.0, 2)
     assert tuples(found) == expected_groups(vectors, 3.0)
+
+
+@pytest.mark.parametrize("scale", [1e160, 1e-170])
+def test_cosines_do_not_depend_on_magnitude(spark, any_size, scale):
+    vector = np.array([3.0, -4.0])
+    points = points_frame(spark, [vector, vector * scale])
+    pairs = spark.createDataFrame([(0, 1), (1, 1)], "left_id long, right_id long")
+    assert [row.cosine for row in measure_pairs(pairs, points, 2).collect()] == pytest.approx([1, 1])
+    centers = Centers.numbered([[1, 0], [0, -scale], [-1, 1]])
+    found = nearest.with_most_similar_center(points, centers, 2).select("cluster_id", "cosine")
+    assert tuples(found) == [(1, pytest.approx(0.8))] * 2

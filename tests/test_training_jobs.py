@@ -9,7 +9,9 @@ import pytest
 
 from tests import brute_force as brute
 from tests.support import assert_same_rows, center_rows, centers_of, where, written
-from understory.plans.features_sql import ASSEMBLE_PROFILE_VECTORS
+from understory import ClusterModel
+from understory.plans.features_sql import ASSEMBLE_PROFILE_VECTORS, SELECT_FLAGGED_ATTRIBUTES
+from understory.sources.folders import current_folder
 from understory.sources.models import load_centers
 
 
@@ -64,7 +66,7 @@ def test_training_on_csv_files(run_job, data):
 
 def test_training_on_profiles(run_job, duck, tmp_path):
     rows = run_job("train_profiles_from_metadata", str(tmp_path))
-    meanings = written(tmp_path / "model" / "dimensions").to_pylist()
+    meanings = written(next(tmp_path.glob("model/*/dimensions"))).to_pylist()
     dims = {(each["attribute"], each["level"]): each["dim"] for each in meanings}
     points = np.array([vector for _, vector in duck.sql(ASSEMBLE_PROFILE_VECTORS).fetchall()])
     numbered = [row | {"dim": dims[row["attribute"], row["level"]]} for row in rows]
@@ -81,6 +83,85 @@ def test_training_on_the_points_table(run_job, data, tmp_path, any_size):
     assert len(written(tmp_path / "quarantine")) + len(points.ids) == len(data.rows("points"))
 
 
+def test_training_with_chosen_shards(run_job, data, tmp_path):
+    (ids, points, _), start = data.points, data.model("start")
+    rows = run_job("train_with_chosen_shards", str(tmp_path))
+    for count in (1, 4, 16):
+        joined = brute.merged_canopies(points, [key % count for key in ids], 30, 20)
+        steps = brute.kmeans(points, start.matrix, 4, brute.first_shared(joined))
+        canopies = len(set().union(*joined))
+        expected = [
+            {"iteration": number} | row
+            for number, step in enumerate(steps, 1)
+            for row in center_rows(start.ids, step.centers, n=step.n, n_canopies=canopies)
+        ]
+        assert_same_rows(where(rows, num_shards=count), expected)
+        assert set(written(tmp_path / f"model-{count}")["num_shards"].to_pylist()) == {count}
+
+
+def test_new_profiles_are_labeled_by_the_saved_dimensions(run_job, data, duck):
+    lines = {row["profile_id"]: row["line"] for row in data.rows("profile_lines")}
+    new = {key for key, line in lines.items() if line.split("\t")[10:11] == ["reseller"]}
+    usable = {key for key, _ in duck.sql(ASSEMBLE_PROFILE_VECTORS).fetchall()}
+    numbers, texts = defaultdict(list), defaultdict(set)
+    fields = duck.sql(f"{SELECT_FLAGGED_ATTRIBUTES} ORDER BY position").fetchall()
+    for key, _, position, categorical, value in fields:
+        if categorical and value is not None:
+            texts[key].add((position, value))
+        elif not categorical and key in usable:
+            numbers[key].append(float(value))
+    levels = set().union(*(texts[key] for key in lines.keys() - new))
+
+    def vectors(keys):
+        return np.array([numbers[key] + [level in texts[key] for level in levels] for key in keys])
+
+    by_digest = {md5(lines[key].encode()).hexdigest(): key for key in usable - new}
+    start = vectors(by_digest[digest] for digest in sorted(by_digest)[:5])
+    centers, expected = brute.kmeans(vectors(usable - new), start)[-1].centers, []
+    for key in new:
+        found = [None] * 3
+        if key in usable:
+            (gaps,) = brute.distances(vectors([key]), centers)
+            found = int(gaps.argmin()), gaps.min(), len(texts[key] - levels)
+        expected.append(dict(zip(["profile_id", "cluster_id", "distance", "n_unseen"], [key, *found])))
+    assert_same_rows(run_job("label_new_profiles"), expected)
+
+
+def test_local_canopies_on_the_map(run_job, data):
+    ids, points, _ = data.vectors("places", "place_id", "coords", 2)
+    shard_of = {row["place_id"]: row["shard_id"] for row in data.rows("place_shards")}
+    shards = list(map(shard_of.get, ids))
+    expected = [
+        {
+            "shard_id": shards[row],
+            "canopy_id": ids[leader],
+            "place_id": ids[row],
+            "distance": np.linalg.norm(points[row] - points[leader]),
+        }
+        for row, joined in enumerate(brute.local_canopies(points, shards, 7, 3))
+        for leader in joined
+    ]
+    assert_same_rows(run_job("place_local_canopies"), expected)
+
+
+def test_hubs_move_to_the_middle_of_their_homes(run_job, data, tmp_path):
+    homes, hubs = (data.vectors("places", "place_id", "coords", 2, kind=x) for x in ("home", "hub"))
+
+    def rule(points, centers):
+        gaps = brute.distances(points, centers)
+        return (gaps <= gaps.min(axis=1, keepdims=True) + 1e-9).argmax(axis=1)
+
+    steps = brute.kmeans(homes.matrix, hubs.matrix, 4, rule)
+    labels, expected = rule(homes.matrix, steps[-1].centers), []
+    for place, (x, y) in enumerate(steps[-1].centers):
+        own = homes.matrix[labels == place]
+        figures = {"n": len(own), "cost": np.square(own - (x, y)).sum(), "iterations": len(steps)}
+        expected.append({"cluster_id": hubs.ids[place], "x": x, "y": y} | figures)
+    assert_same_rows(run_job("place_kmeans_from_hubs", str(tmp_path)), expected)
+    stored = written(tmp_path / "labeled").sort_by("home_id")["cluster_id"].to_pylist()
+    assert stored == [hubs.ids[label] for label in labels]
+
+
 def test_resumed_training_has_the_history_of_an_unbroken_run(run_job, data):
     points, start = data.points.matrix, data.model("start")
     rule = brute.first_shared(brute.canopies(points, 30, 20))
@@ -125,7 +206,7 @@ def test_requested_runs(spark, run_job, data, tmp_path):
 
 def test_accounts_are_labeled_by_the_saved_model(spark, run_job, data, tmp_path):
     rows = run_job("fit_and_label_accounts", str(tmp_path))
-    centers = load_centers(spark, f"{tmp_path}/model").vectors
+    centers = ClusterModel.load(current_folder(spark, f"{tmp_path}/model")).centers.vectors
     labels = dict(zip(data.points.ids, brute.nearest(data.points.matrix, centers).tolist()))
     accounts = (row["point_id"] for row in data.rows("points"))
     assert len(centers) == 8
@@ -170,10 +251,12 @@ def test_user_segments(run_job, data):
     assert_same_rows(run_job("segment_event_users"), expected)
 
 
-def test_refitting_a_stored_model(run_job, data):
+def test_refitting_a_stored_model(spark, run_job, data, tmp_path):
     live = data.model("live")
     steps = brute.kmeans(data.points.matrix, live.matrix)
-    assert_same_rows(run_job("refit_stored_model"), final_rows(live.ids, steps))
+    assert_same_rows(run_job("refit_stored_model", str(tmp_path)), final_rows(live.ids, steps))
+    saved = load_centers(spark, f"{tmp_path}/model")
+    assert saved.ids.tolist() == live.ids and saved.vectors == pytest.approx(steps[-1].centers)
 
 
 def test_nearest_shared_kmeans(run_job, data):
@@ -203,12 +286,15 @@ def test_weighted_cells_cluster_like_their_points(run_job, data):
     assert_same_rows(run_job("bucketed_weighted_kmeans"), expected)
 
 
-def test_standardized_kmeans(run_job, data):
+def test_standardized_kmeans(run_job, data, tmp_path):
     points, trial = data.points.matrix, data.model("trial")
     deviations = points.std(axis=0)
     scale = np.where(deviations > 0, deviations, 1)
     last = brute.kmeans(points / scale, trial.matrix / scale)[-1]
-    rows = run_job("standardized_kmeans")
+    rows = run_job("standardized_kmeans", str(tmp_path))
+    saved = written(tmp_path / "model").to_pydict()
+    assert np.array(saved["center"]) == pytest.approx(last.centers * scale)
+    assert saved["deviations"][0] == pytest.approx(deviations)
     for row in rows:
         assert row.pop("sd_value") == pytest.approx(deviations[row["dim"]])
     assert_same_rows(rows, center_rows(trial.ids, last.centers * scale, n=last.n))
@@ -262,10 +348,12 @@ def test_cross_validation(run_job, data):
     assert_same_rows(run_job("cross_validate_kmeans"), expected)
 
 
-def test_best_of_restarts(run_job, data):
+def test_best_of_restarts(spark, run_job, data, tmp_path):
     ids, points, _ = data.points
     rule = brute.first_shared(brute.canopies(points, 30, 20))
-    rows = run_job("kmeans_best_of_restarts")
+    rows = run_job("kmeans_best_of_restarts", str(tmp_path))
+    saved = load_centers(spark, f"{tmp_path}/model").vectors
+    assert brute.squared_cost(points, saved) == pytest.approx(min(row["cost"] for row in rows))
     assert sorted(row["seed"] for row in rows) == [1, 2, 3, 4, 5]
     for row in rows:
         assert len(set(row["start_ids"])) == 8

@@ -7,6 +7,8 @@ from pyspark import cloudpickle
 from understory.estimator import CanopyClusterer, ClusterModel
 from understory.from_files import quick_train, train, train_all, train_records
 from understory.operators.centers import Centers
+from understory.operators.training import train_keyed
+from understory.record_model import RecordModel
 from understory.settings import Radii, TrainingSettings
 from understory.sources.folders import read_table
 from understory.sources.models import load_centers, save_centers
@@ -16,6 +18,7 @@ __all__ = [
     "Centers",
     "ClusterModel",
     "Radii",
+    "RecordModel",
     "TrainingSettings",
     "load_centers",
     "quick_train",
@@ -23,6 +26,7 @@ __all__ = [
     "save_centers",
     "train",
     "train_all",
+    "train_keyed",
     "train_records",
 ]
 

@@ -8,15 +8,19 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from understory import plans
-from understory.from_files import train
+from understory.from_files import train, train_records
+from understory.operators.centers import model_width
 from understory.operators.centroids import assignment_costs
 from understory.operators.nearest import with_nearest_center
+from understory.record_model import RecordModel
 from understory.session import build_session
 from understory.settings import TrainingSettings
 from understory.sources.folders import stored
 from understory.sources.models import load_centers, save_centers
 from understory.sources.text_points import TAB, read_points
 
+SHOWN_CLUSTERS = 1_000
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, or else the process's own arguments, name."""
@@ -34,16 +38,33 @@ def _parser() -> argparse.ArgumentParser:
     on_files.add_argument("--separator", default=TAB, help="a tab unless given")
     on_files.add_argument("--strict", action="store_true", help="fail on a line that is no point")
 
-    training = commands.add_parser("train", parents=[on_files], help=_train.__doc__)
+    settings = argparse.ArgumentParser(add_help=False)
     for setting in fields(TrainingSettings):
         flag, usual = f"--{setting.name.replace('_', '-')}", setting.default
-        training.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
+        settings.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
+
+    training = commands.add_parser("train", parents=[on_files, settings], help=_train.__doc__)
+    training.add_argument("--shard-by-file", action="store_true", help="build canopies per file")
     training.set_defaults(command=_train)
 
     scoring = commands.add_parser("score", parents=[on_files], help=_score.__doc__)
     scoring.add_argument("--model", required=True, help="the folder of a saved model")
     scoring.set_defaults(command=_score)
 
+    on_records = argparse.ArgumentParser(add_help=False)
+    on_records.add_argument("path", help="a file, folder or glob of tab-separated records")
+    on_records.add_argument("output", help="the folder for results and quarantined records")
+
+    about = {"parents": [on_records, settings], "help": _train_records.__doc__}
+    training = commands.add_parser("train-records", **about)
+    training.add_argument("--metadata", required=True, help="the file of name,flag,flatten lines")
+    training.set_defaults(command=_train_records)
+
+    about = {"parents": [on_records], "help": _label_records.__doc__}
+    labeling = commands.add_parser("label-records", **about)
+    labeling.add_argument("--model", required=True, help="the folder of a saved record model")
+    labeling.set_defaults(command=_label_records)
+
     running = commands.add_parser("run", help=_run.__doc__)
     running.add_argument("job", choices=plans.jobs(), metavar="job")
     running.add_argument("data_dir", help="the folder of input tables")
@@ -56,9 +77,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _train(options: argparse.Namespace) -> None:
     """Train on text files, save the model and print its centers."""
-    settings = TrainingSettings(*(getattr(options, each.name) for each in fields(TrainingSettings)))
-    spark, quarantine = build_session(), _quarantine(options)
-    model = train(spark, options.path, settings, separator=options.separator, quarantine=quarantine)
+    spark = build_session()
+    reading = {"separator": options.separator, "quarantine": _quarantine(options)}
+    reading["shard_by_file"] = options.shard_by_file
+    model = train(spark, options.path, _settings(options), **reading)
     save_centers(spark, model.centers, f"{options.output}/model")
     print(*model.clusterCenters(), sep="\n")
 
@@ -67,10 +89,21 @@ def _score(options: argparse.Namespace) -> None:
     """Label text files with a saved model and print each cluster's size and cost."""
     spark = build_session()
     centers = load_centers(spark, options.model)
-    width = centers.width
+    width = model_width(centers)
     points = read_points(spark, options.path, width, options.separator, _quarantine(options))
     labeled = stored(with_nearest_center(points, centers, width), f"{options.output}/labeled")
-    assignment_costs(labeled, ["cluster_id"]).orderBy("cluster_id").show(len(centers))
+    assignment_costs(labeled, ["cluster_id"]).orderBy("cluster_id").show(SHOWN_CLUSTERS)
+
+
+def _train_records(options: argparse.Namespace) -> None:
+    """Train on mixed records as their metadata directs, and save the model with its dimensions."""
+    train_records(build_session(), options.metadata, options.path, _settings(options), options.output)
+
+
+def _label_records(options: argparse.Namespace) -> None:
+    """Label mixed records with a saved record model, and show the first of them."""
+    labeled = RecordModel.load(build_session(), options.model).label(options.path)
+    stored(labeled, f"{options.output}/labeled").show()
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,5 +119,9 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _settings(options: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(*(getattr(options, each.name) for each in fields(TrainingSettings)))
+
+
 def _quarantine(options: argparse.Namespace) -> str | None:
     return None if options.strict else f"{options.output}/quarantine"

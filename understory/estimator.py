@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.operators.assignment import FirstShared
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, model_width, required
 from understory.operators.centroids import assignment_costs
 from understory.operators.features import screen_vectors
-from understory.operators.kmeans import Run
+from understory.operators.kmeans import AnyRun
 from understory.operators.nearest import predict, with_nearest_center
 from understory.operators.training import train_vectors
 from understory.settings import TrainingSettings
@@ -58,6 +58,8 @@ class CanopyClusterer(
     t1 = _param("t1", "loose radius: how far a canopy reaches", TypeConverters.toFloat)
     t2 = _param("t2", "tight radius: how far apart leaders are", TypeConverters.toFloat)
     assignment = _param("assignment", "first_shared or nearest_shared", TypeConverters.toString)
+    numShards = _param("numShards", "how many parts get canopies of their own", TypeConverters.toInt)
+    shardCol = _param("shardCol", "a column that names the parts instead", TypeConverters.toString)
 
     @keyword_only
     def __init__(self, **params: object) -> None:
@@ -65,6 +67,7 @@ class CanopyClusterer(
         usual = TrainingSettings()
         self._setDefault(k=usual.k, maxIter=usual.max_iterations, epsilon=usual.epsilon)
         self._setDefault(seed=usual.seed, t1=usual.t1, t2=usual.t2, assignment=FirstShared.name)
+        self._setDefault(numShards=usual.num_shards, shardCol="")
         self._set(**params)
 
     def setParams(self, **params: object) -> CanopyClusterer:
@@ -100,59 +103,79 @@ class CanopyClusterer(
     def setT2(self, value: float) -> CanopyClusterer:
         return self._set(t2=value)
 
+    def getNumShards(self) -> int:
+        return self.getOrDefault(self.numShards)
+
+    def setNumShards(self, value: int) -> CanopyClusterer:
+        return self._set(numShards=value)
+
+    def getShardCol(self) -> str:
+        return self.getOrDefault(self.shardCol)
+
+    def setShardCol(self, value: str) -> CanopyClusterer:
+        return self._set(shardCol=value)
+
     def settings(self) -> TrainingSettings:
-        """The six settings, validated."""
-        stopping = self.getMaxIter(), self.getEpsilon()
-        return TrainingSettings(self.getK(), *stopping, self.getSeed(), self.getT1(), self.getT2())
+        """The settings, validated."""
+        stopping, radii = (self.getMaxIter(), self.getEpsilon()), (self.getT1(), self.getT2())
+        return TrainingSettings(self.getK(), *stopping, self.getSeed(), *radii, self.getNumShards())
 
     def _fit(self, dataset: DataFrame) -> ClusterModel:
-        settings = self.settings()
-        rows = dataset.select(self._vectors(dataset))
+        settings, shard = self.settings(), "shard" if self.getShardCol() else None
+        shards = [dataset[self.getShardCol()].alias(shard)] if shard else []
+        rows = dataset.select(self._vectors(dataset), *shards)
         first = rows.where(F.size("features") > 0).first()
         if first is None:
             raise ValueError("there are no points to cluster")
         width = len(first.features)
         points = screen_vectors(rows, width, quarantine=None)
-        (run,) = train_vectors(points, [settings], width, self.getOrDefault(self.assignment))
+        assignment = self.getOrDefault(self.assignment)
+        (run,) = train_vectors(points, [settings], width, assignment, shard)
         return self._copyValues(ClusterModel.from_run(run))
 
 
 class ClusterModel(Model, _ColumnParams, MLReadable, MLWritable):
-    """Fitted centers. Labeling goes by the nearest center alone; canopies only serve training."""
+    """Fitted centers. Labeling goes by the nearest center alone; canopies only serve training.
+
+    ``centers`` are loaded if they may be broadcast, and are a table otherwise.
+    """
 
-    def __init__(self, centers: Centers, run: Run | None = None) -> None:
+    def __init__(self, centers: Centers | DataFrame, run: AnyRun | None = None) -> None:
         super().__init__()
-        self.centers = centers.required()
+        self.centers = required(centers)
+        self.width = model_width(centers)
         self.run = run
 
     @classmethod
-    def from_run(cls, run: Run) -> ClusterModel:
+    def from_run(cls, run: AnyRun) -> ClusterModel:
         return cls(run.centers, run)
 
     @property
     def k(self) -> int:
-        return len(self.centers)
+        return len(self.centers) if isinstance(self.centers, Centers) else self.centers.count()
 
     def clusterCenters(self) -> list[list[float]]:
-        """The centers in cluster order."""
-        return self.centers.vectors.tolist()
+        """The centers in cluster order. This collects them, so use ``centers`` for a huge model."""
+        if isinstance(self.centers, Centers):
+            return self.centers.vectors.tolist()
+        return self.centers.toArrow().sort_by("cluster_id")["center"].to_pylist()
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per iteration and cluster. A loaded model has no history."""
         if self.run is None:
             raise ValueError("only a freshly fitted model has a history")
-        return spark.createDataFrame(self.run.history())
+        return self.run.history(spark)
 
     def computeCost(self, dataset: DataFrame) -> float:
         """The summed squared distance of all rows to their nearest center."""
-        width = self.centers.width
+        width = self.width
         points = screen_vectors(dataset.select(self._vectors(dataset)), width, quarantine=None)
         labeled = with_nearest_center(points, self.centers, width)
         return assignment_costs(labeled).first().squared_cost
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = dataset.select(F.struct("*").alias("row"), self._vectors(dataset))
-        labeled = predict(rows, self.centers, self.centers.width)
+        labeled = predict(rows, self.centers, self.width)
         return labeled.select("row.*", F.col("cluster_id").alias(self.getPredictionCol()))
 
     def write(self) -> MLWriter:

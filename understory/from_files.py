@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from understory.estimator import ClusterModel
+from understory.operators.categoricals import MAX_LEVELS
+from understory.operators.centers import Centers
 from understory.operators.records import Records
-from understory.operators.training import train_vectors
+from understory.operators.training import shuffled_points, train_runs, train_vectors
+from understory.record_model import RecordModel
 from understory.settings import TrainingSettings
 from understory.sources.attributes import flagged_attributes, malformed_lines, read_metadata_lines
 from understory.sources.folders import write_table
-from understory.sources.models import save_centers
-from understory.sources.text_points import TAB, infer_width, read_points
+from understory.sources.text_points import TAB, infer_width, read_lines, read_points
 
 
 def train_all(
@@ -24,15 +27,18 @@ def train_all(
     separator: str = TAB,
     width: int | None = None,
     quarantine: str | None = None,
+    shard_by_file: bool = False,
 ) -> list[ClusterModel]:
     """Train a model per ``wanted`` settings on a file, folder or glob of lines of numbers.
 
     Giving the ``width`` saves a pass over the files. Bad lines go to the table ``quarantine``;
-    without one they fail the job. So do fewer than k points.
+    without one they fail the job. So do fewer than k points. With ``shard_by_file``, each file is a
+    shard, in place of the settings' ``num_shards``.
     """
     width = width or infer_width(spark, path, separator)
     points = read_points(spark, path, width, separator, quarantine)
-    return [ClusterModel.from_run(run) for run in train_vectors(points, wanted, width)]
+    runs = train_vectors(points, wanted, width, shard="source" if shard_by_file else None)
+    return [ClusterModel.from_run(run) for run in runs]
 
 
 def train(
@@ -43,27 +49,56 @@ def train(
 
 
 def quick_train(
-    spark: SparkSession, path: str, k: int, t1: float, t2: float, **reading: object
+    spark: SparkSession,
+    path: str,
+    k: int,
+    t1: float,
+    t2: float,
+    num_shards: int = 1,
+    **reading: object,
 ) -> ClusterModel:
     """:func:`train` for at most four iterations. Refuses ``t1 <= t2`` before reading anything."""
-    return train(spark, path, TrainingSettings.quick(k, t1, t2), **reading)
+    return train(spark, path, TrainingSettings.quick(k, t1, t2, num_shards), **reading)
 
 
 def train_records(
-    metadata_path: str, lines: DataFrame, key: str, settings: TrainingSettings, output: str
-) -> tuple[ClusterModel, DataFrame]:
-    """Train on mixed records (``key``, ``line``) as a metadata file describes them.
+    spark: SparkSession,
+    metadata_path: str,
+    records: DataFrame | str,
+    settings: TrainingSettings,
+    output: str,
+    choose_start: Callable[[DataFrame, int], Centers] | None = None,
+    max_levels: int = MAX_LEVELS,
+) -> RecordModel:
+    """Train on mixed records, as a metadata file describes them, and save the model.
 
-    Returns the model and the meaning of its dimensions. Both are saved under ``output``, along
-    with the malformed metadata lines and the records that had to be skipped.
+    ``records`` is a file, folder or glob of tab-separated lines, or a table with a column ``line``.
+    ``output`` gets the ``model``, the malformed metadata lines and the records that were skipped.
+    Starts are drawn by the seed, unless ``choose_start`` picks k from ``line`` and ``features``.
+    More than ``max_levels`` categorical values, each of which is a dimension, fail the job.
     """
-    spark = lines.sparkSession
     metadata = read_metadata_lines(spark, metadata_path)
     write_table(malformed_lines(metadata), f"{output}/malformed_metadata")
-    vectors = Records(lines, key, flagged_attributes(metadata)).vectors(f"{output}/quarantine")
-    if not vectors.width:
+    lines = read_lines(spark, records) if isinstance(records, str) else records
+    parsed = Records(lines, "line", flagged_attributes(metadata))
+    points, layout = parsed.vectors(f"{output}/quarantine", max_levels)
+    if not layout.width:
         raise ValueError(f"{metadata_path} flags nothing to cluster by")
-    model = ClusterModel.from_run(train_vectors(vectors.points, [settings], vectors.width)[0])
-    save_centers(spark, model.centers, f"{output}/model/centers")
-    write_table(vectors.dimensions.coalesce(1), f"{output}/model/dimensions")
-    return model, vectors.dimensions
+    if choose_start:
+        job = settings, choose_start(points, settings.k)
+        (run,) = train_runs(shuffled_points(points, settings.seed, layout.width), [job], layout.width)
+    else:
+        (run,) = train_vectors(points, [settings], layout.width)
+    model = RecordModel(spark, layout, ClusterModel.from_run(run))
+    model.save(f"{output}/model")
+    return model
+
+
+def first_lines_by_digest(points: DataFrame, k: int) -> Centers:
+    """Start from the first ``k`` distinct lines in MD5 order, which any engine can reproduce."""
+    first = points.select("line").distinct().orderBy(F.md5("line"), "line").take(k)
+    if len(first) < k:
+        raise ValueError(f"cannot start {k} centers from {len(first)} distinct usable lines")
+    chosen = points.where(F.col("line").isin([row.line for row in first]))
+    vectors = dict(chosen.select("line", "features").distinct().collect())
+    return Centers.numbered([vectors[row.line] for row in first])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-# The interpreter freezes a few objects by itself; with its libraries a worker has far more.
-FROZEN_LIBRARY_OBJECTS = 10_000
-
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """View a column of vectors as one row of doubles each."""
@@ -36,26 +31,6 @@ def conform(rows: pa.Table | pa.RecordBatch, schema: StructType) -> pa.Table | p
     return rows.cast(to_arrow_schema(schema))
 
 
-def map_batches(
-    frame: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """``mapInArrow`` for short tasks that follow each other closely.
-
-    A Python worker collects garbage after every task, which mostly means walking the imported
-    libraries. Exempting those once saves about a tenth of a second per task.
-    """
-
-    @functools.wraps(function)
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if gc.get_freeze_count() < FROZEN_LIBRARY_OBJECTS:
-            gc.freeze()
-        return function(batches)
-
-    return frame.mapInArrow(task, schema)
-
-
 def map_each_batch(
     frame: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -72,7 +47,7 @@ def map_each_batch(
                 held.append(more)
             yield function(pa.concat_batches(held) if len(held) > 1 else first)
 
-    return map_batches(frame, each_batch, schema)
+    return frame.mapInArrow(each_batch, schema)
 
 
 def with_batch_columns(

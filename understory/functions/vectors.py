@@ -72,8 +72,18 @@ def norm(vector: str, width: int) -> Column:
     return F.sqrt(dot(vector, vector, width))
 
 
+def magnitude(vector: str) -> Column:
+    """The largest absolute coordinate. Dividing by it keeps squares from over- or underflowing."""
+    return F.expr(f"greatest(array_max({vector}), -array_min({vector}))")
+
+
+def over(vector: str, divisor: str, width: int) -> Column:
+    """Each coordinate over one divisor; nulls if that is zero."""
+    return array_of(f"try_divide({vector}[{dim}], {divisor})" for dim in range(width))
+
+
 def cosine(left: str, right: str, width: int) -> Column:
-    """Cosine similarity; null if either vector is all zeros."""
+    """Cosine similarity of vectors of moderate :func:`magnitude`; null if either is all zeros."""
     return F.try_divide(dot(left, right, width), norm(left, width) * norm(right, width))
 
 

@@ -1,7 +1,8 @@
 """The size bounds at which operators switch from a small-data plan to a distributed one.
 
-They change how a job runs, never what it returns. Operators read them when they are called, so a
-deployment (or a test) can assign other values.
+A job returns the same rows on either side of a bound. A model beyond the broadcast bound stays a
+table; the few operators that take only loaded ``Centers`` refuse it and say so. Operators read the
+bounds when they are called, so a deployment (or a test) can assign other values.
 """
 
 # A side is broadcast only if it has at most this many rows and this many coordinates.
@@ -29,6 +30,3 @@ TILE_SAMPLE_VALUES = 32_000_000
 
 # A join key with about this many rows is spread over several tasks.
 HOT_KEY_ROWS = 10_000
-
-# The widest table that flattening may produce.
-MAX_COLUMNS = 10_000

@@ -1,12 +1,13 @@
 """The rules by which k-means gives a point to a cluster.
 
 Points carry their canopies in a column, so each rule needs only the point's own row and the
-centers. No iteration joins or shuffles the points.
+centers. No iteration joins or shuffles the points, unless the model is itself a large table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,14 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from understory.functions.batches import to_matrix, to_vectors, with_batch_columns
 from understory.functions.search import Pairs, VectorIndex, row_distances
+from understory.operators import table_assignment
 from understory.operators.canopies import with_canopies, with_leader_vectors
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model, load_if_small
 from understory.operators.leaders import select_leaders
-from understory.operators.nearest import most_similar
+from understory.operators.nearest import most_similar, with_most_similar_center, with_nearest_center
 from understory.operators.sizing import spread
 from understory.settings import Radii
+from understory.workspace import checkpoint
 
 
 class Assignment(NamedTuple):
@@ -74,18 +77,23 @@ class Nearest:
 
         return assign
 
+    def by_table(self, points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+        """Add ``cluster_id`` and ``distance`` by this rule, for a table of centers of any size."""
+        return with_nearest_center(points, centers, width)
+
 
 class FirstShared(Nearest):
     """The canopy shortcut: the lowest-numbered center that shares a canopy, else the nearest.
 
     A center is in a canopy only while it equals one of its members. ``column`` holds each point's
-    canopy ids.
+    canopy ids, and ``leaders`` may list the canopies for whoever reports on them.
     """
 
     name = "first_shared"
 
-    def __init__(self, column: str = "canopy_ids") -> None:
+    def __init__(self, column: str = "canopy_ids", leaders: DataFrame | None = None) -> None:
         self.columns = (column,)
+        self.leaders = leaders
         self._canopies_of: dict[tuple[float, ...], list] = {}
 
     def knows(self, centers: np.ndarray) -> bool:
@@ -120,6 +128,12 @@ class FirstShared(Nearest):
 
         return assign
 
+    def by_table(self, points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+        def choose(numbered: DataFrame) -> DataFrame:
+            return table_assignment.first_shared_centers(numbered, centers, *self.columns)
+
+        return table_assignment.assign_by_choice(points, centers, width, choose)
+
     def _first_centers(self, centers: np.ndarray) -> dict:
         """For each canopy that holds a center, the position of the first one."""
         first_center = {}
@@ -154,6 +168,11 @@ class NearestShared(Nearest):
 
         return assign
 
+    def by_table(self, points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+        reach = {"leaders": self.columns[0], "radius": self.radius, "width": width}
+        choose = partial(table_assignment.nearest_shared_centers, centers=centers, **reach)
+        return table_assignment.assign_by_choice(points, centers, width, choose)
+
 
 class MostSimilar(Nearest):
     """The center with the highest cosine."""
@@ -168,24 +187,29 @@ class MostSimilar(Nearest):
 
         return assign
 
+    def by_table(self, points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+        matched = checkpoint(with_most_similar_center(points, centers, width).drop("cosine"))
+        return table_assignment.with_center_distance(matched, centers, width)
+
 
-def assign_first_shared(points: DataFrame, centers: Centers, radii: Radii) -> DataFrame:
+def assign_first_shared(points: DataFrame, model: Model, radii: Radii, width: int) -> DataFrame:
     """:func:`with_assignment` by :class:`FirstShared`, over whole-table canopies."""
-    leaders = select_leaders(points.select("id", "features"), radii.t2, centers.width)
+    leaders = select_leaders(points.select("id", "features"), radii.t2, width)
 
     def canopied(rows: DataFrame) -> DataFrame:
-        joined = with_canopies(rows, leaders, radii, centers.width)
+        joined = with_canopies(rows, leaders, radii, width)
         return joined.withColumn("canopy_ids", F.col("canopies.canopy_id")).drop("canopies")
 
-    rule = FirstShared()
-    rule.prepare(canopied(points_equal_to(points, centers.vectors)), centers.vectors)
-    return with_assignment(canopied(spread(points)), centers, rule).drop("canopy_ids")
+    rule, model = FirstShared(), load_if_small(model, width)
+    if isinstance(model, Centers):
+        rule.prepare(canopied(points_equal_to(points, model.vectors)), model.vectors)
+    return with_assignment(canopied(spread(points)), model, rule, width).drop("canopy_ids")
 
 
-def assign_nearest_shared(points: DataFrame, centers: Centers, radii: Radii) -> DataFrame:
+def assign_nearest_shared(points: DataFrame, model: Model, radii: Radii, width: int) -> DataFrame:
     """:func:`with_assignment` by :class:`NearestShared`, over whole-table canopies."""
-    canopied = with_leader_vectors(points, radii, centers.width)
-    return with_assignment(canopied, centers, NearestShared(radii.t1)).drop("leaders")
+    canopied, model = with_leader_vectors(points, radii, width), load_if_small(model, width)
+    return with_assignment(canopied, model, NearestShared(radii.t1), width).drop("leaders")
 
 
 def points_equal_to(points: DataFrame, centers: np.ndarray) -> DataFrame:
@@ -196,11 +220,13 @@ def points_equal_to(points: DataFrame, centers: np.ndarray) -> DataFrame:
     return likely.join(F.broadcast(wanted), "features", "left_semi")
 
 
-def with_assignment(points: DataFrame, centers: Centers, rule: Nearest) -> DataFrame:
+def with_assignment(points: DataFrame, centers: Model, rule: Nearest, width: int) -> DataFrame:
     """Add ``cluster_id``, ``distance`` and ``via_canopy`` by a rule prepared for these centers.
 
     Without centers, no rows remain.
     """
+    if isinstance(centers, DataFrame):
+        return rule.by_table(points, centers, width)
     assign = rule.assigner(centers.vectors)
 
     def label(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -2,16 +2,21 @@
 
 A point equal to a leader joins that canopy alone. Any other point joins, in leader order, each
 leader within the loose radius, ending with the first one inside the tight radius: its owner.
+
+Owners are found first, by the tight radius, within which a point has few leaders. Only points that
+differ from their owner search the loose radius, so the work stays linear when most points lead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understory.functions.batches import with_batch_columns
+from understory.functions.batches import small_frame, with_batch_columns
 from understory.functions.search import Pairs, VectorIndex, just_below
 from understory.functions.vectors import per_dimension
 from understory.operators.leaders import select_leaders
@@ -78,24 +83,29 @@ def canopy_owners(points: DataFrame, leaders: DataFrame, radius: float, width: i
 def canopy_lists(points: pa.RecordBatch | pa.Table, leaders: Targets, radii: Radii) -> pa.ListArray:
     """The ``canopies`` column for one batch of points."""
     vectors = leaders.vectors_of(points)
-    early = _joined(leaders.earliest, vectors, radii)
-    rest = np.flatnonzero(np.bincount(early.rows, minlength=len(vectors)) == 0)
-    late = _joined(leaders.index, vectors[rest], radii)
-    pairs = Pairs.concat([early, late._replace(rows=rest[late.rows])])
-    order = np.argsort(pairs.rows * len(leaders.index.targets) + pairs.targets, kind="stable")
+    owned = _owners(vectors, leaders, radii.t2)
+    found, followers = [owned], owned.select(owned.distances > 0)
+    for first, index in leaders.by_age:
+        followers = followers.select(followers.targets > first)
+        rows, targets, distances = index.within(vectors[followers.rows], radii.t1)
+        loose = Pairs(followers.rows[rows], first + targets, distances)
+        found.append(loose.select(loose.targets < followers.targets[rows]))
+    pairs = Pairs.concat(found)
+    order = np.argsort(pairs.rows * len(leaders.vectors) + pairs.targets, kind="stable")
     return leaders.as_lists(pairs.select(order), len(vectors))
 
 
-def _joined(leaders: VectorIndex, vectors: np.ndarray, radii: Radii) -> Pairs:
-    """The memberships of those vectors whose owner is among ``leaders``."""
-    pairs = leaders.within(vectors, radii.t1)
-    tight = pairs.select(pairs.distances <= just_below(radii.t2))
-    unowned = len(leaders.targets)
-    owners = np.full(len(vectors), unowned)
-    np.minimum.at(owners, tight.rows, tight.targets)
-    owners[owners == unowned] = -1
-    owners[tight.rows[tight.distances == 0]] = -1
-    return pairs.select((pairs.targets <= owners[pairs.rows]) | (pairs.distances == 0))
+def _owners(vectors: np.ndarray, leaders: Targets, radius: float) -> Pairs:
+    """Each vector's earliest leader closer than ``radius``. One that equals a leader has no other."""
+    found, waiting = [], np.arange(len(vectors))
+    for first, index in leaders.by_age:
+        tight = index.within(vectors[waiting], just_below(radius))
+        earliest = np.full(len(waiting), len(index.targets))
+        np.minimum.at(earliest, tight.rows, tight.targets)
+        rows, targets, distances = tight.select(tight.targets == earliest[tight.rows])
+        found.append(Pairs(waiting[rows], first + targets, distances))
+        waiting = waiting[earliest == len(index.targets)]
+    return Pairs.concat(found)
 
 
 def _by_broadcast(
@@ -112,12 +122,13 @@ def _by_broadcast(
 
 
 def _shuffled_members(points: DataFrame, leaders: DataFrame, radii: Radii, width: int) -> DataFrame:
-    pairs = shuffled_radius_join(points.select("id", "features"), leaders, radii.t1, width)
-    of_point = Window.partitionBy("id")
-    gap, canopy = F.col("distance"), F.col("canopy_id")
-    owner = F.min(F.when(gap <= just_below(radii.t2), canopy)).over(of_point)
-    joins = F.when(F.min(gap).over(of_point) == 0, gap == 0).otherwise(canopy <= owner)
-    return pairs.withColumn("_joins", joins).where("_joins").drop("_joins")
+    points, about = points.select("id", "features"), leaders.drop("center").columns
+    tight = shuffled_radius_join(points, leaders, just_below(radii.t2), width)
+    owner = F.min_by(F.struct("distance", *about), "canopy_id").alias("owner")
+    owned = checkpoint(tight.groupBy("id").agg(owner).select("id", "owner.*"))
+    apart = owned.where("distance > 0").selectExpr("id", "canopy_id AS _owner")
+    loose = shuffled_radius_join(checkpoint(points.join(apart, "id")), leaders, radii.t1, width)
+    return owned.unionByName(loose.where("canopy_id < _owner").drop("_owner"))
 
 
 def summarize_canopies(canopied: DataFrame, width: int) -> DataFrame:
@@ -156,16 +167,24 @@ def canopy_overlaps(canopied: DataFrame) -> DataFrame:
     )
 
 
-def canopy_statistics(canopied: DataFrame) -> DataFrame:
-    """One row on how many canopies there are, how large, and how much they overlap."""
-    members = canopied.select(F.posexplode("canopies.canopy_id").alias("place", "canopy_id"))
-    sizes = members.groupBy("canopy_id").agg(
+def canopy_statistics(points: DataFrame, t2: float, t1s: Sequence[float], width: int) -> DataFrame:
+    """For each loose radius ``t1``: how many canopies there are, how large, and how they overlap.
+
+    Leaders depend on ``t2`` alone, and the memberships at the largest ``t1`` include all others.
+    """
+    canopied = build_canopies(points, Radii(max(t1s), t2), width)
+    reached = F.filter("canopies", lambda each: each["distance"] <= F.col("t1"))["canopy_id"]
+    members = canopied.select("canopies", F.explode(F.lit(list(t1s))).alias("t1"))
+    members = members.select("t1", F.posexplode(reached).alias("place", "canopy_id"))
+    sizes = members.groupBy("t1", "canopy_id").agg(
         F.count("*").alias("n"), F.count_if(F.col("place") == 1).alias("joined_second")
     )
-    return sizes.agg(
+    found = sizes.groupBy("t1").agg(
         F.count("*").alias("n_canopies"),
         F.sum("n").alias("n_memberships"),
         F.max("n").alias("largest"),
         F.count_if(F.col("n") == 1).alias("n_singletons"),
         F.sum("joined_second").alias("n_overlapping"),
-    ).fillna(0)
+    )
+    asked = small_frame(points.sparkSession, [(t1, t2) for t1 in t1s], "t1 double, t2 double")
+    return asked.join(found, "t1", "left").fillna(0)

@@ -9,13 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from understory import limits
-from understory.operators.sizing import collect_if_small
+from understory.operators.sizing import collect_bounded
 from understory.operators.skew import lookup_join, with_rank
+from understory.session import CASE_SETTING
 
+# Every level becomes a column or a dimension, so far more than this is usually an id by mistake.
+MAX_LEVELS = 10_000
 
-class CannotFlatten(ValueError):
-    """The levels cannot be the columns of one table."""
+
+class ClashingNames(ValueError):
+    """Several levels, or a level and a column of the table, would have one name."""
+
+    def __init__(self, clashes: Mapping[str, Sequence[str]]) -> None:
+        super().__init__(f"column names clash: {clashes}")
+        self.clashes = clashes
 
 
 class Level(NamedTuple):
@@ -48,11 +55,9 @@ def describe_levels(levels: DataFrame) -> DataFrame:
     )
 
 
-def collect_levels(levels: DataFrame) -> list[Level]:
-    """The levels in order; fails if there are too many to be columns or dimensions."""
-    table = collect_if_small(levels.select(*Level._fields), limits.MAX_COLUMNS)
-    if table is None:
-        raise CannotFlatten(f"more than {limits.MAX_COLUMNS} levels")
+def collect_levels(levels: DataFrame, max_levels: int = MAX_LEVELS) -> list[Level]:
+    """The levels in order; fails if there are more than the caller allows."""
+    table = collect_bounded(levels.select(*Level._fields), max_levels, "levels (see max_levels)")
     return sorted(Level(**row) for row in table.to_pylist())
 
 
@@ -61,14 +66,16 @@ def with_indicator_columns(
 ) -> DataFrame:
     """Add one named column per level. A null or unseen value gives all zeros.
 
-    Refuses names that clash with each other or with a column of the table. Case is ignored here,
-    as it is by most readers of the result.
+    Refuses names that clash with each other or with a column of the table. Names that differ only
+    in case clash too, unless the table comes from a :func:`understory.session.case_sensitive` one.
     """
-    sources = defaultdict(list, {name.lower(): [name] for name in table.columns})
-    for attribute, level, name in levels:
-        sources[name.lower()].append(f"{attribute}={level!r}")
+    sources = defaultdict(list)
+    exact = table.sparkSession.conf.get(CASE_SETTING).lower() == "true"
+    named = [(name, f"{attribute}={level!r}") for attribute, level, name in levels]
+    for name, source in [*zip(table.columns, table.columns), *named]:
+        sources[name if exact else name.lower()].append(source)
     if clashes := {name: found for name, found in sources.items() if len(found) > 1}:
-        raise CannotFlatten(f"column names clash: {clashes}")
+        raise ClashingNames(clashes)
     indicators = (
         attributes[attribute].cast("string").eqNullSafe(level).cast("int").alias(name)
         for attribute, level, name in levels

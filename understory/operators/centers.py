@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from understory.functions.batches import to_matrix, to_vectors
 from understory.operators.sizing import broadcast_vectors, collect_if_small
 
+NO_CENTER = "the model has no usable center"
+
 
 @dataclass(frozen=True, eq=False)
 class Centers:
@@ -46,7 +48,7 @@ class Centers:
         """Load a table of centers; fails if it is too large to broadcast."""
         loaded = cls.if_small(centers, width)
         if loaded is None:
-            raise ValueError(f"a model may have at most {broadcast_vectors(width)} centers")
+            raise ValueError(f"this step takes a model of at most {broadcast_vectors(width)} centers")
         return loaded
 
     def __len__(self) -> int:
@@ -63,7 +65,7 @@ class Centers:
     def required(self) -> Centers:
         """These centers; fails if there are none."""
         if not len(self):
-            raise ValueError("the model has no usable center")
+            raise ValueError(NO_CENTER)
         return self
 
     def to_table(self, **columns: ArrayLike | pa.Array) -> pa.Table:
@@ -87,3 +89,25 @@ def load_if_small(model: Model, width: int) -> Model:
     """The model as :class:`Centers` if it may be broadcast, and otherwise as a table."""
     centers = model if isinstance(model, Centers) else Centers.if_small(model, width)
     return model.select("cluster_id", "center") if centers is None else centers
+
+
+def model_frame(spark: SparkSession, model: Model) -> DataFrame:
+    """The model as a table of ``cluster_id`` and ``center``."""
+    return model.to_frame(spark) if isinstance(model, Centers) else model
+
+
+def model_width(model: Model) -> int:
+    """How many coordinates the centers have; 1 for an empty table."""
+    if isinstance(model, Centers):
+        return model.width
+    first = model.select("center").first()
+    return len(first.center) if first else 1
+
+
+def required(model: Model) -> Model:
+    """The model itself; fails if it has no center."""
+    if isinstance(model, Centers):
+        return model.required()
+    if model.isEmpty():
+        raise ValueError(NO_CENTER)
+    return model

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.group import GroupedData
 
-from understory.functions.batches import with_batch_columns
+from understory import limits
+from understory.functions.batches import to_matrix
 from understory.functions.search import row_distances
 from understory.functions.vectors import distance, per_dimension
-from understory.operators.centers import Centers, Model
+from understory.operators.centers import Model
 from understory.operators.centroids import group_centroids
 from understory.operators.features import distinct_points
 from understory.operators.nearest import (
@@ -26,11 +27,14 @@ from understory.operators.nearest import (
     with_nearest_of_each,
     with_two_nearest_centers,
 )
+from understory.operators.sizing import busy_groups
 from understory.operators.skew import lookup_join, with_rank
 from understory.workspace import checkpoint
 
 SKETCH_ACCURACY = 10_000
 BOUND_SAMPLE = 0.01
+RIVAL_VALUES = 1 << 20
+RIVAL_COLUMNS = "cluster_id long, rival_id long, ratio double"
 PROFILE = {"mean_value": "avg", "sd_value": "stddev_pop", "min_value": "min", "max_value": "max"}
 
 
@@ -125,32 +129,23 @@ def cluster_silhouettes(
     return clusters.withColumn("model_silhouette", overall)
 
 
-def cluster_separation(points: DataFrame, centers: Centers) -> DataFrame:
-    """Each cluster's ``scatter``, and its ``rival_id`` by the highest Davies-Bouldin ``ratio``."""
-    spark, width = points.sparkSession, centers.width
-    labeled = with_nearest_center(points.select("features"), centers, width)
-    centroids = Centers.load(group_centroids(labeled, ["cluster_id"], width), width)
-    clusters = (
-        labeled.join(F.broadcast(centroids.to_frame(spark)), "cluster_id")
+def cluster_separation(points: DataFrame, model: Model, width: int) -> DataFrame:
+    """Each cluster's ``scatter``, and its ``rival_id`` by the highest Davies-Bouldin ``ratio``.
+
+    A far cluster with a wide scatter can be the rival, so all are compared, a block at a time.
+    """
+    labeled = with_nearest_center(points.select("features"), model, width)
+    centroids = checkpoint(group_centroids(labeled, ["cluster_id"], width))
+    scatters = (
+        lookup_join(labeled, centroids.drop("n"), ["cluster_id"], width=width)
         .groupBy("cluster_id")
-        .agg(F.count("*").alias("n"), F.avg(distance("features", "center", width)).alias("scatter"))
-        .toArrow()
-        .sort_by("cluster_id")
+        .agg(F.avg(distance("features", "center", width)).alias("scatter"))
     )
-    scatter = clusters["scatter"].to_numpy()
-
-    def find_rivals(batch: pa.RecordBatch) -> list[pa.Array]:
-        rivals, ratios = [], []
-        for place in np.searchsorted(centroids.ids, batch["cluster_id"].to_numpy()):
-            others = np.delete(np.arange(len(centroids)), place)
-            gaps = row_distances(centroids.vectors[others], centroids.vectors[place])
-            overlap = (scatter[others] + scatter[place]) / gaps
-            rivals.append(centroids.ids[others[overlap.argmax()]] if len(others) else None)
-            ratios.append(max(overlap, default=None))
-        return [pa.array(rivals, pa.int64()), pa.array(ratios, pa.float64())]
-
-    fields = [StructField("rival_id", LongType()), StructField("ratio", DoubleType())]
-    return with_batch_columns(spark.createDataFrame(clusters).coalesce(1), fields, find_rivals)
+    clusters = checkpoint(centroids.join(scatters, "cluster_id"))
+    rival = F.min_by("rival_id", F.struct(-F.col("ratio"), "rival_id")).alias("rival_id")
+    rivals = _rivals_by_block(clusters, width).groupBy("cluster_id")
+    best = rivals.agg(rival, F.max("ratio").alias("ratio"))
+    return clusters.drop("center").join(best, "cluster_id", "left")
 
 
 def compare_models(points: DataFrame, current: Model, proposed: Model, width: int) -> DataFrame:
@@ -173,3 +168,35 @@ def cluster_mix(labeled: DataFrame, key: str) -> DataFrame:
     overall = checkpoint(sizes.select("cluster_id", expected))
     mix = lookup_join(counts.withColumn("share", share_within(key)), overall, ["cluster_id"])
     return mix.select(key, "cluster_id", "n", "share", F.expr("share / _expected AS lift"))
+
+
+def _rivals_by_block(clusters: DataFrame, width: int) -> DataFrame:
+    """Each cluster's strongest rival in each block of clusters; every pair of blocks is a task."""
+
+    def best_rivals(own: pa.Table, others: pa.Table) -> pa.Table:
+        if not own.num_rows or not others.num_rows:
+            return pa.table({})
+        others = others.sort_by("cluster_id")
+        ids, scatter = (np.asarray(others[name]) for name in ("cluster_id", "scatter"))
+        vectors, found = to_matrix(others["center"], width), []
+        for some in own.to_batches(1 + RIVAL_VALUES // vectors.size):
+            gaps = row_distances(to_matrix(some["center"], width)[:, None], vectors)
+            itself = np.asarray(some["cluster_id"])[:, None] == ids
+            ratios = np.full(gaps.shape, -1.0)
+            np.divide(np.asarray(some["scatter"])[:, None] + scatter, gaps, ratios, where=~itself)
+            best = {"rival_id": ids[ratios.argmax(axis=1)], "ratio": ratios.max(axis=1)}
+            found.append(pa.table({"cluster_id": some["cluster_id"]} | best))
+        return pa.concat_tables(found)
+
+    blocks = 1 + clusters.count() // limits.MIN_TILE_ROWS
+
+    def side(home: str, visited: str) -> GroupedData:
+        placed = clusters.toDF(*clusters.columns).selectExpr(
+            "*",
+            f"pmod(xxhash64(cluster_id), {blocks}) AS {home}",
+            f"explode(sequence(0L, {blocks - 1})) AS {visited}",
+        )
+        return busy_groups(placed, ["row", "column"], blocks * blocks * limits.MIN_TILE_ROWS)
+
+    paired = side("row", "column").cogroup(side("column", "row"))
+    return paired.applyInArrow(best_rivals, RIVAL_COLUMNS).where("ratio >= 0")

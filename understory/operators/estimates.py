@@ -20,11 +20,7 @@ from understory.workspace import checkpoint
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# With these, a percentile's rank has a standard error of about 0.1 percentage points.
-SAMPLED_POINTS = 300_000
-SAMPLED_PAIRS = 400_000
 RING_ROWS = 4_096
-SKETCH_ACCURACY = 4_000
 
 
 def count_distinct_vectors(points: DataFrame, key: str) -> DataFrame:
@@ -40,16 +36,26 @@ def count_distinct_vectors(points: DataFrame, key: str) -> DataFrame:
 
 
 def pair_distance_quantiles(
-    points: DataFrame, percents: Sequence[int], width: int, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    percents: Sequence[int],
+    width: int,
+    rank_error: float = 0.001,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate each ``pct`` of the ``distance`` between two different points.
 
     Sampled points are dealt onto rings in random order, and each is paired with the next few. The
     work is the same for any large table; for a very small one it amounts to the exact answer.
+
+    ``rank_error`` bounds the standard error of an estimate's rank, as a share of all pairs. The
+    variance is at most 1 / (4 x pairs) from sampling pairs and 1 / (2 x points) from sampling
+    points, and each gets half of what is allowed.
     """
+    if not 0 < rank_error < 1:
+        raise ValueError(f"rank_error must lie between 0 and 1, got {rank_error}")
     total = max(points.count(), 1)
-    sampled = min(total, SAMPLED_POINTS)
-    partners = math.ceil(SAMPLED_PAIRS / sampled)
+    sampled = min(total, math.ceil(1 / rank_error**2))
+    partners = math.ceil(0.5 / rank_error**2 / sampled)
 
     def measure_ring(ring: pa.Table) -> pa.Table:
         vectors = to_matrix(ring.sort_by("seat")["features"], width)
@@ -60,7 +66,8 @@ def pair_distance_quantiles(
     seat = F.xxhash64(F.lit("seat"), F.lit(seed), "id").alias("seat")
     seated = sample_rows(points, sampled / total, seed).select("features", seat)
     rings = seated.groupBy(F.pmod("seat", F.lit(math.ceil(sampled / RING_ROWS))))
-    quantiles = F.percentile_approx("distance", [pct / 100 for pct in percents], SKETCH_ACCURACY)
+    shares = [pct / 100 for pct in percents]
+    quantiles = F.percentile_approx("distance", shares, math.ceil(4 / rank_error))
     found = rings.applyInArrow(measure_ring, "distance double").agg(quantiles.alias("distance"))
     found = found.withColumn("pct", F.lit(list(percents)))
     return found.select(F.inline(F.arrays_zip("pct", "distance")))

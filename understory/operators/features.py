@@ -112,12 +112,13 @@ def standard_deviations(points: DataFrame, width: int) -> np.ndarray:
     return np.array([deviation or 0.0 for deviation in deviations])
 
 
-def unit_vectors(points: DataFrame, width: int) -> DataFrame:
-    """Scale ``features`` to length 1, dropping the all-zero ones."""
-    measured = points.where(vectors.is_nonzero("features"))
-    measured = measured.withColumn("_length", vectors.norm("features", width))
-    scaled = vectors.array_of(f"features[{dim}] / _length" for dim in range(width))
-    return measured.withColumn("features", scaled).drop("_length")
+def unit_vectors(points: DataFrame, width: int, column: str = "features") -> DataFrame:
+    """Scale the vectors to length 1, dropping the all-zero ones."""
+    points = points.where(vectors.is_nonzero(column))
+    for size in (vectors.magnitude(column), vectors.norm(column, width)):
+        points = points.withColumn("_size", size)
+        points = points.withColumn(column, vectors.over(column, "_size", width))
+    return points.drop("_size")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

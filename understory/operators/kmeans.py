@@ -13,15 +13,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from understory import limits
-from understory.functions.batches import map_batches, to_matrix
+from understory.functions.batches import to_matrix
 from understory.functions.search import row_distances
 from understory.operators.assignment import Nearest
-from understory.operators.centers import Centers
-from understory.operators.sizing import merged_tasks
+from understory.operators.centers import Centers, Model, load_if_small
+from understory.operators.sizing import partitions
+from understory.operators.table_kmeans import TableRun
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS
 from understory.workspace import cached
 
@@ -136,7 +137,7 @@ class Run:
         self.steps.append(Step(after, totals.n, totals.cost, moved))
         self.last_totals, self.last_gain = totals, totals.gain(before)
 
-    def history(self) -> pa.Table:
+    def history(self, spark: SparkSession) -> DataFrame:
         """One row per iteration and cluster. Iteration 0 holds the start, without figures."""
         unknown = pa.nulls(len(self.start), pa.float64())
         start = self.start.to_table(
@@ -147,19 +148,37 @@ class Run:
             shift=unknown,
         )
         later = (step.to_table(number) for number, step in enumerate(self.steps, 1))
-        return pa.concat_tables([start, *later])
+        return spark.createDataFrame(pa.concat_tables([start, *later]))
 
+    def outcome(self, spark: SparkSession) -> DataFrame:
+        """``cluster_id``, ``center`` and the last assigned ``n``, after at least one iteration."""
+        return self.centers.to_frame(spark, n=self.steps[-1].n)
 
-def fit(points: DataFrame, runs: Sequence[Run]) -> None:
+
+AnyRun = Run | TableRun
+
+
+def new_run(start: Model, width: int, **settings: object) -> AnyRun:
+    """A :class:`Run` if the model may be broadcast, and otherwise a :class:`TableRun`."""
+    start = load_if_small(start, width)
+    if isinstance(start, Centers):
+        return Run(start, **settings)
+    return TableRun(start, width, **settings)
+
+
+def fit(points: DataFrame, runs: Sequence[AnyRun]) -> None:
     """Take all ``runs`` to their end, with the points cached meanwhile."""
     needed = _columns(runs, lambda run: run.rule.columns)
     with cached(points.select(*needed)) as ready:
         iterate(ready, runs)
 
 
-def iterate(points: DataFrame, runs: Sequence[Run]) -> None:
+def iterate(points: DataFrame, runs: Sequence[AnyRun]) -> None:
     """:func:`fit` for points that the caller has cached."""
-    while active := [run for run in runs if not run.finished]:
+    for run in runs:
+        if isinstance(run, TableRun):
+            run.iterate(points)
+    while active := [run for run in runs if isinstance(run, Run) and not run.finished]:
         advance(points, active)
 
 
@@ -202,13 +221,10 @@ def measure(points: DataFrame, runs: Sequence[Run]) -> list[Totals]:
     values = np.zeros(ends[-1])
     if tallies:
         needed = _columns(runs, lambda run: run.rule.columns_for(run.centers.vectors))
-        inputs = points.selectExpr(*needed)
-        tasks = merged_tasks(points.sparkSession)
-        if tasks * ends[-1] <= limits.MERGED_ROWS // 10:
-            # So few partial sums are not worth a shuffle.
-            sums = map_batches(inputs.coalesce(tasks), total_partition, PARTIAL_SUMS)
-        else:
-            sums = map_batches(inputs, total_partition, PARTIAL_SUMS).groupBy("slot").sum("value")
+        sums = points.selectExpr(*needed).mapInArrow(total_partition, PARTIAL_SUMS)
+        # A few partial sums are not worth a shuffle.
+        if partitions(points) * ends[-1] > limits.MERGED_ROWS // 10:
+            sums = sums.groupBy("slot").sum("value")
         np.add.at(values, *(column.to_numpy() for column in sums.toArrow().columns))
     parts = zip(runs, np.split(values, ends[:-1]))
     return [Totals(part.reshape(Totals.SCALARS + width, len(run.start))) for run, part in parts]
@@ -247,6 +263,7 @@ def fit_batch(batch: pa.RecordBatch, run: Run) -> Run:
     return run
 
 
-def _columns(runs: Sequence[Run], of_rule: Callable[[Run], Sequence[str]]) -> list[str]:
-    named = {name for run in runs for name in (*of_rule(run), run.weight, run.only) if name}
-    return ["features", *sorted(named)]
+def _columns(runs: Sequence[AnyRun], of_rule: Callable[[AnyRun], Sequence[str]]) -> list[str]:
+    named = {name for run in runs for name in (*of_rule(run), run.weight)}
+    named |= {run.only for run in runs if isinstance(run, Run)}
+    return ["features", *sorted(named - {None})]

@@ -3,7 +3,8 @@
 The rule reads as a sequential scan, yet it parallelizes exactly. A point's fate depends only on
 earlier points, so the earliest remaining rows (a wave) can be settled on their own, and their
 leaders then strike out candidates across the whole table at once. Dense data is gone after a few
-small waves. Where most points lead, waves grow geometrically and are settled tile by tile.
+small waves. Where most points lead, waves grow geometrically and are settled tile by tile, or, for
+vectors too wide to tile, on the graph of their close pairs.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from understory import limits
-from understory.functions.batches import conform, map_batches, to_matrix
+from understory.functions.batches import conform, to_matrix
 from understory.functions.kdtree import KdTree
 from understory.functions.search import VectorIndex, just_below, row_distances
-from understory.operators.proximity import prune
-from understory.operators.sizing import broadcast_vectors, max_task_rows, merged_tasks
+from understory.operators.features import distinct_points
+from understory.operators.proximity import prune, radius_join
+from understory.operators.sizing import broadcast_vectors, max_task_rows, partitions, spread
 from understory.operators.tiles import Routing, Sample, group_by_task, route_rows
 from understory.workspace import checkpoint
 
@@ -39,6 +41,9 @@ CUTOFF_SAMPLE_ROWS = 64
 HALOS_IN_RADII = (5.0, 1.01)
 MAX_HALO_COPIES = 6
 
+# A wave's close pairs are worked off in at most this many steps; longer chains stay candidates.
+PAIR_STEPS = 6
+
 # A run of rows is scanned directly once all its differences amount to no more numbers than this.
 DIRECT_SCAN_VALUES = 32_768
 
@@ -53,6 +58,8 @@ class Wave(NamedTuple):
     sparse: bool
     # How many of the leaders are held in the application's memory rather than in a checkpoint.
     held_rows: int
+    # Whether long chains of close points held the wave up, which a scan in order is best at.
+    chained: bool = False
 
 
 def select_leaders(points: DataFrame, radius: float, width: int) -> DataFrame:
@@ -67,15 +74,18 @@ def select_leaders(points: DataFrame, radius: float, width: int) -> DataFrame:
 def leader_waves(points: DataFrame, radius: float, width: int) -> Iterator[DataFrame]:
     """Yield the leaders wave by wave, so that a caller who has seen enough can stop early."""
     candidates, remaining, size, held = points, math.inf, limits.FIRST_WAVE_ROWS, 0
+    chained = False
     while remaining:
         wave = None
         if min(size, remaining) > limits.MIN_TASK_ROWS:
             in_wave = F.lit(True) if remaining <= size else _among_earliest(candidates, size)
             wave = _settle_by_tile(candidates, in_wave, radius, width)
+            if wave is None and not chained:
+                wave = _settle_by_pairs(candidates, in_wave, radius, width)
         if wave is None:
             size = min(size, max_task_rows(width))
             wave = _settle_earliest(candidates, min(size, remaining + 1), radius, width)
-        held += wave.held_rows
+        held, chained = held + wave.held_rows, wave.chained
         yield wave.leaders if held <= broadcast_vectors(width) else checkpoint(wave.leaders)
         if wave.open_rows is None:
             return
@@ -132,7 +142,6 @@ def _scan(
 def _among_earliest(candidates: DataFrame, size: int) -> Column:
     """A condition that holds for a prefix, in id order, of about ``size`` candidates."""
     sample = candidates.select("id").sample(min(CUTOFF_SAMPLE_ROWS / size, 1.0), seed=0)
-    sample = sample.coalesce(merged_tasks(candidates.sparkSession))
     earliest = sample.orderBy("id").limit(CUTOFF_SAMPLE_ROWS)
     last = earliest.agg(F.when(F.count("*") == CUTOFF_SAMPLE_ROWS, F.max("id")).alias("last"))
     return F.coalesce(F.col("id") <= checkpoint(last).scalar(), F.lit(True))
@@ -147,16 +156,12 @@ def _settle_earliest(candidates: DataFrame, size: int, radius: float, width: int
             seen = pa.repeat(sum(map(len, wave)), leaders.num_rows)
             yield from leaders.append_column("_seen", seen).to_batches()
 
-    # Every task offers its own earliest rows. On a large cluster, they are thinned out beforehand.
-    tasks = merged_tasks(candidates.sparkSession)
-    thinned = tasks * size > limits.MERGED_ROWS
-    if thinned:
-        offered = candidates.where(_among_earliest(candidates, 2 * size))
-    else:
-        offered = candidates.coalesce(tasks)
+    # Every task offers its own earliest rows. With many tasks, they are thinned out beforehand.
+    thinned = partitions(candidates) * size > limits.MERGED_ROWS
+    offered = candidates.where(_among_earliest(candidates, 2 * size)) if thinned else candidates
     earliest = offered.orderBy("id").limit(size).coalesce(1)
     schema = StructType([*candidates.schema, StructField("_seen", LongType())])
-    found = map_batches(earliest, settle_wave, schema).toArrow()
+    found = earliest.mapInArrow(settle_wave, schema).toArrow()
     saw_all = not thinned and (not found.num_rows or found["_seen"][0].as_py() < size)
     leading = candidates.sparkSession.createDataFrame(found.drop_columns("_seen"))
     open_rows = None if saw_all else candidates
@@ -201,6 +206,28 @@ def _settle_by_tile(
     return Wave(leaders, None if open_rows.isEmpty() else open_rows, sparse=True, held_rows=0)
 
 
+def _settle_by_pairs(candidates: DataFrame, in_wave: Column, radius: float, width: int) -> Wave:
+    """Settle a large wave on its close pairs, which all tasks find together and which are few.
+
+    In each step, a row without an earlier neighbor leads and strikes out its later ones.
+    """
+    distinct = distinct_points(candidates.where(in_wave), width)
+    wave = checkpoint(distinct.select(*candidates.columns))
+    targets = wave.selectExpr("id AS earlier", "features AS center")
+    close = radius_join(spread(wave.select("id", "features")), targets, just_below(radius), width)
+    pairs = checkpoint(close.where("earlier < id").select("id", "earlier"))
+    for _ in range(PAIR_STEPS):
+        if pairs.isEmpty():
+            break
+        led = pairs.join(pairs.selectExpr("id AS earlier"), "earlier", "left_anti")
+        struck = checkpoint(led.select("id").distinct())
+        wave, pairs = wave.join(struck, "id", "left_anti"), pairs.join(struck, "id", "left_anti")
+        pairs = checkpoint(pairs.join(struck.toDF("earlier"), "earlier", "left_anti"))
+    leaders = as_leaders(checkpoint(wave.join(pairs, "id", "left_anti")))
+    open_rows = wave.join(pairs, "id", "left_semi").unionByName(candidates.where(~in_wave))
+    return Wave(leaders, None if open_rows.isEmpty() else open_rows, True, 0, not pairs.isEmpty())
+
+
 def _plan_halos(wave: DataFrame, radius: float, width: int) -> tuple[KdTree, float] | None:
     """Tiles for a wave, with the widest halo that neither floods a task nor the shuffle."""
     sample = Sample.draw(wave.select("features"), width)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -29,10 +30,12 @@ from understory.workspace import cached
 
 # The share of the cost that one more update may still save, on a sample and on the whole table.
 SAMPLE_GAIN, TABLE_GAIN = 0.002, 0.015
-PATIENT_ITERATIONS = 100
 
 FIRST_RADIUS_STEP = 1.5
-MAX_RADIUS_PROBES = 40
+
+
+class TargetMissed(UserWarning):
+    """A search used up its attempts, and returned the best that it had found."""
 
 
 class Restart(NamedTuple):
@@ -123,31 +126,43 @@ def cross_validate(
 
 
 def fit_on_sample(
-    points: DataFrame, start: Centers, fraction: float, min_rows: int, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    start: Centers,
+    fraction: float,
+    min_rows: int,
+    max_iterations: int = 100,
+    seed: int = DEFAULT_SEED,
 ) -> Scored:
     """Fit on a uniform sample and score on all points.
 
     Should the sample have misled, by missing rare far points for instance, the whole table
-    continues the fit until it is settled and no worse than ``start``.
+    continues the fit until it is settled and no worse than ``start``. If ``max_iterations`` on
+    the table do not settle it, a :class:`TargetMissed` warning says how far it got.
     """
     enough = (min_rows + 6 * math.sqrt(min_rows)) / max(points.count(), 1)
-    run = Run(start, PATIENT_ITERATIONS, min_gain=SAMPLE_GAIN)
+    run = Run(start, max_iterations, min_gain=SAMPLE_GAIN)
     fit(sample_rows(points, max(fraction, enough), seed), [run])
     before, result = score(points, [start, run.centers])
     result = min(result, before, key=lambda scored: scored.cost)
-    for _ in range(PATIENT_ITERATIONS):
+    for _ in range(max_iterations):
         if result.gain <= TABLE_GAIN:
             break
         (result,) = score(points, [result.updated()])
+    if result.gain > TABLE_GAIN:
+        missed = f"after {max_iterations} iterations, another would still save {result.gain:.1%}"
+        warnings.warn(missed, TargetMissed, stacklevel=2)
     return result
 
 
-def tune_tight_radius(points: DataFrame, fewest: int, most: int, width: int) -> RadiusProbe:
+def tune_tight_radius(
+    points: DataFrame, fewest: int, most: int, width: int, max_probes: int = 40
+) -> RadiusProbe:
     """A positive radius that gives between ``fewest`` and ``most`` leaders.
 
     The search starts from the data's spread, widens its steps until it has seen both too many and
-    too few leaders, and then bisects on a log scale. If no radius fits, it returns the one that
-    came closest from below.
+    too few leaders, and then bisects on a log scale. If none of ``max_probes`` radii fits, it
+    returns the one that came closest from below, with a :class:`TargetMissed` warning, and fails
+    if all gave too many.
     """
     variances, distinct = points.agg(
         per_dimension("var_pop", "features", width),
@@ -156,7 +171,7 @@ def tune_tight_radius(points: DataFrame, fewest: int, most: int, width: int) ->
     deviation = math.sqrt(sum(filter(None, variances)))
     radius = deviation / FIRST_RADIUS_STEP if 0 < deviation < math.inf else 1.0
     too_small, too_large, step, feasible = None, None, FIRST_RADIUS_STEP, []
-    for _ in range(MAX_RADIUS_PROBES):
+    for _ in range(max_probes):
         probe = _probe_radius(points, radius, most, width)
         if min(fewest, distinct) <= probe.count <= most:
             return probe
@@ -169,7 +184,12 @@ def tune_tight_radius(points: DataFrame, fewest: int, most: int, width: int) ->
             radius = math.sqrt(too_small) * math.sqrt(too_large)
         else:
             radius, step = radius * step if too_small else radius / step, min(step * step, 1e9)
-    return max(feasible, key=lambda probe: probe.count)
+    if not feasible:
+        raise ValueError(f"all {max_probes} radii tried give more than {most} leaders")
+    closest = max(feasible, key=lambda probe: probe.count)
+    missed = f"after {max_probes} radii, the closest gives {closest.count} leaders, not {fewest}"
+    warnings.warn(missed, TargetMissed, stacklevel=2)
+    return closest
 
 
 def _probe_radius(points: DataFrame, radius: float, most: int, width: int) -> RadiusProbe:

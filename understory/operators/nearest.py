@@ -19,9 +19,19 @@ from understory import limits
 from understory.functions.batches import to_matrix, with_batch_columns
 from understory.functions.search import just_below, row_distances
 from understory.functions.text import string_literal
-from understory.functions.vectors import array_of, double_literal, is_vector, norm
+from understory.functions.vectors import (
+    array_of,
+    double_literal,
+    is_nonzero,
+    is_vector,
+    magnitude,
+    norm,
+    over,
+)
 from understory.operators import proximity
-from understory.operators.centers import Centers, Model, load_if_small
+from understory.operators.centers import Centers, Model, load_if_small, model_frame
+from understory.operators.features import unit_vectors
+from understory.workspace import checkpoint
 
 Matcher = Callable[[DataFrame, Model, int], DataFrame]
 
@@ -36,7 +46,8 @@ def with_nearest_center(points: DataFrame, model: Model, width: int) -> DataFram
     """Add the nearest center's ``cluster_id`` and ``distance``. Without centers, no rows remain."""
     model = load_if_small(model, width)
     if not _is_inline(model):
-        matched = proximity.with_neighbors(points, _as_frame(model, points), 1, width)
+        centers = model_frame(points.sparkSession, model)
+        matched = proximity.with_neighbors(points, centers, 1, width)
         nearest = matched.select(*points.columns, F.inline("neighbors"))
         return nearest.select(*points.columns, "cluster_id", "distance")
     return _with_scores(points, model.vectors, _squared_gap).select(
@@ -105,7 +116,7 @@ def with_two_nearest_centers(points: DataFrame, model: Model, width: int) -> Dat
             F.expr(f"get({_ids(model)}, int({second}) - 1) AS second_id"),
             F.expr("sqrt(_next) AS second_distance"),
         )
-    matched = proximity.with_neighbors(points, _as_frame(model, points), 2, width)
+    matched = proximity.with_neighbors(points, model_frame(points.sparkSession, model), 2, width)
     first, second = F.get("neighbors", 0), F.get("neighbors", 1)
     return matched.where(first.isNotNull()).select(
         *points.columns,
@@ -120,7 +131,7 @@ def centers_within(points: DataFrame, model: Model, radius: float, width: int) -
     """One row per point and center at most ``radius`` apart, without the vectors."""
     model = load_if_small(model, width)
     if not _is_inline(model):
-        return proximity.radius_join(points, _as_frame(model, points), radius, width)
+        return proximity.radius_join(points, model_frame(points.sparkSession, model), radius, width)
     kept = points.drop("features").columns
     scored = _with_scores(points, model.vectors, _squared_gap)
     pairs = scored.select(*kept, F.posexplode("_scores").alias("_place", "_score"))
@@ -133,19 +144,51 @@ def away_from_centers(points: DataFrame, model: Model, radius: float, width: int
     """The points that are at least ``radius`` from every center."""
     model = load_if_small(model, width)
     if not _is_inline(model):
-        return proximity.prune(points, _as_frame(model, points), radius, width)
+        return proximity.prune(points, model_frame(points.sparkSession, model), radius, width)
     labeled = with_nearest_center(points, model, width)
     return labeled.where(F.col("distance") > just_below(radius)).drop("cluster_id", "distance")
 
 
-def with_most_similar_center(points: DataFrame, centers: Centers) -> DataFrame:
+def with_tied_nearest_center(
+    points: DataFrame, model: Model, width: int, ties_up_to: Callable[[Column], Column]
+) -> DataFrame:
+    """:func:`with_nearest_center`, where any distance up to ``ties_up_to(least)`` is a tie.
+
+    Also adds that ``least`` distance. Two neighbors settle nearly every point. One whose farthest
+    neighbor is still tied is matched again with more.
+    """
+    centers = model_frame(points.sparkSession, model).groupBy("center")
+    distinct = checkpoint(centers.agg(F.min("cluster_id").alias("cluster_id"))["cluster_id", "center"])
+    least = F.get("neighbors", 0)["distance"]
+    tied = F.filter("neighbors", lambda each: each["distance"] <= ties_up_to(least))
+
+    def settled(rows: DataFrame, count: int) -> DataFrame:
+        matched = checkpoint(proximity.with_neighbors(rows, distinct, count, width))
+        done, open_rows = matched.where(F.size(tied) < count), matched.where(F.size(tied) == count)
+        if open_rows.isEmpty():
+            return done
+        return done.unionByName(settled(open_rows.drop("neighbors"), 8 * count))
+
+    by_number = F.transform(tied, lambda each: F.struct(each["cluster_id"], each.alias("match")))
+    chosen = settled(points, 2).withColumn("_match", F.array_min(by_number)["match"])
+    return chosen.where(least.isNotNull()).select(
+        *points.columns, "_match.cluster_id", "_match.distance", least.alias("least")
+    )
+
+
+def with_most_similar_center(points: DataFrame, model: Model, width: int) -> DataFrame:
     """Add the ``cluster_id`` and ``cosine`` of the center most alike in direction.
 
     Points must not be all zeros. An all-zero center has cosine 0. Without centers, no rows remain.
     """
+    centers = load_if_small(model, width)
+    if isinstance(centers, DataFrame):
+        return _most_similar_in_table(points, centers, width)
     if _is_inline(centers):
-        best, length = F.array_max("_scores"), norm("features", centers.width)
-        scored = _with_scores(points, _directions(centers.vectors), "{} * {}".format)
+        best, length = F.array_max("_scores"), norm("_scaled", width)
+        measured = points.withColumn("_magnitude", magnitude("features"))
+        scaled = measured.withColumn("_scaled", over("features", "_magnitude", width))
+        scored = _with_scores(scaled, _directions(centers.vectors), "{} * {}".format, "_scaled")
         scored = scored.withColumns(
             {"_tied": best - COSINE_TIE * length, "cosine": F.try_divide(best, length)}
         )
@@ -171,7 +214,24 @@ def most_similar(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(places), np.concatenate(best)
 
 
+def _most_similar_in_table(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+    """Between unit vectors, the squared distance is 2 less twice the cosine."""
+    zero = centers.where(~is_nonzero("center")).withColumn("center", F.lit([0.0] * width + [1.0]))
+    # A further coordinate puts all-zero centers at a right angle to every point.
+    directed = unit_vectors(centers, width, "center")
+    targets = directed.withColumn("center", F.array_append("center", 0.0)).unionByName(zero)
+    units = unit_vectors(points.withColumn("_given", F.col("features")), width)
+    units = units.withColumn("features", F.array_append("features", 0.0))
+    matched = with_tied_nearest_center(
+        units, targets, width + 1, lambda least: F.sqrt(least * least + 2 * COSINE_TIE)
+    )
+    restored = matched.withColumn("features", F.col("_given"))
+    return restored.select(*points.columns, "cluster_id", F.expr("1 - least * least / 2 AS cosine"))
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = vectors / np.where(largest > 0, largest, 1.0)
     lengths = row_distances(vectors, np.zeros(vectors.shape[1]))
     return vectors / np.where(lengths > 0, lengths, 1.0)[:, None]
 
@@ -180,10 +240,6 @@ def _is_inline(model: Model) -> bool:
     return isinstance(model, Centers) and 0 < model.vectors.size <= limits.INLINE_VALUES
 
 
-def _as_frame(model: Model, points: DataFrame) -> DataFrame:
-    return model.to_frame(points.sparkSession) if isinstance(model, Centers) else model
-
-
 def _ids(centers: Centers) -> str:
     return f"array({', '.join(f'{cluster}L' for cluster in centers.ids)})"
 
@@ -193,7 +249,7 @@ def _squared_gap(coordinate: str, center: str) -> str:
 
 
 def _with_scores(
-    points: DataFrame, centers: np.ndarray, term: Callable[[str, str], str]
+    points: DataFrame, centers: np.ndarray, term: Callable[[str, str], str], of: str = "features"
 ) -> DataFrame:
     """Add ``_scores``: for each center, the sum of ``term`` over the coordinates.
 
@@ -201,7 +257,7 @@ def _with_scores(
     one-row explode stops the optimizer from copying the sums into every later filter.
     """
     names = [f"_x{dim}" for dim in range(centers.shape[1])]
-    unpacked = [f"coalesce(features[{dim}], 0D) AS {name}" for dim, name in enumerate(names)]
+    unpacked = [f"coalesce({of}[{dim}], 0D) AS {name}" for dim, name in enumerate(names)]
     sums = [" + ".join(map(term, names, map(double_literal, center))) for center in centers]
     scored = points.selectExpr("*", *unpacked).withColumn("_sums", array_of(sums))
     return scored.select(*points.columns, F.expr("explode(array(_sums)) AS _scores"))

@@ -19,8 +19,9 @@ def measure_pairs(pairs: DataFrame, points: DataFrame, width: int) -> DataFrame:
     for side in ("left", "right"):
         lookup = points.select("id", "features").toDF(f"{side}_id", f"_{side}")
         joined = salted_join(joined, lookup, [f"{side}_id"], "left", hot)
-    return joined.select(
-        *pairs.columns,
-        vectors.distance("_left", "_right", width).alias("distance"),
-        vectors.cosine("_left", "_right", width).alias("cosine"),
-    )
+    joined = joined.withColumn("distance", vectors.distance("_left", "_right", width))
+    for side in ("_left", "_right"):
+        measured = joined.withColumn("_magnitude", vectors.magnitude(side))
+        joined = measured.withColumn(side, vectors.over(side, "_magnitude", width))
+    cosine = vectors.cosine("_left", "_right", width).alias("cosine")
+    return joined.select(*pairs.columns, "distance", cosine)

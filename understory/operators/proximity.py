@@ -97,14 +97,15 @@ def with_tiled_neighbors(
         found = local.index.nearest(local.vectors_of(batch), count, to_beat, effort)
         return batch.select(["_row"]).append_column("neighbors", local.as_lists(found, len(batch)))
 
-    home_schema = StructType([*points.schema, neighbors, StructField("_reach", DoubleType())])
-    home = tiles.join(points, targets, tiles.home, search_home, home_schema)
-    home = checkpoint(home.withColumn("_row", F.monotonically_increasing_id()))
+    # The row number also lets a mass of equal rows be dealt to several tasks.
+    numbered = checkpoint(points.withColumn("_row", F.monotonically_increasing_id()))
+    home_schema = StructType([*numbered.schema, neighbors, StructField("_reach", DoubleType())])
+    home = checkpoint(tiles.join(numbered, targets, tiles.home, search_home, home_schema))
     unsettled = home.where("_reach IS NOT NULL")
 
     visitors = unsettled.select("_row", "features", "_reach")
     away_schema = StructType([home.schema["_row"], neighbors])
-    away = tiles.join(visitors, targets, route_away, search_away, away_schema)
+    away = tiles.join(visitors, targets, route_away, search_away, away_schema, "_reach")
     rivals = (
         away.select("_row", F.explode("neighbors").alias("rival"))
         .groupBy("_row")

@@ -2,29 +2,83 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.functions.batches import small_frame
 from understory.functions.text import field_value, is_decimal, string_literal
 from understory.functions.vectors import array_of
-from understory.operators.categoricals import collect_levels, count_levels
+from understory.operators.categoricals import MAX_LEVELS, collect_levels, count_levels
 from understory.operators.features import screen
 from understory.sources.attributes import Attribute
 
-DIMENSION_COLUMNS = "dim int, attribute string, level string"
+DIMENSION_COLUMNS = "dim int, attribute string, position long, level string"
+
+
+class Layout(NamedTuple):
+    """Which dimensions a record has: one per numeric attribute, and one per categorical level.
+
+    Its expressions read a record's ``fields``, as :func:`split_fields` gives them.
+    """
+
+    levels: Mapping[Attribute, Sequence[str]]
+
+    @property
+    def width(self) -> int:
+        return sum(len(own) if each.categorical else 1 for each, own in self.levels.items())
+
+    def dimensions(self, spark: SparkSession) -> DataFrame:
+        """The ``attribute``, its ``position`` and the ``level`` that each ``dim`` stands for."""
+        meanings = [
+            (each.name, each.position, level)
+            for each, own in self.levels.items()
+            for level in (own if each.categorical else [""])
+        ]
+        return small_frame(spark, [(dim, *x) for dim, x in enumerate(meanings)], DIMENSION_COLUMNS)
+
+    def features(self) -> Column:
+        """The vector. A missing or unseen level gives zeros."""
+        parts = [
+            _one_hot(_text(each), own) if each.categorical else _number(_text(each))
+            for each, own in self.levels.items()
+        ]
+        return F.expr(f"concat({', '.join([*parts, 'array()::array<double>'])})")
+
+    def fault(self) -> Column:
+        """The first numeric attribute that lacks a number, or null."""
+        faults = [
+            f"if({is_decimal(_text(each))}, NULL, {string_literal(each.name)})"
+            for each in self.levels
+            if not each.categorical
+        ]
+        return F.expr(f"coalesce({', '.join([*faults, 'string(NULL)'])})")
+
+    def unseen(self) -> Column:
+        """How many categorical attributes have a value that is none of their levels."""
+        strange = [
+            f"int(array_contains({_listed(own)}, {_text(each)}) IS FALSE)"
+            for each, own in self.levels.items()
+            if each.categorical
+        ]
+        return F.expr(" + ".join(["0", *strange]))
 
 
 class RecordVectors(NamedTuple):
-    """Feature vectors, and the ``attribute`` and ``level`` that each ``dim`` stands for."""
+    """Feature vectors, and what their dimensions stand for."""
 
     points: DataFrame
-    dimensions: DataFrame
-    width: int
+    layout: Layout
+
+
+def split_fields(attributes: Iterable[Attribute]) -> Column:
+    """The tab-separated ``fields`` of ``line``. Those after the last one in use are left unsplit."""
+    needed = max((attribute.position for attribute in attributes), default=0) + 2
+    # The one-row explode keeps the optimizer from splitting the line anew for each attribute.
+    return F.explode(F.array(F.split("line", "\t", needed))).alias("fields")
 
 
 class Records:
@@ -33,11 +87,7 @@ class Records:
     def __init__(self, lines: DataFrame, key: str, attributes: Sequence[Attribute]) -> None:
         self.key = key
         self.attributes = attributes
-        # Fields after the last one in use are left unsplit.
-        needed = max((attribute.position for attribute in attributes), default=0) + 2
-        # The one-row explode keeps the optimizer from splitting the line anew for each attribute.
-        fields = F.explode(F.array(F.split("line", "\t", needed)))
-        self._rows = lines.select(key, fields.alias("fields"))
+        self._rows = lines.select(key, split_fields(attributes))
 
     def named_columns(self) -> DataFrame:
         """The key and one text column per attribute, in position order.
@@ -65,41 +115,35 @@ class Records:
         categorical = (each for each in self.attributes if each.categorical)
         return count_levels(self._rows, {each.name: F.expr(_text(each)) for each in categorical})
 
-    def vectors(self, quarantine: str | None = None) -> RecordVectors:
+    def vectors(self, quarantine: str | None = None, max_levels: int = MAX_LEVELS) -> RecordVectors:
         """One number per numeric attribute and one indicator per level, in position order.
 
         A record that lacks a number is set aside in ``quarantine``, with the first attribute at
-        fault as its problem; without a quarantine it fails the job.
+        fault as its problem; without a quarantine it fails the job. So do over ``max_levels``.
         """
-        levels = collect_levels(self.levels())
-        parts, faults, meanings = [], [], []
-        for each in self.attributes:
-            if each.categorical:
-                own = [level for attribute, level, _ in levels if attribute == each.name]
-                parts.append(_one_hot(_text(each), own))
-            else:
-                own = [""]
-                parts.append(f"array(try_cast({_text(each)} AS double))")
-                faults.append(f"if({is_decimal(_text(each))}, NULL, {string_literal(each.name)})")
-            meanings += [(each.name, level) for level in own]
-        fault = F.expr(f"coalesce({', '.join([*faults, 'string(NULL)'])})")
-        features = f"concat({', '.join([*parts, 'array()::array<double>'])}) AS features"
-        dimensions = [(dim, *meaning) for dim, meaning in enumerate(meanings)]
-        return RecordVectors(
-            screen(self._rows, fault, quarantine).select(self.key, F.expr(features)),
-            small_frame(self._rows.sparkSession, dimensions, DIMENSION_COLUMNS),
-            len(dimensions),
-        )
+        found = defaultdict(list)
+        for attribute, level, _ in collect_levels(self.levels(), max_levels):
+            found[attribute].append(level)
+        layout = Layout({each: found[each.name] for each in self.attributes})
+        usable = screen(self._rows, layout.fault(), quarantine)
+        return RecordVectors(usable.select(self.key, layout.features().alias("features")), layout)
 
 
 def _text(attribute: Attribute) -> str:
     return field_value(f"get(fields, {attribute.position})")
 
 
+def _number(text: str) -> str:
+    return f"array(try_cast({text} AS double))"
+
+
+def _listed(levels: Sequence[str]) -> str:
+    return f"array({', '.join(map(string_literal, levels))})::array<string>"
+
+
 def _one_hot(text: str, levels: Sequence[str]) -> str:
     """A window onto a constant array with a single 1, so the code is short for any vocabulary."""
     size = len(levels)
-    known = f"array({', '.join(map(string_literal, levels))})::array<string>"
-    place = f"int(coalesce(array_position({known}, {text}), 0))"
+    place = f"int(coalesce(array_position({_listed(levels)}, {text}), 0))"
     zeros = f"array_repeat(0D, {size})"
     return f"slice(concat({zeros}, array(1D), {zeros}), {size + 2} - {place}, {size})"

@@ -2,78 +2,97 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from understory.functions.batches import small_frame
+from understory.operators.centers import Model
+from understory.operators.centroids import assignment_costs
 from understory.operators.features import distinct_points
 from understory.operators.kmeans import Run, score
-from understory.operators.sampling import draw_starts
-from understory.operators.sizing import broadcast_vectors, collect_bounded
+from understory.operators.nearest import with_nearest_center
+from understory.operators.sampling import Start, draw_starts
+from understory.operators.sizing import broadcast_vectors
+from understory.operators.table_kmeans import TableRun
 from understory.operators.training import train_runs
 from understory.settings import TrainingSettings
 from understory.sources.models import save_centers
-from understory.workspace import checkpoint
+from understory.workspace import checkpoint, gather
 
-MAX_REQUESTS = 10_000
-RUNS_PER_PASS = 16
+# A page of requests is trained in shared passes and stored before the next is read.
+REQUESTS_PER_PAGE = 1_000
+RUNS_PER_PAGE = 16
 
 OUTCOME_COLUMNS = (
     "run_id long, accepted boolean, refusal string, start_ids array<long>, "
     "centers array<array<double>>, sizes array<long>, iterations int, cost double"
 )
 
+# By ``run_id``: the settings, or why they were refused.
+Page = dict[int, TrainingSettings | str]
 
-class Trained(NamedTuple):
-    """A finished run, with the points it started from and its squared cost."""
 
-    start_ids: list
-    run: Run
-    cost: float
+class Trained(NamedTuple):
+    """A finished model, and the values of its outcome from ``start_ids`` on."""
 
-    def figures(self) -> tuple:
-        steps = self.run.steps
-        sizes = steps[-1].n.tolist() if steps else None
-        return self.start_ids, self.run.centers.vectors.tolist(), sizes, len(steps), self.cost
+    model: Model
+    figures: tuple
 
 
 def train_requests(requests: DataFrame, points: DataFrame, width: int, models: str) -> DataFrame:
     """One outcome per ``run_id``: the trained model, or the ``refusal`` that says what was wrong.
 
     The other columns of ``requests`` are named as in :class:`TrainingSettings`, and null means the
-    default. Equal requests are trained once. ``points`` need ``id`` and ``shard``. Each model is
-    saved in the folder ``models`` under its ``run_id``, replacing an earlier one.
+    default. ``points`` need ``id`` and ``shard``. Each model is saved in the folder ``models``
+    under its ``run_id``, replacing an earlier one. There may be any number of requests and of
+    centers, but an outcome is one row that lists all centers of its model.
     """
-    spark, total = points.sparkSession, points.count()
-    accepted, outcomes = {}, []
-    for request in collect_bounded(requests, MAX_REQUESTS, "requests").to_pylist():
-        run_id = request.pop("run_id")
-        try:
-            accepted[run_id] = _checked(request, total, width)
-        except ValueError as refusal:
-            outcomes.append((run_id, False, str(refusal)))
-
-    wanted, trained = list(dict.fromkeys(accepted.values())), {}
-    distinct = checkpoint(distinct_points(points, width)) if wanted else None
-    for first in range(0, len(wanted), RUNS_PER_PASS):
-        together = wanted[first : first + RUNS_PER_PASS]
-        trained.update(zip(together, _train(together, points, distinct, width)))
-    for run_id, settings in accepted.items():
-        save_centers(spark, trained[settings].run.centers, f"{models}/{run_id}")
-        outcomes.append((run_id, True, None, *trained[settings].figures()))
-    return small_frame(spark, outcomes, OUTCOME_COLUMNS)
-
-
-def _checked(request: dict, total: int, width: int) -> TrainingSettings:
+    spark, distinct = points.sparkSession, checkpoint(distinct_points(points, width))
+
+    def outcomes(page: Page) -> DataFrame:
+        wanted, rows = list(dict.fromkeys(_accepted(page))), []
+        trained = dict(zip(wanted, _train(wanted, points, distinct, width))) if wanted else {}
+        for run_id, request in page.items():
+            if request in trained:
+                save_centers(spark, trained[request].model, f"{models}/{run_id}")
+                rows.append((run_id, True, None, *trained[request].figures))
+            else:
+                rows.append((run_id, False, request))
+        return small_frame(spark, rows, OUTCOME_COLUMNS)
+
+    pages = _pages(requests, points.count(), broadcast_vectors(width))
+    return gather(map(outcomes, pages), small_frame(spark, [], OUTCOME_COLUMNS))
+
+
+def _pages(requests: DataFrame, total: int, max_centers: int) -> Iterator[Page]:
+    """Equal requests come together. One for over ``max_centers`` is the only run of its page."""
+    page: Page = {}
+    for request in requests.orderBy(requests.drop("run_id").columns).toLocalIterator():
+        entry = {request.run_id: _checked(request.asDict(), total)}
+        runs = _accepted(page | entry)
+        crowded = len(set(runs)) > RUNS_PER_PAGE or sum(each.k for each in runs) > max_centers
+        if page and (crowded or len(page) == REQUESTS_PER_PAGE):
+            yield page
+            page = {}
+        page |= entry
+    if page:
+        yield page
+
+
+def _accepted(page: Page) -> list[TrainingSettings]:
+    return [request for request in page.values() if isinstance(request, TrainingSettings)]
+
+
+def _checked(request: dict, total: int) -> TrainingSettings | str:
+    del request["run_id"]
     given = {name: value for name, value in request.items() if value is not None}
-    settings = TrainingSettings(**given)
-    if settings.k > total:
-        raise ValueError(f"k is {settings.k}, but there are only {total} points")
-    if settings.k > broadcast_vectors(width):
-        raise ValueError(f"k may be at most {broadcast_vectors(width)}, got {settings.k}")
-    return settings
+    try:
+        settings = TrainingSettings(**given)
+    except ValueError as refusal:
+        return str(refusal)
+    return settings if settings.k <= total else f"k is {settings.k}, above the {total} points"
 
 
 def _train(
@@ -82,6 +101,25 @@ def _train(
     seeds = [each.seed for each in wanted]
     draws = draw_starts(points, max(each.k for each in wanted), seeds, width)
     starts = [draws[each.seed].first(each.k) for each in wanted]
-    runs = train_runs(distinct, [(each, start.centers) for each, start in zip(wanted, starts)])
+    jobs = [(each, start.centers) for each, start in zip(wanted, starts)]
+    runs = train_runs(distinct, jobs, width)
+    if isinstance(runs[0], TableRun):
+        return [_from_table(starts[0], runs[0], points)]
     costs = [scored.cost for scored in score(points, [run.centers for run in runs])]
-    return [Trained(start.ids, run, cost) for start, run, cost in zip(starts, runs, costs)]
+    return list(map(_from_memory, starts, runs, costs))
+
+
+def _from_memory(start: Start, run: Run, cost: float) -> Trained:
+    sizes = run.steps[-1].n.tolist() if run.steps else None
+    centers = run.centers.vectors.tolist()
+    return Trained(run.centers, (start.ids, centers, sizes, len(run.steps), cost))
+
+
+def _from_table(start: Start, run: TableRun, points: DataFrame) -> Trained:
+    def listed(table: DataFrame, column: str) -> list:
+        return table.select("cluster_id", column).toArrow().sort_by("cluster_id")[1].to_pylist()
+
+    sizes = listed(run.steps[-1], "n") if run.steps else None
+    cost = assignment_costs(with_nearest_center(points, run.centers, run.width)).first()
+    model = listed(start.centers, "id"), listed(run.centers, "center"), sizes
+    return Trained(run.centers, (*model, len(run.steps), cost.squared_cost))

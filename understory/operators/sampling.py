@@ -14,18 +14,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from understory.functions.batches import to_matrix
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model
 from understory.operators.sizing import broadcast_vectors
+from understory.workspace import checkpoint
 
 
 class Start(NamedTuple):
-    """Starting centers, and the ids of the rows they were drawn from."""
+    """Starting centers, and the ids of the rows they were drawn from.
 
-    centers: Centers
-    ids: list
+    Too many centers to broadcast stay a table, which then holds the ids in its column ``id``.
+    """
+
+    centers: Model
+    ids: list | None
 
     def first(self, k: int) -> Start:
         """The draw of only ``k`` rows with the same seed."""
+        if isinstance(self.centers, DataFrame):
+            return Start(self.centers.where(F.col("cluster_id") < k), None)
         return Start(Centers.numbered(self.centers.vectors[:k]), self.ids[:k])
 
 
@@ -58,9 +64,10 @@ def draw_rows(
         .where(F.expr(wait("0L")) <= horizon)
         .withColumn("_copy", F.expr(f"explode(sequence(0L, least({copies}, {k}) - 1))"))
     )
-    arrival = F.expr(f"aggregate(sequence(0L, _copy), 0D, (time, c) -> time + {wait('c')})")
-    place = F.row_number().over(Window.partitionBy("seed").orderBy(arrival, "id"))
-    drawn = arrivals.withColumn("_place", place).where(F.col("_place") <= k)
+    arrival = F.sum(F.expr(wait("_copy"))).over(Window.partitionBy("seed", "id").orderBy("_copy"))
+    timed = arrivals.repartition("seed").withColumn("_arrival", arrival)
+    place = F.row_number().over(Window.partitionBy("seed").orderBy("_arrival", "id"))
+    drawn = timed.withColumn("_place", place).where(F.col("_place") <= k)
     return drawn.selectExpr("seed", "bigint(_place - 1) AS cluster_id", "id", "features")
 
 
@@ -68,9 +75,11 @@ def draw_starts(
     points: DataFrame, k: int, seeds: Sequence[int], width: int, weight: str | None = None
 ) -> dict[int, Start]:
     """:func:`draw_rows` as starting centers for each seed."""
+    drawn = draw_rows(points, k, seeds, weight)
     if k > broadcast_vectors(width):
-        raise ValueError(f"at most {broadcast_vectors(width)} starting centers can be drawn")
-    drawn = draw_rows(points, k, seeds, weight).toArrow().sort_by("cluster_id")
+        stored = checkpoint(drawn.withColumnRenamed("features", "center").hint("rebalance"))
+        return {seed: Start(stored.where(F.col("seed") == seed), None) for seed in seeds}
+    drawn = drawn.toArrow().sort_by("cluster_id")
     starts = {}
     for seed in seeds:
         rows = drawn.filter(pc.equal(drawn["seed"], seed))

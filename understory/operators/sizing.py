@@ -42,9 +42,9 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def merged_tasks(spark: SparkSession) -> int:
-    """How many tasks a pass uses if their results meet in one place: enough to balance the load."""
-    return 4 * cores(spark)
+def partitions(frame: DataFrame) -> int:
+    """How many tasks read a scan, a checkpoint or a cached frame."""
+    return frame.rdd.getNumPartitions()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -67,13 +67,13 @@ def busy_groups(frame: DataFrame, keys: Sequence[str], rows: int) -> GroupedData
 
     Adaptive execution goes by bytes alone, and would leave a modest table to one or two tasks.
     """
-    partitions = min(shuffle_partitions(frame.sparkSession), 1 + rows // limits.MIN_TILE_ROWS)
-    return frame.repartition(partitions, *keys).groupBy(*keys)
+    tasks = min(shuffle_partitions(frame.sparkSession), 1 + rows // limits.MIN_TILE_ROWS)
+    return frame.repartition(tasks, *keys).groupBy(*keys)
 
 
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a part of a small scan or checkpoint. A large one is not shuffled."""
     wanted = cores(frame.sparkSession)
-    if 2 * frame.rdd.getNumPartitions() > wanted:
+    if 2 * partitions(frame) > wanted:
         return frame
     return frame.repartition(wanted, "id") if "id" in frame.columns else frame.repartition(wanted)

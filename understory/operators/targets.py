@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from understory.operators.sizing import broadcast_vectors, collect_if_small
 DISTANCE = StructField("distance", DoubleType())
 VISITORS_PER_LEAF = 128
 EARLIEST_TARGETS = 48
+AGE_GROWTH = 8
 
 
 class Targets:
@@ -22,9 +25,8 @@ class Targets:
     def __init__(self, table: pa.Table, width: int) -> None:
         ordered = table.sort_by(table.column_names[0])
         self.width = width
-        self.index = VectorIndex(to_matrix(ordered["center"], width))
-        # The first few leaders own most of a dense table, and those points need look no further.
-        self.earliest = VectorIndex(self.index.targets[:EARLIEST_TARGETS])
+        self.vectors = to_matrix(ordered["center"], width)
+        self.index = VectorIndex(self.vectors)
         self.columns = {
             name: ordered[name].combine_chunks() for name in table.column_names if name != "center"
         }
@@ -35,6 +37,18 @@ class Targets:
         table = collect_if_small(targets, broadcast_vectors(width))
         return None if table is None else cls(table, width)
 
+    @cached_property
+    def by_age(self) -> list[tuple[int, VectorIndex]]:
+        """Ever longer runs of consecutive targets, each with the position of its first.
+
+        The first few leaders own most of a dense table, and those points need look no further.
+        """
+        runs, start, end = [], 0, EARLIEST_TARGETS
+        while start < len(self.vectors):
+            runs.append((start, VectorIndex(self.vectors[start:end])))
+            start, end = end, AGE_GROWTH * end
+        return runs
+
     @property
     def batch_rows(self) -> int:
         """How many points to search at once, so that visiting a leaf is worth the while."""
@@ -51,7 +65,7 @@ class Targets:
 
     def beyond(self, batch: pa.RecordBatch, radius: float) -> pa.RecordBatch:
         """The points that are farther than ``radius`` from every target."""
-        for index in (self.earliest, self.index):
+        for _, index in self.by_age:
             batch = batch.filter(~index.covers(self.vectors_of(batch), radius))
         return batch
 

@@ -119,12 +119,14 @@ class Tiles:
         route: Route,
         probe: Callable[[Targets, pa.RecordBatch], pa.RecordBatch],
         schema: StructType,
+        *routed_by: str,
     ) -> DataFrame:
         """Run ``probe`` on each part of the targets with the points that ``route`` sends there.
 
         A part that too many points visit is copied to several tasks, which share the visitors.
+        ``route`` may read ``features`` and the columns ``routed_by``.
         """
-        sample = Sample.draw(points, self.width)
+        sample = Sample.draw(points.select("features", *routed_by), self.width)
         tasks = sample.pieces(route(sample.rows).destinations, self.parts.total)
         point_columns, target_columns = points.columns, targets.columns
 

@@ -2,65 +2,65 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understory.operators.assignment import FirstShared, Nearest, NearestShared
-from understory.operators.canopies import with_leader_vectors
-from understory.operators.centers import Centers
-from understory.operators.features import collapse_copies
-from understory.operators.kmeans import Run, fit
+from understory.operators.canopies import with_canopies, with_leader_vectors
+from understory.operators.centers import Model, load_if_small, required
+from understory.operators.features import collapse_copies, distinct_points
+from understory.operators.kmeans import AnyRun, fit, new_run
+from understory.operators.leaders import select_leaders
 from understory.operators.sampling import draw_starts
 from understory.operators.sharded_canopies import ShardedCanopies
+from understory.operators.sizing import spread
 from understory.settings import Radii, TrainingSettings
 from understory.workspace import checkpoint
 
-# Shards shape the canopies, so their size is a constant and never depends on the cluster.
-SHARD_ROWS = 16_384
 
+def shuffled_points(rows: DataFrame, seed: int, width: int, shard: str | None = None) -> DataFrame:
+    """Turn keyless vectors into distinct weighted points with a seeded ``id`` order.
 
-def shuffled_points(rows: DataFrame, seed: int, width: int) -> DataFrame:
-    """Turn keyless vectors into distinct weighted points with a seeded ``id`` order and ``shard``.
-
-    Both are hashes of the vector, so one seed gives one result however the rows are laid out.
+    The id is a hash of the vector, so one seed gives one result however the rows are laid out. A
+    vector that occurs under several values of the column ``shard`` belongs to the least.
     """
-    distinct = checkpoint(collapse_copies(rows, width))
-    shards = max(math.ceil(distinct.count() / SHARD_ROWS), 1)
-    named = distinct.withColumn("id", F.xxhash64(F.lit(seed).cast("long"), "features"))
-    return named.withColumn("shard", F.pmod("id", F.lit(shards)))
+    shards = [F.min(shard).alias("shard")] if shard else []
+    distinct = checkpoint(collapse_copies(rows, width, *shards))
+    return distinct.withColumn("id", F.xxhash64(F.lit(seed).cast("long"), "features"))
 
 
 def train_runs(
     points: DataFrame,
-    jobs: Sequence[tuple[TrainingSettings, Centers]],
+    jobs: Sequence[tuple[TrainingSettings, Model]],
+    width: int,
     assignment: str = FirstShared.name,
-) -> list[Run]:
+) -> list[AnyRun]:
     """Train each pair of settings and starting centers; all share every pass over the points.
 
-    ``points`` are distinct, checkpointed, and have ``id``, ``weight`` and ``shard``. Canopies are
-    built once for each pair of radii, before any iteration.
+    ``points`` are distinct, checkpointed, and have ``id`` and ``weight``. A point's shard is its
+    column ``shard``, if there is one, and otherwise its ``id`` modulo ``num_shards``. Canopies are
+    built once for each choice of radii and shards, before any iteration.
     """
     if assignment not in (FirstShared.name, NearestShared.name):
         raise ValueError(f"assignment must be {FirstShared.name!r} or {NearestShared.name!r}")
-    rules: dict[Radii | None, Nearest] = {None: Nearest()}
+    rules: dict[tuple[Radii, int] | None, Nearest] = {None: Nearest()}
     runs = []
     for settings, start in jobs:
         radii, column = settings.radii, f"canopies_{len(rules)}"
-        if radii not in rules:
+        choice = radii and (radii, settings.num_shards)
+        if choice not in rules:
             if len(rules) > 1:
                 # The points now carry other canopies, which must not be built over and over.
                 points = checkpoint(points)
             if assignment == FirstShared.name:
-                points = ShardedCanopies(points, radii, start.width).with_global_canopies(column)
-                rules[radii] = FirstShared(column)
+                points, rules[choice] = _with_shared_canopies(points, *choice, width, column)
             else:
-                points = with_leader_vectors(points, radii, start.width, column)
-                rules[radii] = NearestShared(radii.t1, column)
-        stopping = settings.max_iterations, settings.epsilon
-        runs.append(Run(start.required(), *stopping, rule=rules[radii], weight="weight"))
+                points = with_leader_vectors(points, radii, width, column)
+                rules[choice] = NearestShared(radii.t1, column)
+        stopping = {"max_iterations": settings.max_iterations, "epsilon": settings.epsilon}
+        runs.append(new_run(required(start), width, **stopping, rule=rules[choice], weight="weight"))
     fit(points, runs)
     return runs
 
@@ -70,16 +70,56 @@ def train_vectors(
     wanted: Sequence[TrainingSettings],
     width: int,
     assignment: str = FirstShared.name,
-) -> list[Run]:
+    shard: str | None = None,
+) -> list[AnyRun]:
     """Train on any table of ``features``, once for each of the ``wanted`` settings.
 
-    The seed fixes canopy order, shards and starts. Runs with one seed share their passes.
+    The seed fixes canopy order, starts and, unless a ``shard`` column is named, shards. Runs with
+    one seed share their passes.
     """
     runs = {}
     for seed in {each.seed for each in wanted}:
         together = [each for each in wanted if each.seed == seed]
-        points = shuffled_points(rows, seed, width)
+        points = shuffled_points(rows, seed, width, shard)
         draw = draw_starts(points, max(each.k for each in together), [seed], width, "weight")[seed]
         jobs = [(each, draw.first(each.k).centers) for each in together]
-        runs.update(zip(together, train_runs(points, jobs, assignment)))
+        runs.update(zip(together, train_runs(points, jobs, width, assignment)))
     return [runs[each] for each in wanted]
+
+
+def train_keyed(
+    points: DataFrame,
+    start: Model,
+    wanted: Sequence[TrainingSettings],
+    width: int,
+    shard: str | None = None,
+) -> list[AnyRun]:
+    """Train on ``id`` and ``features`` from given centers, so that ``k`` and ``seed`` play no role.
+
+    The id is the canopy order. For canopies, equal vectors act as their row with the lowest id,
+    whose shard is in the column ``shard`` or else is the id modulo ``num_shards``.
+    """
+    start = required(load_if_small(start, width))
+    shards = [F.col(shard).alias("shard")] if shard else []
+    distinct = checkpoint(distinct_points(points.select("id", "features", *shards), width))
+    return train_runs(distinct, [(each, start) for each in wanted], width)
+
+
+def _with_shared_canopies(
+    points: DataFrame, radii: Radii, num_shards: int, width: int, column: str
+) -> tuple[DataFrame, FirstShared]:
+    """The points with the ids of their global canopies in ``column``, and the rule that reads it."""
+    if "shard" in points.columns:
+        if num_shards > 1:
+            raise ValueError("give either a shard column or a number of shards, not both")
+        sharded = ShardedCanopies(points, radii, width)
+    elif num_shards > 1:
+        sharded = ShardedCanopies(points.withColumn("shard", F.pmod("id", num_shards)), radii, width)
+    else:
+        # The leaders of one shard are far enough apart already, so there is nothing to merge.
+        leaders = select_leaders(points.select("id", "features"), radii.t2, width)
+        joined = with_canopies(spread(points), leaders, radii, width)
+        canopied = joined.withColumn(column, F.col("canopies.canopy_id")).drop("canopies")
+        return canopied, FirstShared(column, leaders)
+    canopied = sharded.with_global_canopies(column).select(*points.columns, column)
+    return canopied, FirstShared(column, sharded.global_leaders)

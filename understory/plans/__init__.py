@@ -2,7 +2,8 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. One that writes also takes an
 ``output`` folder, and otherwise uses a new one in the shared checkpoint folder. Where DuckDB can
-state a job's result, the neighboring ``*_sql`` module does, and the tests compare the two.
+state a job's result, the neighboring ``*_sql`` module does, and the tests compare the two. No
+job imports those modules.
 """
 
 from __future__ import annotations
@@ -14,21 +15,13 @@ from pyspark.sql import DataFrame
 
 from understory.plans import (
     canopies,
-    canopies_sql,
     distances,
-    distances_sql,
     features,
-    features_sql,
     files,
-    files_sql,
     places,
-    places_sql,
     reports,
-    reports_sql,
     steps,
-    steps_sql,
     streams,
-    streams_sql,
     training,
     tuning,
     variants,
@@ -48,17 +41,6 @@ TOPICS = (
     streams,
 )
 
-SQL_TOPICS = (
-    steps_sql,
-    canopies_sql,
-    places_sql,
-    distances_sql,
-    features_sql,
-    files_sql,
-    reports_sql,
-    streams_sql,
-)
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that the topic modules define."""
@@ -68,9 +50,3 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
     }
-
-
-def sql_statements() -> dict[str, str]:
-    """The DuckDB statement of each job that has one: the constant named like the job."""
-    constants = {name: value for module in SQL_TOPICS for name, value in vars(module).items()}
-    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,16 @@ from understory.operators import canopies
 from understory.operators.canopy_store import CanopyStore
 from understory.operators.features import distinct_points, join_by_vector
 from understory.operators.leaders import select_leaders
-from understory.operators.requests import MAX_REQUESTS
 from understory.operators.sharded_canopies import ShardedCanopies
-from understory.operators.sizing import collect_bounded
 from understory.operators.skew import lookup_join
 from understory.plans.common import ACCOUNT_RADII
 from understory.settings import Radii
 from understory.sources.folders import stored
 from understory.sources.tables import EMBEDDING_WIDTH, POINT_WIDTH, Tables
-from understory.workspace import checkpoint, output_folder
+from understory.workspace import checkpoint, gather, output_folder
 
 EMBEDDING_RADII = Radii(1.35, 1.30)
+RADII_PER_PASS = 256
 
 SWEEP_COLUMNS = (
     "t1 double, t2 double, n_canopies long, n_memberships long, largest long, n_singletons long, "
@@ -98,13 +99,13 @@ def canopy_radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the radii that users asked for by the number, size and overlap of their canopies."""
     tables = Tables(spark, data_dir)
     asked = tables.raw("run_requests").where("t2 > 0 AND t1 > t2 AND t1 < double('infinity')")
-    pairs = collect_bounded(asked.select("t1", "t2").distinct(), MAX_REQUESTS, "pairs of radii")
-    sweep = small_frame(spark, [], SWEEP_COLUMNS)
-    for pair in pairs.to_pylist():
-        canopied = canopies.build_canopies(tables.points(), Radii(**pair), POINT_WIDTH)
-        radii = {name: F.lit(value) for name, value in pair.items()}
-        sweep = sweep.unionByName(canopies.canopy_statistics(canopied).withColumns(radii))
-    return sweep
+    pairs = asked.select("t1", "t2").distinct().orderBy("t2", "t1").toLocalIterator()
+    pages = (
+        canopies.canopy_statistics(tables.points(), t2, [pair.t1 for pair in page], POINT_WIDTH)
+        for t2, same_leaders in itertools.groupby(pairs, key=lambda pair: pair.t2)
+        for page in itertools.batched(same_leaders, RADII_PER_PASS)
+    )
+    return gather(pages, small_frame(spark, [], SWEEP_COLUMNS))
 
 
 def extend_canopies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

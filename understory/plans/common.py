@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from understory.functions.vectors import coordinates
 from understory.operators.centers import Centers
-from understory.operators.kmeans import Run
+from understory.operators.kmeans import AnyRun
 from understory.settings import Radii
 
 # Canopy radii for account usage vectors, in hours.
@@ -19,6 +19,7 @@ def center_rows(spark: SparkSession, centers: Centers, **columns: object) -> Dat
     return centers.to_frame(spark, **columns).select("cluster_id", coordinates("center"), *columns)
 
 
-def final_rows(spark: SparkSession, run: Run) -> DataFrame:
+def final_rows(spark: SparkSession, run: AnyRun) -> DataFrame:
     """:func:`center_rows` of a finished run, with its last cluster sizes and its iterations."""
-    return center_rows(spark, run.centers, n=run.steps[-1].n, iterations=np.int32(len(run.steps)))
+    iterations = F.lit(len(run.steps)).alias("iterations")
+    return run.outcome(spark).select("cluster_id", coordinates("center"), "n", iterations)

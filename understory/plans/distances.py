@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understory.functions.vectors import coordinates, is_nonzero
 from understory.operators import nearest
-from understory.operators.centers import Centers
 from understory.operators.centroids import group_centroids
 from understory.operators.pairs import measure_pairs
 from understory.operators.self_joins import close_pairs, nearest_neighbors
@@ -57,9 +56,9 @@ def nearest_center_large_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_similar_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each active account to the ``live`` center with the most similar mix of activities."""
     tables = Tables(spark, data_dir)
-    centers = Centers.load(tables.model("live").where(is_nonzero("center")), POINT_WIDTH)
+    centers = tables.model("live").where(is_nonzero("center"))
     active = tables.points().where(is_nonzero("features"))
-    matched = nearest.with_most_similar_center(active, centers)
+    matched = nearest.with_most_similar_center(active, centers, POINT_WIDTH)
     return matched.selectExpr("id AS point_id", "cluster_id", "cosine")
 
 

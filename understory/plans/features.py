@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from understory.functions.batches import small_frame
 from understory.operators import categoricals, features
 from understory.operators.records import Records
+from understory.session import case_sensitive
 from understory.sources.attributes import flagged_attributes
 from understory.sources.folders import stored, write_table
 from understory.sources.tables import POINT_WIDTH, Tables
@@ -33,22 +35,30 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_categoricals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_levels: int = categoricals.MAX_LEVELS,
 ) -> DataFrame:
     """Flatten the orders' priority and status into one 0/1 indicator per value.
 
-    The wide table is written unless its column names would clash; the long form is always returned.
+    The long form is returned. The wide table is written too, unless two of its columns would have
+    exactly one name; the table ``clashes`` lists those. Over ``max_levels`` values fail the job.
     """
     folder, orders = output_folder(spark, output), Tables(spark, data_dir).raw("orders")
     attributes = {name: F.col(name) for name in ("o_orderpriority", "o_orderstatus")}
     levels = stored(categoricals.count_levels(orders, attributes), f"{folder}/levels")
+    columns, clashes = categoricals.collect_levels(levels, max_levels), {}
     try:
-        columns = categoricals.collect_levels(levels)
-        wide = categoricals.with_indicator_columns(orders, attributes, columns)
-    except categoricals.CannotFlatten as refusal:
+        exact = Tables(case_sensitive(spark), data_dir).raw("orders")
+        wide = categoricals.with_indicator_columns(exact, attributes, columns)
+    except categoricals.ClashingNames as refusal:
+        clashes = refusal.clashes
         log.warning("%s/flattened was not written: %s", folder, refusal)
     else:
         write_table(wide, f"{folder}/flattened")
+    report = small_frame(spark, list(clashes.items()), "column_name string, sources array<string>")
+    write_table(report.coalesce(1), f"{folder}/clashes")
     return categoricals.indicator_rows(orders, "o_orderkey", attributes, levels)
 
 
@@ -58,7 +68,7 @@ def assemble_profile_vectors(
     """Turn the profiles into vectors, and store what each dimension means and who was skipped."""
     folder = output_folder(spark, output)
     vectors = _profiles(spark, data_dir).vectors(f"{folder}/quarantine")
-    write_table(vectors.dimensions.coalesce(1), f"{folder}/dimensions")
+    write_table(vectors.layout.dimensions(spark).coalesce(1), f"{folder}/dimensions")
     return vectors.points
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.functions.vectors import coordinates, is_finite
+from understory.operators.centers import load_if_small, required
 from understory.operators.centroids import assignment_costs
 from understory.operators.nearest import with_nearest_center
 from understory.sources import attributes, models
@@ -44,7 +45,7 @@ def audit_tsv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_tsv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the exports with model ``export``, store them, and total them per file and cluster."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    centers = tables.centers("export", TSV_WIDTH).required()
+    centers = required(load_if_small(tables.model("export", TSV_WIDTH), TSV_WIDTH))
     points = _file_points(tables.raw("tsv_lines"), TSV_WIDTH, TAB, folder)
     labeled = stored(with_nearest_center(points, centers, TSV_WIDTH), f"{folder}/labeled")
     costs = assignment_costs(labeled, ["file_id", "cluster_id"])

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.operators.canopies import canopy_members, canopy_owners
+from understory.operators.centroids import assignment_costs
 from understory.operators.components import linked_groups
 from understory.operators.features import distinct_points
 from understory.operators.grid import grid_radius_join
 from understory.operators.leaders import select_leaders
+from understory.operators.nearest import with_tied_nearest_center
 from understory.operators.proximity import with_neighbors
 from understory.operators.self_joins import nearest_neighbors
+from understory.operators.sharded_canopies import ShardedCanopies
 from understory.operators.sizing import spread
+from understory.operators.table_kmeans import TableRun
 from understory.settings import Radii
+from understory.sources.folders import stored
 from understory.sources.tables import PLACE_WIDTH, Tables
-from understory.workspace import checkpoint
+from understory.workspace import checkpoint, output_folder
 
 MAP_RADII = Radii(7.0, 3.0)
+# Distances this close count as tied, since a mean's last digits depend on the order of its sum.
+DISTANCE_TIE = 1e-9
 
 
 def place_canopy_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +51,42 @@ def place_canopies_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def place_local_canopies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canopies built separately for each source of addresses; places without one form one more."""
+    tables = Tables(spark, data_dir)
+    shards = tables.raw("place_shards").toDF("id", "shard")
+    places = checkpoint(tables.places().join(shards, "id", "left"))
+    joined = ShardedCanopies(places, MAP_RADII, PLACE_WIDTH).with_local_canopies()
+    members = joined.select("shard", "id", F.inline("canopies"))
+    return members.selectExpr("shard AS shard_id", "canopy_id", "id AS place_id", "distance")
+
+
+def place_kmeans_from_hubs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Move every hub to the middle of the homes it serves, and store each home's moved hub.
+
+    The model has a center per hub, so it stays a table from start to end.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    homes, hubs = spread(tables.places("home")), tables.places("hub").toDF("cluster_id", "center")
+    assign = partial(with_tied_nearest_center, ties_up_to=lambda least: least + DISTANCE_TIE)
+    run = TableRun(hubs, PLACE_WIDTH, QUICK_ITERATIONS)
+    run.iterate(homes, assign)
+    model = stored(run.centers, f"{folder}/model")
+
+    labeled = assign(homes, model, PLACE_WIDTH).selectExpr("id AS home_id", "cluster_id", "distance")
+    costs = assignment_costs(stored(labeled, f"{folder}/labeled"), ["cluster_id"])
+    return model.join(costs, "cluster_id", "left").selectExpr(
+        "cluster_id",
+        "center[0] AS x",
+        "center[1] AS y",
+        "coalesce(n, 0) AS n",
+        "coalesce(squared_cost, 0) AS cost",
+        f"{len(run.steps)} AS iterations",
+    )
+
+
 def place_hub_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each home with all hubs within the loose radius."""
     tables = Tables(spark, data_dir)

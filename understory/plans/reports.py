@@ -55,7 +55,7 @@ def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cluster, the rival it is least separated from: a candidate for merging."""
     tables = Tables(spark, data_dir)
-    return diagnostics.cluster_separation(tables.points(), tables.centers("live"))
+    return diagnostics.cluster_separation(tables.points(), tables.model("live"), POINT_WIDTH)
 
 
 def cluster_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from understory.functions.vectors import coordinates, is_vector
 from understory.operators import centroids
+from understory.operators import model_costs as costs
 from understory.operators.assignment import assign_first_shared, assign_nearest_shared
+from understory.operators.centers import Centers, Model, load_if_small, required
 from understory.operators.nearest import with_nearest_center, with_nearest_of_each
 from understory.operators.sampling import draw_rows
-from understory.operators.sizing import collect_bounded, spread
+from understory.operators.sizing import spread
 from understory.plans.common import ACCOUNT_RADII
 from understory.settings import DEFAULT_EPSILON
 from understory.sources.tables import POINT_WIDTH, Tables
 
 NO_SHARED_CENTER = -1
-MAX_MODELS = 256
 
 
 def sample_start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,35 +31,36 @@ def sample_start_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_canopy_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account, the lowest ``start`` center that shares a canopy with it, or -1."""
     tables = Tables(spark, data_dir)
-    centers, none = tables.centers("start"), F.lit(NO_SHARED_CENTER).cast("long")
-    if not len(centers):
+    centers, none = _start(tables), F.lit(NO_SHARED_CENTER).cast("long")
+    if isinstance(centers, Centers) and not len(centers):
         return tables.points().select(F.col("id").alias("point_id"), none.alias("cluster_id"))
     shared = F.when(F.col("via_canopy"), F.col("cluster_id")).otherwise(none)
-    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII)
+    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII, POINT_WIDTH)
     return assigned.select(F.col("id").alias("point_id"), shared.alias("cluster_id"))
 
 
 def canopy_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign accounts to the first ``start`` center that shares a canopy, or else the nearest."""
     tables = Tables(spark, data_dir)
-    centers = tables.centers("start").required()
-    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII)
+    centers = required(_start(tables))
+    assigned = assign_first_shared(tables.points(), centers, ACCOUNT_RADII, POINT_WIDTH)
     return assigned.selectExpr("id AS point_id", "cluster_id", "distance", "via_canopy")
 
 
 def nearest_shared_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign accounts to the nearest ``start`` center inside their canopies, or else of all."""
     tables = Tables(spark, data_dir)
-    centers = tables.centers("start").required()
-    assigned = assign_nearest_shared(tables.points(), centers, ACCOUNT_RADII)
+    centers = required(_start(tables))
+    assigned = assign_nearest_shared(tables.points(), centers, ACCOUNT_RADII, POINT_WIDTH)
     return assigned.selectExpr("id AS point_id", "cluster_id", "distance", "via_canopy")
 
 
 def canopy_shortcut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the canopy shortcut misses the nearest center, and how much distance that adds."""
     tables = Tables(spark, data_dir)
-    centers = tables.centers("start")
-    taken = assign_first_shared(tables.points(), centers, ACCOUNT_RADII).where("via_canopy")
+    centers = _start(tables)
+    taken = assign_first_shared(tables.points(), centers, ACCOUNT_RADII, POINT_WIDTH)
+    taken = taken.where("via_canopy")
     taken = taken.selectExpr("features", "cluster_id AS shortcut_id", "distance AS detour")
     return (
         with_nearest_center(taken, centers, POINT_WIDTH)
@@ -91,12 +93,11 @@ def center_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored model on the accounts, by summed distance and summed squared distance."""
     tables = Tables(spark, data_dir)
-    sizes = _usable_centers(tables).groupBy("model_name").agg(F.count("*").cast("int").alias("k"))
-    listed = collect_bounded(sizes, MAX_MODELS, "models").sort_by([("k", "descending")])
-    models = {name: tables.model(name) for name in listed["model_name"].to_pylist()}
-    labeled = with_nearest_of_each(spread(tables.points()).drop("id"), models, POINT_WIDTH)
-    costs = centroids.assignment_costs(labeled, ["model_name"])
-    return spark.createDataFrame(listed).join(costs, "model_name", "left").fillna(0)
+    return costs.model_costs(spread(tables.points()), _usable_centers(tables), POINT_WIDTH)
+
+
+def _start(tables: Tables) -> Model:
+    return load_if_small(tables.model("start"), POINT_WIDTH)
 
 
 def _usable_centers(tables: Tables) -> DataFrame:

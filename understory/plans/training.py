@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.estimator import CanopyClusterer, ClusterModel
-from understory.from_files import quick_train, train, train_all, train_records
+from understory.from_files import (
+    first_lines_by_digest,
+    quick_train,
+    train,
+    train_all,
+    train_records,
+)
 from understory.functions.vectors import coordinates
 from understory.operators.assignment import FirstShared
 from understory.operators.canopies import with_canopy_ids
-from understory.operators.centers import Centers
-from understory.operators.features import distinct_points, screen_vectors
-from understory.operators.kmeans import Run, fit
+from understory.operators.centers import Centers, model_frame
+from understory.operators.features import screen_vectors
+from understory.operators.kmeans import AnyRun, Run, fit
 from understory.operators.nearest import with_nearest_center
 from understory.operators.requests import train_requests
 from understory.operators.resumable import ResumableTraining
-from understory.operators.training import train_runs
+from understory.operators.training import train_keyed
 from understory.plans.common import ACCOUNT_RADII, final_rows
+from understory.record_model import RecordModel
 from understory.settings import DEFAULT_SEED, QUICK_ITERATIONS, Radii, TrainingSettings
 from understory.sources.attributes import write_metadata_file
-from understory.sources.folders import stored, write_table
-from understory.sources.models import load_centers, save_centers
+from understory.sources.folders import publish, publish_with, stored, write_table
+from understory.sources.models import save_centers
 from understory.sources.tables import CSV_WIDTH, POINT_WIDTH, TSV_WIDTH, Tables
-from understory.sources.text_points import COMMA, write_line_files
+from understory.sources.text_points import COMMA, TAB, write_line_files
 from understory.workspace import checkpoint, output_folder
 
 EVENT_TYPES = ("click", "error", "purchase", "signup", "view")
 USER_RADII = Radii(10.5, 7.5)
 USER_SEGMENTS = 3
+SHARD_COUNTS = (1, 4, 16)
+# The field of a profile that says through which channel the customer came.
+CHANNEL_FIELD = 10
 
 
 def train_tsv_example(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,23 +97,57 @@ def train_profiles_from_metadata(
     settings = TrainingSettings.quick(k=5, t1=30.0, t2=20.0)
     metadata = write_metadata_file(tables.raw("attribute_lines"), f"{folder}/metadata")
     profiles = tables.raw("profile_lines")
-    model, dimensions = train_records(metadata, profiles, "profile_id", settings, folder)
-    history = model.history(spark).select("*", coordinates("center")).join(dimensions, "dim")
-    return history.select("iteration", "cluster_id", "attribute", "level", "value", "n")
+    model = train_records(spark, metadata, profiles, settings, folder)
+    history = model.clusters.history(spark).select("*", coordinates("center"))
+    named = history.join(model.layout.dimensions(spark), "dim")
+    return named.select("iteration", "cluster_id", "attribute", "level", "value", "n")
+
+
+def label_new_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train on files of all profiles but the resellers', then label those from the saved model."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    profiles = tables.raw("profile_lines")
+    is_new = F.get(F.split("line", TAB), CHANNEL_FIELD).eqNullSafe("reseller")
+    known = profiles.where(~is_new).select("line")
+    files = publish(spark, known.write.format("text"), f"{folder}/files")
+    metadata = write_metadata_file(tables.raw("attribute_lines"), f"{folder}/metadata")
+    train_records(spark, metadata, files, TrainingSettings(k=5), folder, first_lines_by_digest)
+
+    labeled = RecordModel.load(spark, f"{folder}/model").label(profiles.where(is_new))
+    return stored(labeled, f"{folder}/labeled").drop("line")
 
 
 def train_points_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the accounts from model ``start``, with canopies per export batch, and save it."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    start = tables.centers("start").required()
-    settings = TrainingSettings(k=len(start), t1=ACCOUNT_RADII.t1, t2=ACCOUNT_RADII.t2)
+    settings = TrainingSettings(t1=ACCOUNT_RADII.t1, t2=ACCOUNT_RADII.t2)
     usable = screen_vectors(tables.raw("points"), POINT_WIDTH, f"{folder}/quarantine")
-    points = usable.selectExpr("point_id AS id", "features", "batch_id AS shard")
-    (run,) = train_runs(checkpoint(distinct_points(points, POINT_WIDTH)), [(settings, start)])
+    points = usable.withColumnRenamed("point_id", "id")
+    (run,) = train_keyed(points, tables.model("start"), [settings], POINT_WIDTH, shard="batch_id")
     save_centers(spark, run.centers, f"{folder}/model")
     return final_rows(spark, run)
 
 
+def train_with_chosen_shards(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train from model ``start`` with 1, 4 and 16 shards, to show how their number shapes it."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    usual = {"max_iterations": QUICK_ITERATIONS, **asdict(ACCOUNT_RADII)}
+    wanted = [TrainingSettings(**usual, num_shards=count) for count in SHARD_COUNTS]
+
+    def report(num_shards: int, run: AnyRun) -> DataFrame:
+        setting = F.lit(num_shards).alias("num_shards")
+        model = model_frame(spark, run.centers).select("*", setting)
+        save_centers(spark, model, f"{folder}/model-{num_shards}")
+        canopies = F.lit(run.rule.leaders.count()).cast("long").alias("n_canopies")
+        steps = run.history(spark).where("iteration > 0")
+        return steps.select(setting, "iteration", "cluster_id", coordinates("center"), "n", canopies)
+
+    runs = train_keyed(tables.points(), tables.model("start"), wanted, POINT_WIDTH)
+    return reduce(DataFrame.unionByName, map(report, SHARD_COUNTS, runs))
+
+
 def train_resume_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -135,8 +182,8 @@ def fit_and_label_accounts(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     clusterer = CanopyClusterer(k=8, t1=ACCOUNT_RADII.t1, t2=ACCOUNT_RADII.t2)
-    save_centers(spark, clusterer.fit(tables.points()).centers, f"{folder}/model")
-    labeled = ClusterModel(load_centers(spark, f"{folder}/model")).transform(tables.raw("points"))
+    saved = publish_with(spark, clusterer.fit(tables.points()).save, f"{folder}/model")
+    labeled = ClusterModel.load(saved).transform(tables.raw("points"))
     return labeled.selectExpr("point_id", "prediction AS cluster_id")
 
 

@@ -10,11 +10,10 @@ from understory.functions.batches import to_vectors
 from understory.functions.vectors import coordinates, distance, divided_by
 from understory.operators.assignment import MostSimilar, NearestShared
 from understory.operators.canopies import with_leader_vectors
-from understory.operators.centers import Centers
 from understory.operators.centroids import group_centroids
 from understory.operators.features import standard_deviations, unit_vectors, weighted_cells
 from understory.operators.grouped_kmeans import fit_per_group
-from understory.operators.kmeans import Run, fit
+from understory.operators.kmeans import Run, fit, new_run
 from understory.operators.model_selection import canopy_seeds, fit_on_sample
 from understory.operators.nearest import with_most_similar_center
 from understory.operators.sizing import spread
@@ -29,7 +28,7 @@ from understory.workspace import output_folder
 def refit_stored_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh model ``live`` on the current accounts, and save it anew with the same numbers."""
     tables = Tables(spark, data_dir)
-    run = Run(tables.centers("live"))
+    run = new_run(tables.model("live"), POINT_WIDTH)
     fit(spread(tables.points()), [run])
     save_centers(spark, run.centers, f"{output_folder(spark, output)}/model")
     return final_rows(spark, run)
@@ -39,7 +38,7 @@ def nearest_shared_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with canopies limiting each account's candidate centers, of which the nearest wins."""
     tables = Tables(spark, data_dir)
     points = with_leader_vectors(tables.points(), ACCOUNT_RADII, POINT_WIDTH)
-    run = Run(tables.centers("start"), rule=NearestShared(ACCOUNT_RADII.t1))
+    run = new_run(tables.model("start"), POINT_WIDTH, rule=NearestShared(ACCOUNT_RADII.t1))
     fit(points, [run])
     return final_rows(spark, run)
 
@@ -80,11 +79,11 @@ def standardized_kmeans(spark: SparkSession, data_dir: str, output: str | None =
 def cosine_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the embeddings by direction, starting from the centroids of their labels."""
     points = unit_vectors(Tables(spark, data_dir).embeddings("label"), EMBEDDING_WIDTH)
-    labeled = points.dropna(subset="label").withColumnRenamed("label", "cluster_id")
-    start = Centers.load(group_centroids(labeled, ["cluster_id"], EMBEDDING_WIDTH), EMBEDDING_WIDTH)
-    run = Run(start, epsilon=0.0, rule=MostSimilar())
+    labeled = points.dropna(subset="label").selectExpr("features", "bigint(label) AS cluster_id")
+    start = group_centroids(labeled, ["cluster_id"], EMBEDDING_WIDTH)
+    run = new_run(start, EMBEDDING_WIDTH, epsilon=0.0, rule=MostSimilar())
     fit(points, [run])
-    matched = with_most_similar_center(points.drop("label"), run.centers)
+    matched = with_most_similar_center(points.drop("label"), run.centers, EMBEDDING_WIDTH)
     return matched.selectExpr("id AS vec_id", "cluster_id", "cosine")
 
 

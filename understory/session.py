@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+CASE_SETTING = "spark.sql.caseSensitive"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,3 +21,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these settings; any session will do."""
     chosen = RECOMMENDED_SETTINGS | (settings or {})
     return SparkSession.builder.appName("understory").config(map=chosen).getOrCreate()
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` in which column names may differ by case alone."""
+    session = spark.newSession()
+    session.conf.set(CASE_SETTING, "true")
+    return session

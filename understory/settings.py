@@ -25,7 +25,11 @@ class Radii:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The six settings of a canopy k-means run. Two zero radii mean no canopies."""
+    """The settings of a canopy k-means run. Two zero radii mean no canopies.
+
+    Canopies are built in ``num_shards`` separate parts of the points and then merged. That shapes
+    the model, so it never depends on the data's size or layout. One shard also uses all cores.
+    """
 
     k: int = 2
     max_iterations: int = DEFAULT_ITERATIONS
@@ -33,10 +37,13 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     t1: float = 0.0
     t2: float = 0.0
+    num_shards: int = 1
 
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError(f"k must be at least 1, got {self.k}")
+        if self.num_shards < 1:
+            raise ValueError(f"num_shards must be at least 1, got {self.num_shards}")
         if self.max_iterations < 0:
             raise ValueError(f"max_iterations must not be negative, got {self.max_iterations}")
         if not 0 <= self.epsilon < math.inf:
@@ -45,10 +52,10 @@ class TrainingSettings:
             Radii(self.t1, self.t2)
 
     @classmethod
-    def quick(cls, k: int, t1: float, t2: float) -> TrainingSettings:
+    def quick(cls, k: int, t1: float, t2: float, num_shards: int = 1) -> TrainingSettings:
         """A short run that needs only k and the radii, of which ``t1`` must be the larger."""
         radii = Radii(t1, t2)
-        return cls(k, QUICK_ITERATIONS, t1=radii.t1, t2=radii.t2)
+        return cls(k, QUICK_ITERATIONS, t1=radii.t1, t2=radii.t2, num_shards=num_shards)
 
     @property
     def radii(self) -> Radii | None:

@@ -10,12 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from understory import limits
 from understory.functions.batches import small_frame
 from understory.operators.sizing import collect_bounded
 from understory.sources.folders import publish
 
 WELL_FORMED = r"\A *[^, ][^,]*, *[01] *, *[01] *(,|\z)"
+# Metadata describes the fields of one record, so a far longer file is usually the wrong one.
+MAX_FIELDS = 10_000
 
 
 class Attribute(NamedTuple):
@@ -34,12 +35,13 @@ def read_metadata_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no").cast("long"))
 
 
-def write_metadata_file(lines: DataFrame, path: str) -> str:
+def write_metadata_file(lines: DataFrame, path: str, max_fields: int = MAX_FIELDS) -> str:
     """Write a table of ``line_no`` and ``line`` as one text file, and return its folder.
 
     Numbers that the table skips become blank lines, so that every line keeps its position.
+    More than ``max_fields`` lines fail the job.
     """
-    table = collect_bounded(lines.select("line_no", "line"), limits.MAX_COLUMNS, "metadata lines")
+    table = collect_bounded(lines.select("line_no", "line"), max_fields, "lines (see max_fields)")
     numbered = dict(zip(*table.to_pydict().values()))
     text = "\n".join(numbered.get(number, "") for number in range(max(numbered, default=0) + 1))
     content = small_frame(lines.sparkSession, [(text,)], "value string")
@@ -73,9 +75,9 @@ def attribute_lookup(attributes: DataFrame) -> DataFrame:
     return attributes.where("in_lookup").drop("in_lookup")
 
 
-def flagged_attributes(lines: DataFrame) -> list[Attribute]:
-    """The attributes used for clustering, in position order."""
+def flagged_attributes(lines: DataFrame, max_fields: int = MAX_FIELDS) -> list[Attribute]:
+    """The attributes used for clustering, in position order; fails beyond ``max_fields``."""
     flagged = attribute_lookup(parse_attributes(lines)).where("flag = 1")
     columns = flagged.selectExpr("name", "position", "flatten = 1 AS categorical")
-    table = collect_bounded(columns, limits.MAX_COLUMNS, "flagged attributes")
+    table = collect_bounded(columns, max_fields, "flagged attributes (see max_fields)")
     return [Attribute(**row) for row in table.sort_by("position").to_pylist()]

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model, load_if_small, model_width, required
 from understory.sources.folders import current_folder, publish, read_table, write_table
 
 FORMATS = ("parquet", "tsv")
 CENTER_COLUMNS = "cluster_id long, center array<double>"
 
 
-def save_centers(spark: SparkSession, centers: Centers, path: str, **columns: object) -> None:
-    """Save one model as a single Parquet file, with any further ``columns``."""
-    write_table(centers.to_frame(spark, **columns).coalesce(1), path)
+def save_centers(spark: SparkSession, centers: Model, path: str, **columns: object) -> None:
+    """Save one model as Parquet. Loaded centers make one file, and may have further ``columns``."""
+    if isinstance(centers, Centers):
+        centers = centers.to_frame(spark, **columns).coalesce(1)
+    write_table(centers, path)
 
 
-def load_centers(spark: SparkSession, path: str) -> Centers:
-    """Load what :func:`save_centers` wrote; fails if there is no center."""
+def load_centers(spark: SparkSession, path: str) -> Model:
+    """What :func:`save_centers` wrote, left a table if it is large; fails if there is no center."""
     centers = read_table(spark, path, CENTER_COLUMNS)
-    first = centers.first()
-    return Centers.load(centers, len(first.center) if first else 1).required()
+    return required(load_if_small(centers, model_width(centers)))
 
 
 def export_models(centers: DataFrame, path: str, file_format: str) -> None:

@@ -23,6 +23,7 @@ SCHEMAS = {
     "point_pairs": "pair_id long, left_id long, right_id long",
     "point_labels": "point_id long, label string",
     "places": "place_id long, kind string, coords array<double>",
+    "place_shards": "place_id long, shard_id long",
     "tsv_lines": "file_id long, line_no long, line string",
     "csv_lines": "file_id long, line_no long, line string",
     "profile_lines": "profile_id long, line string",

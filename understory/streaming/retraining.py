@@ -112,7 +112,8 @@ class DriftRetraining(StreamJob):
         draws = draw_starts(points, len(current), range(FRESH_STARTS), current.width, "weight")
         starts = [current, *(draw.centers for draw in draws.values())]
         settings = TrainingSettings(len(current), QUICK_ITERATIONS, **asdict(self.radii))
-        runs = train_runs(points, [(settings, start) for start in starts], NearestShared.name)
+        jobs = [(settings, start) for start in starts]
+        runs = train_runs(points, jobs, current.width, NearestShared.name)
         best = min(score(recent, [run.centers for run in runs]), key=_mean_cost)
         return inherit_numbers(current, best.centers.vectors)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WIDEST_UNION = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def gather(pages: Iterable[DataFrame], empty: DataFrame) -> DataFrame:
+    """Store the pages of a result one by one as they are made, and return all their rows."""
+    gathered = empty
+    for number, page in enumerate(pages, 1):
+        gathered = gathered.unionByName(checkpoint(page))
+        if number % WIDEST_UNION == 0:
+            gathered = checkpoint(gathered.hint("rebalance"))
+    return gathered
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for one block of work. Its lineage stays, so lost blocks are rebuilt."""
