@@ -19,7 +19,7 @@ from understory.operators.self_joins import nearest_neighbors
 from understory.operators.sharded_canopies import ShardedCanopies
 from understory.operators.sizing import spread
 from understory.operators.table_kmeans import TableRun
-from understory.settings import Radii
+from understory.settings import QUICK_ITERATIONS, Radii
 from understory.sources.folders import stored
 from understory.sources.tables import PLACE_WIDTH, Tables
 from understory.workspace import checkpoint, output_folder
