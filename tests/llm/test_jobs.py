@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -70,7 +71,8 @@ def test_substring_dedup_digests_what_is_left(spark, corpus, texts):
         gone, row = removed[doc_id], found[doc_id]
         kept = bytes(byte for at, byte in enumerate((text or "").encode()) if at not in gone)
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
-        assert (row["n_removed"], row["n_spans"]) == (len(gone), sum(at - 1 not in gone for at in gone))
+        assert row["n_removed"] == len(gone)
+        assert row["n_spans"] == sum(at - 1 not in gone for at in gone)
 
 
 def test_near_duplicates_cover_all_similar_shingle_sets(spark, corpus, texts):
@@ -85,10 +87,12 @@ def test_near_duplicates_cover_all_similar_shingle_sets(spark, corpus, texts):
 
 
 def test_quality_scores_are_accurate_on_held_out_documents(spark, corpus, texts):
-    found, labels = by_id(jobs.score_quality(spark, corpus)), column_by_id(corpus, "labels", "quality")
+    found = by_id(jobs.score_quality(spark, corpus))
+    labels = column_by_id(corpus, "labels", "quality")
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 3 == 1}
     assert {doc_id for doc_id, row in found.items() if row["held_out"]} == held_out
-    assert np.mean([found[key]["predicted"] == labels[key] for key in held_out & labels.keys()]) > 0.93
+    right = [found[key]["predicted"] == labels[key] for key in held_out & labels.keys()]
+    assert np.mean(right) > 0.93
 
 
 def test_archived_pages_match_their_sql(spark, corpus):
@@ -100,7 +104,8 @@ def test_archived_pages_match_their_sql(spark, corpus):
 
 def test_packed_pieces_tile_documents_and_sequences(spark, corpus, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.BYTE_BPE_FILE))
-    ids = {key: np.array([*tokenizer.encode(text or "").ids, 0], "<u4") for key, text in texts.items()}
+    encoded = {key: tokenizer.encode(text or "").ids for key, text in texts.items()}
+    ids = {key: np.array([*own, 0], "<u4") for key, own in encoded.items()}
     done, filled = Counter(), Counter()
     for row in rows_of(jobs.pack_documents(spark, corpus).orderBy("start")):
         own = ids[row["doc_id"]]
@@ -124,10 +129,11 @@ def test_line_dedup_and_chat_formatting_run_no_python(spark, corpus, texts, caps
     kept = {doc_id: row["text"] for doc_id, row in by_id(cleaned).items()}
     assert kept == kept_by_brute_force(texts.items(), 2)
     turns = pq.read_table(f"{corpus}/conversations.parquet")["role"].to_pylist()
-    assert sum(len(row["loss_spans"]) for row in rows_of(chats)) == len(turns) - turns.count("system")
+    masked = sum(len(row["loss_spans"]) for row in rows_of(chats))
+    assert masked == len(turns) - turns.count("system")
     for frame in (cleaned, chats):
         frame.explain()
-    assert not {"ArrowEvalPython", "BatchEvalPython", "MapInArrow"} & {*capsys.readouterr().out.split()}
+    assert not re.search("EvalPython|InArrow|InPandas", capsys.readouterr().out)
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, texts, tmp_path):
@@ -136,7 +142,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, texts, tmp_path
     good, by_line, distinct, final = (
         dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())) for table in tables
     )
-    assert all(table.column_names == read_corpus(spark, corpus, "documents").columns for table in tables)
+    columns = read_corpus(spark, corpus, "documents").columns
+    assert all(table.column_names == columns for table in tables)
     assert all(row["n_chars"] == len(row["text"] or "") for row in tables[-1].to_pylist())
 
     labels = column_by_id(corpus, "labels", "quality")

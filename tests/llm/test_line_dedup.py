@@ -61,7 +61,8 @@ def test_later_copies_go_and_maximal_runs_are_reported(spark, min_lines):
     runs = {doc_id: row["repeated_runs"] for doc_id, row in found.items()}
     assert runs == maximal_runs_by_brute_force(rows, min_lines)
     assert [found[doc_id]["n_lines"] for doc_id in range(4)] == [0, 0, 3, 14]
-    assert (found[3]["n_removed_lines"], found[3]["removed_runs"]) == (12, [{"start": 1, "end": 13}])
+    assert found[3]["n_removed_lines"] == 12
+    assert found[3]["removed_runs"] == [{"start": 1, "end": 13}]
 
 
 def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(spark):

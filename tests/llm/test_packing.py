@@ -63,7 +63,8 @@ def test_documents_are_cut_to_leave_little_padding(spark, encoder):
 
 def test_prompts_bear_no_loss_and_examples_that_fit_stay_whole(spark, encoder):
     chance, limits = random.Random(2), Limits(tokens=200, segments=4, loss_tokens=70)
-    rows = [(n, prose(n, chance.randint(0, 25)), prose(-n, chance.randint(0, 30))) for n in range(200)]
+    sizes = [(chance.randint(0, 25), chance.randint(0, 30)) for _ in range(200)]
+    rows = [(n, prose(n, answer), prose(-n, asked)) for n, (answer, asked) in enumerate(sizes)]
     examples = spark.createDataFrame(rows, "doc_id long, text string, question string")
     packed = pack_examples(examples, tokenizer_file(BYTE_BPE_FILE), limits, 9, "question")
     pieces = unpacked(rows_of(packed), limits)

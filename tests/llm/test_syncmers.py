@@ -35,7 +35,8 @@ def compared(spark, pairs):
 @pytest.mark.parametrize(("k", "s"), [(32, 6), (5, 4), (200, 8)])
 def test_anchors_are_exactly_the_closed_syncmers(spark, k, s):
     texts = [None, "", "tiny", "a" * 300, prose(1, 200), prose(1, 200), prose(2, 50_000)]
-    docs, syncmers = with_clashing_columns(documents(spark, list(enumerate(texts)), 1)), Syncmers(k, s)
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts)), 1))
+    syncmers = Syncmers(k, s)
     found = by_id(docs.withColumn("anchors", syncmers.anchors(syncmers.fingerprint("text"))))
     for doc_id, text in enumerate(texts):
         positions = [anchor["position"] for anchor in found[doc_id]["anchors"]]
@@ -60,7 +61,8 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
     passage, before, other_before = prose(1, 120), prose(2, 30) + "<", prose(3, 70) + ">"
     (row,) = compared(spark, [(f"{before}{passage}!", f"{other_before}{passage}?")])
     (found,) = row["passages"]
-    assert found["other_start"] - found["start"] == len(other_before.encode()) - len(before.encode())
+    moved_by = len(other_before.encode()) - len(before.encode())
+    assert found["other_start"] - found["start"] == moved_by
     assert 0 <= len(passage.encode()) - found["length"] < 2 * (32 - 6)
 
 

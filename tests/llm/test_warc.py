@@ -21,13 +21,14 @@ def pages(spark, rows):
 def test_selected_records_come_back_exactly(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 6_000)
     monkeypatch.setattr(warc, "RANGE_BYTES", 2_000)
-    htmls = [None, "", "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 200_000), *map(prose, range(50), [40] * 50)]
+    htmls = [None, "", "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 200_000)]
+    htmls += [prose(seed, 40) for seed in range(50)]
     rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
     folder = tmp_path / "a folder"
     warc.write_archive(pages(spark, rows), str(folder))
 
     selected = warc.read_index(spark, str(folder)).where("url NOT LIKE '%7'")
-    found = {n: record["payload"] for n, record in by_id(warc.read_records(selected), "page_id").items()}
+    found = {row["page_id"]: row["payload"] for row in rows_of(warc.read_records(selected))}
     assert found == {n: (html or "").encode() for n, _, html in rows if n % 10 != 7}
     for entry in rows_of(selected):
         assert entry["payload_digest"] == hashlib.sha1(found[entry["page_id"]]).hexdigest()

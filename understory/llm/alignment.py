@@ -50,7 +50,8 @@ def _slide(
     while len(moving):
         width = min(8 * width, SLIDE_CELLS // len(moving) + 1)
         at = reached[moving, None] + np.arange(width)
-        differs = rows.take(at, mode="clip") != columns.take(at + diagonals[moving, None], mode="clip")
+        across = at + diagonals[moving, None]
+        differs = rows.take(at, mode="clip") != columns.take(across, mode="clip")
         stopped = differs.any(axis=1)
         reached[moving] += np.where(stopped, differs.argmax(axis=1), width)
         moving = moving[~stopped]

@@ -48,7 +48,8 @@ class ChatTemplate:
 
     def rendered(self, message: Column) -> Column:
         """A whole message."""
-        return F.concat(self.header(message), message["content"], F.lit(self.closing + self.separator))
+        ending = F.lit(self.closing + self.separator)
+        return F.concat(self.header(message), message["content"], ending)
 
 
 def rotate_perspectives(
@@ -67,7 +68,7 @@ def rotate_perspectives(
     The speaker "system" stays the system in every view and is no participant, so a conversation
     with no other gives no row. A null or blank speaker is "unknown", and a null text is empty.
     Turns without a number come last, ties are ordered by speaker and text, and rows equal in all of
-    these are one turn. Turns without a ``conv_id`` form one conversation. Other columns are ignored.
+    these are one turn. Turns with a null ``conv_id`` belong together. Other columns are ignored.
     """
     if max_turns < 1:
         raise ValueError(f"max_turns must be at least 1, got {max_turns}")

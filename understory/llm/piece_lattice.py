@@ -40,7 +40,8 @@ class PieceLattice(NamedTuple):
     def load(cls, path: str) -> PieceLattice:
         """Read a unigram or BPE model."""
         model = SentencePieceProcessor(model_file=path)
-        verbatim = SentencePieceProcessor(model_proto=model.serialized_model_proto() + NO_NORMALIZATION)
+        unnormalized = model.serialized_model_proto() + NO_NORMALIZATION
+        verbatim = SentencePieceProcessor(model_proto=unnormalized)
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         plain = [each for each in range(len(model)) if not any(test(each) for test in special)]
         piece_ids = {model.id_to_piece(each): each for each in plain}
@@ -115,5 +116,6 @@ def _scores(model: SentencePieceProcessor, plain: list[int]) -> np.ndarray | Non
     scores = np.array([model.get_score(each) for each in range(len(model))])
     # An unknown character counts once, however many bytes spell it.
     first_bytes = [f"<0x{byte:02X}>" for byte in range(256) if byte >> 6 != 2]
-    scores[[model.unk_id(), *model.piece_to_id(first_bytes)]] = scores[plain].min() - UNKNOWN_PENALTY
+    unknown = [model.unk_id(), *model.piece_to_id(first_bytes)]
+    scores[unknown] = scores[plain].min() - UNKNOWN_PENALTY
     return scores

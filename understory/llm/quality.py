@@ -78,7 +78,8 @@ class QualityModel:
 
         def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             blocks = feature_blocks(texts, metadata, buckets)
-            return pa.array(np.concatenate([[], *(probabilities(shipped.value, x) for x in blocks)]))
+            scores = [probabilities(shipped.value, rows) for rows in blocks]
+            return pa.array(np.concatenate([[], *scores]))
 
         return F.arrow_udf(score, "double")(*self.settings.inputs())
 
@@ -102,9 +103,9 @@ def train_quality_model(
     count = math.ceil(values / SHARD_VALUES)
     shards = examples.repartitionById(count, F.pmod("draw", F.lit(count)).cast("int"))
     shards = settled(shards.sortWithinPartitions("draw"))
-    for epoch in range(settings.epochs):
+    for seed in range(settings.seed, settings.seed + settings.epochs):
         shipped = spark.sparkContext.broadcast(parameters)
-        parameters = _averaged_descent(shards, shipped, settings.steps_per_epoch, settings.seed + epoch)
+        parameters = _averaged_descent(shards, shipped, settings.steps_per_epoch, seed)
         shipped.destroy()
     return QualityModel(settings, parameters)
 
@@ -116,8 +117,9 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: QualitySettings) ->
             for rows in feature_blocks(batch["text"], batch["metadata"], settings.buckets):
                 offsets = pa.array(rows.offsets, pa.int32())
                 own, rest = rest[: len(offsets) - 1], rest[len(offsets) - 1 :]
-                own = own.append_column("features", pa.ListArray.from_arrays(offsets, rows.features))
-                yield own.append_column("values", pa.ListArray.from_arrays(offsets, rows.values))
+                for name, flat in {"features": rows.features, "values": rows.values}.items():
+                    own = own.append_column(name, pa.ListArray.from_arrays(offsets, flat))
+                yield own
 
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     means = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))

@@ -24,7 +24,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 
     Sequence numbers are not negative, and positions in a sequence are consecutive. Each suffix gets
     its ``rank``, from 0, and ``lcp``, the number of symbols it shares with the one ranked before.
-    The alphabet is ordered by a hash, and each sequence ends in a mark of its own below all symbols.
+    The alphabet is ordered by a hash, and each sequence ends in its own mark below all symbols.
     """
     ranked = settled(_ranked(symbols, block_size(symbols.count())).join(symbols, PLACE))
     return _with_common_prefixes(ranked.select(*PLACE, "symbol", "rank", "known"))

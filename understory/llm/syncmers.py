@@ -113,7 +113,8 @@ class Syncmers:
         bare = np.flatnonzero(np.diff(bounds) == 0)
         wholes = iter(block.hashes(block.offsets[bare], block.offsets[bare + 1]))
         for first, last in itertools.pairwise(bounds.tolist()):
-            yield base64.b64encode((anchors[first:last] if last > first else next(wholes)).tobytes())
+            stored = anchors[first:last] if last > first else next(wholes)
+            yield base64.b64encode(stored.tobytes())
 
     def _chains(self, left: str | None, right: str | None) -> np.ndarray:
         (here, ours), (there, theirs) = _decoded(left), _decoded(right)

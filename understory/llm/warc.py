@@ -108,7 +108,10 @@ def read_records(selected: DataFrame) -> DataFrame:
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
-    """Give each revisit among stored records a struct ``original`` of its response's ``columns``."""
+    """Give each revisit a struct ``original`` of its response's ``columns``, if that is there too.
+
+    ``records`` is read several times, so a large selection should be stored first.
+    """
     revisited = records.selectExpr("refers_to AS record_id").distinct()
     originals = records.join(revisited, "record_id").groupBy(F.col("record_id").alias("refers_to"))
     lookup = settled(originals.agg(F.first(F.struct(*columns)).alias("original")))

@@ -1,4 +1,4 @@
-"""WARC 1.1 records as bytes: responses and revisits, each compressed as a gzip member of its own."""
+"""WARC 1.1 records as bytes: responses and revisits, each compressed as its own gzip member."""
 
 from __future__ import annotations
 
