@@ -25,7 +25,8 @@ def test_canopy_assignment_by_joins(spark, as_if_huge, assign):
     centers = np.vstack([vectors[:3], vectors[3:40] + (9.1, 0)])
     joined = brute.canopies(vectors, 4, 3)
     first = assign is assign_first_shared
-    labels = (brute.first_shared(joined) if first else brute.nearest_shared(joined, 4))(vectors, centers)
+    rule = brute.first_shared(joined) if first else brute.nearest_shared(joined, 4)
+    labels = rule(vectors, centers)
     found = assign(points_frame(spark, vectors), centers_frame(spark, centers), Radii(4, 3), 2)
     assert tuples(found.select("id", "cluster_id")) == list(enumerate(labels))
     assert (labels != brute.nearest(vectors, centers)).any()

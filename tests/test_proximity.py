@@ -130,7 +130,7 @@ def test_cosines_do_not_depend_on_magnitude(spark, any_size, scale):
     vector = np.array([3.0, -4.0])
     points = points_frame(spark, [vector, vector * scale])
     pairs = spark.createDataFrame([(0, 1), (1, 1)], "left_id long, right_id long")
-    assert [row.cosine for row in measure_pairs(pairs, points, 2).collect()] == pytest.approx([1, 1])
+    assert tuples(measure_pairs(pairs, points, 2).select("cosine")) == [(pytest.approx(1),)] * 2
     centers = Centers.numbered([[1, 0], [0, -scale], [-1, 1]])
     found = nearest.with_most_similar_center(points, centers, 2).select("cluster_id", "cosine")
     assert tuples(found) == [(1, pytest.approx(0.8))] * 2

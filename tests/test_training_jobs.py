@@ -123,7 +123,8 @@ def test_new_profiles_are_labeled_by_the_saved_dimensions(run_job, data, duck):
         if key in usable:
             (gaps,) = brute.distances(vectors([key]), centers)
             found = int(gaps.argmin()), gaps.min(), len(texts[key] - levels)
-        expected.append(dict(zip(["profile_id", "cluster_id", "distance", "n_unseen"], [key, *found])))
+        columns = "profile_id", "cluster_id", "distance", "n_unseen"
+        expected.append(dict(zip(columns, [key, *found])))
     assert_same_rows(run_job("label_new_profiles"), expected)
 
 

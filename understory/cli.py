@@ -97,7 +97,8 @@ def _score(options: argparse.Namespace) -> None:
 
 def _train_records(options: argparse.Namespace) -> None:
     """Train on mixed records as their metadata directs, and save the model with its dimensions."""
-    train_records(build_session(), options.metadata, options.path, _settings(options), options.output)
+    spark, settings = build_session(), _settings(options)
+    train_records(spark, options.metadata, options.path, settings, options.output)
 
 
 def _label_records(options: argparse.Namespace) -> None:

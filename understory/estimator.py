@@ -58,7 +58,7 @@ class CanopyClusterer(
     t1 = _param("t1", "loose radius: how far a canopy reaches", TypeConverters.toFloat)
     t2 = _param("t2", "tight radius: how far apart leaders are", TypeConverters.toFloat)
     assignment = _param("assignment", "first_shared or nearest_shared", TypeConverters.toString)
-    numShards = _param("numShards", "how many parts get canopies of their own", TypeConverters.toInt)
+    numShards = _param("numShards", "how many parts get their own canopies", TypeConverters.toInt)
     shardCol = _param("shardCol", "a column that names the parts instead", TypeConverters.toString)
 
     @keyword_only

@@ -86,7 +86,8 @@ def train_records(
         raise ValueError(f"{metadata_path} flags nothing to cluster by")
     if choose_start:
         job = settings, choose_start(points, settings.k)
-        (run,) = train_runs(shuffled_points(points, settings.seed, layout.width), [job], layout.width)
+        distinct = shuffled_points(points, settings.seed, layout.width)
+        (run,) = train_runs(distinct, [job], layout.width)
     else:
         (run,) = train_vectors(points, [settings], layout.width)
     model = RecordModel(spark, layout, ClusterModel.from_run(run))

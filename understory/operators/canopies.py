@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understory.functions.batches import small_frame, with_batch_columns
-from understory.functions.search import Pairs, VectorIndex, just_below
+from understory.functions.search import Pairs, just_below
 from understory.functions.vectors import per_dimension
 from understory.operators.leaders import select_leaders
 from understory.operators.proximity import radius_join, shuffled_radius_join
@@ -96,7 +96,7 @@ def canopy_lists(points: pa.RecordBatch | pa.Table, leaders: Targets, radii: Rad
 
 
 def _owners(vectors: np.ndarray, leaders: Targets, radius: float) -> Pairs:
-    """Each vector's earliest leader closer than ``radius``. One that equals a leader has no other."""
+    """Each vector's earliest leader closer than ``radius``. One equal to it is the only one."""
     found, waiting = [], np.arange(len(vectors))
     for first, index in leaders.by_age:
         tight = index.within(vectors[waiting], just_below(radius))

@@ -48,7 +48,7 @@ class Centers:
         """Load a table of centers; fails if it is too large to broadcast."""
         loaded = cls.if_small(centers, width)
         if loaded is None:
-            raise ValueError(f"this step takes a model of at most {broadcast_vectors(width)} centers")
+            raise ValueError(f"this step takes at most {broadcast_vectors(width)} centers")
         return loaded
 
     def __len__(self) -> int:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField
 
@@ -158,7 +158,8 @@ def with_tied_nearest_center(
     neighbor is still tied is matched again with more.
     """
     centers = model_frame(points.sparkSession, model).groupBy("center")
-    distinct = checkpoint(centers.agg(F.min("cluster_id").alias("cluster_id"))["cluster_id", "center"])
+    lowest = centers.agg(F.min("cluster_id").alias("cluster_id"))
+    distinct = checkpoint(lowest.select("cluster_id", "center"))
     least = F.get("neighbors", 0)["distance"]
     tied = F.filter("neighbors", lambda each: each["distance"] <= ties_up_to(least))
 

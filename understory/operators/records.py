@@ -75,7 +75,7 @@ class RecordVectors(NamedTuple):
 
 
 def split_fields(attributes: Iterable[Attribute]) -> Column:
-    """The tab-separated ``fields`` of ``line``. Those after the last one in use are left unsplit."""
+    """The tab-separated ``fields`` of ``line``. Those after the last one in use stay unsplit."""
     needed = max((attribute.position for attribute in attributes), default=0) + 2
     # The one-row explode keeps the optimizer from splitting the line anew for each attribute.
     return F.explode(F.array(F.split("line", "\t", needed))).alias("fields")

@@ -28,7 +28,8 @@ def assign_by_choice(
     numbered = checkpoint(points.withColumn("_point", F.monotonically_increasing_id()))
     chosen = checkpoint(numbered.join(choose(numbered), "_point", "left").drop("_point"))
     shared = with_center_distance(chosen.where("cluster_id IS NOT NULL"), centers, width)
-    rest = with_nearest_center(chosen.where("cluster_id IS NULL").drop("cluster_id"), centers, width)
+    unshared = chosen.where("cluster_id IS NULL").drop("cluster_id")
+    rest = with_nearest_center(unshared, centers, width)
     return shared.withColumn("via_canopy", F.lit(True)).unionByName(
         rest.withColumn("via_canopy", F.lit(False))
     )
@@ -50,7 +51,7 @@ def nearest_shared_centers(
 ) -> DataFrame:
     """The nearest of the centers within ``radius`` of one of each point's leaders."""
     members = points.select("_point", "features", F.explode(leaders).alias("leader"))
-    leading = checkpoint(members.select("leader").distinct().withColumn("features", F.col("leader")))
+    leading = checkpoint(members.select("leader").distinct()).selectExpr("*", "leader AS features")
     inside = radius_join(leading, centers.withColumn("position", F.col("center")), radius, width)
     candidates = salted_join(members, inside.drop("distance"), ["leader"])
     best = F.min(F.struct(distance("features", "position", width), "cluster_id"))

@@ -45,10 +45,11 @@ class TableRun:
     def iterate(self, points: DataFrame, assign: TableAssigner | None = None) -> None:
         """Take the run to its end, assigning by its rule unless ``assign`` is given."""
         assign, weight = assign or self.rule.by_table, self.weight or "1L"
+        coordinates = (f"sum({weight} * features[{dim}])" for dim in range(self.width))
         totals = (
             F.expr(f"sum({weight}) AS n"),
             F.expr(f"sum({weight} * distance) AS cost"),
-            array_of(f"sum({weight} * features[{dim}])" for dim in range(self.width)).alias("total"),
+            array_of(coordinates).alias("total"),
         )
         while len(self.steps) < self.max_iterations:
             sums = assign(points, self.centers, self.width).groupBy("cluster_id").agg(*totals)

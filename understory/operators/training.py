@@ -60,7 +60,8 @@ def train_runs(
                 points = with_leader_vectors(points, radii, width, column)
                 rules[choice] = NearestShared(radii.t1, column)
         stopping = {"max_iterations": settings.max_iterations, "epsilon": settings.epsilon}
-        runs.append(new_run(required(start), width, **stopping, rule=rules[choice], weight="weight"))
+        rule = rules[choice]
+        runs.append(new_run(required(start), width, **stopping, rule=rule, weight="weight"))
     fit(points, runs)
     return runs
 
@@ -108,13 +109,14 @@ def train_keyed(
 def _with_shared_canopies(
     points: DataFrame, radii: Radii, num_shards: int, width: int, column: str
 ) -> tuple[DataFrame, FirstShared]:
-    """The points with the ids of their global canopies in ``column``, and the rule that reads it."""
+    """The points with the ids of their global canopies in ``column``, and the rule for it."""
     if "shard" in points.columns:
         if num_shards > 1:
             raise ValueError("give either a shard column or a number of shards, not both")
         sharded = ShardedCanopies(points, radii, width)
     elif num_shards > 1:
-        sharded = ShardedCanopies(points.withColumn("shard", F.pmod("id", num_shards)), radii, width)
+        dealt = points.withColumn("shard", F.pmod("id", num_shards))
+        sharded = ShardedCanopies(dealt, radii, width)
     else:
         # The leaders of one shard are far enough apart already, so there is nothing to merge.
         leaders = select_leaders(points.select("id", "features"), radii.t2, width)

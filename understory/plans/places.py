@@ -75,7 +75,8 @@ def place_kmeans_from_hubs(
     run.iterate(homes, assign)
     model = stored(run.centers, f"{folder}/model")
 
-    labeled = assign(homes, model, PLACE_WIDTH).selectExpr("id AS home_id", "cluster_id", "distance")
+    served = assign(homes, model, PLACE_WIDTH)
+    labeled = served.selectExpr("id AS home_id", "cluster_id", "distance")
     costs = assignment_costs(stored(labeled, f"{folder}/labeled"), ["cluster_id"])
     return model.join(costs, "cluster_id", "left").selectExpr(
         "cluster_id",

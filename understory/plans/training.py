@@ -141,8 +141,8 @@ def train_with_chosen_shards(
         model = model_frame(spark, run.centers).select("*", setting)
         save_centers(spark, model, f"{folder}/model-{num_shards}")
         canopies = F.lit(run.rule.leaders.count()).cast("long").alias("n_canopies")
-        steps = run.history(spark).where("iteration > 0")
-        return steps.select(setting, "iteration", "cluster_id", coordinates("center"), "n", canopies)
+        steps = run.history(spark).where("iteration > 0").select("*", coordinates("center"))
+        return steps.select(setting, "iteration", "cluster_id", "dim", "value", "n", canopies)
 
     runs = train_keyed(tables.points(), tables.model("start"), wanted, POINT_WIDTH)
     return reduce(DataFrame.unionByName, map(report, SHARD_COUNTS, runs))

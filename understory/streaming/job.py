@@ -82,7 +82,8 @@ class Ledger:
         stamped = readings.withColumns(stamps).select(*self.table.schema.names)
         fresh = stamped.dropDuplicates(["reading_id"])
         if self.table.last_batch() is not None:
-            seen = self.table.read(batch.number).where(F.col("received_micros").between(*batch.span))
+            in_span = F.col("received_micros").between(*batch.span)
+            seen = self.table.read(before=batch.number).where(in_span)
             fresh = fresh.join(seen, "reading_id", "left_anti")
         self.table.commit(batch.number, fresh)
         return self.table.written_by(batch.number).where(f"batch_id = {batch.number}")

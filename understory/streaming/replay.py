@@ -31,7 +31,7 @@ def range_ends(table: DataFrame, by: Column, count: int) -> list[int]:
 
 
 class _Transport(NamedTuple):
-    """How one kind of rows gets into an inbox and out again. Deliveries are given by folder name."""
+    """How one kind of rows gets into an inbox and out again. A delivery is a folder's name."""
 
     lay_out: Callable[[DataFrame, str, Sequence[str]], str]
     delivered_keys: Callable[[str, Sequence[str]], DataFrame]
