@@ -51,7 +51,7 @@ def test_both_routes_give_the_ids_of_the_tokenizer(encoder, text):
 
 def test_documents_are_cut_to_leave_little_padding(spark, encoder):
     chance, limits = random.Random(1), Limits(256, 32, 256, fill_gaps_from=4)
-    texts = [None, "", "a" * 300_000, " " * 30_000, prose(0, 30_000)]
+    texts = [None, "", "a" * 300_000, " " * 30_000, prose(0, 30_000), f"𒀀{prose(1, 30_000)}"]
     texts += [prose(seed, chance.randint(1, 150)) for seed in range(300)]
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     sequences = rows_of(pack_examples(docs, tokenizer_file(BYTE_BPE_FILE), limits))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import by_id, prose, rows_of, with_clashing_columns
+from tests.llm.support import prose, rows_of, with_clashing_columns
 from understory.functions.batches import small_frame
 from understory.llm import warc
 from understory.llm.warc_records import GZIP_FORMAT, Capture, decode_record, encode_record

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Texts are worked on in blocks of about this size, so that temporary arrays stay in cache.
 BLOCK_BYTES = 1 << 18
+HASHED_RANGES = 1 << 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
@@ -53,6 +54,9 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the content of each byte range."""
+        if len(starts) > HASHED_RANGES:
+            halves = map(self.hashes, np.array_split(starts, 2), np.array_split(ends, 2))
+            return np.concatenate(list(halves))
         counts = np.maximum((ends - starts + 7) >> 3, 1)
         step = positions_within(counts)
         at = np.repeat(starts, counts) + 8 * step

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import json
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ UNUSUAL_TEXT = (
 )
 # The fast route is quadratic in the length of a word or of a run of spaces.
 LONGEST_FAST_RUN = 2_000
+WORD_BORDER = re.compile(r"(?<=\w) (?=\w)")
+PART_CHARS = 1 << 16
 
 
 class Encoder(NamedTuple):
@@ -53,10 +57,19 @@ class Encoder(NamedTuple):
         return [
             self.fast.encode_to_numpy(text, disallowed_special=())
             if ordinary
-            else np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            else self._encode_in_parts(text)
             for text, ordinary in zip(texts.to_pylist(), self._ordinary(texts))
         ]
 
+    def _encode_in_parts(self, text: str) -> np.ndarray:
+        """``tokenizers`` needs much memory per character, so a long text is cut between words."""
+        cuts = [0]
+        while self.fast and (border := WORD_BORDER.search(text, cuts[-1] + PART_CHARS)):
+            cuts.append(border.start())
+        parts = (text[start:end] for start, end in itertools.pairwise([*cuts, len(text)]))
+        ids = (self.tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
+        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
+
     def _ordinary(self, texts: pa.Array) -> np.ndarray:
         if self.fast is None:
             return np.zeros(len(texts), bool)
@@ -81,6 +94,7 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
         model["type"] != "BPE"
         or any(model.get(extra) for extra in extras)
         or spec["normalizer"]
+        or any(" " in token["content"] or token["rstrip"] for token in spec["added_tokens"])
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter["use_regex"]

@@ -19,7 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from understory.llm.arrays import rows_to_batch
 from understory.llm.byte_bpe import Encoder
 from understory.llm.documents import text_or_empty
 
@@ -28,10 +30,6 @@ SEQUENCES_PER_BATCH = 1_024
 ID_TYPE = np.dtype("<u4")
 
 PIECE_FIELDS = ("doc_id", "doc_tokens", "start", "length", "offset", "loss_tokens")
-SEQUENCES = (
-    "ids binary, n_tokens long, n_loss_tokens long, "
-    f"pieces array<struct<{', '.join(f'{name}: long' for name in PIECE_FIELDS)}>>"
-)
 SEQUENCE_SCHEMA = pa.schema(
     {
         "ids": pa.binary(),
@@ -111,11 +109,12 @@ def pack_examples(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = map(_sequence_row, fill_sequences(tokenized(batches), limits))
         while held := list(islice(rows, SEQUENCES_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*held)], schema=SEQUENCE_SCHEMA)
+            yield rows_to_batch(held, SEQUENCE_SCHEMA)
 
     texts = {"text": "text"} if prompt is None else {"prompt": prompt, "text": "text"}
     columns = [text_or_empty(column).alias(name) for name, column in texts.items()]
-    packed = examples.select(F.col("doc_id").cast("long"), *columns).mapInArrow(pack, SEQUENCES)
+    inputs = examples.select(F.col("doc_id").cast("long"), *columns)
+    packed = inputs.mapInArrow(pack, from_arrow_schema(SEQUENCE_SCHEMA))
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
