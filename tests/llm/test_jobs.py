@@ -21,6 +21,7 @@ from tests.llm.test_line_dedup import kept_by_brute_force
 from tests.llm.test_substring_dedup import removed_by_brute_force
 from tests.support import assert_same_rows, written
 from understory.llm import jobs, jobs_sql
+from understory.llm.__main__ import main
 from understory.llm.tables import SCHEMAS, read_corpus, tokenizer_file
 
 LARGE_PAGE = f"<p>{prose(1, 300)}</p>"
@@ -54,6 +55,13 @@ def texts(corpus):
     return column_by_id(corpus, "documents", "text")
 
 
+def test_the_command_line_stores_equal_fingerprints_for_equal_texts(spark, corpus, texts, tmp_path):
+    main(["fingerprint_documents", corpus, str(tmp_path)])
+    rows = written(tmp_path / "result").to_pylist()
+    pairs = {(texts[row["doc_id"]] or "", row["fingerprint"]) for row in rows}
+    assert len(rows) == len(texts) and {len(set(side)) for side in zip(*pairs)} == {len(pairs)}
+
+
 def test_embedding_search_has_high_recall(spark, corpus):
     vectors = column_by_id(corpus, "embeddings", "embedding")
     matrix = np.array([vectors[vec_id] for vec_id in range(len(vectors) - 3)])

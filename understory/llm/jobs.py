@@ -16,6 +16,7 @@ from understory.llm.perspectives import rotate_perspectives
 from understory.llm.quality import QualityModel, QualitySettings, train_quality_model
 from understory.llm.sentence_pieces import PieceCodec
 from understory.llm.substring_dedup import remove_repeated_bytes
+from understory.llm.syncmers import Syncmers
 from understory.llm.tables import read_corpus, tokenizer_file
 from understory.workspace import output_folder
 
@@ -27,6 +28,12 @@ QUALITY_SETTINGS = QualitySettings(metadata=("floor(log2(nvl(length(text), 0) +
 HELD_OUT = "(crc32(string(doc_id)) % 3 = 1) IS TRUE"
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint: the closed syncmers of its whole text."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return docs.select("doc_id", Syncmers().fingerprint("text").alias("fingerprint"))
+
+
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all the others."""
     vectors = read_corpus(spark, data_dir, "embeddings")
