@@ -99,6 +99,16 @@ def join_by_vector(points: DataFrame, per_vector: DataFrame) -> DataFrame:
     return salted_join(_keyed(points), lookup, VECTOR_KEY).drop("fingerprint")
 
 
+def with_copies(distinct: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """Undo :func:`distinct_points` for stored rows: each of ``points`` gets its vector's columns.
+
+    Only the vectors that have copies are joined.
+    """
+    repeated = checkpoint(_keyed(distinct.where("weight > 1").drop("id")))
+    copies = lookup_join(_keyed(points.select("id", "features")), repeated, VECTOR_KEY, width=width)
+    return distinct.where("weight = 1").unionByName(copies.drop("fingerprint")).drop("weight")
+
+
 def with_fingerprints(points: DataFrame, width: int) -> DataFrame:
     """Add ``fingerprint``, and ``copies``: how many points have exactly this vector."""
     repeated = checkpoint(_keyed(collapse_copies(points, width).where("weight > 1")))

@@ -11,7 +11,7 @@ from understory.functions.batches import small_frame
 from understory.functions.vectors import coordinates, distance
 from understory.operators import canopies
 from understory.operators.canopy_store import CanopyStore
-from understory.operators.features import distinct_points, join_by_vector
+from understory.operators.features import distinct_points, with_copies
 from understory.operators.leaders import select_leaders
 from understory.operators.sharded_canopies import ShardedCanopies
 from understory.operators.skew import lookup_join
@@ -71,8 +71,8 @@ def merged_canopy_members(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     sharded = _by_batch(tables)
     leaders = stored(sharded.global_leaders.hint("rebalance"), f"{folder}/centers")
-    per_vector = sharded.with_global_canopies().select("features", "canopy_ids")
-    joined = join_by_vector(tables.points(), per_vector)
+    per_vector = checkpoint(sharded.with_global_canopies().drop("shard"))
+    joined = with_copies(per_vector, tables.points(), POINT_WIDTH)
     pairs = joined.select("id", "features", F.explode("canopy_ids").alias("canopy_id"))
     members = lookup_join(pairs, leaders, ["canopy_id"], width=POINT_WIDTH).select(
         "canopy_id",
@@ -126,4 +126,4 @@ def _members(points: DataFrame, radii: Radii, width: int) -> DataFrame:
 
 def _by_batch(tables: Tables) -> ShardedCanopies:
     distinct = distinct_points(tables.points("batch_id AS shard"), POINT_WIDTH)
-    return ShardedCanopies(checkpoint(distinct.drop("weight")), ACCOUNT_RADII, POINT_WIDTH)
+    return ShardedCanopies(checkpoint(distinct), ACCOUNT_RADII, POINT_WIDTH)
