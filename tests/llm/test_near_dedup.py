@@ -2,9 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -12,7 +14,7 @@ from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_co
 from understory.llm import near_dedup
 from understory.llm.alignment import within_edits
 from understory.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from understory.llm.order_minhash import OrderMinHash, word_hashes
+from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
 
 
 def edit_distance(left, right):
@@ -39,6 +41,11 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def shingle_similarity(*texts):
+    left, right = (Counter(zip(*(text.split()[at:] for at in range(5)))) for text in texts)
+    return (left & right).total() / (left | right).total()
+
+
 def agreement(*texts):
     left, right = map(OrderMinHash().sketch, word_hashes(pa.array(texts)))
     return np.count_nonzero(left == right)
@@ -56,16 +63,26 @@ def test_sketches_notice_order_and_repeats():
     assert agreement(parts[0], " ".join([parts[0]] * 8)) < 5
 
 
-def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_TEXTS", 8)
+def test_parities_never_overstate_the_unshared_shingles():
+    texts = [edited(prose(1, size), size % 7, size) for size in range(50, 150, 3)]
+    words = list(word_hashes(pa.array(texts)))
+    left, right = np.triu_indices(len(texts))
+    bounds = unshared_kmers(list(map(OrderMinHash().parities, words)), left, right)
+    kmers = [set(OrderMinHash().kmers(each)[1]) for each in words]
+    exact = np.array([len(kmers[a] ^ kmers[b]) for a, b in zip(left, right)])
+    assert (bounds <= exact).all() and bounds.sum() > 0.8 * exact.sum()
+
+
+@pytest.mark.parametrize("pivots", [True, False])
+def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch, pivots):
+    if not pivots:
+        no_pairs = spark.range(0).selectExpr("id AS a", "id AS b")
+        monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *given: no_pairs)
+    monkeypatch.setattr(near_dedup, "MAX_TILE_TEXTS", 3)
     texts = [prose(seed, 60) for seed in range(15)]
     texts += [edited(texts[seed % 3], 1 + seed % 2, seed) for seed in range(40)]
-    # Each tail is too long for a link to the bare template, which is every bucket's shortest text.
-    template, tails = prose(100, 74), [prose(200 + seed, 24) for seed in range(12)]
-    texts += [template, *(f"{template} {tail}" for tail in tails)]
-    for number, tail in enumerate(tails):
-        changed = (f"other{number}" if at % 4 == 0 else word for at, word in enumerate(tail.split()))
-        texts.append(f"{template} {' '.join(changed)}")
+    template = prose(200, 70)
+    texts += [f"{template} {prose(seed, seed % 25)}" for seed in range(300, 330)]
 
     words, pairs = list(word_hashes(pa.array(texts))), itertools.combinations(range(len(texts)), 2)
     similar = [
@@ -73,8 +90,7 @@ def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch):
         for a, b in pairs
         if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
     ]
-    promised = [(a, b) for a, b in similar if agreement(texts[a], texts[b]) >= 18]
-    assert any(a > 55 for a, _ in promised)
+    promised = [(a, b) for a, b in similar if shingle_similarity(texts[a], texts[b]) >= 0.8]
 
     found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
     allowed = classes_of(len(texts), similar)
@@ -82,7 +98,7 @@ def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch):
     assert all(allowed[doc_id] == allowed[row["class_id"]] for doc_id, row in found.items())
 
 
-def test_a_large_group_of_near_copies_needs_few_alignments(spark, monkeypatch):
+def test_near_copies_and_a_common_template_need_few_alignments(spark, monkeypatch):
     aligned, align = [], near_dedup._aligned
 
     def counting(pairs, *others):
@@ -92,8 +108,10 @@ def test_a_large_group_of_near_copies_needs_few_alignments(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_aligned", counting)
     original = prose(1, 200)
     rows = [(seed, edited(original, 3, seed)) for seed in range(1_500)]
+    rows += [(seed, f"{prose(2, 150)} {prose(seed, 50)}") for seed in range(2_000, 2_600)]
     found = rows_of(near_duplicate_classes(documents(spark, rows)))
-    assert {(row["class_id"], row["class_size"]) for row in found} == {(0, 1_500)}
+    expected = {(0, 1_500), *((seed, 1) for seed in range(2_000, 2_600))}
+    assert {(row["class_id"], row["class_size"]) for row in found} == expected
     assert sum(aligned) < 15 * len(rows)
 
 

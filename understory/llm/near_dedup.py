@@ -1,16 +1,18 @@
 """Classes of near duplicates: candidates by Order MinHash, links by banded alignment.
 
 Two texts are linked only if their word-level edit similarity, one minus the distance over the
-longer length, reaches the threshold. A class is a connected set of links. Every pair that is that
-similar and whose sketches agree on ``min_agreement`` samples ends up in one class, however crowded
-its buckets are, and yet the pairs of a bucket are never listed:
+longer length, reaches the threshold. A class is a connected set of links. Such a pair is sure to
+end up in one class if the Jaccard similarity of its shingles reaches the threshold too and its
+sketches agree on ``min_agreement`` samples. That holds however crowded its buckets are, and yet the
+pairs of a bucket are never listed:
 
 1. Texts with equal words count once.
 2. A text skips its ``min_agreement - 1`` most crowded buckets. The least crowded one that a
    candidate pair shares is never among them, but the buckets of common boilerplate are.
 3. Each bucket's texts are aligned with its shortest. That connects groups of copies of any size.
 4. Where a bucket still holds several classes, sketches are compared across classes in bounded
-   tiles, and the pairs that agree enough are aligned.
+   tiles. Pairs that agree enough are aligned, unless their parity bitmaps prove that they share too
+   few shingles. Only this comparison is quadratic, in the classes that one template dominates.
 """
 
 from __future__ import annotations
@@ -29,12 +31,14 @@ from understory.llm.alignment import within_edits
 from understory.llm.arrays import list_array, sorted_groups
 from understory.llm.documents import KEY, NO_ID, boxed, keyed
 from understory.llm.frames import settled
-from understory.llm.order_minhash import OrderMinHash, word_hashes
+from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
 from understory.operators.components import connected_components
 from understory.operators.sizing import shuffle_partitions
 
-TILE_TEXTS = 256
+# A tile's side is a share of its bucket, within these bounds.
+MIN_TILE_TEXTS, MAX_TILE_TEXTS, TILES_PER_SIDE = 128, 1_024, 16
 TILE = ["bucket", "tile_row", "tile_column"]
+TILE_COLUMNS = ["node", "label", "n_words", "sketch", "probed", "parities"]
 SKETCHES = "id long, tag long, content binary, n_words int, sketch array<long>"
 
 
@@ -93,12 +97,13 @@ def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]
     texts = settled(texts.select(F.monotonically_increasing_id().alias("node"), "content", "first.*"))
 
     suspects = settled(_with_probes(texts, nearness.min_agreement))
-    words = settled(_words(docs, suspects))
+    words = settled(_words(docs, suspects, nearness.sketcher))
     links = _aligned(_pivot_pairs(suspects, nearness), words, nearness)
-    roots = connected_components(links)
-    overlooked = _aligned(_pairs_across_classes(_labelled(suspects, roots), nearness), words, nearness)
+    roots = settled(connected_components(links))
+    labelled = _labelled(suspects, roots).join(words.drop("words"), "node")
+    overlooked = _aligned(_pairs_across_classes(labelled, nearness), words, nearness)
     if not overlooked.isEmpty():
-        roots = connected_components(links.unionByName(overlooked))
+        roots = settled(connected_components(links.unionByName(overlooked)))
 
     labels = _labelled(texts.select("node", "content"), roots).drop("node")
     members = settled(sketched.select(*KEY, "content").join(labels, "content").drop("content"))
@@ -136,16 +141,19 @@ def _with_probes(texts: DataFrame, min_agreement: int) -> DataFrame:
     return texts.join(probes.hint("shuffle_hash"), "node")
 
 
-def _words(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each suspect's ``words``, as 32 bits each."""
+def _words(docs: DataFrame, suspects: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+    """Each suspect's ``words``, as 32 bits each, and the ``parities`` of its shingles."""
 
-    def packed_words(texts: pa.Array) -> pa.Array:
-        packed = [words.astype(np.uint32).tobytes() for words in word_hashes(texts)]
-        return pa.array(packed, pa.binary())
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            hashes = list(word_hashes(batch["text"]))
+            words = [each.astype(np.uint32).tobytes() for each in hashes]
+            parities = list(map(sketcher.parities, hashes))
+            yield pa.record_batch({"node": batch["node"], "words": words, "parities": parities})
 
     texts = keyed(docs).join(suspects.select(*KEY, "node").hint("shuffle_hash"), KEY)
-    words = F.arrow_udf(packed_words, "binary")("text")
-    return texts.select("node", words.alias("words")).dropDuplicates(["node"])
+    described = texts.mapInArrow(describe, "node long, words binary, parities binary")
+    return described.dropDuplicates(["node"])
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -175,7 +183,7 @@ def _aligned(pairs: DataFrame, words: DataFrame, nearness: Nearness) -> DataFram
             yield batch.select(["a", "b"]).filter(passed)
 
     for end in ("b", "a"):
-        pairs = pairs.join(words.toDF(end, f"{end}_words"), end)
+        pairs = pairs.join(words["node", "words"].toDF(end, f"{end}_words"), end)
     spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     return settled(spread.mapInArrow(align, "a long, b long"))
 
@@ -187,13 +195,15 @@ def _pairs_across_classes(suspects: DataFrame, nearness: Nearness) -> DataFrame:
     group of copies costs time in proportion to its size.
     """
     probed = F.transform("sketch", lambda sample: F.array_contains("probes", sample))
-    suspects = settled(suspects.select("node", "label", "sketch", "probes", probed.alias("probed")))
+    suspects = settled(suspects.withColumn("probed", probed).select(*TILE_COLUMNS, "probes"))
     members = suspects.withColumn("bucket", F.explode("probes")).drop("probes")
     shares = members.groupBy("bucket", "label").count()
+    share = F.sum("count") / TILES_PER_SIDE
+    side = F.least(F.greatest(share, F.lit(MIN_TILE_TEXTS)), F.lit(MAX_TILE_TEXTS))
     mixed = shares.groupBy("bucket").agg(
         F.max_by("label", F.struct("count", "label")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_TEXTS).alias("rows"),
-        F.ceil(F.sum("count") / TILE_TEXTS).alias("columns"),
+        F.ceil((F.sum("count") - F.max("count")) / side).alias("rows"),
+        F.ceil(F.sum("count") / side).alias("columns"),
     )
     members = members.join(settled(mixed.where("rows > 0")), "bucket")
 
@@ -205,17 +215,17 @@ def _pairs_across_classes(suspects: DataFrame, nearness: Nearness) -> DataFrame:
     tiled = members.withColumn("is_row", F.explode(sides))
     tiled = tiled.withColumn("tile_row", tiles("rows", F.col("is_row")))
     tiled = tiled.withColumn("tile_column", tiles("columns", ~F.col("is_row")))
-    tiled = tiled.select(*TILE, "is_row", "node", "label", "sketch", "probed")
+    tiled = tiled.select(*TILE, "is_row", *TILE_COLUMNS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (_agreeing(tile, nearness.min_agreement) for tile in sorted_groups(batches, TILE))
+        pairs = (_candidates(tile, nearness) for tile in sorted_groups(batches, TILE))
         return (pa.record_batch({"a": a, "b": b}) for a, b in pairs if len(a))
 
     by_tile = tiled.repartition(shuffle_partitions(tiled.sparkSession), *TILE)
     return by_tile.sortWithinPartitions(*TILE).mapInArrow(compare, "a long, b long").distinct()
 
 
-def _agreeing(tile: pa.RecordBatch, min_agreement: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(tile: pa.RecordBatch, nearness: Nearness) -> tuple[np.ndarray, np.ndarray]:
     """The tile's candidate pairs for which its bucket is the first that both texts probe."""
     nodes, labels, is_row = (np.asarray(tile[name]) for name in ("node", "label", "is_row"))
     sketches = np.asarray(tile["sketch"].flatten()).reshape(len(tile), -1)
@@ -223,9 +233,16 @@ def _agreeing(tile: pa.RecordBatch, min_agreement: int) -> tuple[np.ndarray, np.
     rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
 
     agreement = np.count_nonzero(sketches[rows, None] == sketches[columns], axis=2)
-    found = np.nonzero((agreement >= min_agreement) & (labels[rows, None] != labels[columns]))
+    apart = labels[rows, None] != labels[columns]
+    found = np.nonzero((agreement >= nearness.min_agreement) & apart)
     rows, columns = rows[found[0]], columns[found[1]]
     met = (sketches[rows] == sketches[columns]) & probed[rows] & probed[columns]
     here = sketches[rows, met.argmax(axis=1)] == tile["bucket"][0].as_py()
-    ends = nodes[rows[here]], nodes[columns[here]]
+    rows, columns = rows[here], columns[here]
+
+    shingles = np.maximum(np.asarray(tile["n_words"]) - nearness.sketcher.words + 1, 1)
+    both = shingles[rows] + shingles[columns]
+    unshared = unshared_kmers(tile["parities"].to_pylist(), rows, columns)
+    possible = both - unshared >= nearness.similarity * (both + unshared) - 1e-6
+    ends = nodes[rows[possible]], nodes[columns[possible]]
     return np.maximum(*ends), np.minimum(*ends)

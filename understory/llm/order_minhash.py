@@ -20,6 +20,7 @@ from understory.llm.arrays import GOLDEN, mix, occurrence_numbers, text_blocks
 
 # A long text is put through a few orders at a time, making at most about this many values.
 ORDER_CELLS = 1 << 18
+BITS_PER_KMER = 4
 
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -30,6 +31,23 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (hashes[start:end] for start, end in itertools.pairwise(words.bounds.tolist()))
 
 
+def unshared_kmers(parities: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of positions in ``parities``, a lower bound on the k-mers that only one text has.
+
+    Shared k-mers flip the same bits, also once the larger bitmap is folded to the smaller's size.
+    """
+    bitmaps = [np.frombuffer(each, np.uint64) for each in parities]
+    sizes, bounds = np.array(list(map(len, bitmaps))), np.zeros(len(left), np.int64)
+    smaller = np.minimum(sizes[left], sizes[right])
+    for size in np.unique(smaller):
+        pairs, usable = np.flatnonzero(smaller == size), np.flatnonzero(sizes >= size)
+        folded = np.array([np.bitwise_xor.reduce(bitmaps[at].reshape(-1, size)) for at in usable])
+        for some in np.array_split(pairs, 1 + len(pairs) * size // ORDER_CELLS):
+            one, other = (folded[usable.searchsorted(end[some])] for end in (left, right))
+            bounds[some] = np.bitwise_count(one ^ other).sum(axis=1)
+    return bounds
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """``samples`` ordered samples of ``picks`` k-mers of ``words`` words each."""
@@ -42,16 +60,25 @@ class OrderMinHash:
         if min(self.words, self.picks, self.samples) < 1:
             raise ValueError(f"every setting must be at least 1, got {self}")
 
-    def sketch(self, words: np.ndarray) -> np.ndarray:
-        """One hash per sample. A text shorter than a k-mer is a single one."""
+    def kmers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the k-mers, plain and labelled. A text shorter than a k-mer is one."""
         kmers = np.zeros(max(len(words) - self.words + 1, 1), np.uint64)
         for offset in range(min(self.words, len(words))):
             kmers = kmers * GOLDEN + words[offset : offset + len(kmers)]
         ordered = np.sort(kmers)
         repeats = (ordered[1:] == ordered[:-1]).any()
         labelled = kmers + occurrence_numbers(kmers).view(np.uint64) if repeats else kmers
-        items = mix(labelled).astype(np.uint32)
+        return kmers, mix(labelled).astype(np.uint32)
+
+    def parities(self, words: np.ndarray) -> bytes:
+        """A bitmap in which each labelled k-mer flips one bit. Its size is a power of two."""
+        _, items = self.kmers(words)
+        bits = max(1 << (BITS_PER_KMER * len(items)).bit_length(), 64)
+        return np.packbits(np.bincount(items % bits, minlength=bits) & 1).tobytes()
 
+    def sketch(self, words: np.ndarray) -> np.ndarray:
+        """One hash per sample."""
+        kmers, items = self.kmers(words)
         sketch = mix(np.arange(1, self.samples + 1, dtype=np.uint64))
         multipliers, step = sketch.astype(np.uint32) | 1, ORDER_CELLS // len(items) + 1
         parts = (multipliers[first : first + step] for first in range(0, self.samples, step))
