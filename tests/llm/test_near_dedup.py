@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
-from understory.llm import near_dedup
+from understory.llm import mixed_buckets, near_dedup
 from understory.llm.alignment import within_edits
 from understory.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
@@ -78,7 +78,8 @@ def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch, pivo
     if not pivots:
         no_pairs = spark.range(0).selectExpr("id AS a", "id AS b")
         monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *given: no_pairs)
-    monkeypatch.setattr(near_dedup, "MAX_TILE_TEXTS", 3)
+    monkeypatch.setattr(mixed_buckets, "MAX_TILE_TEXTS", 3)
+    monkeypatch.setattr(mixed_buckets, "CROWDED_TEXTS", 2)
     texts = [prose(seed, 60) for seed in range(15)]
     texts += [edited(texts[seed % 3], 1 + seed % 2, seed) for seed in range(40)]
     template = prose(200, 70)
@@ -115,6 +116,16 @@ def test_near_copies_and_a_common_template_need_few_alignments(spark, monkeypatc
     assert sum(aligned) < 15 * len(rows)
 
 
+def test_distinct_texts_that_crowd_a_bucket_are_not_compared(spark, monkeypatch):
+    compared, tile = [], mixed_buckets._tiled
+    monkeypatch.setattr(mixed_buckets, "_tiled", lambda x: compared.append(x.count()) or tile(x))
+    template = prose(0, 150)
+    rows = [(seed, f"{template} {prose(seed // 2, 50)} {seed}") for seed in range(2, 7_000)]
+    found = rows_of(near_duplicate_classes(documents(spark, rows)))
+    assert all(row["class_id"] == row["doc_id"] // 2 * 2 for row in found)
+    assert sum(compared) < 100
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     long, short = prose(1, 80_000), prose(2, 50)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "A  B"), (6, "a c"), (6, "a c")]

@@ -10,59 +10,32 @@ pairs of a bucket are never listed:
 2. A text skips its ``min_agreement - 1`` most crowded buckets. The least crowded one that a
    candidate pair shares is never among them, but the buckets of common boilerplate are.
 3. Each bucket's texts are aligned with its shortest. That connects groups of copies of any size.
-4. Where a bucket still holds several classes, sketches are compared across classes in bounded
-   tiles. Pairs that agree enough are aligned, unless their parity bitmaps prove that they share too
-   few shingles. Only this comparison is quadratic, in the classes that one template dominates.
+4. Where a bucket still holds several classes, :mod:`understory.llm.mixed_buckets` finds the pairs
+   across them that are left to align.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understory.llm.alignment import within_edits
-from understory.llm.arrays import list_array, sorted_groups
+from understory.llm.arrays import list_array
 from understory.llm.documents import KEY, NO_ID, boxed, keyed
-from understory.llm.frames import settled
-from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
+from understory.llm.frames import recurring, settled
+from understory.llm.mixed_buckets import pairs_across_classes
+from understory.llm.order_minhash import Nearness, OrderMinHash, word_hashes
 from understory.operators.components import connected_components
 from understory.operators.sizing import shuffle_partitions
 
-# A tile's side is a share of its bucket, within these bounds.
-MIN_TILE_TEXTS, MAX_TILE_TEXTS, TILES_PER_SIDE = 128, 1_024, 16
-TILE = ["bucket", "tile_row", "tile_column"]
-TILE_COLUMNS = ["node", "label", "n_words", "sketch", "probed", "parities"]
 SKETCHES = "id long, tag long, content binary, n_words int, sketch array<long>"
 
 
-@dataclass(frozen=True)
-class Nearness:
-    """What counts as a near duplicate.
-
-    By default, texts whose five-word shingles have a Jaccard similarity of 0.8, in the same order,
-    agree on 31 of 48 samples on average, and on fewer than 18 about once in 20,000 pairs.
-    """
-
-    similarity: float = 0.8
-    min_agreement: int = 18
-    sketcher: OrderMinHash = OrderMinHash()
-
-    def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 1 <= self.min_agreement <= self.sketcher.samples):
-            raise ValueError(f"needs 0 < similarity <= 1 and 1 <= min_agreement <= samples: {self}")
-
-    def edits_allowed(self, longer: int) -> int:
-        """The greatest edit distance of a link whose longer text has this many words."""
-        return math.floor((1 - self.similarity) * longer + 1e-9)
-
-
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``.
 
@@ -94,16 +67,16 @@ def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]
     sketched = settled(_sketched(docs, nearness.sketcher))
     first = F.min_by(F.struct(*KEY, "n_words", "sketch"), F.struct(*KEY)).alias("first")
     texts = sketched.groupBy("content").agg(first)
-    texts = settled(texts.select(F.monotonically_increasing_id().alias("node"), "content", "first.*"))
+    texts = settled(texts.selectExpr("monotonically_increasing_id() AS node", "content", "first.*"))
 
     suspects = settled(_with_probes(texts, nearness.min_agreement))
     words = settled(_words(docs, suspects, nearness.sketcher))
     links = _aligned(_pivot_pairs(suspects, nearness), words, nearness)
     roots = settled(connected_components(links))
-    labelled = _labelled(suspects, roots).join(words.drop("words"), "node")
-    overlooked = _aligned(_pairs_across_classes(labelled, nearness), words, nearness)
-    if not overlooked.isEmpty():
-        roots = settled(connected_components(links.unionByName(overlooked)))
+    remaining = settled(pairs_across_classes(_labelled(suspects, roots), words, nearness))
+    if not remaining.isEmpty():
+        links = links.unionByName(_aligned(remaining, words, nearness))
+        roots = settled(connected_components(links))
 
     labels = _labelled(texts.select("node", "content"), roots).drop("node")
     members = settled(sketched.select(*KEY, "content").join(labels, "content").drop("content"))
@@ -131,9 +104,7 @@ def _sketched(docs: DataFrame, sketcher: OrderMinHash) -> DataFrame:
 
 def _with_probes(texts: DataFrame, min_agreement: int) -> DataFrame:
     """The texts that can have a candidate, with the buckets (``probes``) to look for it in."""
-    entries = texts.select("node", F.explode("sketch").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    shared = entries.join(settled(sizes).hint("shuffle_hash"), "bucket")
+    shared = recurring(texts.select("node", F.explode("sketch").alias("bucket")), "bucket")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
     listed = shared.groupBy("node").agg(rarest_first.alias("buckets"))
     needed = F.size("buckets") - min_agreement + 1
@@ -162,7 +133,7 @@ def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(suspects: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each text with the shortest of each of its buckets, which has least besides what they share."""
+    """Each text with the shortest of each of its buckets, which adds least to what they share."""
     members = suspects.select("node", "n_words", "content", F.explode("probes").alias("bucket"))
     shortest = F.min(F.struct("n_words", "content", "node")).alias("pivot")
     paired = members.join(settled(members.groupBy("bucket").agg(shortest)), "bucket")
@@ -186,63 +157,3 @@ def _aligned(pairs: DataFrame, words: DataFrame, nearness: Nearness) -> DataFram
         pairs = pairs.join(words["node", "words"].toDF(end, f"{end}_words"), end)
     spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     return settled(spread.mapInArrow(align, "a long, b long"))
-
-
-def _pairs_across_classes(suspects: DataFrame, nearness: Nearness) -> DataFrame:
-    """All candidate pairs whose texts have different labels, each once.
-
-    A tile's rows are texts outside the bucket's largest class and its columns are any, so a large
-    group of copies costs time in proportion to its size.
-    """
-    probed = F.transform("sketch", lambda sample: F.array_contains("probes", sample))
-    suspects = settled(suspects.withColumn("probed", probed).select(*TILE_COLUMNS, "probes"))
-    members = suspects.withColumn("bucket", F.explode("probes")).drop("probes")
-    shares = members.groupBy("bucket", "label").count()
-    share = F.sum("count") / TILES_PER_SIDE
-    side = F.least(F.greatest(share, F.lit(MIN_TILE_TEXTS)), F.lit(MAX_TILE_TEXTS))
-    mixed = shares.groupBy("bucket").agg(
-        F.max_by("label", F.struct("count", "label")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / side).alias("rows"),
-        F.ceil(F.sum("count") / side).alias("columns"),
-    )
-    members = members.join(settled(mixed.where("rows > 0")), "bucket")
-
-    def tiles(count: str, own: Column) -> Column:
-        every = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(own, F.array(F.pmod(F.xxhash64("node"), count))).otherwise(every))
-
-    sides = F.when(F.col("label") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    tiled = members.withColumn("is_row", F.explode(sides))
-    tiled = tiled.withColumn("tile_row", tiles("rows", F.col("is_row")))
-    tiled = tiled.withColumn("tile_column", tiles("columns", ~F.col("is_row")))
-    tiled = tiled.select(*TILE, "is_row", *TILE_COLUMNS)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (_candidates(tile, nearness) for tile in sorted_groups(batches, TILE))
-        return (pa.record_batch({"a": a, "b": b}) for a, b in pairs if len(a))
-
-    by_tile = tiled.repartition(shuffle_partitions(tiled.sparkSession), *TILE)
-    return by_tile.sortWithinPartitions(*TILE).mapInArrow(compare, "a long, b long").distinct()
-
-
-def _candidates(tile: pa.RecordBatch, nearness: Nearness) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's candidate pairs for which its bucket is the first that both texts probe."""
-    nodes, labels, is_row = (np.asarray(tile[name]) for name in ("node", "label", "is_row"))
-    sketches = np.asarray(tile["sketch"].flatten()).reshape(len(tile), -1)
-    probed = np.asarray(tile["probed"].flatten()).reshape(len(tile), -1)
-    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-
-    agreement = np.count_nonzero(sketches[rows, None] == sketches[columns], axis=2)
-    apart = labels[rows, None] != labels[columns]
-    found = np.nonzero((agreement >= nearness.min_agreement) & apart)
-    rows, columns = rows[found[0]], columns[found[1]]
-    met = (sketches[rows] == sketches[columns]) & probed[rows] & probed[columns]
-    here = sketches[rows, met.argmax(axis=1)] == tile["bucket"][0].as_py()
-    rows, columns = rows[here], columns[here]
-
-    shingles = np.maximum(np.asarray(tile["n_words"]) - nearness.sketcher.words + 1, 1)
-    both = shingles[rows] + shingles[columns]
-    unshared = unshared_kmers(tile["parities"].to_pylist(), rows, columns)
-    possible = both - unshared >= nearness.similarity * (both + unshared) - 1e-6
-    ends = nodes[rows[possible]], nodes[columns[possible]]
-    return np.maximum(*ends), np.minimum(*ends)
