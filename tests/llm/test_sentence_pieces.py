@@ -61,6 +61,16 @@ def test_giant_texts_odd_ids_repeated_rows_and_clashing_columns(spark, model):
     assert rows_of(codec.encode(documents(spark, []))) == []
 
 
+def test_texts_are_encoded_once_and_chunks_are_shuffled_once(spark, capsys):
+    codec = PieceCodec(spark, tokenizer_file(SENTENCEPIECE_FILE), 50)
+    encoded = codec.encode(documents(spark, [(1, "short"), (2, prose(1, 40))]))
+    result = encoded.select("ids", codec.decode("ids").alias("decoded"))
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("encode(") == plan.count("MapInArrow _cut") == 1
+
+
 def test_decoding_control_unknown_null_and_broken_ids(spark, model):
     word, half_character = model.encode("a b"), model.piece_to_id("<0xC3>")
     lists = [[1, *word, 2], [0, *word], [half_character, *word], [], [2]]

@@ -31,7 +31,6 @@ from understory.llm.arrays import (
     sorted_groups,
 )
 from understory.llm.documents import KEY, keyed, text_or_empty, with_results
-from understory.llm.frames import settled
 from understory.llm.max_plus import best_states
 from understory.llm.piece_lattice import PieceLattice
 from understory.operators.sizing import shuffle_partitions
@@ -64,12 +63,12 @@ class PieceCodec:
         """
 
         def encode(texts: pa.Array) -> pa.Array:
-            model = self._lattice().model
-            ids = [np.array(model.encode(text), np.int32) for text in texts.to_pylist()]
-            return list_array(ids, np.int32)
+            ids = map(self._lattice().model.encode_as_numpy, texts.to_pylist())
+            return list_array(list(ids), np.int32)
 
         is_giant = F.octet_length(text_or_empty()) > self.chunk_chars
-        ids = F.arrow_udf(encode, "array<int>")(text_or_empty())
+        # Marked as it is, the function is not copied into every later expression that reads the ids.
+        ids = F.arrow_udf(encode, "array<int>").asNondeterministic()(text_or_empty())
         ordinary, giants = docs.where(~is_giant).withColumn("ids", ids), docs.where(is_giant)
         return ordinary.union(with_results(giants, self._scanned(giants), {"ids": F.col("ids")}))
 
@@ -90,11 +89,12 @@ class PieceCodec:
         """The key and ``ids`` of each document, by way of its chunks."""
         tasks = shuffle_partitions(giants.sparkSession)
         chunks = keyed(giants).mapInArrow(self._cut, CHUNKS)
-        chunks = settled(chunks.repartition(tasks, *CHUNK_KEY).distinct())
+        # Both passes over the chunks read this one shuffle.
+        chunks = chunks.repartition(tasks, *CHUNK_KEY).distinct()
         matrices = chunks.mapInArrow(self._matrices, MATRICES)
         by_document = matrices.repartition(*KEY).sortWithinPartitions(*CHUNK_KEY)
         borders = by_document.mapInArrow(_borders, BORDERS)
-        placed = chunks.repartition(tasks, *CHUNK_KEY).join(borders.hint("shuffle_hash"), CHUNK_KEY)
+        placed = chunks.join(borders.hint("shuffle_hash"), CHUNK_KEY, "left")
         traced = placed.mapInArrow(self._traced, "id long, tag long, chunk int, ids array<int>")
         in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
         return traced.repartition(*KEY).groupBy(*KEY).agg(F.flatten(in_order["ids"]).alias("ids"))
