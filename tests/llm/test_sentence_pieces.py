@@ -44,7 +44,8 @@ def test_a_unigram_model_gets_a_best_path(spark, model, tmp_path):
     path = tmp_path / "unigram.model"
     path.write_bytes(model.serialized_model_proto() + AS_UNIGRAM)
     lattice, texts = PieceLattice.load(str(path)), [prose(1, 200), "a" * 401, "é𒀀中\nab" * 50]
-    for row in rows_of(PieceCodec(spark, str(path), 41).encode(documents(spark, [*enumerate(texts)]))):
+    encoded = PieceCodec(spark, str(path), 41).encode(documents(spark, list(enumerate(texts))))
+    for row in rows_of(encoded):
         best = lattice.scores[lattice.model.encode(row["text"])].sum()
         assert lattice.scores[row["ids"]].sum() == best
         assert model.decode(row["ids"]) == row["text"]

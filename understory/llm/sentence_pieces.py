@@ -67,7 +67,7 @@ class PieceCodec:
             return list_array(list(ids), np.int32)
 
         is_giant = F.octet_length(text_or_empty()) > self.chunk_chars
-        # Marked as it is, the function is not copied into every later expression that reads the ids.
+        # So marked, the function is not copied into every later expression that reads the ids.
         ids = F.arrow_udf(encode, "array<int>").asNondeterministic()(text_or_empty())
         ordinary, giants = docs.where(~is_giant).withColumn("ids", ids), docs.where(is_giant)
         return ordinary.union(with_results(giants, self._scanned(giants), {"ids": F.col("ids")}))
@@ -103,12 +103,13 @@ class PieceCodec:
         return PieceLattice(*self._shipped.value)
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chunks from ``start`` to ``end`` of a ``text`` that has a piece's length more each way."""
+        """Chunks from ``start`` to ``end`` of a ``text`` that goes one piece further each way."""
         lattice = self._lattice()
         for doc, tag, text in batch_rows(batches):
             text, chunks = lattice.model.normalize(text), []
             for number, start in enumerate(range(0, len(text) or 1, self.chunk_chars)):
-                seen, end = max(start - lattice.longest, 0), min(start + self.chunk_chars, len(text))
+                seen = max(start - lattice.longest, 0)
+                end = min(start + self.chunk_chars, len(text))
                 margined = text[seen : end + lattice.longest]
                 chunks.append((doc, tag, number, margined, start - seen, end - seen))
             yield rows_to_batch(chunks, self._schemas[CHUNKS])
