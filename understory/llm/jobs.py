@@ -65,7 +65,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score. A third of the ids are ``held_out``, to judge the model by."""
+    """Each document's quality score. A third of the ids are ``held_out``, to measure accuracy."""
     docs = read_corpus(spark, data_dir, "documents")
     scored = quality_model(spark, docs, data_dir).score(docs)
     return scored.selectExpr(
