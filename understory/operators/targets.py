@@ -26,7 +26,6 @@ class Targets:
         ordered = table.sort_by(table.column_names[0])
         self.width = width
         self.vectors = to_matrix(ordered["center"], width)
-        self.index = VectorIndex(self.vectors)
         self.columns = {
             name: ordered[name].combine_chunks() for name in table.column_names if name != "center"
         }
@@ -37,6 +36,11 @@ class Targets:
         table = collect_if_small(targets, broadcast_vectors(width))
         return None if table is None else cls(table, width)
 
+    @cached_property
+    def index(self) -> VectorIndex:
+        """All targets, for searches that have no use for their order."""
+        return VectorIndex(self.vectors)
+
     @cached_property
     def by_age(self) -> list[tuple[int, VectorIndex]]:
         """Ever longer runs of consecutive targets, each with the position of its first.
