@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from understory.llm.arrays import GOLDEN, LOW_BYTES, TextBlock, sliding_min, text_blocks
 from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
-from understory.llm.frames import merged_spans, settled
+from understory.llm.frames import merged_spans, recurring, settled
 from understory.llm.suffix_buckets import FINDINGS, RUN_SCHEMA, RUNS, match_bucket
 from understory.llm.suffix_runs import front_code
 from understory.operators.sizing import shuffle_partitions
@@ -109,12 +109,10 @@ class _Sort:
     def _shared_anchors(self, fragments: DataFrame) -> DataFrame:
         """Per fragment, the anchors whose core is not unique, each with its ``route``."""
         anchored = settled(fragments.mapInArrow(self._anchored, ANCHORED))
-        anchors = anchored.select(*FRAGMENT_KEY, F.inline("anchors"))
-        counts = anchors.groupBy("core").count().where("count > 1")
+        shared = recurring(anchored.select(*FRAGMENT_KEY, F.inline("anchors")), "core")
         ways = F.ceil(F.col("count") / BUCKET_SUFFIXES)
         route = F.xxhash64("core", F.pmod(F.xxhash64(*FRAGMENT_KEY), ways)).alias("route")
         anchor = F.struct("position", "before", "after", route, (ways > 1).alias("crowded"))
-        shared = anchors.join(counts.hint("shuffle_hash"), "core")
         return shared.groupBy(*FRAGMENT_KEY).agg(F.collect_set(anchor).alias("anchors"))
 
     def _anchored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
