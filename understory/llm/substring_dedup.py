@@ -27,11 +27,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from understory.llm.arrays import GOLDEN, LOW_BYTES, TextBlock, sliding_min, text_blocks
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from understory.llm.arrays import (
+    GOLDEN,
+    LOW_BYTES,
+    TextBlock,
+    rows_to_batch,
+    sliding_min,
+    text_blocks,
+)
 from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
 from understory.llm.frames import merged_spans, recurring, settled
-from understory.llm.suffix_buckets import FINDINGS, RUN_SCHEMA, RUNS, match_bucket
+from understory.llm.suffix_buckets import FINDING_SCHEMA, RUN_SCHEMA, match_bucket
 from understory.llm.suffix_runs import front_code
 from understory.operators.sizing import shuffle_partitions
 
@@ -98,13 +106,17 @@ class _Sort:
         suffixes = shared.agg(F.sum(F.size("anchors"))).first()[0] or 0
         needed = math.ceil(suffixes / BUCKET_SUFFIXES)
         buckets = max(needed, shuffle_partitions(fragments.sparkSession))
-        sampled = fragments.join(shared.hint("shuffle_hash"), FRAGMENT_KEY)
-        runs = sampled.mapInArrow(lambda batches: self._runs(batches, buckets), RUNS)
+
+        def sort_into_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _runs(_suffixes(batches, buckets))
 
         def merge(bucket: pa.Table) -> pa.Table:
             return match_bucket(bucket, self.length, self.reach, self.keep_first)
 
-        return runs.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(merge, FINDINGS)
+        sampled = fragments.join(shared.hint("shuffle_hash"), FRAGMENT_KEY)
+        runs = sampled.mapInArrow(sort_into_runs, from_arrow_schema(RUN_SCHEMA))
+        by_bucket = runs.repartition(buckets, "bucket").groupBy("bucket")
+        return by_bucket.applyInArrow(merge, from_arrow_schema(FINDING_SCHEMA))
 
     def _shared_anchors(self, fragments: DataFrame) -> DataFrame:
         """Per fragment, the anchors whose core is not unique, each with its ``route``."""
@@ -141,17 +153,6 @@ class _Sort:
         bounds = np.searchsorted(fragment, np.arange(len(block) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ANCHOR_FIELDS))
 
-    @staticmethod
-    def _runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """Sort a bounded number of suffixes at a time, into one front-coded run per bucket."""
-        suffixes = _suffixes(batches, buckets)
-        while held := sorted(itertools.islice(suffixes, BUCKET_SUFFIXES)):
-            runs = []
-            for bucket, members in itertools.groupby(held, itemgetter(0)):
-                _, strings, contexts, *origins = zip(*members)
-                runs.append((bucket, *front_code(strings), *front_code(contexts), *origins))
-            yield pa.record_batch([list(column) for column in zip(*runs)], schema=RUN_SCHEMA)
-
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     if min_bytes < 1:
@@ -193,6 +194,16 @@ def _suffixes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple
                 yield int(route) % buckets, suffix, context, *origin
 
 
+def _runs(suffixes: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Sort a bounded number of suffixes at a time, into one front-coded run per bucket."""
+    while held := sorted(itertools.islice(suffixes, BUCKET_SUFFIXES)):
+        runs = []
+        for bucket, members in itertools.groupby(held, itemgetter(0)):
+            _, strings, contexts, *origins = zip(*members)
+            runs.append((bucket, *front_code(strings), *front_code(contexts), *origins))
+        yield rows_to_batch(runs, RUN_SCHEMA)
+
+
 def _remaining_text() -> Column:
     """Only texts that lose something are sent to Python."""
     touched = F.when(F.isnotnull("spans"), F.col("row.text").cast("binary"))

@@ -14,13 +14,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
+from understory.llm.arrays import rows_to_batch
 from understory.llm.suffix_runs import common_prefix, front_decode, merge_runs
 
-RUNS = (
-    "bucket long, shared array<int>, tails array<binary>, context_shared array<int>, "
-    "context_tails array<binary>, ids array<long>, tags array<long>, positions array<long>, "
-    "crowded array<boolean>"
-)
 RUN_SCHEMA = pa.schema(
     {
         "bucket": pa.int64(),
@@ -34,7 +30,6 @@ RUN_SCHEMA = pa.schema(
         "crowded": pa.list_(pa.bool_()),
     }
 )
-FINDINGS = "id long, tag long, start long, end long, content binary"
 FINDING_SCHEMA = pa.schema(
     dict.fromkeys(["id", "tag", "start", "end"], pa.int64()) | {"content": pa.binary()}
 )
@@ -74,8 +69,7 @@ def match_bucket(runs: pa.Table, length: int, reach: int, keep_first: bool) -> p
             content = entry.context[::-1] + entry.suffix
             unsettled.append((doc, tag, at - before, at + after, content))
     rows = [(*span, None) for span in _joined(spans)] + unsettled
-    columns = [[row[index] for row in rows] for index in range(len(FINDING_SCHEMA))]
-    return pa.table(columns, schema=FINDING_SCHEMA)
+    return pa.table(rows_to_batch(rows, FINDING_SCHEMA))
 
 
 def _merged_entries(runs: pa.Table) -> list[_Entry]:
