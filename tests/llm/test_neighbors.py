@@ -28,7 +28,7 @@ def ranked(found):
 @pytest.mark.parametrize("norm_spread", [0.0, 0.7])
 def test_recall_and_scores_over_several_shards_and_blocks(spark, monkeypatch, norm_spread):
     monkeypatch.setattr(neighbors, "SHARD_ROWS", 2_500)
-    monkeypatch.setattr(neighbors, "BLOCK_QUERIES", 160)
+    monkeypatch.setattr(neighbors, "BLOCK_QUERIES_PER_SHARD", 54)
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(6_000, 32)) * chance.lognormal(0, norm_spread, (6_000, 1))
     table = embeddings(spark, list(enumerate(vectors.tolist())))

@@ -29,12 +29,17 @@ from understory.operators.sizing import broadcast_if_small, shuffle_partitions
 
 SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 15
-BLOCK_QUERIES = 1_024
-QUERIES_AT_ONCE = 256
+# Every shard is copied once per block of queries, so blocks grow with the index, to a shard's size.
+BLOCK_QUERIES_PER_SHARD = 512
 PROBE_QUERIES = 48
+# A task holds about this many scores at a time.
+SCORES = 1 << 22
 
 NEIGHBORS = "query_id long, vec_id long, score double"
 
+# Positions of queries, positions of rows, and the score of each such pair.
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ForestIndex:
@@ -65,8 +70,8 @@ class ForestIndex:
     def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found, itself aside, or all others if there are fewer.
 
-        Rows are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
-        precision. Ties go to the smaller id. With a ``recall`` of 1 the search is exhaustive.
+        Rows are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in
+        double precision. Ties go to the smaller id. A ``recall`` of 1 searches exhaustively.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError(f"needs k >= 1 and 0 < recall <= 1, got {k}, {recall}")
@@ -81,10 +86,12 @@ class ForestIndex:
                     shard = _Shard(Forest(*forest), vectors, ids, copies)
                     yield from shard.answer(*_from_bytes(block), k, recall)
 
-        blocks = settled(_in_parts(queries, BLOCK_QUERIES, pack))
+        block_rows = min(BLOCK_QUERIES_PER_SHARD * self.shards.count(), SHARD_ROWS)
+        blocks = settled(_in_parts(queries, block_rows, pack))
         found = self._visits(blocks).mapInArrow(visit, NEIGHBORS).repartition("query_id")
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
     def measure_recall(self, queries: DataFrame, k: int, recall: float = 0.95) -> float:
@@ -110,7 +117,7 @@ class ForestIndex:
 
 @dataclass(frozen=True, eq=False)
 class _Shard:
-    """A forest over distinct ``vectors``; ``ids`` lists the ``copies`` of each in turn, ascending."""
+    """A forest over distinct ``vectors``; ``ids`` lists the ``copies`` of each, ascending."""
 
     forest: Forest
     vectors: np.ndarray
@@ -128,14 +135,14 @@ class _Shard:
     ) -> Iterator[pa.RecordBatch]:
         """The shard's best rows for each query. One more is sought, since one may be the query."""
         leaves = self._leaves_needed(queries, k + 1, recall)
-        for first in range(0, len(queries), QUERIES_AT_ONCE):
-            some = queries[first : first + QUERIES_AT_ONCE]
-            query, row = self._best_rows(some, k + 1, leaves)
+        scored = leaves * self.forest.leaves.shape[1] if leaves else len(self.vectors)
+        for some in np.array_split(np.arange(len(queries)), 1 + len(queries) * scored // SCORES):
+            query, row = self._best_rows(queries[some], k + 1, leaves)
             # Summed pair by pair, so that equal vectors tie exactly wherever they are stored.
-            scores = (some[query] * self.vectors[row]).sum(axis=1)
+            scores = (queries[some[query]] * self.vectors[row]).sum(axis=1)
             counts = np.minimum(self.copies[row], k + 1)
             at = np.repeat(offsets_of(self.copies)[row], counts) + positions_within(counts)
-            asker, ids = np.repeat(query_ids[first + query], counts), self.ids[at]
+            asker, ids = np.repeat(query_ids[some[query]], counts), self.ids[at]
             found = {"query_id": asker, "vec_id": ids, "score": np.repeat(scores, counts)}
             yield pa.record_batch(found).filter(asker != ids)
 
@@ -144,7 +151,7 @@ class _Shard:
             return None
         probes = queries[:: math.ceil(len(queries) / PROBE_QUERIES)]
         truth = set(zip(*self._best_rows(probes, k, None)))
-        leaves = len(self.forest.leaves) - len(self.forest.directions)
+        leaves = self.forest.trees
         while leaves < len(self.forest.leaves):
             if len(truth & set(zip(*self._best_rows(probes, k, leaves)))) >= recall * len(truth):
                 break
@@ -156,26 +163,38 @@ class _Shard:
     ) -> tuple[np.ndarray, np.ndarray]:
         """(query, row) pairs of each query's best ``k`` in its best leaves, or else in all rows."""
         k = min(k, len(self.vectors))
-        scores = queries @ self.vectors.T if leaves is None else self._rerank(queries, k, leaves)
+        if leaves is not None:
+            return self._top(*self._rerank(queries, k, leaves), k)[:2]
+        scores = queries @ self.vectors.T
         query, row = np.nonzero(scores >= np.partition(scores, -k)[:, -k, None])
-        first_ids = self.ids[offsets_of(self.copies)[row]]
-        order = np.lexsort((first_ids, -scores[query, row], query))
-        best = order[positions_within(np.bincount(query)) < k]
-        return query[best], row[best]
-
-    def _rerank(self, queries: np.ndarray, k: int, leaves: int) -> np.ndarray:
-        """Exact scores of the rows in each query's best leaves, of at least ``k`` rows each."""
-        query, leaf = self.forest.best_leaves(queries, leaves)
+        return self._top(query, row, scores[query, row], k)[:2]
+
+    def _rerank(self, queries: np.ndarray, k: int, leaves: int) -> Scored:
+        """Score the rows of each query's best leaves exactly, and keep at least the best ``k``."""
+        query, leaf = self.forest.best_leaves(queries, max(leaves, self.forest.leaves_holding(k)))
         order = np.argsort(leaf)
         query, leaf = query[order], leaf[order]
-        scores = np.full((len(queries), len(self.vectors)), -np.inf)
+        scores = np.empty((len(leaf), self.forest.leaves.shape[1]))
         for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(leaf)) + 1, len(leaf)]):
-            visitors, rows = query[start:end], self.forest.leaves[leaf[start]]
-            scores[visitors[:, None], rows] = queries[visitors] @ self.vectors[rows].T
-        short = np.count_nonzero(scores > -np.inf, axis=1) < k
-        if short.any() and leaves < len(self.forest.leaves):
-            scores[short] = self._rerank(queries[short], k, 2 * leaves)
-        return scores
+            members = self.vectors[self.forest.leaves[leaf[start]]]
+            np.matmul(queries[query[start:end]], members.T, out=scores[start:end])
+
+        # The k-th best of the leaves' winners rules out nearly all other rows before any sorting.
+        winners = self.forest.leaves[leaf, scores.argmax(axis=1)]
+        asker, _, best = self._top(query, winners, scores.max(axis=1), k)
+        last = positions_within(np.bincount(asker)) == k - 1
+        to_beat = np.full(len(queries), -np.inf)
+        to_beat[asker[last]] = best[last]
+        visit, place = np.nonzero(~(scores < to_beat[query, None]))
+        return query[visit], self.forest.leaves[leaf[visit], place], scores[visit, place]
+
+    def _top(self, query: np.ndarray, row: np.ndarray, scores: np.ndarray, k: int) -> Scored:
+        """Each query's best ``k`` distinct rows in order; ties go to the smaller id."""
+        _, once = np.unique(query * len(self.vectors) + row, return_index=True)
+        first_ids = self.ids[offsets_of(self.copies)[row[once]]]
+        order = once[np.lexsort((first_ids, -scores[once], query[once]))]
+        best = order[positions_within(np.bincount(query[once])) < k]
+        return query[best], row[best], scores[best]
 
 
 def _in_parts(vectors: DataFrame, max_rows: int, encode: Callable) -> DataFrame:

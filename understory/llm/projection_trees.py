@@ -47,6 +47,14 @@ class Forest(NamedTuple):
             members = np.take_along_axis(members, order, axis=1).reshape(2 * nodes, half)
         return cls(np.concatenate(directions), np.concatenate(thresholds), members.astype(np.int32))
 
+    @property
+    def trees(self) -> int:
+        return len(self.leaves) - len(self.directions)
+
+    def leaves_holding(self, rows: int) -> int:
+        """How many leaves are sure to hold this many distinct rows; a tree lists none thrice."""
+        return self.trees * ((2 * rows - 1) // self.leaves.shape[1]) + 1
+
     def best_leaves(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, leaf) pairs: at least ``wanted`` leaves per query, from whichever trees are best.
 
@@ -54,7 +62,7 @@ class Forest(NamedTuple):
         which the query lies on the node's side of the planes above it, negative where it does not.
         All queries advance together, each popping its best few nodes at a time.
         """
-        inner, trees = len(self.directions), len(self.leaves) - len(self.directions)
+        inner, trees = len(self.directions), self.trees
         wanted = min(wanted, len(self.leaves))
         points = np.pad(unit_rows(queries), ((0, 0), (0, 1)))
         asking, missing = np.arange(len(points)), np.full(len(points), wanted)
@@ -62,7 +70,8 @@ class Forest(NamedTuple):
         priorities, found = np.full(nodes.shape, np.inf, np.float32), []
         while len(asking):
             pops = min(max(trees, 3 * wanted // QUEUE_STEPS), nodes.shape[1])
-            slots = np.arange(len(asking))[:, None], np.argpartition(-priorities, pops - 1)[:, :pops]
+            highest = np.argpartition(-priorities, pops - 1)[:, :pops]
+            slots = np.arange(len(asking))[:, None], highest
             node, priority = nodes[slots], priorities[slots]
             is_leaf = (node >= inner) & (priority > -np.inf)
             found.append([asking[is_leaf.nonzero()[0]], node[is_leaf] - inner])
