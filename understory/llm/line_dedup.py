@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
-from understory.llm.frames import merged_spans, settled
+from understory.llm.frames import merged_spans, recurring, settled
 from understory.llm.suffix_array import PLACE, block_size, suffix_array, with_intervals
 
 
@@ -73,10 +73,8 @@ def _recurring_stretches(docs: DataFrame, min_lines: int) -> DataFrame:
         F.unhex(F.md5("content")).alias("symbol"),
         F.monotonically_increasing_id().alias("position"),
     )
-    lines = settled(lines)
-    recurring = lines.groupBy("symbol").count().where("count > 1").select("symbol")
-    listed = lines.join(settled(recurring).hint("shuffle_hash"), "symbol")
-    once = listed.groupBy(*KEY, "line", "symbol").agg(F.min("position").alias("position"))
+    copies = recurring(settled(lines), "symbol").groupBy(*KEY, "line")
+    once = copies.agg(F.min("position").alias("position"), F.min("symbol").alias("symbol"))
 
     in_order = Window.partitionBy(*KEY).orderBy("position")
     position = F.col("position")
