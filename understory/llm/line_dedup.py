@@ -114,13 +114,14 @@ def _maximal_runs(suffixes: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _remaining_text() -> Column:
+    """The runs are unrolled into one flag per line, so that the work is linear in the text."""
     text, runs = F.col("row.text"), F.col("spans")
 
-    def remainder(lines: Column) -> Column:
-        starts = F.array_prepend(runs["end"], 0)
-        ends = F.array_append(runs["start"], F.size(lines))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.array_join(F.flatten(kept), "\n")
+    def flags(run: Column, previous_end: Column) -> Column:
+        kept = F.array_repeat(F.lit(False), run["start"] - previous_end)
+        return F.concat(kept, F.array_repeat(F.lit(True), run["end"] - run["start"]))
 
-    # As the element of an array, the text is split once and not once per run.
-    return F.when(runs.isNull(), text).otherwise(F.transform(F.array(_lines(text)), remainder)[0])
+    previous_ends = F.slice(F.array_prepend(runs["end"], 0), 1, F.size(runs))
+    deleted = F.flatten(F.zip_with(runs, previous_ends, flags))
+    lines = F.zip_with(_lines(text), deleted, lambda line, gone: F.when(gone, None).otherwise(line))
+    return F.when(runs.isNull(), text).otherwise(F.array_join(lines, "\n"))
