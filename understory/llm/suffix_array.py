@@ -55,15 +55,16 @@ def _ranked(symbols: DataFrame, block: int) -> DataFrame:
     zero = F.lit(0).cast("long")
     keys = symbols.select(*PLACE, zero.alias("rank"), zero.alias("known"), F.expr("symbol AS next"))
     suffixes = settled(_with_next(_refined(keys, F.pmod(F.xxhash64("next"), block), 0), 1))
-    finished, depth = [suffixes.where("NOT tied AND NOT needed")], 1
-    # End marks are negative and may stand in any fixed order.
+    finished, depth = [suffixes.where("ties = 1 AND NOT needed")], 1
+    # End marks are negative and may stand in any fixed order, as long as it is the same for all.
     blocks = F.expr(f"if(next < 0, -1 - pmod(xxhash64(next), {block}), next DIV {block})")
-    while not suffixes.where("tied").isEmpty():
-        refined = _refined(suffixes.where("tied"), blocks, depth)
-        helpers = suffixes.where("NOT tied AND needed").select(*refined.columns)
+    while (most_ties := suffixes.agg(F.max("ties")).first()[0] or 0) > 1:
+        refine = _refined if most_ties > block else _refined_directly
+        refined = refine(suffixes.where("ties > 1"), blocks, depth)
+        helpers = suffixes.where("ties = 1 AND needed").select(*refined.columns)
         depth *= 2
         suffixes = settled(_with_next(refined.unionByName(helpers), depth))
-        finished.append(suffixes.where("NOT tied AND NOT needed"))
+        finished.append(suffixes.where("ties = 1 AND NOT needed"))
     return functools.reduce(DataFrame.unionByName, finished).select(*PLACE, "rank", "known")
 
 
@@ -81,12 +82,20 @@ def _refined(suffixes: DataFrame, block: Column, depth: int) -> DataFrame:
     starts = totals.select("rank", "block", of_blocks.alias("start"))
     steps = counts.withColumn("step", in_block).join(starts, ["rank", "block"])
     steps = steps.selectExpr("rank", "next", "start + step AS step", "count")
-    return suffixes.join(steps, ["rank", "next"]).selectExpr(
-        *PLACE,
-        "rank + step AS rank",
-        f"if(step > 0, {depth}L, known) AS known",
-        "count > 1 AS tied",
-    )
+    return _advanced(suffixes.join(steps, ["rank", "next"]), depth)
+
+
+def _refined_directly(suffixes: DataFrame, block: Column, depth: int) -> DataFrame:
+    """:func:`_refined` in one shuffle, for when no rank has more than a block of suffixes."""
+    in_order = Window.partitionBy("rank").orderBy(block, "next")
+    equals = Window.partitionBy("rank", "next")
+    figures = {"step": F.rank().over(in_order) - 1, "count": F.count("*").over(equals)}
+    return _advanced(suffixes.withColumns(figures), depth)
+
+
+def _advanced(suffixes: DataFrame, depth: int) -> DataFrame:
+    known = f"if(step > 0, {depth}L, known) AS known"
+    return suffixes.selectExpr(*PLACE, "rank + step AS rank", known, "count AS ties")
 
 
 def _with_next(suffixes: DataFrame, depth: int) -> DataFrame:
@@ -97,7 +106,7 @@ def _with_next(suffixes: DataFrame, depth: int) -> DataFrame:
     """
     in_order = Window.partitionBy("sequence").orderBy("position")
     following = F.max("rank").over(in_order.rangeBetween(depth, depth))
-    asked_for = F.max("tied").over(in_order.rangeBetween(-depth, -depth))
+    asked_for = F.max(F.col("ties") > 1).over(in_order.rangeBetween(-depth, -depth))
     return suffixes.withColumns(
         {
             "next": F.coalesce(following, -1 - F.col("sequence")),
