@@ -29,6 +29,7 @@ from understory.operators.sizing import broadcast_if_small, shuffle_partitions
 
 SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 15
+MIN_SHARDS = 4
 # Every shard is copied once per block of queries, so blocks grow with the index, to a shard's size.
 BLOCK_QUERIES_PER_SHARD = 512
 PROBE_QUERIES = 48
@@ -65,7 +66,7 @@ class ForestIndex:
             shard = _Shard.of(*_unpacked(rows), trees, leaf_size, seed + rows["part"][0].as_py())
             return _labelled(rows, _to_bytes(*shard.forest, shard.vectors, shard.ids, shard.copies))
 
-        return cls(settled(_in_parts(vectors, SHARD_ROWS, grow)))
+        return cls(settled(_in_parts(vectors, SHARD_ROWS, grow, MIN_SHARDS)))
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found, itself aside, or all others if there are fewer.
@@ -197,13 +198,14 @@ class _Shard:
         return query[best], row[best], scores[best]
 
 
-def _in_parts(vectors: DataFrame, max_rows: int, encode: Callable) -> DataFrame:
+def _in_parts(vectors: DataFrame, max_rows: int, encode: Callable, min_parts: int = 1) -> DataFrame:
     """Deal the usable rows of each ``width`` into ``parts`` of bounded size, and encode each."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     typed = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
     usable = usable.withColumn("width", F.size("embedding"))
-    parts = f"ceil(count / greatest(least({max_rows}, {SHARD_VALUES} / width), 1)) AS parts"
+    part_rows = f"greatest(least({max_rows}, {SHARD_VALUES} / width), 1)"
+    parts = f"greatest(ceil(count / {part_rows}), {min_parts}) AS parts"
     sizes = settled(usable.groupBy("width").count().selectExpr("width", parts))
     dealt = usable.join(broadcast_if_small(sizes, sizes.count()), "width")
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
