@@ -11,6 +11,7 @@ from understory.functions.batches import small_frame
 from understory.llm import neighbors
 from understory.llm.neighbors import ForestIndex
 from understory.llm.projection_trees import Forest
+from understory.llm.regions import Regions
 
 
 def embeddings(spark, rows):
@@ -59,6 +60,42 @@ def test_the_queue_finds_close_vectors_in_a_small_share_of_the_rows():
     assert max(map(len, seen)) < 0.05 * len(vectors)
 
 
+def test_queries_among_clusters_visit_few_shards(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 250)
+    chance = np.random.default_rng(4)
+    vectors = chance.choice(chance.normal(size=(150, 24)), 8_000)
+    vectors += chance.normal(0, 0.1, vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    for name, frame in vars(ForestIndex.build(table)).items():
+        frame.write.parquet(f"{tmp_path}/{name}")
+    index = ForestIndex(*(spark.read.parquet(f"{tmp_path}/{x}") for x in ("shards", "router")))
+
+    blocks, visits = [], ForestIndex._visits
+    monkeypatch.setattr(ForestIndex, "_visits", lambda *x: blocks.append(x[1]) or visits(*x))
+    found = ranked(index.search(table.where("vec_id % 10 = 0"), 10))
+    truth = np.argsort(-vectors[::10] @ vectors.T)[:, 1:11]
+    assert np.mean([row in found[10 * at] for at, own in enumerate(truth) for row in own]) >= 0.95
+    assert index.shards.select("region").distinct().count() == 32
+    assert sum(row["items"] for row in rows_of(blocks[0])) <= 6 * len(found)
+
+
+def test_regions_take_vectors_far_beyond_their_sample():
+    sample = np.random.default_rng(5).normal(size=(512, 4))
+    regions = Regions.fit(sample, 7, seed=0)
+    assert np.bincount(regions.homes(sample)[1]).tolist() == [64] * 8
+    with np.errstate(over="raise", invalid="raise"):
+        extreme = np.vstack([sample * 1e300, sample * 1e-300, np.full((1, 4), 1.7e308)])
+        assert set(regions.homes(extreme)[1]) <= set(range(8))
+        assert len(set(zip(*regions.visits(extreme, 8)))) == 8 * len(extreme)
+
+
+def test_lists_are_whole_when_k_exceeds_a_region(spark):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(6).random((70, 3)).tolist())))
+    found = ranked(ForestIndex.build(table).search(table, 60, recall=0.01))
+    assert [len(own) for own in found.values()] == [60] * 70
+
+
 def test_copies_tie_towards_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "SHARD_ROWS", 300)
     vectors = np.random.default_rng(3).normal(size=(900, 6))

@@ -1,11 +1,13 @@
 """Approximate nearest neighbors by inner product, from forests of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, so copies of one vector cannot crowd a task,
-and each shard grows its own forest. Queries visit every shard in blocks. There the trees propose
-leaves, whose vectors are scored exactly; the best of each shard then compete for the final ranks.
-
-How many leaves a query needs depends on the data. So each task compares a few of its queries with
-an exhaustive search of its shard, and raises the number until their recall meets the target.
+One tree, grown on a bounded sample, divides the vectors into :mod:`understory.llm.regions`. A
+region is dealt by id into shards of bounded size, so copies of one vector cannot crowd a task, and
+each shard grows its own forest. Queries visit their most promising regions in blocks. There the
+trees propose leaves, whose vectors are scored exactly; the best of each shard then compete for the
+final ranks.
+
+How many regions and leaves a query needs depends on the data. So a few queries are also answered
+exhaustively, and both numbers are raised until their recall meets the target.
 """
 
 from __future__ import annotations
@@ -15,36 +17,48 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from understory.functions.batches import to_matrix
+from understory.functions.batches import small_frame, to_matrix
 from understory.llm.arrays import offsets_of, positions_within
 from understory.llm.frames import settled
 from understory.llm.projection_trees import Forest
+from understory.llm.regions import SAMPLE_VALUES, Regions
 from understory.operators.sizing import broadcast_if_small, shuffle_partitions
 
 SHARD_VALUES = 1 << 20
 SHARD_ROWS = 1 << 15
-MIN_SHARDS = 4
-# Every shard is copied once per block of queries, so blocks grow with the index, to a shard's size.
+MIN_REGIONS = 4
+# A shard is copied once per block of queries, so blocks grow with the index, to a shard's size.
 BLOCK_QUERIES_PER_SHARD = 512
-PROBE_QUERIES = 48
+# The queries that are answered exhaustively: by the whole index, and by a shard for each block.
+REGION_PROBES, PROBE_QUERIES = 256, 48
+# Of the neighbors that a recall target allows to miss, this share may lie in unvisited regions.
+REGION_MISSES = 0.25
 # A task holds about this many scores at a time.
 SCORES = 1 << 22
 
-NEIGHBORS = "query_id long, vec_id long, score double"
+REGION = ["width", "region"]
+ROUTED = "vec_id long, embedding array<double>, width int, region long"
+NEIGHBORS = "query_id long, vec_id long, score double, region long"
 
 # Positions of queries, positions of rows, and the score of each such pair.
 Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Takes vectors, and gives pairs of a vector's position and a region.
+Route = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """A table with one row per shard, which can be written as Parquet and wrapped again later.
+    """Two tables, which can be written as Parquet and wrapped again later.
+
+    ``shards`` has one row per shard. The one row of ``router`` holds the regions of the most common
+    width; the vectors of any other width form a single region.
 
     Vectors and queries are rows of ``vec_id`` and ``embedding``; other columns are ignored. Rows
     with a null id, and vectors that are null, empty, zero or hold a null or non-finite component,
@@ -53,6 +67,7 @@ class ForestIndex:
     """
 
     shards: DataFrame
+    router: DataFrame
 
     @classmethod
     def build(
@@ -63,10 +78,15 @@ class ForestIndex:
             raise ValueError(f"trees and leaf_size must be at least 1, got {trees}, {leaf_size}")
 
         def grow(rows: pa.Table) -> pa.Table:
-            shard = _Shard.of(*_unpacked(rows), trees, leaf_size, seed + rows["part"][0].as_py())
+            own_seed = seed + rows["region"][0].as_py() + rows["part"][0].as_py()
+            shard = _Shard.of(*_unpacked(rows), trees, leaf_size, own_seed)
             return _labelled(rows, _to_bytes(*shard.forest, shard.vectors, shard.ids, shard.copies))
 
-        return cls(settled(_in_parts(vectors, SHARD_ROWS, grow, MIN_SHARDS)))
+        usable = _usable(vectors)
+        regions = _fitted_regions(usable, seed)
+        shards = _in_parts(_routed(usable, regions.width, regions.homes), SHARD_ROWS, grow)
+        router = [(_to_bytes(*regions.tree, regions.radius),)]
+        return cls(settled(shards), small_frame(vectors.sparkSession, router, "data binary"))
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
         """Each query's ``k`` nearest found, itself aside, or all others if there are fewer.
@@ -82,18 +102,15 @@ class ForestIndex:
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for stored, block in zip(batch["shard"], batch["block"]):
-                    *forest, vectors, ids, copies = _from_bytes(stored)
-                    shard = _Shard(Forest(*forest), vectors, ids, copies)
-                    yield from shard.answer(*_from_bytes(block), k, recall)
+                for region, shard, block in zip(*batch.columns):
+                    yield from _answers(region, shard, *_from_bytes(block), k, recall)
 
+        *tree, radius = _from_bytes(self.router.toArrow()["data"][0])
+        regions, usable = Regions(Forest(*tree), float(radius)), settled(_usable(queries))
+        route = partial(regions.visits, wanted=self._regions_needed(regions, usable, k, recall))
         block_rows = min(BLOCK_QUERIES_PER_SHARD * self.shards.count(), SHARD_ROWS)
-        blocks = settled(_in_parts(queries, block_rows, pack))
-        found = self._visits(blocks).mapInArrow(visit, NEIGHBORS).repartition("query_id")
-        best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first)
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        blocks = settled(_in_parts(_routed(usable, regions.width, route), block_rows, pack))
+        return _ranked(self._visits(blocks).mapInArrow(visit, NEIGHBORS), k).drop("region")
 
     def measure_recall(self, queries: DataFrame, k: int, recall: float = 0.95) -> float:
         """The share of the true ``k`` nearest that :meth:`search` finds; 1 if there are none."""
@@ -101,19 +118,44 @@ class ForestIndex:
         truth = self.search(queries, k, 1.0).join(found, ["query_id", "vec_id"], "left")
         return truth.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
+    def _regions_needed(self, regions: Regions, queries: DataFrame, k: int, recall: float) -> int:
+        """How many regions a query visits. They always include one with ``k`` others, or all."""
+        shards = self.shards.where(F.col("width") == regions.width)
+        sizes = shards.groupBy("region").agg(F.sum("items").alias("items"))
+        least = regions.size - sizes.where(F.col("items") > k).count() + 1
+        queries = queries.where(F.col("width") == regions.width)
+        if recall == 1 or least >= regions.size or not (count := queries.count()):
+            return regions.size
+
+        wanted = min(REGION_PROBES, SAMPLE_VALUES // regions.width + 1)
+        ids, probes = _sample(queries, count, wanted, seed=0)
+        ids, once = np.unique(ids, return_index=True)
+        probes = probes[once]
+
+        def exhaust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for region, shard in zip(*batch.columns):
+                    yield from _answers(region, shard, ids, probes, k, 1.0)
+
+        truth = _ranked(shards.select("region", "data").mapInArrow(exhaust, NEIGHBORS), k)
+        held = np.zeros((len(probes), regions.size), np.int64)
+        for query_id, region, found in truth.groupBy("query_id", "region").count().collect():
+            held[ids.searchsorted(query_id), region] = found
+        return regions.visits_needed(probes, held, 1 - REGION_MISSES * (1 - recall), least)
+
     def _visits(self, blocks: DataFrame) -> DataFrame:
-        """Every block of queries beside every shard of its width."""
+        """Every block of queries beside every shard of its region."""
 
         def copied(rows: DataFrame, name: str, others: DataFrame, other_name: str) -> DataFrame:
-            counted = rows.drop("parts").join(others.select("width", "parts").distinct(), "width")
+            counted = rows.drop("parts").join(others.select(*REGION, "parts").distinct(), REGION)
             numbers = f"explode(sequence(0, parts - 1)) AS {other_name}_number"
-            return counted.selectExpr("width", f"part AS {name}_number", numbers, f"data AS {name}")
+            return counted.selectExpr(*REGION, f"part AS {name}_number", numbers, f"data AS {name}")
 
-        meeting = ["width", "shard_number", "block_number"]
+        meeting = [*REGION, "shard_number", "block_number"]
         tasks = shuffle_partitions(blocks.sparkSession)
         shards = copied(self.shards, "shard", blocks, "block").repartition(tasks, *meeting)
         blocks = copied(blocks, "block", self.shards, "shard").repartition(tasks, *meeting)
-        return shards.join(blocks.hint("merge"), meeting).select("shard", "block")
+        return shards.join(blocks.hint("merge"), meeting).select("region", "shard", "block")
 
 
 @dataclass(frozen=True, eq=False)
@@ -198,20 +240,75 @@ class _Shard:
         return query[best], row[best], scores[best]
 
 
-def _in_parts(vectors: DataFrame, max_rows: int, encode: Callable, min_parts: int = 1) -> DataFrame:
-    """Deal the usable rows of each ``width`` into ``parts`` of bounded size, and encode each."""
+def _answers(region: pa.Scalar, stored: pa.Scalar, *search: object) -> Iterator[pa.RecordBatch]:
+    """:meth:`_Shard.answer` for a stored shard, with its ``region``."""
+    *forest, vectors, ids, copies = _from_bytes(stored)
+    for found in _Shard(Forest(*forest), vectors, ids, copies).answer(*search):
+        yield found.append_column("region", pa.repeat(region, len(found)))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k`` items among the answers of all shards."""
+    items = found.repartition("query_id").groupBy("query_id", "vec_id")
+    best = items.agg(F.max("score").alias("score"), F.max_by("region", "score").alias("region"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score", "region")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, with their ``width``."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     typed = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
     usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-    usable = usable.withColumn("width", F.size("embedding"))
+    return usable.withColumn("width", F.size("embedding"))
+
+
+def _fitted_regions(usable: DataFrame, seed: int) -> Regions:
+    """Regions for the most common width: about one per shard, as far as the sample reaches."""
+    commonest = usable.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    if commonest is None:
+        return Regions.fit(np.ones((1, 1)), 1, seed)
+    width, count = commonest
+    wanted = max(math.ceil(count / min(SHARD_ROWS, SHARD_VALUES / width)), MIN_REGIONS)
+    rows = usable.where(F.col("width") == width)
+    _, sample = _sample(rows, count, Regions.sample_size(wanted, width), seed)
+    return Regions.fit(sample, wanted, seed)
+
+
+def _sample(rows: DataFrame, count: int, most: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of 1 to ``most`` of ``count`` rows, chosen by a seeded hash."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(count))
+    # Filtering first keeps each task from offering ``most`` rows. Repeated rows can defeat it.
+    sample = rows.where(draw < most).orderBy(draw, "vec_id").limit(most).toArrow()
+    return _unpacked(sample if len(sample) else rows.orderBy(draw, "vec_id").limit(1).toArrow())
+
+
+def _routed(usable: DataFrame, width: int, route: Route) -> DataFrame:
+    """Rows of this ``width`` once for each ``region`` of their route; the others in region 0."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = np.asarray(batch["width"]) == width
+            own, others = batch.filter(fits), batch.filter(~fits)
+            rows, regions = route(to_matrix(own["embedding"], width))
+            for some in np.array_split(np.arange(len(rows)), 1 + len(rows) * width // SHARD_VALUES):
+                yield own.take(rows[some]).append_column("region", pa.array(regions[some]))
+            yield others.append_column("region", pa.repeat(0, len(others)))
+
+    return usable.mapInArrow(assign, ROUTED)
+
+
+def _in_parts(routed: DataFrame, max_rows: int, encode: Callable) -> DataFrame:
+    """Deal the rows of each region into ``parts`` of bounded size, and encode each."""
     part_rows = f"greatest(least({max_rows}, {SHARD_VALUES} / width), 1)"
-    parts = f"greatest(ceil(count / {part_rows}), {min_parts}) AS parts"
-    sizes = settled(usable.groupBy("width").count().selectExpr("width", parts))
-    dealt = usable.join(broadcast_if_small(sizes, sizes.count()), "width")
+    parts = f"ceil(count / {part_rows}) AS parts"
+    sizes = settled(routed.groupBy(*REGION).count().selectExpr(*REGION, parts))
+    dealt = routed.join(broadcast_if_small(sizes, sizes.count()), REGION)
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
-    dealt = dealt.repartition(shuffle_partitions(vectors.sparkSession), "width", "part")
-    schema = "width int, part long, parts long, data binary"
-    return dealt.groupBy("width", "part").applyInArrow(encode, schema)
+    dealt = dealt.repartition(shuffle_partitions(routed.sparkSession), *REGION, "part")
+    schema = "width int, region long, part long, parts long, items long, data binary"
+    return dealt.groupBy(*REGION, "part").applyInArrow(encode, schema)
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +317,8 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labelled(rows: pa.Table, data: bytes) -> pa.Table:
-    return rows.select(["width", "part", "parts"])[:1].append_column("data", pa.array([data]))
+    labels = {name: rows[name][:1] for name in (*REGION, "part", "parts")}
+    return pa.table(labels | {"items": [len(rows["vec_id"].unique())], "data": [data]})
 
 
 def _to_bytes(*arrays: np.ndarray) -> bytes:

@@ -26,7 +26,7 @@ class Forest(NamedTuple):
     @classmethod
     def grow(cls, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
         """Trees whose leaves hold ``leaf_size`` to twice as many rows, or all rows if fewer."""
-        chance, points = np.random.default_rng(seed), _on_sphere(vectors)
+        chance, points = np.random.default_rng(seed), on_sphere(vectors, lengths(vectors).max())
         depth = max((len(points) // leaf_size).bit_length() - 1, 0)
         size = -(-len(points) >> depth)
         # The first few rows are listed twice, so that all halves are even.
@@ -95,7 +95,14 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return unit_rows(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """The lengths of non-zero rows of any magnitude, up to the largest finite number."""
+    largest = np.abs(vectors).max(axis=1)
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(largest * np.linalg.norm(vectors / largest[:, None], axis=1))
+
+
+def on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """Rows at length one, with a last coordinate for what their length lacked of ``radius``."""
+    shares = (np.minimum(lengths(vectors), radius) / radius)[:, None]
+    return np.hstack([shares * unit_rows(vectors), np.sqrt(1 - shares**2)]).astype(np.float32)
