@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from understory.llm.documents import KEY, keyed, text_or_empty, with_results, with_spans_cut
 from understory.llm.frames import merged_spans, recurring, settled
 from understory.llm.suffix_array import PLACE, block_size, suffix_array, with_intervals
+from understory.operators.skew import salted_join
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -97,7 +98,8 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     placed = with_intervals(suffixes, min_lines, block_size(suffixes.count()))
     placed = settled(placed.select("interval", F.struct(*KEY, "line").alias("place"), "end"))
     firsts = placed.groupBy("interval").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = placed.join(settled(firsts.where("n > 1")), "interval").where("place <> first")
+    copies = salted_join(placed, settled(firsts.where("n > 1")), ["interval"])
+    later = copies.where("place <> first")
     return merged_spans(later.selectExpr("place.*", "place.line AS start", "end"), KEY)
 
 

@@ -19,7 +19,7 @@ from understory.llm.arrays import list_array, sorted_groups
 from understory.llm.frames import settled
 from understory.llm.order_minhash import Nearness, unshared_kmers
 from understory.operators.sizing import shuffle_partitions
-from understory.operators.skew import lookup_join
+from understory.operators.skew import lookup_join, salted_join
 
 # A tile's side is a share of its bucket, within these bounds.
 MIN_TILE_TEXTS, MAX_TILE_TEXTS, TILES_PER_SIDE = 128, 1_024, 16
@@ -49,7 +49,7 @@ def pairs_across_classes(texts: DataFrame, words: DataFrame, nearness: Nearness)
         pairs = (_candidates(tile, nearness) for tile in sorted_groups(batches, TILE))
         return (pa.record_batch({"a": a, "b": b}) for a, b in pairs if len(a))
 
-    tiled = _tiled(_members(texts).join(buckets, "bucket"))
+    tiled = _tiled(salted_join(_members(texts), buckets, ["bucket"]))
     by_tile = tiled.repartition(shuffle_partitions(tiled.sparkSession), *TILE)
     return by_tile.sortWithinPartitions(*TILE).mapInArrow(compare, "a long, b long").distinct()
 

@@ -12,6 +12,9 @@ pairs of a bucket are never listed:
 3. Each bucket's texts are aligned with its shortest. That connects groups of copies of any size.
 4. Where a bucket still holds several classes, :mod:`understory.llm.mixed_buckets` finds the pairs
    across them that are left to align.
+
+A large group of copies has one content, one label, and few buckets and pivots. Joins on these are
+salted.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from understory.llm.mixed_buckets import pairs_across_classes
 from understory.llm.order_minhash import Nearness, OrderMinHash, word_hashes
 from understory.operators.components import connected_components
 from understory.operators.sizing import shuffle_partitions
+from understory.operators.skew import salted_join
 
 SKETCHES = "id long, tag long, content binary, n_words int, sketch array<long>"
 
@@ -44,7 +48,7 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
     ``class_size`` counts rows. Other columns are ignored.
     """
     members, classes = _classes(docs, nearness)
-    return members.join(settled(classes.where("size > 1")), "label", "left").select(
+    return salted_join(members, settled(classes.where("size > 1")), ["label"], "left").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         F.nullif(F.coalesce("first.id", "id"), F.lit(NO_ID)).alias("class_id"),
         F.coalesce("size", F.lit(1)).alias("class_size"),
@@ -71,7 +75,7 @@ def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]
 
     suspects = settled(_with_probes(texts, nearness.min_agreement))
     words = settled(_words(docs, suspects, nearness.sketcher))
-    links = _aligned(_pivot_pairs(suspects, nearness), words, nearness)
+    links = _aligned(settled(_pivot_pairs(suspects, nearness)), words, nearness)
     roots = settled(connected_components(links))
     remaining = settled(pairs_across_classes(_labelled(suspects, roots), words, nearness))
     if not remaining.isEmpty():
@@ -79,7 +83,8 @@ def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]
         roots = settled(connected_components(links))
 
     labels = _labelled(texts.select("node", "content"), roots).drop("node")
-    members = settled(sketched.select(*KEY, "content").join(labels, "content").drop("content"))
+    members = salted_join(sketched.select(*KEY, "content"), labels, ["content"])
+    members = settled(members.drop("content"))
     summary = F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("size")
     return members, members.groupBy("label").agg(*summary)
 
@@ -136,13 +141,13 @@ def _pivot_pairs(suspects: DataFrame, nearness: Nearness) -> DataFrame:
     """Each text with the shortest of each of its buckets, which adds least to what they share."""
     members = suspects.select("node", "n_words", "content", F.explode("probes").alias("bucket"))
     shortest = F.min(F.struct("n_words", "content", "node")).alias("pivot")
-    paired = members.join(settled(members.groupBy("bucket").agg(shortest)), "bucket")
+    paired = salted_join(members, settled(members.groupBy("bucket").agg(shortest)), ["bucket"])
     possible = f"node <> pivot.node AND pivot.n_words + 1 > {nearness.similarity} * n_words"
     return paired.where(possible).selectExpr("node AS a", "pivot.node AS b").distinct()
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, nearness: Nearness) -> DataFrame:
-    """The pairs (``a``, ``b``) that are links."""
+    """The stored pairs (``a``, ``b``) that are links. Very many may have the same ``b``."""
 
     def linked(*texts: pa.BinaryScalar) -> bool:
         left, right = (np.frombuffer(text.as_buffer(), np.uint32) for text in texts)
@@ -153,7 +158,7 @@ def _aligned(pairs: DataFrame, words: DataFrame, nearness: Nearness) -> DataFram
             passed = pa.array(map(linked, batch["a_words"], batch["b_words"]), pa.bool_())
             yield batch.select(["a", "b"]).filter(passed)
 
-    for end in ("b", "a"):
-        pairs = pairs.join(words["node", "words"].toDF(end, f"{end}_words"), end)
+    a_words, b_words = (words["node", "words"].toDF(end, f"{end}_words") for end in "ab")
+    pairs = salted_join(pairs, b_words, ["b"]).join(a_words, "a")
     spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     return settled(spread.mapInArrow(align, "a long, b long"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from understory.llm.frames import settled
+from understory.operators.skew import salted_join
 
 PLACE = ["sequence", "position"]
 
@@ -82,7 +83,7 @@ def _refined(suffixes: DataFrame, block: Column, depth: int) -> DataFrame:
     starts = totals.select("rank", "block", of_blocks.alias("start"))
     steps = counts.withColumn("step", in_block).join(starts, ["rank", "block"])
     steps = steps.selectExpr("rank", "next", "start + step AS step", "count")
-    return _advanced(suffixes.join(steps, ["rank", "next"]), depth)
+    return _advanced(salted_join(suffixes, steps, ["rank", "next"]), depth)
 
 
 def _refined_directly(suffixes: DataFrame, block: Column, depth: int) -> DataFrame:
