@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from tests import brute_force as brute
 from tests.support import assert_same_rows, blobs, centers_frame, points_frame, tuples
 from understory import CanopyClusterer, ClusterModel, Radii, limits
-from understory.operators import diagnostics, model_costs, requests, tiles
+from understory.operators import diagnostics, model_costs, model_selection, requests, tiles
 from understory.operators.assignment import assign_first_shared, assign_nearest_shared
+from understory.operators.kmeans import fit, new_run
 from understory.operators.nearest import with_nearest_center, with_tied_nearest_center
+from understory.operators.resumable import ResumableTraining
+from understory.operators.table_kmeans import TableRun
 from understory.plans.statements import sql_statements
 
 
@@ -46,6 +49,46 @@ def test_a_model_kept_as_a_table_trains_saves_and_labels_alike(spark, monkeypatc
     assert tuples(loaded.transform(points)) == tuples(held.transform(points))
 
 
+def resumed(points, start, folder):
+    def sitting():
+        return ResumableTraining(points.sparkSession, folder, start, Radii(60, 50), 2)
+
+    sitting().train(points, stop_after=1)
+    second = sitting()
+    assert len(second.run.steps) == 1
+    second.train(points=None)
+    return second.history.read()
+
+
+def weighted(points, start, folder):
+    run = new_run(start, 2, max_iterations=1, weight="weight")
+    fit(points.selectExpr("*", "id % 3 + 1 AS weight"), [run])
+    return run.outcome(points.sparkSession)
+
+
+def sampled(points, start, folder):
+    return model_selection.fit_on_sample(points, start, 0.5, 1).to_frame(points.sparkSession)
+
+
+def cross_validated(points, start, folder):
+    return model_selection.cross_validate(points, {"only": start}, 2, 1, 2)
+
+
+@pytest.mark.parametrize("train", [resumed, weighted, sampled, cross_validated])
+def test_trainers_give_the_same_rows_from_a_table_of_centers(spark, monkeypatch, tmp_path, train):
+    middles = np.array([[0, 0], [10, 0], [0, 10], [10, 10], [99, 99]])
+    noise = np.random.default_rng(8).integers(-4, 5, (120, 2)) / 4
+    points = points_frame(spark, np.repeat(middles[:4], 30, axis=0) + noise)
+    start = centers_frame(spark, middles + 0.3)
+    held = train(points, start, f"{tmp_path}/held").toArrow().to_pylist()
+
+    steps, advance = [], TableRun.advance
+    monkeypatch.setattr(TableRun, "advance", lambda *given: steps.append(advance(*given)))
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 4)
+    assert_same_rows(train(points, start, f"{tmp_path}/tabled").toArrow().to_pylist(), held)
+    assert steps
+
+
 def test_any_number_of_centers_can_tie(spark):
     angles = np.arange(20) / 4
     centers = centers_frame(spark, np.column_stack([np.cos(angles), np.sin(angles)]) * 3.3)

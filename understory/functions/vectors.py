@@ -92,6 +92,11 @@ def divided_by(vector: str, divisors: Sequence[float]) -> Column:
     return array_of(f"{vector}[{dim}] / {double_literal(by)}" for dim, by in enumerate(divisors))
 
 
+def multiplied_by(vector: str, factors: Sequence[float]) -> Column:
+    """Each coordinate times its own factor."""
+    return array_of(f"{vector}[{dim}] * {double_literal(by)}" for dim, by in enumerate(factors))
+
+
 def set_apart(vector: str, group_number: str, radius: float) -> Column:
     """Append a coordinate that puts different groups far beyond ``radius`` from each other.
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,7 +23,7 @@ from understory.functions.search import row_distances
 from understory.operators.assignment import Nearest
 from understory.operators.centers import Centers, Model, load_if_small
 from understory.operators.sizing import partitions
-from understory.operators.table_kmeans import TableRun
+from understory.operators.table_kmeans import TableRun, TableScored
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS
 from understory.workspace import cached
 
@@ -76,6 +77,10 @@ class Scored:
     def updated(self) -> Centers:
         return self.totals.means(self.centers)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The centers, each with its ``n`` and ``squared_cost``."""
+        return self.centers.to_frame(spark, n=self.totals.n, squared_cost=self.totals.squared_cost)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -137,6 +142,15 @@ class Run:
         self.steps.append(Step(after, totals.n, totals.cost, moved))
         self.last_totals, self.last_gain = totals, totals.gain(before)
 
+    def resume(self, history: DataFrame) -> None:
+        """Take over the iterations, from 1, of an earlier :meth:`history`."""
+        saved, self.steps = history.toArrow().sort_by("cluster_id"), []
+        for iteration in range(1, (pc.max(saved["iteration"]).as_py() or 0) + 1):
+            rows = saved.filter(pc.equal(saved["iteration"], iteration))
+            centers = self.start.moved_to(to_matrix(rows["center"], self.start.width))
+            figures = (rows[name].to_numpy() for name in ("n", "cost", "moved"))
+            self.steps.append(Step(centers, *figures))
+
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per iteration and cluster. Iteration 0 holds the start, without figures."""
         unknown = pa.nulls(len(self.start), pa.float64())
@@ -151,11 +165,12 @@ class Run:
         return spark.createDataFrame(pa.concat_tables([start, *later]))
 
     def outcome(self, spark: SparkSession) -> DataFrame:
-        """``cluster_id``, ``center`` and the last assigned ``n``, after at least one iteration."""
-        return self.centers.to_frame(spark, n=self.steps[-1].n)
+        """``cluster_id``, ``center``, and the ``n`` and ``n_rows`` of the iteration just done."""
+        return self.centers.to_frame(spark, n=self.last_totals.n, n_rows=self.last_totals.rows)
 
 
 AnyRun = Run | TableRun
+AnyScored = Scored | TableScored
 
 
 def new_run(start: Model, width: int, **settings: object) -> AnyRun:
@@ -175,15 +190,16 @@ def fit(points: DataFrame, runs: Sequence[AnyRun]) -> None:
 
 def iterate(points: DataFrame, runs: Sequence[AnyRun]) -> None:
     """:func:`fit` for points that the caller has cached."""
-    for run in runs:
-        if isinstance(run, TableRun):
-            run.iterate(points)
-    while active := [run for run in runs if isinstance(run, Run) and not run.finished]:
+    while active := [run for run in runs if not run.finished]:
         advance(points, active)
 
 
-def advance(points: DataFrame, runs: Sequence[Run]) -> None:
+def advance(points: DataFrame, runs: Sequence[AnyRun]) -> None:
     """Do one iteration of each run."""
+    for run in runs:
+        if isinstance(run, TableRun):
+            run.advance(points)
+    runs = [run for run in runs if isinstance(run, Run)]
     for rule in {run.rule for run in runs if not run.steps}:
         rule.prepare(points, np.vstack([run.start.vectors for run in runs if run.rule is rule]))
     # A mean hardly ever equals a point, so a pass assumes that moved centers are in no canopy. If
@@ -235,6 +251,21 @@ def score(points: DataFrame, models: Sequence[Centers]) -> list[Scored]:
     return list(map(Scored, models, measure(points, [Run(centers) for centers in models])))
 
 
+def score_model(points: DataFrame, model: Model, width: int) -> AnyScored:
+    """:func:`score` for one model of any size."""
+    model = load_if_small(model, width)
+    if isinstance(model, Centers):
+        return score(points, [model])[0]
+    return TableScored.of(Nearest().by_table(points, model, width), model, width)
+
+
+def score_models(points: DataFrame, models: Sequence[Model], width: int) -> list[AnyScored]:
+    """:func:`score` for models of any size. They share one pass if all of them are loaded."""
+    if all(isinstance(model, Centers) for model in models):
+        return score(points, models)
+    return [score_model(points, model, width) for model in models]
+
+
 def tally(run: Run) -> Callable[[pa.RecordBatch, np.ndarray], np.ndarray]:
     """A function that totals one batch for a run's current centers, in :class:`Totals` layout."""
     assign = run.rule.assigner(run.centers.vectors)
@@ -264,6 +295,5 @@ def fit_batch(batch: pa.RecordBatch, run: Run) -> Run:
 
 
 def _columns(runs: Sequence[AnyRun], of_rule: Callable[[AnyRun], Sequence[str]]) -> list[str]:
-    named = {name for run in runs for name in (*of_rule(run), run.weight)}
-    named |= {run.only for run in runs if isinstance(run, Run)}
+    named = {name for run in runs for name in (*of_rule(run), run.weight, run.only)}
     return ["features", *sorted(named - {None})]

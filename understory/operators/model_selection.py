@@ -20,8 +20,19 @@ from understory.operators.canopies import (
     with_canopies,
     with_canopy_ids,
 )
-from understory.operators.centers import Centers
-from understory.operators.kmeans import Run, Scored, Totals, fit, iterate, measure, score
+from understory.operators.centers import Centers, Model, load_if_small, model_width, required
+from understory.operators.kmeans import (
+    AnyScored,
+    Run,
+    Scored,
+    fit,
+    iterate,
+    measure,
+    new_run,
+    score,
+    score_model,
+    score_models,
+)
 from understory.operators.leaders import leader_waves, select_leaders
 from understory.operators.sampling import draw_starts, sample_rows
 from understory.operators.sizing import spread
@@ -73,66 +84,82 @@ def restarts(
     return {seed: Restart(starts[seed].ids, result) for seed, result in zip(starts, results)}
 
 
-def compare_rules(points: DataFrame, start: Centers, radii: Radii) -> DataFrame:
+def compare_rules(points: DataFrame, start: Model, radii: Radii, width: int) -> DataFrame:
     """Train from one start by each assignment ``rule``, and report how each iteration went."""
+    start = required(load_if_small(start, width))
     rules = [FirstShared(), NearestShared(radii.t1), Nearest()]
-    leaders = select_leaders(points, radii.t2, start.width).withColumn("leader", F.col("center"))
-    canopied = with_canopies(spread(points), leaders, radii, start.width).selectExpr(
+    leaders = select_leaders(points, radii.t2, width).withColumn("leader", F.col("center"))
+    canopied = with_canopies(spread(points), leaders, radii, width).selectExpr(
         "features", "canopies.canopy_id AS canopy_ids", "canopies.leader AS leaders"
     )
-    runs = {rule.name: Run(start.required(), rule=rule) for rule in rules}
-    fit(canopied, list(runs.values()))
-    rows = [
-        (name, number, step.cost.sum(), step.shift, (step.n == 0).sum())
-        for name, run in runs.items()
-        for number, step in enumerate(run.steps, 1)
-    ]
-    schema = "rule string, iteration int, cost double, shift double, n_empty int"
-    return small_frame(points.sparkSession, rows, schema)
+    runs = [new_run(start, width, rule=rule) for rule in rules]
+    fit(canopied, runs)
+    spark = points.sparkSession
+    histories = (run.history(spark).withColumn("rule", F.lit(run.rule.name)) for run in runs)
+    steps = reduce(DataFrame.unionByName, histories).where("iteration > 0")
+    return steps.groupBy("rule", "iteration").agg(
+        F.sum("cost").alias("cost"),
+        F.max("shift").alias("shift"),
+        F.count_if(F.col("n") == 0).cast("int").alias("n_empty"),
+    )
 
 
 def cross_validate(
-    points: DataFrame, models: Mapping[str, Centers], folds: int, max_iterations: int
+    points: DataFrame, models: Mapping[str, Model], folds: int, max_iterations: int, width: int
 ) -> DataFrame:
     """Refit each model without each fold (``id`` modulo ``folds``), and report its mean costs."""
     fold_of = F.pmod("id", F.lit(folds))
     masks = {f"test_{fold}": fold_of == fold for fold in range(folds)}
     masks |= {f"train_{fold}": fold_of != fold for fold in range(folds)}
+    starts = {name: load_if_small(model, width) for name, model in models.items()}
     runs = {
-        (name, fold): Run(start, max_iterations, only=f"train_{fold}")
-        for name, start in models.items()
+        (name, fold): new_run(start, width, max_iterations=max_iterations, only=f"train_{fold}")
+        for name, start in starts.items()
         for fold in range(folds)
-        if len(start)
+        if isinstance(start, DataFrame) or len(start)
     }
     with cached(spread(points.select("id", "features"))) as ready:
         masked = ready.withColumns(masks)
         iterate(masked, list(runs.values()))
         checks = [
-            Run(run.centers, only=f"{part}_{fold}")
+            (run.centers, f"{part}_{fold}")
             for (_, fold), run in runs.items()
             for part in ("train", "test")
         ]
-        totals = measure(masked, checks)
-
-    def mean_cost(part: Totals) -> float | None:
-        return float(part.squared_cost.sum() / part.n.sum()) if part.n.any() else None
-
+        costs = _mean_costs(masked, checks, width)
     rows = [
-        (name, fold, int(test.n.sum()), mean_cost(train), mean_cost(test))
-        for (name, fold), train, test in zip(runs, totals[::2], totals[1::2])
+        (*run, n_test, train_cost, test_cost)
+        for run, (_, train_cost), (n_test, test_cost) in zip(runs, costs[::2], costs[1::2])
     ]
     schema = "model_name string, fold int, n_test long, train_cost double, test_cost double"
     return small_frame(points.sparkSession, rows, schema)
 
 
+def _mean_costs(
+    points: DataFrame, checks: Sequence[tuple[Model, str]], width: int
+) -> list[tuple[int, float | None]]:
+    """For each model and boolean column: the points selected, and their mean squared distance."""
+    loaded = [Run(model, only=only) for model, only in checks if isinstance(model, Centers)]
+    shared_pass, costs = iter(measure(points, loaded)), []
+    for model, only in checks:
+        if isinstance(model, Centers):
+            totals = next(shared_pass)
+            n, cost = int(totals.n.sum()), float(totals.squared_cost.sum())
+        else:
+            chosen = points.where(only).select("id", "features")
+            n, cost = chosen.count(), score_model(chosen, model, width).cost
+        costs.append((n, cost / n if n else None))
+    return costs
+
+
 def fit_on_sample(
     points: DataFrame,
-    start: Centers,
+    start: Model,
     fraction: float,
     min_rows: int,
     max_iterations: int = 100,
     seed: int = DEFAULT_SEED,
-) -> Scored:
+) -> AnyScored:
     """Fit on a uniform sample and score on all points.
 
     Should the sample have misled, by missing rare far points for instance, the whole table
@@ -140,14 +167,15 @@ def fit_on_sample(
     the table do not settle it, a :class:`TargetMissed` warning says how far it got.
     """
     enough = (min_rows + 6 * math.sqrt(min_rows)) / max(points.count(), 1)
-    run = Run(start, max_iterations, min_gain=SAMPLE_GAIN)
+    width = model_width(start)
+    run = new_run(start, width, max_iterations=max_iterations, min_gain=SAMPLE_GAIN)
     fit(sample_rows(points, max(fraction, enough), seed), [run])
-    before, result = score(points, [start, run.centers])
+    before, result = score_models(points, [run.start, run.centers], width)
     result = min(result, before, key=lambda scored: scored.cost)
     for _ in range(max_iterations):
         if result.gain <= TABLE_GAIN:
             break
-        (result,) = score(points, [result.updated()])
+        result = score_model(points, result.updated(), width)
     if result.gain > TABLE_GAIN:
         missed = f"after {max_iterations} iterations, another would still save {result.gain:.1%}"
         warnings.warn(missed, TargetMissed, stacklevel=2)

@@ -6,14 +6,14 @@ import hashlib
 import json
 from dataclasses import asdict
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from understory.functions.batches import small_frame, to_matrix
+from understory.functions.batches import small_frame
 from understory.operators.assignment import FirstShared
 from understory.operators.canopies import with_canopy_ids
-from understory.operators.centers import Centers
-from understory.operators.kmeans import Run, Step, advance
+from understory.operators.centers import Centers, Model, model_width, required
+from understory.operators.kmeans import AnyRun, advance, new_run
 from understory.operators.sizing import spread
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS, Radii
 from understory.sources.folders import published, read_table, write_table
@@ -37,7 +37,7 @@ class ResumableTraining:
         self,
         spark: SparkSession,
         folder: str,
-        start: Centers,
+        start: Model,
         radii: Radii,
         max_iterations: int = DEFAULT_ITERATIONS,
         epsilon: float = DEFAULT_EPSILON,
@@ -46,30 +46,29 @@ class ResumableTraining:
         self.folder = folder
         self.radii = radii
         self.history = IncrementalTable(spark, f"{folder}/iterations", HISTORY_COLUMNS)
-        self.run = Run(start.required(), max_iterations, epsilon, rule=FirstShared())
-        self._claim_folder()
-        self.run.steps = self._saved_steps()
+        self.width = model_width(start)
+        stopping = {"max_iterations": max_iterations, "epsilon": epsilon}
+        self.run = new_run(required(start), self.width, **stopping, rule=FirstShared())
+        self._claim_folder(asdict(radii) | stopping | {"start": _digest(self.run.start)})
+        self.run.resume(self.history.read())
 
-    def train(self, points: DataFrame, stop_after: int | None = None) -> Run:
+    def train(self, points: DataFrame, stop_after: int | None = None) -> AnyRun:
         """Do the iterations still missing, or those up to number ``stop_after``.
 
         ``points`` is read only if the canopies have not been saved yet.
         """
         run, path = self.run, f"{self.folder}/canopies"
         if not published(self.spark, path):
-            write_table(with_canopy_ids(points, self.radii, run.start.width), path)
+            write_table(with_canopy_ids(points, self.radii, self.width), path)
         with cached(spread(read_table(self.spark, path))) as ready:
             while not run.finished and (stop_after is None or len(run.steps) < stop_after):
                 advance(ready, [run])
-                table = run.steps[-1].to_table(len(run.steps))
-                self.history.commit(len(run.steps), self.spark.createDataFrame(table).coalesce(1))
+                latest = run.history(self.spark).where(F.col("iteration") == len(run.steps))
+                self.history.commit(len(run.steps), latest.hint("rebalance"))
         return run
 
-    def _claim_folder(self) -> None:
-        run, path = self.run, f"{self.folder}/settings"
-        start = hashlib.sha256(run.start.ids.tobytes() + run.start.vectors.tobytes()).hexdigest()
-        stopping = {"max_iterations": run.max_iterations, "epsilon": run.epsilon}
-        settings = asdict(self.radii) | stopping | {"start": start}
+    def _claim_folder(self, settings: dict[str, object]) -> None:
+        path = f"{self.folder}/settings"
         if not published(self.spark, path):
             write_table(small_frame(self.spark, [(json.dumps(settings),)], "json string"), path)
             return
@@ -77,11 +76,9 @@ class ResumableTraining:
         if saved != settings:
             raise ValueError(f"{self.folder} holds a run with other settings: {saved}")
 
-    def _saved_steps(self) -> list[Step]:
-        saved = self.history.read().toArrow().sort_by("cluster_id")
-        start, steps = self.run.start, []
-        for iteration in sorted(saved["iteration"].unique().to_pylist()):
-            rows = saved.filter(pc.equal(saved["iteration"], iteration))
-            centers = start.moved_to(to_matrix(rows["center"], start.width))
-            steps.append(Step(centers, *(rows[name].to_numpy() for name in ("n", "cost", "moved"))))
-        return steps
+
+def _digest(model: Model) -> str:
+    """A digest of a model's content, whatever the order of its rows."""
+    if isinstance(model, Centers):
+        return hashlib.sha256(model.ids.tobytes() + model.vectors.tobytes()).hexdigest()
+    return model.agg(F.hex(F.bit_xor(F.xxhash64("cluster_id", "center")))).first()[0]

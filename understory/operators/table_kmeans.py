@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,49 @@ log = logging.getLogger(__name__)
 TableAssigner = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
+@dataclass(frozen=True)
+class TableScored:
+    """A table of centers, and what one pass over the points found for it.
+
+    ``clusters`` is stored. It has each cluster's next ``center``, how far it ``moved`` to get
+    there, its table rows ``n_rows``, their weight ``n``, and their ``cost`` and ``squared_cost``.
+    The totals are the squared ``cost``, its share that moving would ``gain``, and the ``shift``.
+    """
+
+    centers: DataFrame
+    clusters: DataFrame
+    cost: float
+    gain: float
+    shift: float
+
+    @classmethod
+    def of(
+        cls, assigned: DataFrame, centers: DataFrame, width: int, weight: str | None = None
+    ) -> TableScored:
+        """Total points that have the ``cluster_id`` of, and ``distance`` to, one of ``centers``."""
+        weight = weight or "1L"
+        sums = assigned.groupBy("cluster_id").agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"sum({weight}) AS n"),
+            F.expr(f"sum({weight} * distance) AS cost"),
+            F.expr(f"sum({weight} * distance * distance) AS squared_cost"),
+            array_of(f"sum({weight} * features[{dim}])" for dim in range(width)).alias("total"),
+        )
+        updated = update_centers(centers.select("cluster_id", "center"), sums, width)
+        clusters = checkpoint(updated.drop("total").fillna(0, ["n_rows", "cost", "squared_cost"]))
+        totals = clusters.selectExpr("sum(squared_cost)", "sum(n * moved * moved)", "sum(moved)")
+        cost, saved, shift = (total or 0.0 for total in totals.first())
+        return cls(centers, clusters, cost, saved / cost if cost else 0.0, shift)
+
+    def updated(self) -> DataFrame:
+        return self.clusters.select("cluster_id", "center")
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The centers as they were scored, each with its ``n`` and ``squared_cost``."""
+        figures = self.clusters.select("cluster_id", "n", "squared_cost")
+        return self.centers.select("cluster_id", "center").join(figures, "cluster_id")
+
+
 @dataclass(eq=False)
 class TableRun:
     """One k-means run and its progress, like :class:`understory.operators.kmeans.Run`."""
@@ -34,32 +78,45 @@ class TableRun:
     width: int
     max_iterations: int = DEFAULT_ITERATIONS
     epsilon: float = DEFAULT_EPSILON
+    min_gain: float = 0.0
     rule: Nearest = field(default_factory=Nearest)
     weight: str | None = None
+    only: str | None = None
     steps: list[DataFrame] = field(default_factory=list)
+    last_scored: TableScored | None = field(default=None, init=False)
+    last_shift: float = field(default=inf, init=False)
 
     @property
     def centers(self) -> DataFrame:
         return (self.steps[-1] if self.steps else self.start).select("cluster_id", "center")
 
+    @property
+    def finished(self) -> bool:
+        settled = self.last_scored is not None and self.last_scored.gain < self.min_gain
+        return settled or self.last_shift < self.epsilon or len(self.steps) >= self.max_iterations
+
     def iterate(self, points: DataFrame, assign: TableAssigner | None = None) -> None:
         """Take the run to its end, assigning by its rule unless ``assign`` is given."""
-        assign, weight = assign or self.rule.by_table, self.weight or "1L"
-        coordinates = (f"sum({weight} * features[{dim}])" for dim in range(self.width))
-        totals = (
-            F.expr(f"sum({weight}) AS n"),
-            F.expr(f"sum({weight} * distance) AS cost"),
-            array_of(coordinates).alias("total"),
-        )
-        while len(self.steps) < self.max_iterations:
-            sums = assign(points, self.centers, self.width).groupBy("cluster_id").agg(*totals)
-            updated = update_centers(self.centers, sums, self.width).fillna({"cost": 0.0})
-            step = checkpoint(updated.select("cluster_id", "center", "n", "cost", "moved"))
-            shift = step.agg(F.sum("moved")).first()[0] or 0.0
-            self.steps.append(step.withColumn("shift", F.lit(shift)))
-            log.info("iteration %d: shift %g", len(self.steps), shift)
-            if shift < self.epsilon:
-                break
+        while not self.finished:
+            self.advance(points, assign)
+
+    def advance(self, points: DataFrame, assign: TableAssigner | None = None) -> None:
+        """Do one iteration."""
+        chosen = points.where(self.only) if self.only else points
+        assigned = (assign or self.rule.by_table)(chosen, self.centers, self.width)
+        scored = TableScored.of(assigned, self.centers, self.width, self.weight)
+        step = scored.clusters.select("cluster_id", "center", "n", "cost", "moved")
+        self.steps.append(step.withColumn("shift", F.lit(scored.shift)))
+        self.last_scored, self.last_shift = scored, scored.shift
+        log.info("iteration %d: shift %g", len(self.steps), scored.shift)
+
+    def resume(self, history: DataFrame) -> None:
+        """Take over the iterations, from 1, of an earlier :meth:`history`."""
+        done, shift = history.agg(F.max("iteration"), F.max_by("shift", "iteration")).first()
+        if done:
+            numbers = range(1, done + 1)
+            self.steps = [history.where(F.col("iteration") == n).drop("iteration") for n in numbers]
+            self.last_shift = shift
 
     def history(self, spark: SparkSession) -> DataFrame:
         """One row per iteration and cluster. Iteration 0 holds the start, without figures."""
@@ -68,5 +125,5 @@ class TableRun:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
 
     def outcome(self, spark: SparkSession) -> DataFrame:
-        """``cluster_id``, ``center`` and the last assigned ``n``, after at least one iteration."""
-        return self.steps[-1].select("cluster_id", "center", "n")
+        """``cluster_id``, ``center``, and the ``n`` and ``n_rows`` of the iteration just done."""
+        return self.last_scored.clusters.select("cluster_id", "center", "n", "n_rows")

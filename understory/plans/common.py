@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.functions.vectors import coordinates
-from understory.operators.centers import Centers
 from understory.operators.kmeans import AnyRun
 from understory.settings import Radii
 
@@ -14,12 +13,12 @@ from understory.settings import Radii
 ACCOUNT_RADII = Radii(30.0, 20.0)
 
 
-def center_rows(spark: SparkSession, centers: Centers, **columns: object) -> DataFrame:
+def center_rows(centers: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per cluster and dimension: ``cluster_id``, ``dim``, ``value``, then ``columns``."""
-    return centers.to_frame(spark, **columns).select("cluster_id", coordinates("center"), *columns)
+    return centers.select("cluster_id", coordinates("center"), *columns)
 
 
 def final_rows(spark: SparkSession, run: AnyRun) -> DataFrame:
     """:func:`center_rows` of a finished run, with its last cluster sizes and its iterations."""
     iterations = F.lit(len(run.steps)).alias("iterations")
-    return run.outcome(spark).select("cluster_id", coordinates("center"), "n", iterations)
+    return center_rows(run.outcome(spark), "n", iterations)

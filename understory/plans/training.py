@@ -153,7 +153,7 @@ def train_resume_after_stop(
 ) -> DataFrame:
     """Train in two sittings with saved progress, and return the history of an unbroken run."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    start = tables.centers("start")
+    start = tables.start("start")
     ResumableTraining(spark, folder, start, ACCOUNT_RADII).train(tables.points(), stop_after=2)
     resumed = ResumableTraining(spark, folder, start, ACCOUNT_RADII)
     resumed.train(tables.points())

@@ -62,11 +62,12 @@ def kmeans_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare models ``live`` and ``trial`` as starts, by five-fold cross-validation."""
     tables = Tables(spark, data_dir)
-    models = {name: tables.centers(name) for name in ("live", "trial")}
-    return model_selection.cross_validate(tables.points(), models, 5, QUICK_ITERATIONS)
+    models = {name: tables.model(name) for name in ("live", "trial")}
+    return model_selection.cross_validate(tables.points(), models, 5, QUICK_ITERATIONS, POINT_WIDTH)
 
 
 def compare_assignment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from model ``start`` with either canopy rule and with none, to see what each costs."""
     tables = Tables(spark, data_dir)
-    return model_selection.compare_rules(tables.points(), tables.centers("start"), ACCOUNT_RADII)
+    points, start = tables.points(), tables.model("start")
+    return model_selection.compare_rules(points, start, ACCOUNT_RADII, POINT_WIDTH)

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understory.functions.batches import to_vectors
-from understory.functions.vectors import coordinates, distance, divided_by
+from understory.functions.vectors import distance, divided_by, multiplied_by
 from understory.operators.assignment import MostSimilar, NearestShared
 from understory.operators.canopies import with_leader_vectors
 from understory.operators.centroids import group_centroids
@@ -55,24 +54,25 @@ def bucketed_weighted_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the accounts to weighted cells ten hours wide, and refit model ``trial`` on those."""
     tables = Tables(spark, data_dir)
     points = tables.points().where(F.array_min("features") >= 0)
-    run = Run(tables.centers("trial"), weight="weight")
+    run = new_run(tables.model("trial"), POINT_WIDTH, weight="weight")
     fit(weighted_cells(points, 10.0, POINT_WIDTH), [run])
-    return center_rows(spark, run.centers, n_cells=run.last_totals.rows, n=run.last_totals.n)
+    return center_rows(run.outcome(spark), F.col("n_rows").alias("n_cells"), "n")
 
 
 def standardized_kmeans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit model ``trial`` with every feature on one scale, and report it in original units."""
     tables = Tables(spark, data_dir)
-    points, start = tables.points(), tables.centers("trial")
+    points, start = tables.points(), tables.model("trial")
     deviations = standard_deviations(points, POINT_WIDTH)
     scale = np.where(deviations > 0, deviations, 1.0)
-    run = Run(start.moved_to(start.vectors / scale))
+    run = new_run(start.withColumn("center", divided_by("center", scale)), POINT_WIDTH)
     fit(spread(points).select(divided_by("features", scale).alias("features")), [run])
 
-    saved = {"deviations": to_vectors(np.tile(deviations, (len(start), 1))), "n": run.steps[-1].n}
-    centers = start.moved_to(run.centers.vectors * scale)
-    save_centers(spark, centers, f"{output_folder(spark, output)}/model", **saved)
-    rows = centers.to_frame(spark, **saved).select("*", coordinates("center"))
+    center = multiplied_by("center", scale).alias("center")
+    listed = F.lit(deviations.tolist()).alias("deviations")
+    model = run.outcome(spark).select("cluster_id", center, listed, "n")
+    saved = stored(model.orderBy("cluster_id"), f"{output_folder(spark, output)}/model")
+    rows = center_rows(saved, "deviations", "n")
     return rows.selectExpr("cluster_id", "dim", "value", "deviations[dim] AS sd_value", "n")
 
 
@@ -102,5 +102,5 @@ def kmeans_per_store(spark: SparkSession, data_dir: str, output: str | None = No
 def sampled_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit model ``trial`` on a tenth of the accounts for speed, and score it on all of them."""
     tables = Tables(spark, data_dir)
-    result = fit_on_sample(tables.points(), tables.centers("trial"), fraction=0.1, min_rows=5_000)
-    return center_rows(spark, result.centers, n=result.totals.n, cost=result.totals.squared_cost)
+    result = fit_on_sample(tables.points(), tables.start("trial"), fraction=0.1, min_rows=5_000)
+    return center_rows(result.to_frame(spark), "n", F.col("squared_cost").alias("cost"))

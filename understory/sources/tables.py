@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understory.functions.vectors import is_vector
-from understory.operators.centers import Centers
+from understory.operators.centers import Centers, Model, load_if_small
 
 POINT_WIDTH = 8
 PLACE_WIDTH = 2
@@ -82,6 +82,10 @@ class Tables:
         own = (F.col("model_name") == name) & is_vector("center", width)
         return self.raw("centers").where(own).drop("model_name")
 
+    def start(self, name: str, width: int = POINT_WIDTH) -> Model:
+        """The usable centers of a stored model: loaded, unless they are too many to broadcast."""
+        return load_if_small(self.model(name, width), width)
+
     def centers(self, name: str, width: int = POINT_WIDTH) -> Centers:
         """The usable centers of a stored model, loaded."""
         return Centers.load(self.model(name, width), width)
