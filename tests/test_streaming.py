@@ -102,12 +102,13 @@ def test_a_batch_in_time_order_reads_no_old_verdicts(spark, tmp_path, monkeypatc
     assert tuples(job.result().select("reading_id", "from_id", "to_id")) == [(1, 1, 0), (2, 0, 1)]
 
 
+@pytest.mark.parametrize("as_table", [False, True])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
-def test_days_may_be_split_and_out_of_order(spark, tmp_path, order):
+def test_days_may_be_split_and_out_of_order(spark, tmp_path, order, as_table):
     values = np.random.default_rng(14).uniform(0, 10, 18)
     readings = [reading(name, value, 6 * name) for name, value in enumerate(values)]
     for batch_id, part in enumerate(order):
-        job = DailyKMeans(spark, str(tmp_path), CENTERS)
+        job = DailyKMeans(spark, str(tmp_path), CENTERS.to_frame(spark) if as_table else CENTERS)
         job.process(feed(spark, readings[slice(*(0, 5, 7, 18)[part : part + 2])]), batch_id)
     expected = brute.fading_kmeans(np.split(values[:, None], [4, 8, 12, 16]), CENTERS.vectors)
     for found, wanted in zip(zip(*tuples(job.result())), ([0, 1], *expected)):

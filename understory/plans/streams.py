@@ -84,7 +84,7 @@ def stream_canopy_centers(
 def stream_kmeans_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Let model ``live`` follow the stream, day by day, halving the weight of the past each day."""
     tables = Tables(spark, data_dir)
-    job = DailyKMeans(spark, output_folder(spark, output), tables.centers("live"))
+    job = DailyKMeans(spark, output_folder(spark, output), tables.start("live"))
     model = replay_readings(tables.raw("point_feed"), job)
     return model.select("cluster_id", coordinates("center"), "weight", "n")
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +14,15 @@ from pyspark.sql import functions as F
 
 from understory.functions.batches import to_matrix, to_vectors
 from understory.functions.dates import utc_day
-from understory.functions.vectors import is_vector
-from understory.operators.centers import Centers
-from understory.operators.kmeans import Run, Totals, measure
+from understory.functions.vectors import array_of, is_vector, per_dimension
+from understory.operators.centers import Centers, Model, model_width
+from understory.operators.centroids import cluster_sums
+from understory.operators.kmeans import Run, measure
+from understory.operators.nearest import with_nearest_center
 from understory.operators.sizing import spread
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.job import Batch, Ledger, StreamJob
-from understory.workspace import cached
+from understory.workspace import cached, checkpoint
 
 MODEL_COLUMNS = (
     "cluster_id long, center array<double>, day date, weight double, n long, day_n long, "
@@ -42,12 +46,21 @@ class DayModel:
         none = np.zeros(len(start), np.int64)
         return cls(date.min, start, none * 0.0, none, none, start.vectors * 0.0)
 
-    @classmethod
-    def from_table(cls, rows: pa.Table, start: Centers) -> DayModel:
-        rows = rows.sort_by("cluster_id")
+    @staticmethod
+    def rows_of(spark: SparkSession, models: Sequence[DayModel]) -> DataFrame:
+        """The models as they are stored."""
+        table = pa.concat_tables(model.to_table() for model in models)
+        return spark.createDataFrame(table).coalesce(1)
+
+    def or_latest(self, stored: DataFrame) -> DayModel:
+        """The last of the ``stored`` models, or this one if there is none."""
+        start = self.centers
+        rows = stored.orderBy(F.desc("day")).limit(len(start)).toArrow().sort_by("cluster_id")
+        if not rows.num_rows:
+            return self
         centers, total = (to_matrix(rows[name], start.width) for name in ("center", "day_total"))
         counts = (rows[name].to_numpy() for name in ("weight", "n", "day_n"))
-        return cls(rows["day"][0].as_py(), start.moved_to(centers), *counts, total)
+        return DayModel(rows["day"][0].as_py(), start.moved_to(centers), *counts, total)
 
     def to_table(self) -> pa.Table:
         return self.centers.to_table(
@@ -58,8 +71,9 @@ class DayModel:
             day_total=to_vectors(self.day_total),
         )
 
-    def after(self, day: date, totals: Totals, begun: DayModel, decay: float) -> DayModel:
+    def after(self, day: date, readings: DataFrame, begun: DayModel, decay: float) -> DayModel:
         """The model after the next ``day``, counting what ``begun`` already holds of that day."""
+        (totals,) = measure(readings, [Run(self.centers)])
         n, total = totals.n, totals.sums
         if begun.day == day:
             n, total = n + begun.day_n, total + begun.day_total
@@ -69,6 +83,51 @@ class DayModel:
         return DayModel(day, centers, kept + n, self.n + n, n, total)
 
 
+@dataclass(frozen=True)
+class DayTable:
+    """A :class:`DayModel` that stays a table, for more centers than may be broadcast."""
+
+    day: date
+    clusters: DataFrame
+    width: int
+
+    @classmethod
+    def initial(cls, start: DataFrame) -> DayTable:
+        unweighted = start.selectExpr("cluster_id", "center", "0D AS weight", "0L AS n")
+        return cls(date.min, unweighted, model_width(start))
+
+    @staticmethod
+    def rows_of(spark: SparkSession, models: Sequence[DayTable]) -> DataFrame:
+        return reduce(DataFrame.unionByName, (model.clusters for model in models))
+
+    def or_latest(self, stored: DataFrame) -> DayTable:
+        day = stored.agg(F.max("day")).first()[0]
+        return DayTable(day, stored.where(F.col("day") == day), self.width) if day else self
+
+    def after(self, day: date, readings: DataFrame, begun: DayTable, decay: float) -> DayTable:
+        width, before = self.width, self.clusters.select("cluster_id", "center", "weight", "n")
+        sums = cluster_sums(with_nearest_center(readings.select("features"), before, width), width)
+        if begun.day == day:
+            earlier = begun.clusters.selectExpr("cluster_id", "day_total AS total", "day_n AS n")
+            sums = sums.unionByName(earlier)
+        of_day = sums.groupBy("cluster_id").agg(
+            F.sum("n").alias("day_n"), per_dimension("sum", "total", width).alias("day_total")
+        )
+        faded = before.withColumn("weight", F.col("weight") * decay)
+        joined = faded.join(of_day, "cluster_id", "left").fillna({"day_n": 0})
+        blended = array_of(
+            f"(weight * center[{dim}] + day_total[{dim}]) / (weight + day_n)"
+            for dim in range(width)
+        )
+        updated = {
+            "day": F.lit(day),
+            "center": F.when(F.col("day_n") > 0, blended).otherwise(F.col("center")),
+            "weight": F.expr("weight + day_n"),
+            "n": F.expr("n + day_n"),
+        }
+        return DayTable(day, checkpoint(joined.withColumns(updated)), width)
+
+
 class DailyKMeans(StreamJob):
     """Stores the model after each UTC day of ``received_at``.
 
@@ -76,25 +135,27 @@ class DailyKMeans(StreamJob):
     batches. Should a new reading belong to a day already past, the days from there are redone.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, start: Centers, decay: float = 0.5
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, start: Model, decay: float = 0.5) -> None:
         super().__init__(spark, folder)
-        self.initial = DayModel.initial(start)
+        loaded = isinstance(start, Centers)
+        self.initial = DayModel.initial(start) if loaded else DayTable.initial(start)
+        self.has_centers = len(start) > 0 if loaded else not start.isEmpty()
+        self.width = model_width(start)
         self.decay = decay
         self.readings = Ledger(spark, f"{folder}/readings", "day date, features array<double>")
         columns = f"{MODEL_COLUMNS}, batch_id long"
         self.models = IncrementalTable(spark, f"{folder}/models", columns, _latest_of_each_day)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(is_vector("features", self.initial.centers.width))
+        usable = batch.where(is_vector("features", self.width))
         dated = usable.withColumn("day", utc_day("received_at"))
         readings = self.readings.admit(dated, Batch(batch, batch_id))
         days = _days(readings)
-        if not days or not len(self.initial.centers):
+        if not days or not self.has_centers:
             return
         stored = self.models.read(before=batch_id)
-        model, begun = self._last(stored.where(F.col("day") < days[0])), self._last(stored)
+        model = self.initial.or_latest(stored.where(F.col("day") < days[0]))
+        begun = self.initial.or_latest(stored)
         if begun.day > days[0]:
             readings, begun = self.readings.read().where(F.col("day") >= days[0]), self.initial
             days = _days(readings)
@@ -104,19 +165,14 @@ class DailyKMeans(StreamJob):
         with cached(by_day) as ready:
             updates = []
             for day in days:
-                (totals,) = measure(ready.where(F.col("day") == day), [Run(model.centers)])
-                updates.append(model := model.after(day, totals, begun, self.decay))
-        table = self.spark.createDataFrame(pa.concat_tables(each.to_table() for each in updates))
-        self.models.commit(batch_id, table.withColumn("batch_id", F.lit(batch_id)).coalesce(1))
+                model = model.after(day, ready.where(F.col("day") == day), begun, self.decay)
+                updates.append(model)
+        table = model.rows_of(self.spark, updates)
+        self.models.commit(batch_id, table.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        model = self._last(self.models.read())
-        return model.centers.to_frame(self.spark, weight=model.weight, n=model.n)
-
-    def _last(self, stored: DataFrame) -> DayModel:
-        start = self.initial.centers
-        rows = stored.orderBy(F.desc("day")).limit(len(start)).toArrow()
-        return DayModel.from_table(rows, start) if rows.num_rows else self.initial
+        model = self.initial.or_latest(self.models.read())
+        return model.rows_of(self.spark, [model]).select("cluster_id", "center", "weight", "n")
 
 
 def _days(readings: DataFrame) -> list[date]:
