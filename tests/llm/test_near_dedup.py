@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
 from understory.llm import mixed_buckets, near_dedup
-from understory.llm.alignment import within_edits
+from understory.llm.alignment import unmatched_in_order, within_edits
 from understory.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
 
@@ -56,6 +56,19 @@ def test_banded_alignment_agrees_with_the_full_table(left, right, limit):
     assert within_edits(left, right, limit) == (edit_distance(left, right) <= limit)
 
 
+def test_unmatched_words_in_order_follow_the_full_table():
+    chance = np.random.default_rng(0)
+    middles = [chance.integers(0, 2 + size % 9, size) for size in (0, 1, 63, 64, 65, 130, 200, 201)]
+    texts = [np.array([7, 8, *middle, 9], np.uint16) for middle in [*middles, [1] * 200]]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    for a, b, bound in zip(left, right, unmatched_in_order(texts, left, right)):
+        row = np.zeros(len(texts[b]) + 1, int)
+        for symbol in texts[a]:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (texts[b] == symbol)))
+        assert bound == max(len(texts[a]), len(texts[b])) - row[-1]
+        assert bound <= edit_distance(texts[a], texts[b])
+
+
 def test_sketches_notice_order_and_repeats():
     parts = [prose(seed, 150) for seed in range(8)]
     assert agreement(" ".join(parts), edited(" ".join(parts), 10, 1)) > 35
@@ -99,6 +112,21 @@ def test_no_candidate_link_is_lost_and_none_is_invented(spark, monkeypatch, pivo
     assert all(allowed[doc_id] == allowed[row["class_id"]] for doc_id, row in found.items())
 
 
+@pytest.mark.parametrize("crowded", [2, mixed_buckets.CROWDED_TEXTS])
+def test_links_beside_a_bare_template_are_found(spark, monkeypatch, crowded):
+    monkeypatch.setattr(mixed_buckets, "CROWDED_TEXTS", crowded)
+    no_pairs = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *given: no_pairs)
+    # Each tail is too long for a link to the bare template. The changes are made up for the test.
+    template, tails = prose(100, 74), [prose(200 + seed, 24) for seed in range(12)]
+    texts = [template, *(f"{template} {tail}" for tail in tails)]
+    for number, tail in enumerate(tails):
+        changed = (word if at % 4 else f"other{number}" for at, word in enumerate(tail.split()))
+        texts.append(f"{template} {' '.join(changed)}")
+    found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
+    assert [found[key]["class_id"] for key in range(25)] == [0, *range(1, 13), *range(1, 13)]
+
+
 def test_near_copies_and_a_common_template_need_few_alignments(spark, monkeypatch):
     aligned, align = [], near_dedup._aligned
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 UNREACHED = -(1 << 40)
 # At most about this many symbols are compared at once while following diagonals.
 SLIDE_CELLS = 1 << 20
+# Pairs are matched together until they have about this many symbols, or this many left sides.
+MATCH_CELLS, MATCH_TEXTS = 1 << 21, 128
 
 
 def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
@@ -34,6 +38,64 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
+def unmatched_in_order(
+    texts: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """For pairs of positions in ``texts``, of 16-bit symbols, a lower bound on the edit distance.
+
+    It counts the longer text's symbols outside a longest common subsequence.
+    """
+    lengths = np.array(list(map(len, texts)))
+    bounds = np.maximum(lengths[left], lengths[right])
+    alike = left // MATCH_TEXTS * 64 + np.frexp(bounds)[1]
+    for group in np.unique(alike):
+        pairs = np.flatnonzero(alike == group)
+        step = MATCH_CELLS // (bounds[pairs].max() + 1) + 1
+        for some in np.split(pairs, range(step, len(pairs), step)):
+            used, ends = np.unique([left[some], right[some]], return_inverse=True)
+            shared, middles = _trimmed([texts[at] for at in used])
+            bounds[some] -= shared + _common_subsequences(middles, *ends)
+    return bounds
+
+
+def _trimmed(texts: list[np.ndarray]) -> tuple[int, list[np.ndarray]]:
+    """How many symbols all texts begin and end with, and the texts without them."""
+    shared = 0
+    for _ in range(2):
+        shortest = min(map(len, texts))
+        heads = np.array([text[:shortest] for text in texts])
+        count = np.append((heads == heads[0]).all(axis=0), False).argmin()
+        shared, texts = shared + count, [text[count:][::-1] for text in texts]
+    return shared, texts
+
+
+def _common_subsequences(
+    texts: list[np.ndarray], left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The length of each pair's longest, by bit vectors of 64 symbols (Crochemore et al., 2001)."""
+    filler = 1 << 16
+    symbols = np.full((max(map(len, texts)), len(texts)), filler, np.int32)
+    for at, text in enumerate(texts):
+        symbols[: len(text), at] = text
+    lefts, owner = np.unique(left, return_inverse=True)
+    carries, lengths = np.zeros((len(symbols), len(left)), bool), np.zeros(len(left), np.int64)
+    for first in range(0, len(symbols), 64):
+        block = symbols[first : first + 64, lefts]
+        known, codes = np.unique(block[block != filler]), np.zeros(filler + 1, np.int64)
+        codes[known] = np.arange(1, len(known) + 1) * len(lefts)
+        masks = np.zeros((len(known) + 1) * len(lefts), np.uint64)
+        places, owners = np.nonzero(block != filler)
+        np.bitwise_or.at(masks, codes[block[places, owners]] + owners, 1 << places.astype("u8"))
+        unused = ~np.zeros(len(left), np.uint64)
+        for row, carry in zip(symbols, carries):
+            matches = unused & masks[codes[row][right] + owner]
+            total = unused + matches + carry
+            carry[:] = (total < unused) | (carry & (total == unused))
+            unused = total | (unused ^ matches)
+        lengths += np.bitwise_count(~unused)
+    return lengths
+
+
 def _unmatched(left: np.ndarray, right: np.ndarray) -> int:
     """A lower bound on the distance: the longer array's symbols without a partner in the other."""
     shorter, longer = map(np.sort, sorted((left, right), key=len))

@@ -1,9 +1,10 @@
 """The near-duplicate candidates that are left where a bucket holds several classes.
 
-Sketches are compared in bounded tiles. A tile's rows are texts outside the bucket's largest class
-and its columns are any, so a large group of copies costs time in proportion to its size. Two exact
-bounds on shared shingles keep distinct texts with a common template from costing more: one on each
-pair, from parity bitmaps, and one on each text, from the shingles that only its class has.
+Texts are compared in bounded tiles. A tile's rows are texts outside the bucket's largest class
+and its columns are any, so a large group of copies costs time in proportion to its size. Only bounds
+that hold for edit distance rule anything out: for a pair, the gap in length and the words without
+a partner, in any order and then in order; for a text, the shingles that only its class has.
+Distinct texts that are mostly one template pass the last, so all their pairs are compared.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from understory.llm.alignment import unmatched_in_order
 from understory.llm.arrays import list_array, sorted_groups
 from understory.llm.frames import settled
 from understory.llm.order_minhash import Nearness, unshared_kmers
@@ -25,31 +27,32 @@ from understory.operators.skew import lookup_join, salted_join
 MIN_TILE_TEXTS, MAX_TILE_TEXTS, TILES_PER_SIDE = 128, 1_024, 16
 # With more texts than this outside a bucket's largest class, counting shingles beats comparing.
 CROWDED_TEXTS = 2_048
+# Fewer pairs than this in a tile are cheaper to align than to match in order first.
+MATCHED_PAIRS = 8
 
 TILE = ["bucket", "tile_row", "tile_column"]
-TILE_COLUMNS = ["node", "label", "n_words", "sketch", "probed", "parities"]
+TILE_COLUMNS = ["node", "label", "n_words", "sketch", "parities", "symbols"]
 
 
 def pairs_across_classes(texts: DataFrame, words: DataFrame, nearness: Nearness) -> DataFrame:
     """All candidate pairs (``a``, ``b``) whose texts have different labels, each once.
 
     ``texts`` have ``node``, ``label``, ``n_words``, ``sketch`` and ``probes``, and ``words`` has
-    each node's ``words`` and ``parities``.
+    each node's ``words``, their ``parities`` and their 16-bit ``symbols``.
     """
-    probed = F.transform("sketch", lambda sample: F.array_contains("probes", sample))
-    described = texts.join(words.drop("words"), "node").withColumn("probed", probed)
-    texts = settled(described.select(*TILE_COLUMNS, "probes"))
-    buckets = _mixed_buckets(texts)
-    if not buckets.where(F.col("outside") > CROWDED_TEXTS).isEmpty():
-        involved = texts.join(_members(texts).join(buckets, "bucket"), "node", "left_semi")
-        texts = _sharing_enough(settled(involved), words, nearness)
-        buckets = _mixed_buckets(texts)
+    probing = settled(texts.select("node", "label", "probes"))
+    buckets = _mixed_buckets(probing)
+    crowded = buckets.where(F.col("outside") > CROWDED_TEXTS).select("bucket")
+    if not crowded.isEmpty():
+        probing = _thinned(probing, crowded, words, nearness)
+        buckets = _mixed_buckets(probing)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (_candidates(tile, nearness) for tile in sorted_groups(batches, TILE))
         return (pa.record_batch({"a": a, "b": b}) for a, b in pairs if len(a))
 
-    tiled = _tiled(salted_join(_members(texts), buckets, ["bucket"]))
+    members = lookup_join(_members(probing), buckets, ["bucket"])
+    tiled = _tiled(_described(members, texts, words))
     by_tile = tiled.repartition(shuffle_partitions(tiled.sparkSession), *TILE)
     return by_tile.sortWithinPartitions(*TILE).mapInArrow(compare, "a long, b long").distinct()
 
@@ -58,6 +61,16 @@ def _members(texts: DataFrame) -> DataFrame:
     return texts.withColumn("bucket", F.explode("probes")).drop("probes")
 
 
+def _described(members: DataFrame, texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The members with what a tile compares. A sketch keeps its mixed buckets; the rest are 0."""
+    places = F.collect_list(F.struct("bucket", "size", "largest", "outside")).alias("places")
+    listed = settled(members.groupBy("node").agg(places))
+    described = listed.join(texts, "node").join(words.drop("words"), "node")
+    sketch = F.expr("transform(sketch, each -> if(array_contains(mixed, each), each, 0))")
+    described = described.withColumn("mixed", F.col("places.bucket")).withColumn("sketch", sketch)
+    return described.select(*TILE_COLUMNS, F.inline("places"))
+
+
 def _mixed_buckets(texts: DataFrame) -> DataFrame:
     """Each one's ``size``, its ``largest`` class and how many texts are ``outside`` that."""
     shares = _members(texts).groupBy("bucket", "label").count()
@@ -69,8 +82,23 @@ def _mixed_buckets(texts: DataFrame) -> DataFrame:
     return settled(buckets.where("outside > 0"))
 
 
+def _thinned(
+    texts: DataFrame, crowded: DataFrame, words: DataFrame, nearness: Nearness
+) -> DataFrame:
+    """The texts, of which those that can have no link in a crowded bucket probe only the others."""
+    inside = lookup_join(_members(texts), crowded, ["bucket"])
+    involved = settled(inside.groupBy("node", "label").agg(F.collect_list("bucket").alias("left")))
+    leaving = involved.join(_sharing_enough(involved, words, nearness), "node", "left_anti")
+    probes = F.coalesce(F.array_except("probes", "left"), "probes").alias("probes")
+    return settled(texts.join(leaving.drop("label"), "node", "left")["node", "label", probes])
+
+
 def _sharing_enough(texts: DataFrame, words: DataFrame, nearness: Nearness) -> DataFrame:
-    """The texts that have enough shingles in common with all other classes taken together."""
+    """The nodes that have enough shingles in common with all other classes taken together.
+
+    An edit spoils at most as many shingles as one has words. A longer partner allows more edits,
+    but each further word takes an insertion, which spoils one shingle less.
+    """
 
     def shingles(packed: pa.Array) -> pa.Array:
         hashes = (np.frombuffer(each.as_buffer(), np.uint32) for each in packed)
@@ -78,12 +106,14 @@ def _sharing_enough(texts: DataFrame, words: DataFrame, nearness: Nearness) -> D
 
     listed = F.arrow_udf(shingles, "array<long>")("words").alias("shingles")
     stored = settled(texts.join(words.drop("parities"), "node").select("node", "label", listed))
-    entries = stored.selectExpr("node", "label", "size(shingles) AS n", "explode(shingles) AS hash")
+    entries = stored.selectExpr("node", "label", "explode(shingles) AS hash")
     spread = entries.groupBy("hash").agg(F.expr("min(label) < max(label) AS common"))
     common = lookup_join(entries, settled(spread.where("common")), ["hash"])
-    counts = common.groupBy("node", "n").count()
-    enough = counts.where(F.col("count") >= nearness.similarity * F.col("n") - 1e-6)
-    return settled(texts.join(enough, "node", "left_semi"))
+    sizes = stored.selectExpr("node", "size(shingles) AS n")
+    counts = sizes.join(common.groupBy("node").count(), "node", "left")
+    width, changed = nearness.sketcher.words, 1 - nearness.similarity
+    spoiled = changed * max(width, (width - 1) / nearness.similarity)
+    return counts.where(f"n - nvl(count, 0) <= {spoiled} * (n + {width - 1}) + 1e-6").select("node")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -100,27 +130,45 @@ def _tiled(members: DataFrame) -> DataFrame:
     tiled = members.withColumn("is_row", F.explode(sides))
     tiled = tiled.withColumn("tile_row", tiles("outside", F.col("is_row")))
     tiled = tiled.withColumn("tile_column", tiles("size", ~F.col("is_row")))
-    return tiled.select(*TILE, "is_row", *TILE_COLUMNS)
+    return tiled.select(*TILE, "is_row", "largest", *TILE_COLUMNS)
 
 
 def _candidates(tile: pa.RecordBatch, nearness: Nearness) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's candidate pairs for which its bucket is the first that both texts probe."""
-    nodes, labels, is_row = (np.asarray(tile[name]) for name in ("node", "label", "is_row"))
+    """The tile's possible links for which its bucket is the first that both texts probe."""
+    names = "node", "label", "is_row", "n_words", "largest"
+    nodes, labels, is_row, lengths, largest = (np.asarray(tile[name]) for name in names)
+    rows, columns = np.flatnonzero(is_row)[:, None], np.flatnonzero(~is_row)
+    allowed = nearness.edits_allowed(lengths)
+    least = lengths - allowed
+
+    once = (nodes[rows] > nodes[columns]) | (labels == largest)[columns]
+    close = (least[rows] <= lengths[columns]) & (least[columns] <= lengths[rows])
+    found = np.nonzero((labels[rows] != labels[columns]) & once & close)
+    rows, columns = _first_met(tile, rows[found[0], 0], columns[found[1]])
+
+    limits = np.maximum(allowed[rows], allowed[columns])
+    if len(rows):
+        unshared = unshared_kmers(tile["parities"].to_pylist(), rows, columns)
+        possible = unshared + abs(lengths[rows] - lengths[columns]) <= 2 * limits
+        rows, columns, limits = rows[possible], columns[possible], limits[possible]
+    if len(rows) >= MATCHED_PAIRS:
+        symbols = [np.frombuffer(each, np.uint16) for each in tile["symbols"].to_pylist()]
+        possible = unmatched_in_order(symbols, rows, columns) <= limits
+        rows, columns = rows[possible], columns[possible]
+    return np.maximum(nodes[rows], nodes[columns]), np.minimum(nodes[rows], nodes[columns])
+
+
+def _first_met(
+    tile: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that probe no common bucket in a sample before that of the tile."""
+    if not len(rows):
+        return rows, columns
     sketches = np.asarray(tile["sketch"].flatten()).reshape(len(tile), -1)
-    probed = np.asarray(tile["probed"].flatten()).reshape(len(tile), -1)
-    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-
-    agreement = np.count_nonzero(sketches[rows, None] == sketches[columns], axis=2)
-    apart = labels[rows, None] != labels[columns]
-    found = np.nonzero((agreement >= nearness.min_agreement) & apart)
-    rows, columns = rows[found[0]], columns[found[1]]
-    met = (sketches[rows] == sketches[columns]) & probed[rows] & probed[columns]
-    here = sketches[rows, met.argmax(axis=1)] == tile["bucket"][0].as_py()
-    rows, columns = rows[here], columns[here]
-
-    shingles = np.maximum(np.asarray(tile["n_words"]) - nearness.sketcher.words + 1, 1)
-    both = shingles[rows] + shingles[columns]
-    unshared = unshared_kmers(tile["parities"].to_pylist(), rows, columns)
-    possible = both - unshared >= nearness.similarity * (both + unshared) - 1e-6
-    ends = nodes[rows[possible]], nodes[columns[possible]]
-    return np.maximum(*ends), np.minimum(*ends)
+    here = (sketches[0] == tile["bucket"][0].as_py()).argmax()
+    earlier = np.where(sketches != 0, sketches, np.arange(len(tile))[:, None]).T[:here].copy()
+    while len(earlier) and len(rows):
+        some, earlier = np.split(earlier, [MAX_TILE_TEXTS // len(rows) + 1])
+        unmet = (some.take(rows, axis=1) != some.take(columns, axis=1)).all(axis=0)
+        rows, columns = rows[unmet], columns[unmet]
+    return rows, columns

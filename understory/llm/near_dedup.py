@@ -2,9 +2,8 @@
 
 Two texts are linked only if their word-level edit similarity, one minus the distance over the
 longer length, reaches the threshold. A class is a connected set of links. Such a pair is sure to
-end up in one class if the Jaccard similarity of its shingles reaches the threshold too and its
-sketches agree on ``min_agreement`` samples. That holds however crowded its buckets are, and yet the
-pairs of a bucket are never listed:
+end up in one class if its sketches agree on ``min_agreement`` samples. That holds however crowded
+its buckets are, and yet the pairs of a bucket are never listed:
 
 1. Texts with equal words count once.
 2. A text skips its ``min_agreement - 1`` most crowded buckets. The least crowded one that a
@@ -38,6 +37,7 @@ from understory.operators.sizing import shuffle_partitions
 from understory.operators.skew import salted_join
 
 SKETCHES = "id long, tag long, content binary, n_words int, sketch array<long>"
+WORDS = "node long, words binary, parities binary, symbols binary"
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -118,18 +118,21 @@ def _with_probes(texts: DataFrame, min_agreement: int) -> DataFrame:
 
 
 def _words(docs: DataFrame, suspects: DataFrame, sketcher: OrderMinHash) -> DataFrame:
-    """Each suspect's ``words``, as 32 bits each, and the ``parities`` of its shingles."""
+    """Each suspect's ``words``, as 32 bits each, their ``parities``, and 16-bit ``symbols``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             hashes = list(word_hashes(batch["text"]))
-            words = [each.astype(np.uint32).tobytes() for each in hashes]
-            parities = list(map(sketcher.parities, hashes))
-            yield pa.record_batch({"node": batch["node"], "words": words, "parities": parities})
+            columns = {
+                "node": batch["node"],
+                "words": [each.astype(np.uint32).tobytes() for each in hashes],
+                "parities": list(map(OrderMinHash(words=1).parities, hashes)),
+                "symbols": [each.astype(np.uint16).tobytes() for each in hashes],
+            }
+            yield pa.record_batch(columns)
 
     texts = keyed(docs).join(suspects.select(*KEY, "node").hint("shuffle_hash"), KEY)
-    described = texts.mapInArrow(describe, "node long, words binary, parities binary")
-    return described.dropDuplicates(["node"])
+    return texts.mapInArrow(describe, WORDS).dropDuplicates(["node"])
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:

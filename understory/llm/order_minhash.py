@@ -9,7 +9,6 @@ the same order, so agreement follows edit similarity, and not just shared conten
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,6 +112,6 @@ class Nearness:
         if not (0 < self.similarity <= 1 and 1 <= self.min_agreement <= self.sketcher.samples):
             raise ValueError(f"needs 0 < similarity <= 1 and 1 <= min_agreement <= samples: {self}")
 
-    def edits_allowed(self, longer: int) -> int:
+    def edits_allowed(self, longer: int | np.ndarray) -> np.integer | np.ndarray:
         """The greatest edit distance of a link whose longer text has this many words."""
-        return math.floor((1 - self.similarity) * longer + 1e-9)
+        return np.floor((1 - self.similarity) * longer + 1e-9).astype(np.int64)
