@@ -127,6 +127,18 @@ def test_links_beside_a_bare_template_are_found(spark, monkeypatch, crowded):
     assert [found[key]["class_id"] for key in range(25)] == [0, *range(1, 13), *range(1, 13)]
 
 
+def test_evenly_spread_edits_are_found_down_to_the_threshold(spark):
+    texts, expected = [], []
+    # The changed words are made up for the test.
+    for size, gap in itertools.product([5, 10, 20, 100, 1_000], [4, 5, 7, 10, 20]):
+        words = prose(len(texts), size).split()
+        changed = ["other" if at % gap == 2 else word for at, word in enumerate(words)]
+        expected += [len(texts), len(texts) + (5 * changed.count("other") > size)]
+        texts += [" ".join(words), " ".join(changed)]
+    found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
+    assert [found[key]["class_id"] for key in range(len(texts))] == expected
+
+
 def test_near_copies_and_a_common_template_need_few_alignments(spark, monkeypatch):
     aligned, align = [], near_dedup._aligned
 

@@ -54,7 +54,7 @@ def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, at a similarity of 0.8 on five-word shingles."""
+    """Each document's class of near duplicates, at a word-level edit similarity of 0.8."""
     return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
 
 

@@ -7,7 +7,7 @@ its buckets are, and yet the pairs of a bucket are never listed:
 
 1. Texts with equal words count once.
 2. A text skips its ``min_agreement - 1`` most crowded buckets. The least crowded one that a
-   candidate pair shares is never among them, but the buckets of common boilerplate are.
+   candidate pair shares is never among them.
 3. Each bucket's texts are aligned with its shortest. That connects groups of copies of any size.
 4. Where a bucket still holds several classes, :mod:`understory.llm.mixed_buckets` finds the pairs
    across them that are left to align.
@@ -43,9 +43,9 @@ WORDS = "node long, words binary, parities binary, symbols binary"
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id`` (the least id of its class) and ``class_size``.
 
-    Case and spacing are ignored, so null, empty and blank texts form one class. A text shorter than
-    a shingle joins only its equals. Ids and repeated rows follow :mod:`understory.llm.documents`;
-    ``class_size`` counts rows. Other columns are ignored.
+    Case and spacing are ignored, so null, empty and blank texts form one class. Ids and repeated
+    rows follow :mod:`understory.llm.documents`; ``class_size`` counts rows. Other columns are
+    ignored.
     """
     members, classes = _classes(docs, nearness)
     return salted_join(members, settled(classes.where("size > 1")), ["label"], "left").select(
@@ -68,13 +68,13 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]:
     """Each row's key and ``label``, and each label's ``first`` key and ``size``."""
-    sketched = settled(_sketched(docs, nearness.sketcher))
+    sketched = settled(_sketched(docs, nearness))
     first = F.min_by(F.struct(*KEY, "n_words", "sketch"), F.struct(*KEY)).alias("first")
     texts = sketched.groupBy("content").agg(first)
     texts = settled(texts.selectExpr("monotonically_increasing_id() AS node", "content", "first.*"))
 
     suspects = settled(_with_probes(texts, nearness.min_agreement))
-    words = settled(_words(docs, suspects, nearness.sketcher))
+    words = settled(_words(docs, suspects))
     links = _aligned(settled(_pivot_pairs(suspects, nearness)), words, nearness)
     roots = settled(connected_components(links))
     remaining = settled(pairs_across_classes(_labelled(suspects, roots), words, nearness))
@@ -89,11 +89,11 @@ def _classes(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame]
     return members, members.groupBy("label").agg(*summary)
 
 
-def _sketched(docs: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+def _sketched(docs: DataFrame, nearness: Nearness) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             described = [
-                (xxhash.xxh3_128_digest(words), len(words), sketcher.sketch(words))
+                (xxhash.xxh3_128_digest(words), len(words), nearness.sketch(words))
                 for words in word_hashes(batch["text"])
             ]
             contents, counts, sketches = zip(*described)
@@ -117,7 +117,7 @@ def _with_probes(texts: DataFrame, min_agreement: int) -> DataFrame:
     return texts.join(probes.hint("shuffle_hash"), "node")
 
 
-def _words(docs: DataFrame, suspects: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+def _words(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """Each suspect's ``words``, as 32 bits each, their ``parities``, and 16-bit ``symbols``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

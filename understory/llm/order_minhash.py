@@ -9,8 +9,10 @@ the same order, so agreement follows edit similarity, and not just shared conten
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from understory.llm.arrays import GOLDEN, mix, occurrence_numbers, text_blocks
 # A long text is put through a few orders at a time, making at most about this many values.
 ORDER_CELLS = 1 << 18
 BITS_PER_KMER = 4
+# K-mers are as long as they can be while a link's edits spoil at most this share of them.
+SPOILED_SHARE = 0.6
 
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -100,17 +104,44 @@ class OrderMinHash:
 class Nearness:
     """What counts as a near duplicate.
 
-    By default, texts whose five-word shingles have a Jaccard similarity of 0.8, in the same order,
-    agree on 31 of 48 samples on average, and on fewer than 18 about once in 20,000 pairs.
+    The sketch follows from the edit ``similarity``. An edit spoils at most k k-mers, which bounds
+    the chance that a link agrees on a sample, and there are enough samples that at most a share
+    ``miss_rate`` of the worst links agree on fewer than ``min_agreement``. The bound takes shared
+    k-mers to keep their order, which repeats within a text can upset. By default, that makes 108
+    samples of two three-word k-mers.
     """
 
     similarity: float = 0.8
-    min_agreement: int = 18
-    sketcher: OrderMinHash = OrderMinHash()
+    min_agreement: int = 1
+    miss_rate: float = 0.001
 
     def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 1 <= self.min_agreement <= self.sketcher.samples):
-            raise ValueError(f"needs 0 < similarity <= 1 and 1 <= min_agreement <= samples: {self}")
+        if not (0 < self.similarity <= 1 and self.min_agreement >= 1 and 0 < self.miss_rate < 1):
+            raise ValueError(
+                f"needs 0 < similarity <= 1, min_agreement >= 1 and 0 < miss_rate < 1: {self}"
+            )
+
+    @cached_property
+    def sketcher(self) -> OrderMinHash:
+        """The smallest sketch that is sure enough. Two picks are the fewest that have an order."""
+        changed, picks = 1 - self.similarity, 2
+        lengths = range(1, OrderMinHash.words + 1)
+        words = max((k for k in lengths if k * changed <= SPOILED_SHARE + 1e-9), default=1)
+        agree = ((1 - words * changed) / (1 + words * changed)) ** picks
+
+        def missed(samples: int) -> float:
+            return sum(
+                math.comb(samples, hits) * agree**hits * (1 - agree) ** (samples - hits)
+                for hits in range(self.min_agreement)
+            )
+
+        enough = (n for n in itertools.count(self.min_agreement) if missed(n) <= self.miss_rate)
+        return OrderMinHash(words, picks, next(enough))
+
+    def sketch(self, words: np.ndarray) -> np.ndarray:
+        """A text's sketch. Its ends are padded, so that the bound holds for short texts too."""
+        padding = np.zeros(self.sketcher.words - 1, words.dtype)
+        return self.sketcher.sketch(np.concatenate([padding, words, padding]))
 
     def edits_allowed(self, longer: int | np.ndarray) -> np.integer | np.ndarray:
         """The greatest edit distance of a link whose longer text has this many words."""
