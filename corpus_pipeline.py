@@ -18,7 +18,7 @@ from understory.llm.tables import read_corpus, tokenizer_file
 from understory.sources.folders import stored
 from understory.workspace import output_folder
 
-REPEATED_LINES = 2
+REPEATED_LINES = 1
 # Short enough for any passage of fifty ordinary words, and too long to recur by chance.
 REPEATED_BYTES = 200
 
@@ -29,7 +29,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines."""
+    """Delete the later copies of repeated lines and runs of lines."""
     return _recounted(without_repeated_lines(docs, REPEATED_LINES))
 
 

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import by_id, prose, rows_of, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
 from tests.llm.test_line_dedup import kept_by_brute_force
 from tests.llm.test_substring_dedup import removed_by_brute_force
 from tests.support import assert_same_rows, written
@@ -135,7 +135,7 @@ def test_sentence_pieces_round_trip(spark, corpus, texts):
 def test_line_dedup_and_chat_formatting_run_no_python(spark, corpus, texts, capsys):
     cleaned, chats = jobs.dedup_line_runs(spark, corpus), jobs.format_conversations(spark, corpus)
     kept = {doc_id: row["text"] for doc_id, row in by_id(cleaned).items()}
-    assert kept == kept_by_brute_force(texts.items(), 2)
+    assert kept == kept_by_brute_force(texts.items(), 1)
     turns = pq.read_table(f"{corpus}/conversations.parquet")["role"].to_pylist()
     masked = sum(len(row["loss_spans"]) for row in rows_of(chats))
     assert masked == len(turns) - turns.count("system")
@@ -144,6 +144,12 @@ def test_line_dedup_and_chat_formatting_run_no_python(spark, corpus, texts, caps
     assert not re.search("EvalPython|InArrow|InPandas", capsys.readouterr().out)
 
 
+def test_the_line_stage_deletes_a_lone_repeated_line(spark, corpus):
+    docs = documents(spark, [(1, "a\nfooter\nb"), (2, "c\nfooter\nd"), (3, "footer")])
+    kept = by_id(corpus_pipeline.dedup_lines(spark, docs, corpus))
+    assert {key: row["text"] for key, row in kept.items()} == {1: "a\nfooter\nb", 2: "c\nd"}
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus, texts, tmp_path):
     sequences = rows_of(corpus_pipeline.run(spark, corpus, str(tmp_path)))
     tables = [written(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]

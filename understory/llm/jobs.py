@@ -104,8 +104,8 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None =
 
 
 def dedup_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that the corpus had before."""
-    cleaned = remove_repeated_lines(read_corpus(spark, data_dir, "documents"), min_lines=2)
+    """Each document without the lines and runs of lines that the corpus had before."""
+    cleaned = remove_repeated_lines(read_corpus(spark, data_dir, "documents"), min_lines=1)
     return cleaned.selectExpr(
         "doc_id", "kept_text AS text", "n_lines", "n_removed_lines", "removed_runs", "repeated_runs"
     )
