@@ -55,5 +55,16 @@ def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(spark):
     assert len(views) == 3 * 10 + 1
 
 
+def test_every_part_repeats_the_opening_system_message(spark):
+    # These turns are made up for the test.
+    rows = [(key, n, "ana", f"turn {n}") for key in (None, 1, 2) for n in (1, 3, 4, 5, 6, 7)]
+    rows += [(None, 0, "system", "Be kind."), (1, 0, "system", "Hush."), (2, 2, "system", "Late.")]
+    views = rows_of(rotate_perspectives(turns(spark, rows), max_turns=3).orderBy("conv_id", "part"))
+    heads = [view["messages"][0]["content"] for view in views]
+    assert heads == ["Be kind."] * 3 + ["Hush."] * 3 + ["turn 1", "turn 4", "turn 7"]
+    spoken = [text for view in views for text in masked(view)]
+    assert spoken == [f"turn {n}<|im_end|>" for n in (1, 3, 4, 5, 6, 7)] * 3
+
+
 def test_an_empty_table(spark):
     assert rows_of(rotate_perspectives(turns(spark, []))) == []

@@ -63,7 +63,8 @@ def rotate_perspectives(
     A row has ``conv_id``, ``part``, ``participant``, the ``messages`` (role, name, content), their
     rendered ``text``, and the mask as ``loss_spans``: the characters, from 0 and ``end`` exclusive,
     of each assistant message's content and closing marker. A conversation of more than
-    ``max_turns`` goes on in further parts, each rendered for those who speak in it.
+    ``max_turns`` goes on in further parts, each rendered for those who speak in it. If it opens
+    with a system message, every further part repeats that before its turns, outside the mask.
 
     The speaker "system" stays the system in every view and is no participant, so a conversation
     with no other gives no row. A null or blank speaker is "unknown", and a null text is empty.
@@ -103,7 +104,10 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     turns = turns.withColumn("conversation", F.struct("conv_id"))
     short = turns.join(long_ones, "conversation", "left_anti").withColumn("place", F.lit(1))
     long = turns.join(long_ones, "conversation", "left_semi").distinct()
-    placed = short.unionByName(with_rank(long, "conversation", TURN_ORDER, "place"))
+    ranked = with_rank(long, "conversation", TURN_ORDER, "place")
+    openings = ranked.where(f"place = 1 AND speaker = '{SYSTEM}'").drop("place")
+    heads = ranked.where(f"place > 1 AND (place - 1) % {max_turns} = 0")["conversation", "place"]
+    placed = short.unionByName(ranked).unionByName(heads.join(openings, "conversation"))
     return placed.withColumn("part", F.expr(f"(place - 1) DIV {max_turns}"))
 
 
