@@ -133,6 +133,19 @@ def test_models_share_as_few_passes_as_the_bound_allows(spark, monkeypatch, mode
     assert len(scored) == passes
 
 
+def test_the_outcome_of_a_large_model_is_not_collected(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 30)
+    vectors, sent, send = blobs(7, 90, 2), [], requests.small_frame
+    monkeypatch.setattr(requests, "small_frame", lambda *x: sent.extend(x[1]) or send(*x))
+    asked = spark.createDataFrame([(0, 60, 0)], "run_id long, k int, max_iterations int")
+    points = points_frame(spark, vectors, shard=[0] * 90)
+    outcomes = requests.train_requests(asked, points, 2, str(tmp_path))
+    (row,) = outcomes.collect()
+    assert not sent and outcomes.dtypes == send(spark, [], requests.OUTCOME_COLUMNS).dtypes
+    assert row.centers == vectors[row.start_ids].tolist() and len(row.centers) == 60
+    assert (row.accepted, row.refusal, row.sizes, row.iterations) == (True, None, None, 0)
+
+
 def test_requests_come_in_pages_and_may_ask_for_any_k(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(requests, "REQUESTS_PER_PAGE", 2)
     monkeypatch.setattr(limits, "BROADCAST_ROWS", 30)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from understory.functions.batches import small_frame
 from understory.operators.centers import Model
@@ -35,10 +37,13 @@ Page = dict[int, TrainingSettings | str]
 
 
 class Trained(NamedTuple):
-    """A finished model, and the values of its outcome from ``start_ids`` on."""
+    """A finished model, and the values of its outcome from ``start_ids`` on.
+
+    If the model is a table, so are these values, in one row.
+    """
 
     model: Model
-    figures: tuple
+    figures: tuple | DataFrame
 
 
 def train_requests(requests: DataFrame, points: DataFrame, width: int, models: str) -> DataFrame:
@@ -52,15 +57,19 @@ def train_requests(requests: DataFrame, points: DataFrame, width: int, models: s
     spark, distinct = points.sparkSession, checkpoint(distinct_points(points, width))
 
     def outcomes(page: Page) -> DataFrame:
-        wanted, rows = list(dict.fromkeys(_accepted(page))), []
+        wanted, rows, tables = list(dict.fromkeys(_accepted(page))), [], []
         trained = dict(zip(wanted, _train(wanted, points, distinct, width))) if wanted else {}
         for run_id, request in page.items():
-            if request in trained:
-                save_centers(spark, trained[request].model, f"{models}/{run_id}")
-                rows.append((run_id, True, None, *trained[request].figures))
-            else:
+            if request not in trained:
                 rows.append((run_id, False, request))
-        return small_frame(spark, rows, OUTCOME_COLUMNS)
+                continue
+            model, figures = trained[request]
+            save_centers(spark, model, f"{models}/{run_id}")
+            if isinstance(figures, DataFrame):
+                tables.append(figures.select(F.lit(run_id), F.lit(True), F.lit(None), "*"))
+            else:
+                rows.append((run_id, True, None, *figures))
+        return reduce(lambda a, b: a.union(b), tables, small_frame(spark, rows, OUTCOME_COLUMNS))
 
     pages = _pages(requests, points.count(), broadcast_vectors(width))
     return gather(map(outcomes, pages), small_frame(spark, [], OUTCOME_COLUMNS))
@@ -116,10 +125,15 @@ def _from_memory(start: Start, run: Run, cost: float) -> Trained:
 
 
 def _from_table(start: Start, run: TableRun, points: DataFrame) -> Trained:
-    def listed(table: DataFrame, column: str) -> list:
-        return table.select("cluster_id", column).toArrow().sort_by("cluster_id")[1].to_pylist()
-
-    sizes = listed(run.steps[-1], "n") if run.steps else None
+    def listed(column: str) -> Column:
+        entry = F.when(F.isnotnull(column), F.struct("cluster_id", column))
+        return F.sort_array(F.collect_list(entry))[column]
+
+    # Stacked, because joining the lists would broadcast them.
+    parts = [start.centers["cluster_id", "id"], run.centers["cluster_id", "center"]]
+    parts += [step["cluster_id", "n"] for step in run.steps[-1:]]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     cost = assignment_costs(with_nearest_center(points, run.centers, run.width)).first()
-    model = listed(start.centers, "id"), listed(run.centers, "center"), sizes
-    return Trained(run.centers, (*model, len(run.steps), cost.squared_cost))
+    model = listed("id"), listed("center"), listed("n") if run.steps else F.lit(None)
+    figures = stacked.agg(*model, F.lit(len(run.steps)), F.lit(cost.squared_cost))
+    return Trained(run.centers, figures)
