@@ -3,15 +3,22 @@
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from understory import plans
-from understory.operators import skew
+from understory import limits, plans
+from understory.operators import kmeans, skew
+from understory.operators.centers import Centers
+from understory.operators.model_selection import compare_rules
+from understory.settings import Radii
 from understory.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 
 LONGEST_COMPILED_METHOD = 8000
+TASK_ROWS = 100
+RADII = Radii(30.0, 20.0)
+START = Centers.numbered(np.array([[0.0], [90.0]]))
 
 
 @pytest.fixture
@@ -69,6 +76,33 @@ def test_windows_over_a_hot_key_are_stitched_across_slices(spark):
     assert linked[397:] == [(key, 396 + key, 1, None) for key in (1, 2, 3)]
 
 
+@pytest.fixture
+def packed_points(spark, monkeypatch):
+    """Distinct points in one part per core, each twice as large as a task may hold."""
+    monkeypatch.setattr(limits, "MAX_TASK_ROWS", TASK_ROWS)
+    parts = spark.sparkContext.defaultParallelism
+    rows = 2 * TASK_ROWS * parts
+    return spark.range(0, rows, 1, parts).selectExpr("id", f"array(100 * id / {rows}) AS features")
+
+
+@pytest.fixture
+def cached_parts(monkeypatch):
+    """The number of rows in each part that the k-means loop reads."""
+    sizes, iterate = [], kmeans.iterate
+
+    def recording(points, runs):
+        sizes.extend(size for _, size in points.groupBy(F.spark_partition_id()).count().collect())
+        iterate(points, runs)
+
+    monkeypatch.setattr(kmeans, "iterate", recording)
+    return sizes
+
+
+def test_rules_are_compared_on_bounded_parts(packed_points, cached_parts):
+    compare_rules(packed_points, Centers.numbered(START.vectors[:1]), RADII, 1)
+    assert max(cached_parts) <= TASK_ROWS and sum(cached_parts) == packed_points.count()
+
+
 def test_outputs_go_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get(CHECKPOINT_SETTING))
 

@@ -13,7 +13,7 @@ from understory.operators.centers import Centers
 from understory.operators.kmeans import Run, Scored, fit_batch, score
 from understory.operators.nearest import with_nearest_center
 from understory.operators.sampling import draw_starts
-from understory.operators.sizing import broadcast_vectors, spread
+from understory.operators.sizing import broadcast_vectors, portioned
 from understory.settings import DEFAULT_SEED
 from understory.workspace import cached
 
@@ -32,7 +32,7 @@ def elbow_curve(
     models are then refined together on the whole table. No cluster ends up empty, and a model that
     costs more than its predecessor starts again from that one, so the curve never rises.
     """
-    with cached(spread(points.select("id", "features"))) as ready:
+    with cached(portioned(points.select("id", "features"), width)) as ready:
         pending = _nested_starts(_summary_cells(ready, max_k, width, seed), max_k, seed)
         curve: list[Scored] = []
         while pending:

@@ -35,7 +35,7 @@ from understory.operators.kmeans import (
 )
 from understory.operators.leaders import leader_waves, select_leaders
 from understory.operators.sampling import draw_starts, sample_rows
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned
 from understory.settings import DEFAULT_SEED, Radii
 from understory.workspace import cached
 
@@ -89,7 +89,7 @@ def compare_rules(points: DataFrame, start: Model, radii: Radii, width: int) ->
     start = required(load_if_small(start, width))
     rules = [FirstShared(), NearestShared(radii.t1), Nearest()]
     leaders = select_leaders(points, radii.t2, width).withColumn("leader", F.col("center"))
-    canopied = with_canopies(spread(points), leaders, radii, width).selectExpr(
+    canopied = with_canopies(portioned(points, width), leaders, radii, width).selectExpr(
         "features", "canopies.canopy_id AS canopy_ids", "canopies.leader AS leaders"
     )
     runs = [new_run(start, width, rule=rule) for rule in rules]
@@ -118,7 +118,7 @@ def cross_validate(
         for fold in range(folds)
         if isinstance(start, DataFrame) or len(start)
     }
-    with cached(spread(points.select("id", "features"))) as ready:
+    with cached(portioned(points.select("id", "features"), width)) as ready:
         masked = ready.withColumns(masks)
         iterate(masked, list(runs.values()))
         checks = [
