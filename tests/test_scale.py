@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from understory import limits, plans
 from understory.operators import kmeans, skew
+from understory.operators.assignment import NearestShared
+from understory.operators.canopies import with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.model_selection import compare_rules
 from understory.settings import Radii
@@ -103,6 +105,12 @@ def test_rules_are_compared_on_bounded_parts(packed_points, cached_parts):
     assert max(cached_parts) <= TASK_ROWS and sum(cached_parts) == packed_points.count()
 
 
+def test_points_with_their_leaders_are_cached_in_bounded_parts(packed_points, cached_parts):
+    run = kmeans.Run(START, max_iterations=1, rule=NearestShared(RADII.t1))
+    kmeans.fit(with_leader_vectors(packed_points, RADII, 1), [run])
+    assert max(cached_parts) <= TASK_ROWS and run.steps[0].n.sum() == packed_points.count()
+
+
 def test_outputs_go_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get(CHECKPOINT_SETTING))
 

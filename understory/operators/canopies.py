@@ -21,7 +21,7 @@ from understory.functions.search import Pairs, just_below
 from understory.functions.vectors import per_dimension
 from understory.operators.leaders import select_leaders
 from understory.operators.proximity import radius_join, shuffled_radius_join
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned, spread
 from understory.operators.targets import Targets, matches_field
 from understory.settings import Radii
 from understory.workspace import checkpoint
@@ -38,7 +38,8 @@ def build_canopies(points: DataFrame, radii: Radii, width: int) -> DataFrame:
 
 def with_canopy_ids(points: DataFrame, radii: Radii, width: int) -> DataFrame:
     """:func:`build_canopies`, keeping only the ids of the leaders joined, as ``canopy_ids``."""
-    joined = build_canopies(points, radii, width)
+    leaders = select_leaders(points.select("id", "features"), radii.t2, width)
+    joined = with_canopies(portioned(points, width), leaders, radii, width)
     return joined.withColumn("canopy_ids", F.col("canopies.canopy_id")).drop("canopies")
 
 
@@ -48,7 +49,7 @@ def with_leader_vectors(
     """:func:`build_canopies`, keeping only the vectors of the leaders joined, as ``name``."""
     leaders = select_leaders(points.select("id", "features"), radii.t2, width)
     leaders = leaders.withColumn("leader", F.col("center"))
-    joined = with_canopies(spread(points), leaders, radii, width)
+    joined = with_canopies(portioned(points, width), leaders, radii, width)
     return joined.withColumn(name, F.col("canopies.leader")).drop("canopies")
 
 

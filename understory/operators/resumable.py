@@ -14,7 +14,7 @@ from understory.operators.assignment import FirstShared
 from understory.operators.canopies import with_canopy_ids
 from understory.operators.centers import Centers, Model, model_width, required
 from understory.operators.kmeans import AnyRun, advance, new_run
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned
 from understory.settings import DEFAULT_EPSILON, DEFAULT_ITERATIONS, Radii
 from understory.sources.folders import published, read_table, write_table
 from understory.sources.incremental import IncrementalTable
@@ -60,7 +60,7 @@ class ResumableTraining:
         run, path = self.run, f"{self.folder}/canopies"
         if not published(self.spark, path):
             write_table(with_canopy_ids(points, self.radii, self.width), path)
-        with cached(spread(read_table(self.spark, path))) as ready:
+        with cached(portioned(read_table(self.spark, path), self.width)) as ready:
             while not run.finished and (stop_after is None or len(run.steps) < stop_after):
                 advance(ready, [run])
                 latest = run.history(self.spark).where(F.col("iteration") == len(run.steps))

@@ -15,7 +15,7 @@ from understory.operators.grouped_kmeans import fit_per_group
 from understory.operators.kmeans import Run, fit, new_run
 from understory.operators.model_selection import canopy_seeds, fit_on_sample
 from understory.operators.nearest import with_most_similar_center
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned
 from understory.plans.common import ACCOUNT_RADII, center_rows, final_rows
 from understory.settings import DEFAULT_EPSILON, QUICK_ITERATIONS
 from understory.sources.folders import stored
@@ -28,7 +28,7 @@ def refit_stored_model(spark: SparkSession, data_dir: str, output: str | None =
     """Refresh model ``live`` on the current accounts, and save it anew with the same numbers."""
     tables = Tables(spark, data_dir)
     run = new_run(tables.model("live"), POINT_WIDTH)
-    fit(spread(tables.points()), [run])
+    fit(portioned(tables.points(), POINT_WIDTH), [run])
     save_centers(spark, run.centers, f"{output_folder(spark, output)}/model")
     return final_rows(spark, run)
 
@@ -46,7 +46,7 @@ def canopy_seeded_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the canopies holding 1% of the accounts choose k and the starts, then run k-means."""
     points = Tables(spark, data_dir).points()
     run = Run(canopy_seeds(points, ACCOUNT_RADII, min_percent=1, width=POINT_WIDTH))
-    fit(spread(points), [run])
+    fit(portioned(points, POINT_WIDTH), [run])
     return final_rows(spark, run)
 
 
@@ -66,7 +66,8 @@ def standardized_kmeans(spark: SparkSession, data_dir: str, output: str | None =
     deviations = standard_deviations(points, POINT_WIDTH)
     scale = np.where(deviations > 0, deviations, 1.0)
     run = new_run(start.withColumn("center", divided_by("center", scale)), POINT_WIDTH)
-    fit(spread(points).select(divided_by("features", scale).alias("features")), [run])
+    scaled = divided_by("features", scale).alias("features")
+    fit(portioned(points, POINT_WIDTH).select(scaled), [run])
 
     center = multiplied_by("center", scale).alias("center")
     listed = F.lit(deviations.tolist()).alias("deviations")

@@ -19,7 +19,7 @@ from understory.operators.centers import Centers, Model, model_width
 from understory.operators.centroids import cluster_sums
 from understory.operators.kmeans import Run, measure
 from understory.operators.nearest import with_nearest_center
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned
 from understory.sources.incremental import IncrementalTable
 from understory.streaming.job import Batch, Ledger, StreamJob
 from understory.workspace import cached, checkpoint
@@ -161,8 +161,8 @@ class DailyKMeans(StreamJob):
             days = _days(readings)
 
         # Sorted by day, the cache skips the blocks that hold only other days.
-        by_day = spread(readings.select("day", "features")).sortWithinPartitions("day")
-        with cached(by_day) as ready:
+        parts = portioned(readings.select("day", "features"), self.width)
+        with cached(parts.sortWithinPartitions("day")) as ready:
             updates = []
             for day in days:
                 model = model.after(day, ready.where(F.col("day") == day), begun, self.decay)
