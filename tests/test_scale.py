@@ -14,7 +14,8 @@ from understory.operators.assignment import NearestShared
 from understory.operators.canopies import with_leader_vectors
 from understory.operators.centers import Centers
 from understory.operators.model_selection import compare_rules
-from understory.settings import Radii
+from understory.operators.training import train_keyed
+from understory.settings import Radii, TrainingSettings
 from understory.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
 
 LONGEST_COMPILED_METHOD = 8000
@@ -111,6 +112,13 @@ def test_points_with_their_leaders_are_cached_in_bounded_parts(packed_points, ca
     assert max(cached_parts) <= TASK_ROWS and run.steps[0].n.sum() == packed_points.count()
 
 
+@pytest.mark.parametrize("num_shards", [1, 2])
+def test_sharded_training_reads_bounded_parts(packed_points, cached_parts, num_shards):
+    settings = TrainingSettings(max_iterations=1, t1=RADII.t1, t2=RADII.t2, num_shards=num_shards)
+    train_keyed(packed_points, START, [settings], 1)
+    assert max(cached_parts) <= TASK_ROWS and sum(cached_parts) == packed_points.count()
+
+
 def test_outputs_go_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get(CHECKPOINT_SETTING))
 

@@ -15,7 +15,7 @@ from understory.operators.kmeans import AnyRun, fit, new_run
 from understory.operators.leaders import select_leaders
 from understory.operators.sampling import draw_starts
 from understory.operators.sharded_canopies import ShardedCanopies
-from understory.operators.sizing import spread
+from understory.operators.sizing import portioned
 from understory.settings import Radii, TrainingSettings
 from understory.workspace import checkpoint
 
@@ -46,7 +46,7 @@ def train_runs(
     if assignment not in (FirstShared.name, NearestShared.name):
         raise ValueError(f"assignment must be {FirstShared.name!r} or {NearestShared.name!r}")
     rules: dict[tuple[Radii, int] | None, Nearest] = {None: Nearest()}
-    runs = []
+    points, runs = _stored_in_portions(points, width), []
     for settings, start in jobs:
         radii, column = settings.radii, f"canopies_{len(rules)}"
         choice = radii and (radii, settings.num_shards)
@@ -106,6 +106,12 @@ def train_keyed(
     return train_runs(distinct, [(each, start) for each in wanted], width)
 
 
+def _stored_in_portions(points: DataFrame, width: int) -> DataFrame:
+    """Canopies read the points many times, so a shuffle into other parts is done only once."""
+    dealt = portioned(points, width)
+    return points if dealt is points else checkpoint(dealt)
+
+
 def _with_shared_canopies(
     points: DataFrame, radii: Radii, num_shards: int, width: int, column: str
 ) -> tuple[DataFrame, FirstShared]:
@@ -120,7 +126,7 @@ def _with_shared_canopies(
     else:
         # The leaders of one shard are far enough apart already, so there is nothing to merge.
         leaders = select_leaders(points.select("id", "features"), radii.t2, width)
-        joined = with_canopies(spread(points), leaders, radii, width)
+        joined = with_canopies(points, leaders, radii, width)
         canopied = joined.withColumn(column, F.col("canopies.canopy_id")).drop("canopies")
         return canopied, FirstShared(column, leaders)
     canopied = sharded.with_global_canopies(column).select(*points.columns, column)
