@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose, rows_of, with_clashing_columns
 from understory.llm import mixed_buckets, near_dedup
-from understory.llm.alignment import unmatched_in_order, within_edits
+from understory.llm.alignment import edit_distances, unmatched_in_order, within_edits
 from understory.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from understory.llm.order_minhash import OrderMinHash, unshared_kmers, word_hashes
 
@@ -69,6 +69,17 @@ def test_unmatched_words_in_order_follow_the_full_table():
         assert bound <= edit_distance(texts[a], texts[b])
 
 
+def test_distances_taken_together_follow_the_full_table():
+    chance = np.random.default_rng(1)
+    middles = [chance.integers(0, 2 + size % 9, size) for size in (0, 1, 63, 64, 65, 128, 200, 201)]
+    middles += [middles[-1][70:], middles[-1] + (1 << 16), [1] * 200]
+    texts = [np.array([7, 8, *middle, 9], np.uint32) for middle in middles]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [edit_distance(texts[a], texts[b]) for a, b in zip(left, right)]
+    assert edit_distances(texts, left, right).tolist() == expected
+    assert edit_distances(texts, left[:1], right[:1]).tolist() == [0]
+
+
 def test_sketches_notice_order_and_repeats():
     parts = [prose(seed, 150) for seed in range(8)]
     assert agreement(" ".join(parts), edited(" ".join(parts), 10, 1)) > 35
@@ -156,6 +167,44 @@ def test_near_copies_and_a_common_template_need_few_alignments(spark, monkeypatc
     assert sum(aligned) < 15 * len(rows)
 
 
+def test_texts_that_share_many_buckets_travel_a_few_times(spark, monkeypatch):
+    copies, tile = [], mixed_buckets._tiled
+
+    def counting(members):
+        copies.append(tile(members).count())
+        return tile(members)
+
+    monkeypatch.setattr(mixed_buckets, "_tiled", counting)
+    rows = [(seed, f"{prose(0, 150)} {prose(seed, 60)}") for seed in range(1, 301)]
+    found = rows_of(near_duplicate_classes(documents(spark, rows)))
+    assert all(row["class_id"] == row["doc_id"] for row in found)
+    assert sum(copies) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("side", [25, mixed_buckets.MAX_TILE_TEXTS])
+def test_classes_that_many_links_join_are_exact_after_few_alignments(spark, monkeypatch, side):
+    aligned, align = [], near_dedup._aligned
+
+    def counting(pairs, *others):
+        aligned.append(pairs.count())
+        return align(pairs, *others)
+
+    no_pairs = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *given: no_pairs)
+    monkeypatch.setattr(near_dedup, "_aligned", counting)
+    monkeypatch.setattr(mixed_buckets, "MAX_TILE_TEXTS", side)
+    texts = [f"{prose(seed, 12 + seed % 7)} {prose(0, 60)}" for seed in range(1, 101)]
+    words = list(word_hashes(pa.array(texts)))
+    links = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(texts)), 2)
+        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+    ]
+    found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
+    assert [found[key]["class_id"] for key in range(len(texts))] == classes_of(len(texts), links)
+    assert sum(aligned) < len(links) / 2
+
+
 def test_distinct_texts_that_crowd_a_bucket_are_not_compared(spark, monkeypatch):
     compared, tile = [], mixed_buckets._tiled
     monkeypatch.setattr(mixed_buckets, "_tiled", lambda x: compared.append(x.count()) or tile(x))
