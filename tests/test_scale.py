@@ -119,6 +119,22 @@ def test_sharded_training_reads_bounded_parts(packed_points, cached_parts, num_s
     assert max(cached_parts) <= TASK_ROWS and sum(cached_parts) == packed_points.count()
 
 
+def test_radii_share_their_shuffles_and_train_as_they_would_alone(spark, monkeypatch, any_size):
+    shuffles, busy_groups = [], skew.busy_groups
+    monkeypatch.setattr(skew, "busy_groups", lambda *x: shuffles.append(x) or busy_groups(*x))
+    columns = "array(id * 37 % 400 / 4) AS features", "if(id < 200, 0, id % 7) AS batch"
+    points = spark.range(400).selectExpr("id", *columns)
+    wanted = [TrainingSettings(max_iterations=1, t1=t1, t2=t2) for t1, t2 in [(40, 9), (30, 20)]]
+
+    def sizes(settings):
+        runs = train_keyed(points, START, settings, 1, "batch")
+        return [run.steps[0].n.tolist() for run in runs]
+
+    together, shared = sizes(wanted), len(shuffles)
+    assert together == [sizes([each])[0] for each in wanted]
+    assert len(shuffles) == shared * (1 + len(wanted))
+
+
 def test_outputs_go_to_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get(CHECKPOINT_SETTING))
 

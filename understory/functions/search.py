@@ -16,6 +16,9 @@ NARROW_LEAF_ROWS, WIDE_LEAF_ROWS = 128, 320
 BLOCK_CELLS = 1 << 16
 MAX_VISITS = 1 << 21
 
+# Up to this many targets and coordinates, measuring all finds the nearest sooner than a shortlist.
+MEASURED_TARGETS, MEASURED_VALUES = 16, 128
+
 
 class Pairs(NamedTuple):
     """Matches between positions in a set of vectors (``rows``) and in a set of targets."""
@@ -82,6 +85,7 @@ class VectorIndex:
         size, width = targets.shape
         leaf_rows = NARROW_LEAF_ROWS if width <= 3 else WIDE_LEAF_ROWS
         self.targets = targets
+        self._few = 0 < size <= MEASURED_TARGETS and targets.size <= MEASURED_VALUES
         self.tree = KdTree(targets, -(-size // leaf_rows))
         members = _by_leaf(np.arange(size), self.tree.home(targets))
         self._blocks = {leaf: _Block(own, targets.take(own, axis=0)) for leaf, own in members}
@@ -99,6 +103,9 @@ class VectorIndex:
         """
         size = len(vectors)
         limits = np.full(size, radius)
+        if count == 1 and self._few:
+            found = _nearest_of_few(vectors, self.targets)
+            return found.select(found.distances <= limits)
         home = self._visit(vectors, np.arange(size), self.tree.home(vectors), limits, count)
         home = home.nearest(count)
         if self.tree.leaves == 1:
@@ -196,6 +203,16 @@ class _Block:
         return found.select(distances <= limits.take(own))
 
 
+def _nearest_of_few(vectors: np.ndarray, targets: np.ndarray) -> Pairs:
+    by_column, size = np.asfortranarray(vectors), len(vectors)
+    places, least = np.zeros(size, np.intp), np.full(size, np.inf)
+    for place, target in enumerate(targets):
+        distances = row_distances(by_column, target)
+        np.putmask(places, distances < least, place)
+        np.fmin(least, distances, out=least)
+    return Pairs(np.arange(size), places, least)
+
+
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     ordered = rows.take(np.argsort(leaves)) if leaves.any() else rows
     sizes = np.bincount(leaves)

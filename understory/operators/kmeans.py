@@ -246,9 +246,10 @@ def measure(points: DataFrame, runs: Sequence[Run]) -> list[Totals]:
     return [Totals(part.reshape(Totals.SCALARS + width, len(run.start))) for run, part in parts]
 
 
-def score(points: DataFrame, models: Sequence[Centers]) -> list[Scored]:
-    """Score any number of models in one pass."""
-    return list(map(Scored, models, measure(points, [Run(centers) for centers in models])))
+def score(points: DataFrame, models: Sequence[Centers], weight: str | None = None) -> list[Scored]:
+    """Score any number of models in one pass. ``weight`` is as in :class:`Run`."""
+    runs = [Run(centers, weight=weight) for centers in models]
+    return list(map(Scored, models, measure(points, runs)))
 
 
 def score_model(points: DataFrame, model: Model, width: int) -> AnyScored:

@@ -114,7 +114,7 @@ def _train(
     runs = train_runs(distinct, jobs, width)
     if isinstance(runs[0], TableRun):
         return [_from_table(starts[0], runs[0], points)]
-    costs = [scored.cost for scored in score(points, [run.centers for run in runs])]
+    costs = [scored.cost for scored in score(distinct, [run.centers for run in runs], "weight")]
     return list(map(_from_memory, starts, runs, costs))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from understory.functions.batches import conform
 from understory.functions.vectors import set_apart
@@ -26,29 +29,26 @@ class ShardedCanopies:
     coordinate that sets each far apart from the others; the whole-table operators then treat all
     of them at once, on every core, and distances inside a shard stay exactly as they were.
 
-    ``points`` is read several times, so it should be a table scan or a checkpoint.
+    ``points`` is read several times, so it should be a table scan or a checkpoint. ``passes`` are
+    the :class:`ShardPasses` over them, if these canopies share theirs with other radii.
     """
 
-    def __init__(self, points: DataFrame, radii: Radii, width: int) -> None:
+    def __init__(
+        self, points: DataFrame, radii: Radii, width: int, passes: ShardPasses | None = None
+    ) -> None:
         self.points = points
         self.radii = radii
         self.width = width
-        self._split = GroupSplit(points, "shard", width)
+        self._passes = passes or ShardPasses(points, [radii.t2], width)
+        self._split = self._passes.split
 
     @cached_property
     def local_leaders(self) -> DataFrame:
         """``canopy_id``, ``center`` and ``shard`` of each shard's own leaders."""
-        radius, width = self.radii.t2, self.width
-        points = self.points.select("id", "features", "shard")
-
-        def lead_shard(shard: pa.Table) -> pa.Table:
-            return leading_rows(shard, radius, width)
-
-        shards = self._split.small(points)
-        leaders = as_leaders(shards.applyInArrow(lead_shard, points.schema))
+        leaders = self._passes.leaders(self.radii.t2)
         if self._split.has_large:
-            leaders = leaders.unionByName(self._large_leaders)
-        return checkpoint(leaders)
+            return checkpoint(leaders.unionByName(self._large_leaders))
+        return leaders
 
     @cached_property
     def global_leaders(self) -> DataFrame:
@@ -73,7 +73,7 @@ class ShardedCanopies:
         shards = self._split.small(self.points)
         joined = shards.applyInArrow(cluster_shard, schema)
         if self._split.has_large:
-            joined = joined.unionByName(self._join_large(self._large_leaders))
+            joined = joined.unionByName(self.in_large_shards(self.points, self._large_leaders))
         return joined
 
     def with_global_canopies(self, name: str = "canopy_ids") -> DataFrame:
@@ -83,23 +83,19 @@ class ShardedCanopies:
         checked again, so a member can lie up to twice the loose radius from its global leader.
         Collapse equal vectors beforehand, or copies in different shards may end up apart.
         """
-        radii, width = self.radii, self.width
-        merged = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))
-        leaders = as_leaders(merged.drop("canopies"))
-        canopies = matches_field("canopies", leaders.drop("shard"))
-        schema = StructType([*self.points.schema, canopies])
+        return self._passes.with_global_canopies({name: self})
 
-        def join_shard(shard: pa.Table, leading: pa.Table) -> pa.Table:
-            own = Targets(leading.drop_columns("shard"), width)
-            return conform(shard.append_column("canopies", canopy_lists(shard, own, radii)), schema)
+    def linked_leaders(self) -> DataFrame:
+        """The local leaders, with the ids of the global canopies they joined as ``merged``."""
+        merged = self.merged_leaders().withColumn("merged", F.col("canopies.canopy_id"))
+        return as_leaders(merged.drop("canopies"))
 
-        shards = self._split.small(self.points)
-        paired = shards.cogroup(self._split.small(leaders))
-        joined = paired.applyInArrow(join_shard, schema)
-        if self._split.has_large:
-            joined = joined.unionByName(self._join_large(leaders))
-        global_ids = F.array_distinct(F.flatten("canopies.merged"))
-        return joined.withColumn(name, global_ids).drop("canopies")
+    def in_large_shards(self, points: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Those of ``points`` whose shard fits no task, with their ``canopies`` among its own."""
+        points = self._set_apart(points, "features")
+        leaders = self._set_apart(leaders, "center").drop("shard")
+        joined = with_canopies(points, leaders, self.radii, self.width + 1)
+        return joined.withColumn("features", F.slice("features", 1, self.width))
 
     @cached_property
     def _large_leaders(self) -> DataFrame:
@@ -107,15 +103,79 @@ class ShardedCanopies:
         leaders = select_leaders(points, self.radii.t2, self.width + 1)
         return leaders.withColumn("center", F.slice("center", 1, self.width))
 
-    def _join_large(self, leaders: DataFrame) -> DataFrame:
-        points = self._set_apart(self.points, "features")
-        leaders = self._set_apart(leaders, "center").drop("shard")
-        joined = with_canopies(points, leaders, self.radii, self.width + 1)
-        return joined.withColumn("features", F.slice("features", 1, self.width))
-
     def _set_apart(self, frame: DataFrame, vector: str) -> DataFrame:
         lifted = set_apart(vector, "group_number", self.radii.t1)
         return self._split.large(frame).withColumn(vector, lifted).select(*frame.columns)
 
     def _leaders_as_points(self) -> DataFrame:
         return self.local_leaders.withColumnsRenamed({"canopy_id": "id", "center": "features"})
+
+
+class ShardPasses:
+    """The two grouped passes over the shards that fit into a task, for any number of radii.
+
+    The first finds the local leaders for all ``tight_radii``, and the second the memberships.
+    """
+
+    def __init__(self, points: DataFrame, tight_radii: Sequence[float], width: int) -> None:
+        self.points = points
+        self.tight_radii = sorted(set(tight_radii))
+        self.width = width
+        self.split = GroupSplit(points, "shard", width)
+
+    def leaders(self, radius: float) -> DataFrame:
+        """``canopy_id``, ``center`` and ``shard`` of these shards' leaders for one tight radius."""
+        return self._leaders.where(F.col("choice") == self.tight_radii.index(radius)).drop("choice")
+
+    def with_global_canopies(self, wanted: Mapping[str, ShardedCanopies]) -> DataFrame:
+        """All points, with a column of global canopy ids for each name in ``wanted``."""
+        radii, width = {name: each.radii for name, each in wanted.items()}, self.width
+        linked = {name: each.linked_leaders() for name, each in wanted.items()}
+        ids = ArrayType(self.points.schema["id"].dataType)
+        schema = StructType([*self.points.schema, *(StructField(name, ids) for name in wanted)])
+
+        def join_shard(shard: pa.Table, leading: pa.Table) -> pa.Table:
+            for name, chosen in radii.items():
+                own = leading.filter(pc.field("choice") == name).drop_columns(["shard", "choice"])
+                joined = canopy_lists(shard, Targets(own, width), chosen)
+                shard = shard.append_column(name, _global_ids(joined))
+            return conform(shard, schema)
+
+        named = (leaders.withColumn("choice", F.lit(name)) for name, leaders in linked.items())
+        leading = self.split.small(reduce(DataFrame.unionByName, named))
+        small = self.split.small(self.points).cogroup(leading).applyInArrow(join_shard, schema)
+        if not self.split.has_large:
+            return small
+        large, global_ids = self.points, F.array_distinct(F.flatten("canopies.merged"))
+        for number, (name, each) in enumerate(wanted.items()):
+            # Points that carry other canopies already must not have those built over and over.
+            joined = each.in_large_shards(checkpoint(large) if number else large, linked[name])
+            large = joined.withColumn(name, global_ids).drop("canopies")
+        return small.unionByName(large)
+
+    @cached_property
+    def _leaders(self) -> DataFrame:
+        radii, width = self.tight_radii, self.width
+        points = self.points.select("id", "features", "shard")
+        schema = points.withColumn("choice", F.lit(None).cast("long")).schema
+
+        def lead_shard(shard: pa.Table) -> pa.Table:
+            found = enumerate(leading_rows(shard, radius, width) for radius in radii)
+            marked = [rows.append_column("choice", pa.repeat(at, len(rows))) for at, rows in found]
+            return pa.concat_tables(marked)
+
+        leaders = as_leaders(self.split.small(points).applyInArrow(lead_shard, schema))
+        # Leaders are few beside the points, and the merge reads them many times.
+        return checkpoint(leaders.hint("rebalance"))
+
+
+def _global_ids(canopies: pa.ListArray) -> pa.ListArray:
+    """For each point, the ``merged`` ids of all its local canopies, each once and in order."""
+    merged = canopies.flatten().field("merged")
+    rows = np.asarray(pc.list_parent_indices(canopies).take(pc.list_parent_indices(merged)))
+    ids = merged.flatten()
+    coded = ids.dictionary_encode()
+    entries = rows * len(coded.dictionary) + np.asarray(coded.indices)
+    firsts = np.sort(np.unique(entries, return_index=True)[1])
+    offsets = np.cumsum(np.bincount(rows[firsts] + 1, minlength=len(canopies) + 1), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, ids.take(firsts))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from understory.operators.features import collapse_copies, distinct_points
 from understory.operators.kmeans import AnyRun, fit, new_run
 from understory.operators.leaders import select_leaders
 from understory.operators.sampling import draw_starts
-from understory.operators.sharded_canopies import ShardedCanopies
+from understory.operators.sharded_canopies import ShardedCanopies, ShardPasses
 from understory.operators.sizing import portioned
 from understory.settings import Radii, TrainingSettings
 from understory.workspace import checkpoint
@@ -41,26 +41,36 @@ def train_runs(
 
     ``points`` are distinct, checkpointed, and have ``id`` and ``weight``. A point's shard is its
     column ``shard``, if there is one, and otherwise its ``id`` modulo ``num_shards``. Canopies are
-    built once for each choice of radii and shards, before any iteration.
+    built once for each choice of radii and shards, before any iteration, and all radii over the
+    same shards share their shuffles.
     """
     if assignment not in (FirstShared.name, NearestShared.name):
         raise ValueError(f"assignment must be {FirstShared.name!r} or {NearestShared.name!r}")
-    rules: dict[tuple[Radii, int] | None, Nearest] = {None: Nearest()}
-    points, runs = _stored_in_portions(points, width), []
-    for settings, start in jobs:
-        radii, column = settings.radii, f"canopies_{len(rules)}"
-        choice = radii and (radii, settings.num_shards)
-        if choice not in rules:
-            if len(rules) > 1:
-                # The points now carry other canopies, which must not be built over and over.
-                points = checkpoint(points)
-            if assignment == FirstShared.name:
-                points, rules[choice] = _with_shared_canopies(points, *choice, width, column)
-            else:
-                points = with_leader_vectors(points, radii, width, column)
-                rules[choice] = NearestShared(radii.t1, column)
+    points = _stored_in_portions(points, width)
+    choices = [settings.radii and (settings.radii, settings.num_shards) for settings, _ in jobs]
+    distinct = dict.fromkeys(filter(None, choices))
+    columns = {choice: f"canopies_{number}" for number, choice in enumerate(distinct, 1)}
+    together: dict[int | str, tuple[int, dict[str, Radii]]] = {}
+    for (radii, num_shards), column in columns.items():
+        sharded = assignment == FirstShared.name and _has_shards(points, num_shards)
+        together.setdefault(num_shards if sharded else column, (num_shards, {}))[1][column] = radii
+
+    rules: dict[str | None, Nearest] = {None: Nearest()}
+    for num_shards, wanted in together.values():
+        if len(rules) > 1:
+            # The points now carry other canopies, which must not be built over and over.
+            points = checkpoint(points)
+        if assignment == FirstShared.name and _has_shards(points, num_shards):
+            points, built = _with_sharded_canopies(points, wanted, num_shards, width)
+            rules |= built
+        else:
+            ((column, radii),) = wanted.items()
+            points, rules[column] = _with_whole_canopies(points, radii, width, column, assignment)
+
+    runs = []
+    for (settings, start), choice in zip(jobs, choices):
         stopping = {"max_iterations": settings.max_iterations, "epsilon": settings.epsilon}
-        rule = rules[choice]
+        rule = rules[columns.get(choice)]
         runs.append(new_run(required(start), width, **stopping, rule=rule, weight="weight"))
     fit(points, runs)
     return runs
@@ -112,22 +122,33 @@ def _stored_in_portions(points: DataFrame, width: int) -> DataFrame:
     return points if dealt is points else checkpoint(dealt)
 
 
-def _with_shared_canopies(
-    points: DataFrame, radii: Radii, num_shards: int, width: int, column: str
-) -> tuple[DataFrame, FirstShared]:
-    """The points with the ids of their global canopies in ``column``, and the rule for it."""
-    if "shard" in points.columns:
-        if num_shards > 1:
+def _has_shards(points: DataFrame, num_shards: int) -> bool:
+    return "shard" in points.columns or num_shards > 1
+
+
+def _with_sharded_canopies(
+    points: DataFrame, wanted: Mapping[str, Radii], num_shards: int, width: int
+) -> tuple[DataFrame, dict[str, FirstShared]]:
+    """The points with the ids of their global canopies in each wanted column, and its rule."""
+    dealt = points
+    if num_shards > 1:
+        if "shard" in points.columns:
             raise ValueError("give either a shard column or a number of shards, not both")
-        sharded = ShardedCanopies(points, radii, width)
-    elif num_shards > 1:
         dealt = points.withColumn("shard", F.pmod("id", num_shards))
-        sharded = ShardedCanopies(dealt, radii, width)
-    else:
-        # The leaders of one shard are far enough apart already, so there is nothing to merge.
-        leaders = select_leaders(points.select("id", "features"), radii.t2, width)
-        joined = with_canopies(points, leaders, radii, width)
-        canopied = joined.withColumn(column, F.col("canopies.canopy_id")).drop("canopies")
-        return canopied, FirstShared(column, leaders)
-    canopied = sharded.with_global_canopies(column).select(*points.columns, column)
-    return canopied, FirstShared(column, sharded.global_leaders)
+    passes = ShardPasses(dealt, [radii.t2 for radii in wanted.values()], width)
+    built = {name: ShardedCanopies(dealt, radii, width, passes) for name, radii in wanted.items()}
+    canopied = passes.with_global_canopies(built).select(*points.columns, *built)
+    return canopied, {name: FirstShared(name, each.global_leaders) for name, each in built.items()}
+
+
+def _with_whole_canopies(
+    points: DataFrame, radii: Radii, width: int, column: str, assignment: str
+) -> tuple[DataFrame, Nearest]:
+    """The points with their whole-table canopies in ``column``, and the rule for it."""
+    if assignment == NearestShared.name:
+        return with_leader_vectors(points, radii, width, column), NearestShared(radii.t1, column)
+    # The leaders of one shard are far enough apart already, so there is nothing to merge.
+    leaders = select_leaders(points.select("id", "features"), radii.t2, width)
+    joined = with_canopies(points, leaders, radii, width)
+    canopied = joined.withColumn(column, F.col("canopies.canopy_id")).drop("canopies")
+    return canopied, FirstShared(column, leaders)
