@@ -5,6 +5,7 @@ import pytest
 from tests.llm.support import by_id, documents, prose
 from tests.llm.test_line_dedup import kept_by_brute_force
 from understory import limits
+from understory.llm import suffix_array
 from understory.llm.line_dedup import remove_repeated_lines
 from understory.llm.near_dedup import near_duplicate_classes
 from understory.operators import skew
@@ -40,3 +41,20 @@ def test_a_common_run_of_lines(spark, salted):
     found = by_id(remove_repeated_lines(documents(spark, rows)))
     assert {key: row["kept_text"] for key, row in found.items()} == kept_by_brute_force(rows, 2)
     assert salted >= {"rank", "next", "interval"}
+
+
+def test_a_common_run_does_not_send_all_other_suffixes_through_a_join(spark, monkeypatch):
+    joined, join = [], suffix_array.salted_join
+
+    def counting(suffixes, *others):
+        joined.append(suffixes.count())
+        return join(suffixes, *others)
+
+    monkeypatch.setattr(suffix_array, "salted_join", counting)
+    # Forty sequences are one common run, and the other 160 are equal in twos.
+    symbol = "if(id < 160, 0, id DIV 8 * 4) + id % 4 AS symbol"
+    symbols = spark.range(800).selectExpr("id DIV 4 AS sequence", "id AS position", symbol)
+    found = by_id(suffix_array.suffix_array(symbols), "rank")
+    assert sorted(found) == list(range(800))
+    assert sum(row["lcp"] for row in found.values()) == (39 + 80) * (4 + 3 + 2 + 1)
+    assert max(joined[1:]) == 160
