@@ -5,7 +5,7 @@ import pytest
 from tests.llm.support import by_id, documents, prose
 from tests.llm.test_line_dedup import kept_by_brute_force
 from understory import limits
-from understory.llm import suffix_array
+from understory.llm import mixed_buckets, suffix_array
 from understory.llm.line_dedup import remove_repeated_lines
 from understory.llm.near_dedup import near_duplicate_classes
 from understory.operators import skew
@@ -35,6 +35,34 @@ def test_exact_and_near_copies(spark, salted):
     assert salted >= {"content", "label", "bucket", "b"}
 
 
+def test_buckets_too_many_to_broadcast_are_salted_without_further_passes(spark, monkeypatch):
+    sampled, split, hot_keys, join = [], [], skew.hot_keys, skew.salted_join
+
+    def sampling(frame, on):
+        sampled.extend(on)
+        return hot_keys(frame, on)
+
+    def joining(facts, lookup, on, how="inner", hot=None):
+        if on == ["bucket"]:
+            large = facts.groupBy("bucket").count().where("count >= 30")
+            split.append((set(hot or ()), set(by_id(large.selectExpr("xxhash64(bucket) h"), "h"))))
+        return join(facts, lookup, on, how, hot)
+
+    monkeypatch.setattr(limits, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(limits, "HOT_KEY_ROWS", 30)
+    monkeypatch.setattr(mixed_buckets, "CROWDED_TEXTS", 10)
+    monkeypatch.setattr(skew, "hot_keys", sampling)
+    monkeypatch.setattr(skew, "salted_join", joining)
+    # The near copies fill buckets of one class, and the template fills buckets of many.
+    texts = [f"{prose(0, 80)} {number}" for number in range(50)]
+    texts += [f"{prose(1, 60)} {prose(seed // 2, 25)} {seed}" for seed in range(50, 110)]
+    found = by_id(near_duplicate_classes(documents(spark, list(enumerate(texts)))))
+    expected = [0] * 50 + [key // 2 * 2 for key in range(50, 110)]
+    assert [found[key]["class_id"] for key in range(110)] == expected
+    assert sampled.count("bucket") == 1
+    assert len(split) == 3 and all(large and hot == large for hot, large in split)
+
+
 def test_a_common_run_of_lines(spark, salted):
     footer = "\n".join(prose(seed, 6) for seed in (-1, -2, -3))
     rows = [(key, f"{prose(key, 9)}\n{'' if key % 3 else footer}") for key in range(150)]
